@@ -1,0 +1,17 @@
+"""Reproducible pseudo-random values, which are the same in any engine and after any task retry."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def hashed_position(seed: Column, draw_no: Column, population: Column) -> Column:
+    """The position that a draw picks: the first 60 bits of MD5('<seed>:<draw_no>') mod `population`."""
+    digest = F.md5(F.concat(seed, F.lit(":"), draw_no.cast("string")))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint") % population
+
+
+def is_held_out(row_id: Column) -> Column:
+    """True for the quarter of all ids, chosen by MD5, that models must not learn from."""
+    return F.md5(row_id.cast("string")) < "4"
