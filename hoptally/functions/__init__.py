@@ -1 +1 @@
-"""Column expressions, all built from native Spark functions."""
+"""Column expressions: text, CSV and JSON fields, route texts and seeded draws."""

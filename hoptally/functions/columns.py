@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +35,12 @@ def is_finite(number: Column) -> Column:
 
 def empty_as_null(text: Column) -> Column:
     return F.when(text != "", text)
+
+
+def nested_literal(value: Sequence | Mapping, sql_type: str) -> Column:
+    """A constant array or map. It reaches the JVM as one text, where `lit` would send each item separately."""
+    return F.parse_json(F.lit(json.dumps(value))).cast(sql_type)
+
+
+def string_array(values: Sequence[str]) -> Column:
+    return nested_literal(values, "ARRAY<STRING>")

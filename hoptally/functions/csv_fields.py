@@ -52,3 +52,17 @@ def typed_value(field: Column, sql_type: str) -> Column:
     if sql_type == "string":
         return field
     return F.when(field.rlike(_SPELLING[sql_type]), field.try_cast(sql_type))
+
+
+def inferred_type(field: Column) -> Column:
+    """Aggregate a column's fields to its type.
+
+    That is 'integer' if all are integers and none is missing, else 'float' if all that are present
+    are numbers, else 'text'.
+    """
+    is_number = field.rlike(_SPELLING["double"])
+    return (
+        F.when(F.count(typed_value(field, "bigint")) == F.count("*"), "integer")
+        .when(F.count_if(is_number) == F.count(field), "float")
+        .otherwise("text")
+    )

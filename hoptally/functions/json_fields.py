@@ -9,6 +9,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    "maxStringLen": str(2**31 - 1),
 }
 
 

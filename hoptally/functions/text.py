@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 DELIMITERS = ",;.?!-:@[](){}_*/"
 
 # The 127 English function words that no ranking counts.
-STOP_WORDS = """
+_STOP_LIST = """
     i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she
     her hers herself it its itself they them their theirs themselves what which who whom this that
     these those am is are was were be been being have has had having do does did doing a an the and
@@ -19,30 +19,32 @@ STOP_WORDS = """
     before after above below to from up down in out on off over under again further then once here
     there when where why how all any both each few more most other some such no nor not only own same
     so than too very s t can will just don should now
-""".split()
+"""
+STOP_WORDS = tuple(_STOP_LIST.split())
 
-_SEPARATORS = rf"[{re.escape(DELIMITERS)}\x1c-\x1f\p{{IsWhite_Space}}]+"
+_WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85 \p{Z}"
+_TOKEN = f"[^{re.escape(DELIMITERS)}{_WHITE_SPACE}]++"
 
 _DOTLESS_I = "\N{LATIN SMALL LETTER DOTLESS I}"
 _CHEROKEE_CAPITALS = "".join(map(chr, range(0x13A0, 0x13F6)))
-_IRREGULAR_LETTERS = rf"[{_DOTLESS_I}Ꭰ-ᏽꭰ-ꮿ]"
+_IRREGULAR_LETTERS = rf"[{_DOTLESS_I}\x{{13a0}}-\x{{13fd}}\x{{ab70}}-\x{{abbf}}]"
 
 
-def _replace(text: Column, *pairs: tuple[str, str]) -> Column:
-    for old, new in pairs:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
 def _fold_regular(text: Column) -> Column:
-    # Upper-casing expands ligatures and ß. Capital ß and final sigma survive the way back down.
-    return _replace(F.lower(F.upper(text)), ("ß", "ss"), ("ς", "σ"))
+    # Upper-casing expands ligatures and ß. Capital ß must be replaced between the two conversions,
+    # because Catalyst shortens a direct lower(upper(x)) to lower(x).
+    capitals = _replace(F.upper(text), "ẞ", "SS")
+    return _replace(F.lower(capitals), "ς", "σ")
 
 
 def _fold_irregular(text: Column) -> Column:
     # Dotless i folds to itself, so it hides behind an escape. Cherokee folds to its capitals.
-    hidden = _replace(text, ("%", "%0"), (_DOTLESS_I, "%1"))
-    folded = _replace(_fold_regular(hidden), ("%1", _DOTLESS_I), ("%0", "%"))
+    hidden = _replace(_replace(text, "%", "%0"), _DOTLESS_I, "%1")
+    folded = _replace(_replace(_fold_regular(hidden), "%1", _DOTLESS_I), "%0", "%")
     return F.translate(folded, _CHEROKEE_CAPITALS.lower(), _CHEROKEE_CAPITALS)
 
 
@@ -55,15 +57,15 @@ def casefold(text: Column) -> Column:
     )
 
 
-def pieces(text: Column) -> Column:
-    """The case-folded stretches between separators, stop words and empty ends included."""
-    return F.split(casefold(text), _SEPARATORS)
+def tokens(text: Column) -> Column:
+    """The case-folded stretches between delimiters and white space, stop words included."""
+    return F.regexp_extract_all(casefold(text), F.lit(_TOKEN), 0)
 
 
-def is_word(piece: Column) -> Column:
-    return ~piece.isin("", *STOP_WORDS)
+def is_stop_word(column_name: str) -> Column:
+    return F.expr(f"`{column_name}` IN {STOP_WORDS}")
 
 
 def words(text: Column) -> Column:
-    """The array of a text's words, in order and with repeats."""
-    return F.filter(pieces(text), is_word)
+    """The array of a text's tokens that are not stop words, in order and with repeats."""
+    return F.filter(tokens(text), lambda token: ~token.isin(*STOP_WORDS))

@@ -1,4 +1,4 @@
-"""Binary logistic regression on hashed text features."""
+"""Binary logistic regression on hashed features."""
 
 from __future__ import annotations
 
@@ -10,38 +10,44 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hashing fixes the size of the model, however many different terms the data holds.
-FEATURE_SLOTS = 1 << 16
+from hoptally.sources.scratch import materialize
+
+# Each iteration is a pass over the examples. Held-out loss has stopped falling after about a dozen.
+_ITERATIONS = 15
 _LEAST_PROBABILITY = 1e-9
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True).transform(rows)
+def is_held_out(row_id: Column) -> Column:
+    """True for the quarter of all ids, chosen by MD5, that models must not learn from."""
+    return F.md5(row_id.cast("string")) < "4"
 
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """Predicts a yes-or-no label from `terms`, an array of strings that describes a row."""
+    """Predicts a yes-or-no label from `terms`, an array of values that describes a row."""
 
     terms: Column
+    hashing: HashingTF
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, terms: Column, label: Column, penalty: float) -> TermClassifier:
-        """Learn with an L2 `penalty`. Equal examples are merged into one weighted row first."""
+    def fit(cls, examples: DataFrame, terms: Column, label: Column, slots: int, penalty: float) -> TermClassifier:
+        """Learn with an L2 `penalty`. Equal examples are merged into one weighted row first.
+
+        Terms are hashed into `slots` features, which fixes the size of the model for any data.
+        """
         merged = examples.groupBy(terms.alias("_terms"), label.cast("double").alias("label")).count()
         # Half an example of each class keeps the fit defined when the data lacks one or both.
-        prior = examples.sparkSession.range(2, numPartitions=1).select(
-            F.array().cast("array<string>"), F.col("id").cast("double"), F.lit(0.5)
-        )
+        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array()", "double(id)", "0.5D")
+        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=slots, binary=True)
         regression = LogisticRegression(
-            weightCol="count", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
+            weightCol="count", regParam=penalty, standardization=False, maxIter=_ITERATIONS, tol=1e-4
         )
-        return cls(terms, regression.fit(_with_features(merged.union(prior))))
+        return cls(terms, hashing, regression.fit(hashing.transform(materialize(merged, "examples").union(prior))))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column `name`: the probability of yes, strictly between 0 and 1."""
-        scored = self.model.transform(_with_features(rows.withColumn("_terms", self.terms)))
+        scored = self.model.transform(self.hashing.transform(rows.withColumn("_terms", self.terms)))
         probability = vector_to_array(F.col("probability"))[1]
         bounded = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
         return scored.select(*rows.columns, bounded.alias(name))

@@ -1 +1,8 @@
-"""Operators on directed, unweighted graphs held as `src`, `dst` rows."""
+"""Algorithms on directed, unweighted graphs of cities, given as `src, dst` edge tables.
+
+- `edges`: cleaning, degrees and hubs.
+- `all_pairs`: breadth-first search within many graphs, each of which fits in a row.
+- `propagation`: breadth-first search by joins, for a graph of any size.
+- `contraction` and `regions`: cutting a large graph into parts that fit in a row, and the rest.
+- `routing`, `components` and `reach`: the questions that jobs ask, built on the above.
+"""

@@ -1,4 +1,4 @@
-"""Distances within many graphs, each of which arrives in a single row.
+"""Distances within many graphs, each of which is held in a single row.
 
 Such a graph is known to fit in a task, but its V² distances need not. The unit of work is therefore
 a graph with a block of its sources. Spark deals the units evenly over tasks, and each task streams
@@ -15,13 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hoptally.operators.graph.edges import NO_ROUTE
 from hoptally.operators.partitioning import task_count
 
-ARROW = "->"
-
 # Work is measured as sources times edge ends, which bounds both the time and the memory of a search.
 WORK_PER_UNIT = 1 << 16
 WORK_PER_SEARCH = 1 << 21
@@ -29,35 +26,38 @@ WORK_PER_SEARCH = 1 << 21
 LEAST_SOURCES_PER_UNIT = 16
 
 
-def distances_within(graphs: DataFrame, keys: Sequence[str], with_paths: bool = False) -> DataFrame:
-    """The fewest directed hops from each source to every city of its graph; NO_ROUTE if there is none.
+def distances_within(graphs: DataFrame, keys: Sequence[str], with_stops: bool = False) -> DataFrame:
+    """The fewest directed hops between the cities of each graph; NO_ROUTE where there is no route.
 
-    `graphs` has the `keys` and `ends`, an array of the form [src, dst, src, dst, ...]. An optional
-    `sources` array of distinct cities restricts the sources. The result has the keys, `source`,
-    `destination`, `distance` and, if asked for, the smallest of the shortest routes as `path`.
+    `graphs` has the `keys` and `ends`, an array of the form [src, dst, src, dst, ...]. Optional arrays
+    of `sources` and `targets` restrict the pairs; names that the graph lacks are ignored. The result
+    has the keys, `source`, `destination`, `distance` and, if asked for, `stops`: the cities after the
+    source on the smallest of the shortest routes.
     """
-    if "sources" not in graphs.columns:
-        graphs = graphs.withColumn("sources", F.array_distinct("ends"))
-    per_unit = F.greatest(F.lit(LEAST_SOURCES_PER_UNIT), (WORK_PER_UNIT / F.size("ends")).cast("int"))
+    sources = F.array_intersect("sources", "ends") if "sources" in graphs.columns else F.array_distinct("ends")
+    per_unit = F.expr(f"greatest({LEAST_SOURCES_PER_UNIT}, int({WORK_PER_UNIT} / (size(ends) + 1)))")
     units = (
-        graphs.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.size("sources"), F.lit(1)), per_unit)))
-        .select(*keys, "start", "ends", F.slice("sources", F.col("start"), per_unit).alias("sources"))
+        # Sorting makes a retried task cut the same units.
+        graphs.withColumn("sources", F.sort_array(sources))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("sources") + 1, per_unit)))
+        .withColumn("sources", F.slice("sources", F.col("start"), per_unit))
+        .where("size(sources) > 0")
         .repartition(task_count(graphs.sparkSession), *keys, "start")
+        .select(*keys, "ends", "sources", *{"targets"}.intersection(graphs.columns))
     )
-    schema = StructType(units.select(*keys).schema.fields[:])
-    schema.add("source", "string").add("destination", "string").add("distance", "integer")
-    if with_paths:
-        schema.add("path", "string")
-    return units.mapInArrow(partial(_search_units, keys=list(keys), with_paths=with_paths), schema)
+    schema = f"{units.select(*keys).schema.toDDL()}, source STRING, destination STRING, distance INT"
+    if with_stops:
+        schema += ", stops ARRAY<STRING>"
+    return units.mapInArrow(partial(_search_units, keys=list(keys), with_stops=with_stops), schema)
 
 
-def _search_units(batches: Iterable[pa.RecordBatch], keys: list[str], with_paths: bool) -> Iterator[pa.RecordBatch]:
+def _search_units(batches: Iterable[pa.RecordBatch], keys: list[str], with_stops: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = [pc.list_value_length(batch[name]).to_numpy().astype(np.int64) for name in ("ends", "sources")]
-        search_no = np.cumsum(lengths[0] * lengths[1]) // WORK_PER_SEARCH
+        ends, sources = (pc.list_value_length(batch[name]).to_numpy().astype(np.int64) for name in ("ends", "sources"))
+        search_no = np.cumsum(ends * sources) // WORK_PER_SEARCH
         _, starts, sizes = np.unique(search_no, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes):
-            yield from _search(batch.slice(start, size), keys, with_paths)
+            yield from _Search(batch.slice(start, size), keys, with_stops).levels()
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,49 +67,69 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owner, np.arange(len(owner)) + (stops - np.cumsum(lengths))[owner]
 
 
-def _search(units: pa.RecordBatch, keys: list[str], with_paths: bool) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search from all sources of all `units` at once, as one disconnected graph."""
-    names = pc.unique(units["ends"].flatten()).sort()
-
-    def encode(lists: pa.ListArray) -> np.ndarray:
-        name_no = pc.index_in(lists.flatten(), names).to_numpy()
-        return pc.list_parent_indices(lists).to_numpy() * len(names) + name_no
-
-    # Cities are numbered by unit, then name, so a city's links come sorted by the name they lead to.
-    codes, ends = np.unique(encode(units["ends"]), return_inverse=True)
-    unit_of, name_of = np.divmod(codes, len(names))
-    src, dst = np.divmod(np.unique(ends[0::2] * len(codes) + ends[1::2]), len(codes))
-    first_link = np.searchsorted(src, np.arange(len(codes) + 1))
-
-    # A cell stands for one source and one city of the same unit.
-    origins = np.searchsorted(codes, encode(units["sources"]))
-    origin_no, city_of = _ranges(*(np.searchsorted(unit_of, unit_of[origins], side) for side in ("left", "right")))
-    origin_of = origins[origin_no]
-    unseen = np.ones(len(city_of), dtype=bool)
-
-    def name(cities: np.ndarray) -> pa.Array:
-        return names.take(name_of[cities])
-
-    def rows(cells: np.ndarray, distance: int, paths: pa.Array) -> pa.RecordBatch:
-        columns = {key: units[key].take(unit_of[city_of[cells]]) for key in keys}
-        columns.update(source=name(origin_of[cells]), destination=name(city_of[cells]))
-        columns.update(distance=np.full(len(cells), distance, np.int32), **({"path": paths} if with_paths else {}))
-        return pa.record_batch(columns)
-
-    frontier, distance = np.flatnonzero(city_of == origin_of), 0
-    paths = name(city_of[frontier])
-    while len(frontier):
-        unseen[frontier] = False
-        yield rows(frontier, distance, paths)
-        here = city_of[frontier]
-        parent, link = _ranges(first_link[here], first_link[here + 1])
-        cells = frontier[parent] + dst[link] - here[parent]
-        new = np.flatnonzero(unseen[cells])
-        # The frontier is in route order, so the first way to reach a cell is the smallest.
-        first = new[np.sort(np.unique(cells[new], return_index=True)[1])]
-        frontier, distance = cells[first], distance + 1
-        if with_paths:
-            separator = pa.scalar(ARROW, names.type)
-            paths = pc.binary_join_element_wise(paths.take(parent[first]), name(city_of[frontier]), separator)
-    unreachable = np.flatnonzero(unseen)
-    yield rows(unreachable, NO_ROUTE, pa.nulls(len(unreachable), names.type))
+class _Search:
+    """Breadth-first search from all sources of several units at once, as one disconnected graph.
+
+    Cities are numbered by unit, then name. A cell stands for one source and one city of its unit.
+    """
+
+    def __init__(self, units: pa.RecordBatch, keys: list[str], with_stops: bool) -> None:
+        self.keys, self.with_stops = units.select(keys), with_stops
+        self.names = pc.unique(units["ends"].flatten()).sort()
+        codes, ends = np.unique(self._encode(units["ends"]), return_inverse=True)
+        self.unit_of, self.name_of = np.divmod(codes, len(self.names))
+
+        # A city's links come sorted by the name that they lead to.
+        src, self.link_target = np.divmod(np.sort(ends[0::2] * len(codes) + ends[1::2]), len(codes))
+        self.first_link = np.searchsorted(src, np.arange(len(codes) + 1))
+
+        sources = np.searchsorted(codes, self._encode(units["sources"]))
+        first_city = np.searchsorted(self.unit_of, np.arange(units.num_rows + 1))
+        source_no, self.cell_city = _ranges(first_city[self.unit_of[sources]], first_city[self.unit_of[sources] + 1])
+        self.cell_source = sources[source_no]
+        self.is_target = np.ones(len(codes), dtype=bool)
+        if "targets" in units.column_names:
+            self.is_target = np.isin(codes, self._encode(units["targets"]))
+
+    def levels(self) -> Iterator[pa.RecordBatch]:
+        """The rows at distance 0, 1, 2 and so on, and last those with no route."""
+        unseen = np.ones(len(self.cell_city), dtype=bool)
+        frontier, distance = np.flatnonzero(self.cell_city == self.cell_source), 0
+        stops = np.empty((len(frontier), 0), dtype=np.int64)
+        while len(frontier):
+            unseen[frontier] = False
+            yield self._rows(frontier, distance, stops)
+            here = self.cell_city[frontier]
+            parent, link = _ranges(self.first_link[here], self.first_link[here + 1])
+            cells = frontier[parent] + self.link_target[link] - here[parent]
+            new = np.flatnonzero(unseen[cells])
+            # The frontier is in route order, so the first way to reach a cell is the smallest.
+            first = new[np.sort(np.unique(cells[new], return_index=True)[1])]
+            frontier, distance, stops = cells[first], distance + 1, stops[parent[first]]
+            if self.with_stops:
+                stops = np.column_stack([stops, self.cell_city[frontier]])
+        yield self._rows(np.flatnonzero(unseen), NO_ROUTE, None)
+
+    def _encode(self, lists: pa.ListArray) -> np.ndarray:
+        """The code, made of unit and name, of each known name in one list per unit."""
+        name_no = pc.index_in(lists.flatten(), self.names)
+        return pc.add(pc.multiply(pc.list_parent_indices(lists), len(self.names)), name_no).drop_null().to_numpy()
+
+    def _name(self, cities: np.ndarray) -> pa.Array:
+        return self.names.take(self.name_of[cities])
+
+    def _rows(self, cells: np.ndarray, distance: int, stops: np.ndarray | None) -> pa.RecordBatch:
+        is_wanted = self.is_target[self.cell_city[cells]]
+        sources, cities = self.cell_source[cells[is_wanted]], self.cell_city[cells[is_wanted]]
+        rows = (
+            self.keys.take(self.unit_of[cities])
+            .append_column("source", self._name(sources))
+            .append_column("destination", self._name(cities))
+            .append_column("distance", np.full(len(cities), distance, np.int32))
+        )
+        if not self.with_stops:
+            return rows
+        if stops is None:
+            return rows.append_column("stops", pa.nulls(len(cities), pa.list_(self.names.type)))
+        offsets = np.arange(len(cities) + 1, dtype=np.int32) * distance
+        return rows.append_column("stops", pa.ListArray.from_arrays(offsets, self._name(stops[is_wanted].ravel())))

@@ -7,146 +7,126 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.operators.graph.edges import BACKWARD, FORWARD, cities, degrees, in_copy, plain_name, with_mirror
-from hoptally.operators.graph.propagation import Rule, adjacency, propagate
+from hoptally.operators.graph.contraction import connected_labels
+from hoptally.operators.graph.edges import cities, label_ends, reverse
+from hoptally.operators.graph.propagation import propagate
+from hoptally.operators.graph.regions import EDGES_PER_TASK, Regions
+from hoptally.operators.graph.routing import find_legs, hub_routes
 from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import task_count
+from hoptally.operators.partitioning import measured, task_count
 from hoptally.sources.scratch import materialize
+from hoptally.sources.tables import literal_table
 
-# How far a city looks for the leader of its cluster in one contraction.
-CLUSTER_RADIUS = 4
 
-# The most edges that a leftover part of the graph may have to be finished inside a task.
-EDGES_PER_TASK = 100_000
+def weak_components(edges: DataFrame) -> DataFrame:
+    """Group the cities that links join when followed in either direction."""
+    ids = materialize(cities(edges).withColumn("id", F.monotonically_increasing_id()), "city-ids")
+    numbered = materialize(label_ends(edges, ids).selectExpr("src_label AS src", "dst_label AS dst"), "numbered-edges")
+    return _name_components(ids.join(connected_labels(numbered, numbered.count()), "id").drop("id"))
 
 
-def weak_components(edges: DataFrame) -> DataFrame:
-    """Group the cities that links join when followed in either direction.
+def strong_components(regions: Regions) -> DataFrame:
+    """Group the cities that can all reach one another.
 
-    Each pass merges cities into the cluster of the nearby city with the smallest random id, and
-    the next pass works on the much smaller graph of clusters. The number of passes is logarithmic
-    in the number of cities, however long the chains are.
+    A round trip leaves a region and enters it again only at hubs. Once it is known which hubs reach
+    which, each region can therefore be settled alone, with those routes added as shortcuts. Its
+    components are labelled with their smallest hub, if any, which joins them up across regions.
     """
-    links = edges.union(edges.select("dst", "src"))
-    passes = []
-    while not passes or not links.isEmpty():
-        seeds = _with_random_labels(links.select(F.col("src").alias("city")).distinct(), len(passes))
-        with adjacency(links) as graph:
-            clusters = materialize(graph.relax(seeds, Rule(), CLUSTER_RADIUS).drop("fresh"), "clusters")
-        passes.append(clusters)
-        between = _label_ends(links, clusters).where("src_label != dst_label")
-        links = materialize(between.select("src_label", "dst_label").toDF("src", "dst").distinct(), "edges")
+    spark = regions.small.sparkSession
+    shortcuts = set(hub_routes(regions, find_legs(regions, literal_table(spark, [], "destination STRING"))))
+    hub_labels = [(hub, min(members)) for members in _kosaraju(shortcuts) for hub in members]
+    labels = _label_in_tasks(regions, shortcuts).union(literal_table(spark, hub_labels, "city STRING, label STRING"))
+    if regions.large is not None:
+        edges = regions.large.select("src", "dst").union(literal_table(spark, shortcuts, "src STRING, dst STRING"))
+        labels = labels.union(_label_by_joins(edges, regions.hubs))
+    return _name_components(labels)
 
-    def follow(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-        merged = lookup(fine, coarse.toDF("label", "merged_into"), ["label"], ["city"])
-        return merged.select("city", F.coalesce("merged_into", "label").alias("label"))
 
-    return _name_components(reduce(follow, reversed(passes)))
+def _name_components(membership: DataFrame) -> DataFrame:
+    membership = materialize(membership, "membership")
+    names = membership.groupBy("label").agg(F.min("city").alias("component"), F.count("*").alias("size"))
+    named = lookup(membership, measured(names, "components"), ["label"], ["city"], "inner")
+    return named.select("city", "component", "size")
+
 
+def _label_in_tasks(regions: Regions, shortcuts: set[tuple[str, str]]) -> DataFrame:
+    """Label the cities of the small regions, in buckets that each hold about one task's worth of edges."""
+    hubs = set(regions.hubs)
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """Group the cities that can all reach one another.
+    def label_bucket(edges: pa.Table) -> pa.Table:
+        labels = {}
+        for members in _kosaraju([*zip(edges["src"].to_pylist(), edges["dst"].to_pylist()), *shortcuts]):
+            labels.update(dict.fromkeys(members - hubs, min(members & hubs or members)))
+        return pa.table([pa.array(column, pa.string()) for column in (labels, labels.values())], ["city", "label"])
 
-    Each pass gives every city the smallest id that reaches it and the smallest id that it reaches.
-    Where both are the same, the city shares a component with the owner of that id. Other cities can
-    share one only if both their ids agree, which cuts the rest of the graph into independent parts.
-    Parts of up to EDGES_PER_TASK edges are finished inside tasks; larger ones get another pass.
-    """
-    links, settled = edges.where("src != dst"), []
-    for pass_no in itertools.count():
-        bounds = materialize(_smallest_ids_both_ways(links, pass_no), "bounds")
-        with_pivot = F.col("ancestor") == F.col("descendant")
-        settled.append(bounds.where(with_pivot).select("city", F.concat(F.lit("id "), "ancestor").alias("label")))
-
-        parts = bounds.where(~with_pivot).select("city", F.xxhash64("ancestor", "descendant").alias("label"))
-        inside = _label_ends(links, parts).where("src_label = dst_label")
-        inside = materialize(inside.select("src", "dst", F.col("src_label").alias("part")), "edges")
-        large = inside.groupBy("part").count().where(F.col("count") > EDGES_PER_TASK).select("part")
-        settled.append(_finish_in_tasks(lookup(inside, large, ["part"], ["src", "dst"], "left_anti"), inside.count()))
-        if large.isEmpty():
-            break
-        links = lookup(inside, large, ["part"], ["src", "dst"], "left_semi").select("src", "dst")
-
-    everyone = cities(edges).join(reduce(DataFrame.union, settled), "city", "left")
-    return _name_components(everyone.withColumn("label", F.coalesce("label", F.concat(F.lit("city "), "city"))))
-
-
-def _with_random_labels(vertices: DataFrame, pass_no: int) -> DataFrame:
-    """Add a `label` that no other city has in any pass, in an order that a retried task repeats."""
-    draw = F.xxhash64("city", F.lit(pass_no))
-    shuffled = vertices.repartition(task_count(vertices.sparkSession), draw).sortWithinPartitions(draw, "city")
-    return shuffled.withColumn("label", F.monotonically_increasing_id() * 256 + pass_no)
-
-
-def _label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `src_label` and `dst_label`, dropping links with an unlabelled end."""
-    with_src = lookup(links, labels.toDF("src", "src_label"), ["src"], ["dst"], "inner")
-    return lookup(with_src, labels.toDF("dst", "dst_label"), ["dst"], ["src"], "inner")
-
-
-def _smallest_ids_both_ways(links: DataFrame, pass_no: int) -> DataFrame:
-    """Each city's smallest `ancestor` id and smallest `descendant` id, itself included."""
-    # Well-connected cities get the smallest ids: they lie in large components, close to all members.
-    well_connected = F.least("out_degree", "in_degree") >= 32
-    seeds = _with_random_labels(degrees(links), pass_no).select(
-        F.explode(F.array(in_copy(FORWARD, "city"), in_copy(BACKWARD, "city"))).alias("city"),
-        F.when(well_connected, -1 - F.col("label")).otherwise(F.col("label")).alias("label"),
-    )
-    is_forward = F.col("city").startswith(FORWARD)
-    return (
-        propagate(with_mirror(links), seeds, Rule())
-        .groupBy(plain_name("city").alias("city"))
-        .agg(
-            F.min(F.when(is_forward, F.col("label"))).alias("ancestor"),
-            F.min(F.when(~is_forward, F.col("label"))).alias("descendant"),
-        )
-    )
-
-
-def _finish_in_tasks(small_parts: DataFrame, edge_count: int) -> DataFrame:
-    """Label the components of small parts, with enough buckets that each holds about one task's worth."""
-    buckets = max(task_count(small_parts.sparkSession), edge_count // EDGES_PER_TASK)
-    bucketed = small_parts.select(F.pmod("part", F.lit(buckets)).alias("bucket"), "src", "dst")
-    leaders = bucketed.groupBy("bucket").applyInArrow(_kosaraju, "city STRING, leader STRING")
-    return leaders.select("city", F.concat(F.lit("city "), "leader").alias("label"))
-
-
-def _kosaraju(links: pa.Table) -> pa.Table:
-    """Give every city the same member of its strong component as its leader."""
+    buckets = max(task_count(regions.small.sparkSession), regions.small.count() // EDGES_PER_TASK)
+    bucketed = regions.small.select(F.pmod(F.hash("region"), F.lit(buckets)).alias("bucket"), "src", "dst")
+    return bucketed.groupBy("bucket").applyInArrow(label_bucket, "city STRING, label STRING")
+
+
+def _kosaraju(edges: Iterable[tuple[str, str]]) -> Iterator[set[str]]:
+    """The strong components of a graph that fits in memory."""
     successors, predecessors = defaultdict(list), defaultdict(list)
-    for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+    for src, dst in edges:
         successors[src].append(dst)
         predecessors[dst].append(src)
 
-    seen, finished = set(), []
+    unassigned, finished = set(), []
     stack = [(city, False) for city in successors]
     while stack:
-        city, explored = stack.pop()
-        if explored:
+        city, is_explored = stack.pop()
+        if is_explored:
             finished.append(city)
-        elif city not in seen:
-            seen.add(city)
+        elif city not in unassigned:
+            unassigned.add(city)
             stack.append((city, True))
             stack.extend((successor, False) for successor in successors[city])
 
-    leader_of = {}
-    for leader in reversed(finished):
-        members = [leader]
-        while members:
-            city = members.pop()
-            if city not in leader_of:
-                leader_of[city] = leader
-                members.extend(predecessors[city])
-    return pa.table({"city": list(leader_of), "leader": list(leader_of.values())})
-
-
-def _name_components(membership: DataFrame) -> DataFrame:
-    membership = materialize(membership, "membership")
-    names = membership.groupBy("label").agg(F.min("city").alias("component"), F.count("*").alias("size"))
-    return lookup(membership, names, ["label"], ["city"], "inner").select("city", "component", "size")
+    for start in reversed(finished):
+        members, stack = set(), [start]
+        while stack:
+            city = stack.pop()
+            if city in unassigned:
+                unassigned.remove(city)
+                members.add(city)
+                stack.extend(predecessors[city])
+        if members:
+            yield members
+
+
+def _label_by_joins(edges: DataFrame, hubs: list[str]) -> DataFrame:
+    """Label the cities, other than `hubs`, of a graph of any size."""
+    pivots = materialize(cities(edges).join(_pivots(edges), "city", "left"), "pivots")
+    is_hub = F.col("city").isin(hubs)
+    hub_labels = pivots.where(is_hub).groupBy("pivot").agg(F.min("city").alias("hub"))
+    # There is at most one such label per hub.
+    labelled = pivots.where(~is_hub).join(F.broadcast(hub_labels), "pivot", "left")
+    return labelled.select("city", F.coalesce("hub", "pivot", "city").alias("label"))
+
+
+def _pivots(edges: DataFrame) -> DataFrame:
+    """Give the cities of each component one of them as `pivot`. A city that is alone may get no row.
+
+    Each pass ranks the cities at random, and finds for every city the lowest-ranked one that reaches
+    it and the lowest-ranked one that it reaches. Where both are the same, that one is its pivot.
+    Other cities can share a component only if they agree on both, so all other edges are dropped.
+    """
+    settled = literal_table(edges.sparkSession, [], "city STRING, pivot STRING")
+    for pass_no in itertools.count():
+        if edges.isEmpty():
+            return settled
+        seeds = cities(edges).selectExpr("city", f"struct(xxhash64(city, {pass_no}) AS rank, city) AS label")
+        ancestors = propagate(edges, seeds, F.col("label")).toDF("city", "ancestor")
+        descendants = propagate(reverse(edges), seeds, F.col("label")).toDF("city", "descendant")
+        bounds = materialize(ancestors.join(descendants, "city"), "bounds")
+
+        settled = settled.union(bounds.where("ancestor = descendant").select("city", "ancestor.city"))
+        parts = bounds.where("ancestor != descendant").select("city", F.xxhash64("ancestor", "descendant"))
+        inside = label_ends(edges, parts).where("src_label = dst_label AND src != dst")
+        edges = materialize(inside.select("src", "dst"), "edges")

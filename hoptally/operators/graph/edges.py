@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoptally.operators.joins import lookup
 from hoptally.sources.scratch import materialize
+from hoptally.sources.tables import literal_table
 
 NO_ROUTE = -1
 
-# The first character of a name in `with_mirror` says which copy of the graph the city is in.
-FORWARD, BACKWARD = ">", "<"
-
 
 def usable_edges(links: DataFrame) -> DataFrame:
     """The distinct `src, dst` pairs that have both ends."""
@@ -25,40 +24,38 @@ def stored_edges(links: DataFrame) -> DataFrame:
     return materialize(usable_edges(links), "edges")
 
 
+def reverse(edges: DataFrame) -> DataFrame:
+    return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+
+
 def cities(edges: DataFrame) -> DataFrame:
+    """Every `city` at either end of an edge, once."""
     return edges.select(F.explode(F.array("src", "dst")).alias("city")).distinct()
 
 
 def named_cities(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """A short list of names as `city` rows."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("city"))
+    return literal_table(spark, [(name,) for name in names], "city STRING")
+
+
+def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `src_label` and `dst_label` from a table of (city, label); drop edges with an unlabelled end."""
+    with_src = lookup(edges, labels.toDF("src", "src_label"), ["src"], ["dst"], "inner")
+    return lookup(with_src, labels.toDF("dst", "dst_label"), ["dst"], ["src"], "inner", keys_from=edges)
 
 
 def degrees(edges: DataFrame) -> DataFrame:
     """Each city's `out_degree` and `in_degree` over distinct edges. Self-loops add to neither."""
-    ends = edges.select(
-        F.posexplode(F.array("src", "dst")).alias("end", "city"), (F.col("src") != F.col("dst")).alias("counts")
-    )
+    ends = edges.selectExpr("posexplode(array(src, dst)) AS (side, city)", "src != dst AS counts")
     return ends.groupBy("city").agg(
-        F.count_if(F.col("counts") & (F.col("end") == 0)).alias("out_degree"),
-        F.count_if(F.col("counts") & (F.col("end") == 1)).alias("in_degree"),
+        F.expr("count_if(counts AND side = 0) AS out_degree"), F.expr("count_if(counts AND side = 1) AS in_degree")
     )
 
 
-def busiest_cities(edges: DataFrame, count: int, by: Column | str = "out_degree") -> list[str]:
-    """The names of the `count` cities with the highest degree; ties go to the smaller name."""
-    return [row.city for row in degrees(edges).orderBy(F.desc(by), "city").take(count)]
-
-
-def in_copy(direction: str, city: Column | str) -> Column:
-    return F.concat(F.lit(direction), city)
-
-
-def plain_name(city: Column | str) -> Column:
-    return F.substr(city, F.lit(2))
-
+def busiest_cities(edges: DataFrame, count: int, both_ways: bool = False) -> list[str]:
+    """The `count` cities with links to the most other cities; ties go to the smaller name.
 
-def with_mirror(edges: DataFrame) -> DataFrame:
-    """The graph beside a reversed copy of it, so that one search can run in both directions."""
-    forward = edges.select(in_copy(FORWARD, "src").alias("src"), in_copy(FORWARD, "dst").alias("dst"))
-    return forward.union(edges.select(in_copy(BACKWARD, "dst"), in_copy(BACKWARD, "src")))
+    With `both_ways`, links from other cities count as well.
+    """
+    degree = F.expr("out_degree + in_degree" if both_ways else "out_degree")
+    return [row.city for row in degrees(edges).orderBy(degree.desc(), "city").take(count)]

@@ -1,143 +1,99 @@
-"""Spreading labels along edges until every city holds the smallest one that can reach it.
+"""Breadth-first search by joins, one hop per step, for graphs and frontiers of any size.
 
-With hop counts as labels this is breadth-first search; other labels give routes, nearest hubs and
-components. Several independent searches run at once if the rows carry `search` columns.
+Labels spread along edges until every city holds the smallest one that can reach it. Hop counts as
+labels give distances; other labels give routes and components. Several independent searches run at
+once if the rows carry `search` columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import fits_broadcast, task_count
+from hoptally.operators.joins import SALT, Salting, lookup
+from hoptally.operators.partitioning import fits_broadcast, measured, task_count
 from hoptally.sources.scratch import cached, materialize
 
-# Hops per Spark query. Each query ends with a write, and with a pass over all labels found so far.
-STRIDE = 8
+# Each step stores only the labels that it found. They are merged once there are this many tables.
+_MOST_LABEL_TABLES = 16
 
-# A city with more neighbours than this has its list split into shards, which go to different tasks.
-NEIGHBORS_PER_SHARD = 10_000
 
+class _Adjacency(ExitStack):
+    """Edges that are joined with one frontier after another, and are shuffled at most once."""
 
-@dataclass(frozen=True)
-class Rule:
-    """How labels travel.
+    def __init__(self, edges: DataFrame) -> None:
+        super().__init__()
+        self._edges = edges.select("src", "dst")
 
-    `advance` gives the label that a neighbour is offered, from the current label and the
-    neighbour's name. Labels arrive at the cities in `dead_ends` but do not leave them.
-    """
+    def follow(self, frontier: DataFrame) -> DataFrame:
+        """Repeat each frontier row for every `dst` that its city links to."""
+        leaving = frontier.withColumnRenamed("city", "src")
+        if fits_broadcast(leaving) or fits_broadcast(self._edges):
+            return self._edges.join(leaving, "src")
+        return self._partitioned.join(self._salting.copy(leaving), ["src", SALT])
+
+    @cached_property
+    def _salting(self) -> Salting:
+        return Salting.of(self._edges, ["src"])
+
+    @cached_property
+    def _partitioned(self) -> DataFrame:
+        dealt = self._salting.deal(self._edges, ["dst"])
+        by_key = dealt.repartition(task_count(dealt.sparkSession), "src", SALT).sortWithinPartitions("src", SALT)
+        # The planner learns how a cache is partitioned only once it has been filled.
+        self.enter_context(cached(by_key)).count()
+        return by_key
 
-    advance: Callable[[Column, Column], Column] = lambda label, _: label
-    search: Sequence[str] = ()
-    dead_ends: Sequence[str] = ()
-
-
-COUNT_HOPS = Rule(lambda hops, _: hops + 1)
-
-
-@dataclass(frozen=True)
-class Adjacency:
-    """Cached neighbour lists. `shard_counts` is None if they are small enough to broadcast."""
-
-    lists: DataFrame
-    shard_counts: DataFrame | None
-
-    def relax(self, frontier: DataFrame, rule: Rule, hops: int) -> DataFrame:
-        """Spread `frontier` over `hops` hops. Labels that have yet to be passed on are `fresh`."""
-        city, label, stayed = F.col("city"), F.col("label"), F.col("step") == 0
-        arrivals = F.posexplode(F.concat(F.array(city), F.coalesce("neighbors", F.array()))).alias("step", "city")
-        best = F.min(F.when(stayed, label).otherwise(rule.advance(label, city)))
-        fresh = ~best.eqNullSafe(F.min(F.when(stayed, label))) & ~city.isin(*rule.dead_ends)
-        outcome = [best.alias("label"), fresh.alias("fresh")]
-
-        state = frontier.withColumn("fresh", F.lit(True))
-        if self.shard_counts is None and rule.search:
-            # A search cannot outgrow the broadcast graph, so it may stay in one task for all hops.
-            state = state.repartition(task_count(state.sparkSession), *rule.search)
-        with_neighbors = self._neighbor_join(rule.search)
-        for _ in range(hops):
-            offers = with_neighbors(state).select(*rule.search, label, arrivals)
-            state = offers.groupBy(*rule.search, city).agg(*outcome)
-        return state
-
-    def _neighbor_join(self, search: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-        """A step that adds `neighbors` to the fresh rows and keeps all others."""
-        if self.shard_counts is None:
-            lists, leaves_from = F.broadcast(self.lists), F.expr("city = src AND fresh")
-            return lambda state: state.join(lists, leaves_from, "left")
-
-        # Resting rows get negative shards, which match no list and spread a crowded city over tasks.
-        resting = F.array(-1 - F.pmod(F.hash(*search, "city"), F.lit(task_count(self.lists.sparkSession))))
-        visits = F.explode(F.when(F.col("fresh"), F.expr("sequence(0, coalesce(shards, 1) - 1)")).otherwise(resting))
-        leaves_from = F.expr("city = src AND visit = shard")
-        return lambda state: (
-            state.join(self.shard_counts, "city", "left")
-            .withColumn("visit", visits)
-            .join(self.lists, leaves_from, "left")
-        )
-
-
-@contextmanager
-def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
-    """Build neighbour lists once. Large ones stay partitioned by the join key, so only labels move."""
-    neighbors = F.collect_list("dst").alias("neighbors")
-    if fits_broadcast(edges):
-        lists, shard_counts = edges.groupBy("src").agg(neighbors), None
-    else:
-        shards = F.ceil(F.count("*") / NEIGHBORS_PER_SHARD).cast("int").alias("shards")
-        wide = materialize(edges.groupBy("src").agg(shards).where("shards > 1"), "wide-cities")
-        lists = (
-            lookup(edges, wide, ["src"], ["dst"])
-            .withColumn("shard", F.expr("pmod(hash(dst), coalesce(shards, 1))"))
-            .repartition(task_count(edges.sparkSession), "src", "shard")
-            .groupBy("src", "shard")
-            .agg(neighbors)
-            .sortWithinPartitions("src", "shard")
-        )
-        shard_counts = wide.withColumnRenamed("src", "city")
-    with cached(lists):
-        if shard_counts is not None:
-            # The planner learns how a cache is partitioned only once it has been filled.
-            lists.count()
-        yield Adjacency(lists, shard_counts)
+
+def smallest_labels(labels: DataFrame, search: Sequence[str] = ()) -> DataFrame:
+    return labels.groupBy(*search, "city").agg(F.min("label").alias("label"))
 
 
 def improvements(offers: DataFrame, known: DataFrame, search: Sequence[str] = ()) -> DataFrame:
-    """The `offers` whose label is smaller than every `known` label of the same search and city."""
-    rivals = known.select(*(F.col(name).alias(f"known_{name}") for name in (*search, "city", "label")))
-    same_place = [F.col(name) == F.col(f"known_{name}") for name in (*search, "city")]
+    """The best of each city's `offers`, where it is smaller than every `known` label of that search."""
+    place, offers = [*search, "city"], smallest_labels(offers, search)
+    if not fits_broadcast(known):
+        offers = measured(offers, "offers")
+        if fits_broadcast(offers):
+            # Late in a search few offers meet many known labels, which are then scanned but not shuffled.
+            known = known.join(offers.select(*place), place, "left_semi")
+    rivals = known.select(*(F.col(name).alias(f"known_{name}") for name in (*place, "label")))
+    same_place = [F.col(name) == F.col(f"known_{name}") for name in place]
     return offers.join(rivals, [*same_place, F.col("known_label") <= F.col("label")], "left_anti")
 
 
 def propagate(
     edges: DataFrame,
     seeds: DataFrame,
-    rule: Rule,
+    offer: Column,
+    search: Sequence[str] = (),
     known: DataFrame | None = None,
     unfinished: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Spread `seeds` (the search columns, `city` and `label`) with no limit on the number of hops.
 
-    The result has the smallest label of each search at each city reached. Given `known` labels from
-    an earlier run, it has only the improvements on them. `unfinished` may map the labels found so
-    far to the searches that must go on; large frontiers are then cut down to those.
+    `offer` is the label that a neighbour gets, in terms of the current `label` and the neighbour's
+    name `dst`. The result has the smallest label of each search at each city reached. Given the
+    `known` labels of an earlier run, it has only the improvements on them. `unfinished` may map the
+    labels found so far to the searches that must go on; large frontiers are cut down to those.
     """
-    columns = [*rule.search, "city", "label"]
-    frontier, found = seeds.select(*columns), None
-    with adjacency(edges) as graph:
-        while True:
-            reached = graph.relax(frontier, rule, STRIDE)
-            reached = materialize(reached if known is None else improvements(reached, known, rule.search), "labels")
-            labels, frontier = reached.select(*columns), reached.where("fresh").select(*columns)
-            found = labels if found is None else found.union(labels)
-            known = labels if known is None else known.unionByName(labels)
+    earlier = [] if known is None else [known]
+    found = [materialize(improvements(seeds, seeds.limit(0) if known is None else known, search), "labels")]
+    with _Adjacency(edges) as adjacency:
+        while not (frontier := found[-1]).isEmpty():
+            if len(found) == _MOST_LABEL_TABLES:
+                found = [materialize(smallest_labels(_union(found), search), "labels")]
             if unfinished and not fits_broadcast(frontier):
-                going_on = lookup(frontier, unfinished(found), rule.search, ["city"], "left_semi")
+                going_on = lookup(frontier, unfinished(_union(found)), search, ["city"], "left_semi")
                 frontier = materialize(going_on, "frontier")
-            if frontier.isEmpty():
-                return found.groupBy(*rule.search, "city").agg(F.min("label").alias("label"))
+            offers = adjacency.follow(frontier).select(*search, F.col("dst").alias("city"), offer.alias("label"))
+            found.append(materialize(improvements(offers, _union(earlier + found), search), "labels"))
+    return smallest_labels(_union(found), search)
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

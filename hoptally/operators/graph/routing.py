@@ -1,134 +1,211 @@
-"""Shortest routes between requested pairs on a graph that is too large for all pairs.
+"""Shortest routes on a graph that is too large for all pairs.
 
 A search that passes through a hub goes on to visit most of the graph, so plain searches from S
-sources cost S times the graph. Here no search passes a hub. A route is instead put together from
-legs that have no hub inside them: from the source to a first hub, between hubs, and from a last hub
-to the destination; or one leg all the way. The result is exact for any choice of hubs, and what
-lies beyond a hub is explored only once (Farhan et al., "A Highly Scalable Labelling Approach for
-Exact Distance Queries in Complex Networks", 2019).
+sources cost S times the graph. Here every search stays within its region. A route is then put
+together from legs: from the source to a first hub, between hubs, and from a last hub to the
+destination; or one leg all the way. What lies beyond a hub is thus explored only once (Farhan et
+al., "A Highly Scalable Labelling Approach for Exact Distance Queries in Complex Networks", 2019).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from math import inf
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from hoptally.operators.graph.edges import BACKWARD, FORWARD, busiest_cities, named_cities, plain_name, with_mirror
-from hoptally.operators.graph.propagation import Rule, propagate
+from hoptally.functions.columns import nested_literal, string_array
+from hoptally.operators.graph.all_pairs import distances_within
+from hoptally.operators.graph.edges import NO_ROUTE, cities, named_cities
+from hoptally.operators.graph.propagation import propagate, smallest_labels
+from hoptally.operators.graph.regions import EDGES_PER_TASK, Regions
 from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import measured, task_count
 from hoptally.sources.scratch import materialize
+from hoptally.sources.tables import literal_table
 
-ROUTING_HUBS = 16
 PAIR = ["source", "destination"]
 
 
 @dataclass(frozen=True)
 class Measure:
-    """What is recorded of a route: the label of staying put, of one link, and of two routes in a row."""
+    """What a route's `label` holds: its number of hops, or a struct of its `hops` and `stops`.
 
-    stay: Callable[[], Column]
-    link_to: Callable[[Column], Column]
-    chain: Callable[[Column, Column], Column]
+    `stops` lists the cities after the source. Of equally short routes the smallest list wins, and
+    each leg of that route is in turn the smallest between its own ends.
+    """
 
+    with_stops: bool
 
-def _route(hops: Column, stops: Column) -> Column:
-    return F.struct(hops.alias("hops"), stops.alias("stops"))
+    @property
+    def sql_type(self) -> str:
+        return "STRUCT<hops: INT, stops: ARRAY<STRING>>" if self.with_stops else "INT"
 
+    def label(self, hops: Column, stops: Column) -> Column:
+        return F.struct(hops.alias("hops"), stops.alias("stops")) if self.with_stops else hops
 
-HOPS = Measure(stay=lambda: F.lit(0), link_to=lambda _: F.lit(1), chain=lambda first, second: first + second)
+    def stay(self) -> Column:
+        return self.label(F.lit(0), string_array([]))
 
-# `stops` lists the cities after the source. Of equally short routes the smallest list wins, and
-# each leg of that route is in turn the smallest between its own ends.
-HOPS_AND_STOPS = Measure(
-    stay=lambda: _route(F.lit(0), F.array().cast("array<string>")),
-    link_to=lambda city: _route(F.lit(1), F.array(city)),
-    chain=lambda first, second: _route(first["hops"] + second["hops"], F.concat(first["stops"], second["stops"])),
-)
+    def link_to(self, city: str) -> Column:
+        return self.label(F.lit(1), F.array(city))
 
+    def chain(self, head: Column, tail: Column) -> Column:
+        if not self.with_stops:
+            return head + tail
+        return self.label(head["hops"] + tail["hops"], F.concat(head["stops"], tail["stops"]))
 
-def shortest_routes(
-    edges: DataFrame, requests: DataFrame, measure: Measure = HOPS, hub_count: int = ROUTING_HUBS
-) -> DataFrame:
-    """One `source, destination, label` row for each distinct requested pair that has a route.
+
+HOPS, HOPS_AND_STOPS = Measure(with_stops=False), Measure(with_stops=True)
+
+
+def add_routes(regions: Regions, requests: DataFrame, measure: Measure = HOPS) -> DataFrame:
+    """Add to each `source, destination` request the `label` of its shortest route, or null.
 
     Equal ends have the empty route, even if the graph does not know the name.
     """
-    pairs = _distinct_pairs(requests)
-    hubs = busiest_cities(edges, hub_count, by=F.col("out_degree") + F.col("in_degree"))
-    legs = _legs(edges, hubs, measure, pairs)
-    direct = legs.join(pairs, PAIR, "left_semi")
-    to_hubs, from_hubs = legs.where(F.col("destination").isin(hubs)), legs.where(F.col("source").isin(hubs))
-    return _best(direct.unionByName(_through_hubs(pairs, to_hubs, from_hubs, hubs, measure)))
+    legs = find_legs(regions, _distinct_ends(requests, *PAIR), measure)
+    direct = legs.where(~_is_hub("source", regions)).where("source != destination").toDF(*PAIR, "direct")
+    routed = _add_hub_routes(regions, requests, legs, legs, measure)
+    routed = lookup(routed, direct, PAIR, requests.columns, keys_from=requests)
+    return routed.select(*requests.columns, F.least("label", "direct").alias("label"))
 
 
-def hops_through_hubs(edges: DataFrame, requests: DataFrame, hubs: Sequence[str]) -> DataFrame:
-    """Like `shortest_routes`, but only over routes that touch one of `hubs`.
+def add_hops_through_hubs(regions: Regions, requests: DataFrame) -> DataFrame:
+    """Like `add_routes`, but only over routes that touch a hub.
 
-    Only the hubs are searched from, forwards and backwards, so more requests add no graph work.
+    Only the hubs are searched from, forwards and backwards, so more requests add no searches.
     """
-    legs = _legs(with_mirror(edges), [copy + hub for copy in (FORWARD, BACKWARD) for hub in hubs], HOPS)
-    hub, city = plain_name("source"), plain_name("destination")
-    from_hubs = legs.where(F.col("source").startswith(FORWARD)).select(hub, city, "label").toDF(*PAIR, "label")
-    to_hubs = legs.where(F.col("source").startswith(BACKWARD)).select(city, hub, "label").toDF(*PAIR, "label")
-    return _best(_through_hubs(_distinct_pairs(requests), to_hubs, from_hubs, list(hubs), HOPS))
+    last_legs = find_legs(regions, _distinct_ends(requests, "destination"))
+    first_legs = find_legs(regions.reversed(), _distinct_ends(requests, "source").toDF("destination"))
+    return _add_hub_routes(regions, requests, first_legs.toDF("destination", "source", "label"), last_legs, HOPS)
 
 
-def _distinct_pairs(requests: DataFrame) -> DataFrame:
-    return requests.select(*PAIR).dropna().distinct()
+def nearest_origins(edges: DataFrame, origins: Sequence[str], edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each `city` that one of a few `origins` reaches, the nearest `origin` and the `distance` from it.
 
+    Ties go to the smaller name. Origins that are not cities of the graph are ignored.
+    """
+    spark, origins = edges.sparkSession, sorted(set(origins))
+    # One integer, hops * hop_cost + the origin's position, orders routes by hops and then by origin.
+    hop_cost, positions = max(len(origins), 1), {origin: position for position, origin in enumerate(origins)}
+    regions = Regions.of(edges, origins, edges_per_task=edges_per_task)
+    if regions.large is None:
+        legs, at_hub = find_legs(regions), {}
+        for (source, hub), hops in hub_routes(regions, legs).items():
+            if source in positions:
+                at_hub[hub] = min(at_hub.get(hub, inf), hops * hop_cost + positions[source])
+        head = nested_literal(at_hub, "MAP<STRING, BIGINT>")[F.col("source")]
+        routes = legs.select("destination", head + F.col("label") * hop_cost).toDF("city", "label")
+        reached = smallest_labels(routes.dropna())
+    else:
+        # Where joins are needed anyway, one search from all origins beats one from each hub.
+        seeds = literal_table(spark, positions.items(), "city STRING, label BIGINT")
+        seeds = cities(edges).where(F.col("city").isin(origins)).join(seeds, "city")
+        reached = propagate(edges, seeds, F.col("label") + hop_cost)
+    origin = F.get(string_array(origins), F.expr(f"int(label % {hop_cost})"))
+    return reached.select("city", origin.alias("origin"), F.expr(f"int(label div {hop_cost}) AS distance"))
+
+
+def find_legs(regions: Regions, wanted: DataFrame | None = None, measure: Measure = HOPS) -> DataFrame:
+    """The best routes within regions, as `source, destination, label`; one per region between hubs.
+
+    They start at the hubs, and at each `source` if `wanted` has that column. They end at the hubs and
+    at each `destination` of `wanted`, or without it at every city.
+    """
+    legs = _legs_in_tasks(regions, wanted, measure)
+    if regions.large is not None:
+        legs = legs.union(_legs_by_joins(regions, wanted, measure))
+    return materialize(legs, "legs")
+
+
+def hub_routes(regions: Regions, legs: DataFrame) -> dict[tuple[str, str], int | tuple]:
+    """The label of the best route between any two hubs, by Floyd-Warshall on at most len(hubs)² legs."""
+    between = legs.where(_is_hub("source", regions) & _is_hub("destination", regions))
+    best = {(first, last): label for first, last, label in between.groupBy(*PAIR).agg(F.min("label")).collect()}
+    for middle, first, last in product(regions.hubs, repeat=3):
+        head, tail = best.get((first, middle)), best.get((middle, last))
+        if head is not None and tail is not None:
+            both = tuple(a + b for a, b in zip(head, tail)) if isinstance(head, tuple) else head + tail
+            best[first, last] = min(both, best.get((first, last), both))
+    return best
 
-def _best(routes: DataFrame) -> DataFrame:
-    return routes.groupBy(*PAIR).agg(F.min("label").alias("label"))
 
+def _is_hub(city: str, regions: Regions) -> Column:
+    return F.col(city).isin(regions.hubs)
 
-def _legs(edges: DataFrame, hubs: list[str], measure: Measure, pairs: DataFrame | None = None) -> DataFrame:
-    """The best route with no hub inside it, from each hub and requested source to each city."""
-    hub_sources = named_cities(edges.sparkSession, hubs).toDF("source")
-    sources = hub_sources if pairs is None else hub_sources.union(pairs.select("source")).distinct()
-    leaves_hub = F.col("src").isin(hubs)
-    seeds = sources.select("source", F.col("source").alias("city"), measure.stay().alias("label")).union(
-        edges.where(leaves_hub).select("src", "dst", measure.link_to(F.col("dst")))
-    )
 
-    def unfinished(found: DataFrame) -> DataFrame:
-        still_wanted = pairs.join(found.withColumnRenamed("city", "destination"), PAIR, "left_anti")
-        return hub_sources.union(still_wanted.select("source")).distinct()
+def _distinct_ends(requests: DataFrame, *ends: str) -> DataFrame:
+    return requests.dropna(subset=PAIR).select(*ends).distinct()
 
-    rule = Rule(lambda label, city: measure.chain(label, measure.link_to(city)), ["source"], dead_ends=hubs)
-    legs = propagate(edges.where(~leaves_hub), seeds, rule, unfinished=None if pairs is None else unfinished)
-    return materialize(legs.withColumnRenamed("city", "destination"), "legs")
 
+def _legs_in_tasks(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:
+    """Pack each small region into a row with those of its cities that are wanted, and search it."""
+    members = regions.small.selectExpr("region", "array(src, dst) AS link", "string(NULL) AS role", "src AS city")
+    if wanted is not None:
+        named = wanted.unpivot([], wanted.columns, "role", "city").where(~_is_hub("city", regions))
+        members = members.unionByName(regions.locate(named, F.col("city")), allowMissingColumns=True)
 
-def _through_hubs(
-    pairs: DataFrame, to_hubs: DataFrame, from_hubs: DataFrame, hubs: list[str], measure: Measure
-) -> DataFrame:
-    """For each pair, the best route by way of each last hub."""
-    between = _close_transitively(from_hubs.where(F.col("destination").isin(hubs)), hubs)
-    chained = measure.chain(F.col("head"), F.col("tail")).alias("label")
-    # `between` has at most one row per pair of hubs.
-    to_last_hub = _best(
-        to_hubs.toDF("source", "hub", "head")
-        .join(F.broadcast(between.toDF("hub", "destination", "tail")), "hub")
-        .select(*PAIR, chained)
+    def hubs_and(role: str) -> Column:
+        return F.concat(string_array(regions.hubs), F.collect_set(F.when(F.col("role") == role, F.col("city"))))
+
+    packed = (
+        members.repartition(task_count(members.sparkSession), "region")
+        .groupBy("region")
+        .agg(
+            F.flatten(F.collect_list("link")).alias("ends"),
+            hubs_and("source").alias("sources"),
+            hubs_and("destination").alias("targets"),
+        )
     )
-    last_legs = lookup(pairs, from_hubs.toDF("hub", "destination", "tail"), ["destination"], ["source"], "inner")
-    whole = lookup(last_legs, to_last_hub.toDF("source", "hub", "head"), ["source", "hub"], ["destination"], "inner")
-    return whole.select(*PAIR, chained)
+    found = distances_within(packed.drop("targets") if wanted is None else packed, ["region"], measure.with_stops)
+    label = measure.label(F.col("distance"), F.col("stops")).alias("label")
+    return found.where(F.col("distance") != NO_ROUTE).select(*PAIR, label)
 
 
-def _close_transitively(hub_legs: DataFrame, hubs: list[str]) -> DataFrame:
-    """The best route between any two hubs, by Floyd-Warshall on the at most len(hubs)² legs."""
-    best = {(source, destination): label for source, destination, label in hub_legs.collect()}
-    for middle, source, destination in product(hubs, repeat=3):
-        head, tail = best.get((source, middle)), best.get((middle, destination))
-        if head is not None and tail is not None:
-            both = tuple(a + b for a, b in zip(head, tail)) if isinstance(head, tuple) else head + tail
-            best[source, destination] = min(both, best.get((source, destination), both))
-    rows = [dict(zip(hub_legs.columns, (*pair, label))) for pair, label in best.items()]
-    return hub_legs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(hub_legs.schema)))
+def _legs_by_joins(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:
+    """Search the large regions. No search passes through a hub, or goes on once all its targets are found."""
+    edges = regions.large
+    hubs = named_cities(edges.sparkSession, regions.hubs).toDF("source")
+    has_sources = wanted is not None and "source" in wanted.columns
+    sources = hubs.union(wanted.select("source")) if has_sources else hubs
+    first_links = edges.where(_is_hub("src", regions)).select("src", "dst", measure.link_to("dst"))
+    seeds = sources.select("source", F.col("source").alias("city"), measure.stay().alias("label")).union(first_links)
+
+    def unfinished(found: DataFrame) -> DataFrame:
+        still_wanted = wanted.join(found.withColumnRenamed("city", "destination"), PAIR, "left_anti")
+        return hubs.union(still_wanted.select("source")).distinct()
+
+    offer = measure.chain(F.col("label"), measure.link_to("dst"))
+    onward = edges.where(~_is_hub("src", regions))
+    return propagate(onward, seeds, offer, ["source"], unfinished=unfinished if has_sources else None)
+
+
+def _add_hub_routes(
+    regions: Regions, requests: DataFrame, first_legs: DataFrame, last_legs: DataFrame, measure: Measure
+) -> DataFrame:
+    """Add the `label` of each request's best route by way of hubs: the empty one for equal ends."""
+    onward = defaultdict(dict)
+    for (first, last), label in hub_routes(regions, last_legs).items():
+        onward[first][last] = dict(zip(("hops", "stops"), label)) if measure.with_stops else label
+    between = nested_literal(onward, f"MAP<STRING, MAP<STRING, {measure.sql_type}>>")
+
+    def routes_after(first: Column) -> Column:
+        def route(last: Column) -> Column:
+            return measure.chain(measure.chain(first["label"], between[first["hub"]][last["hub"]]), last["label"])
+
+        return F.transform(F.filter("lasts", lambda last: between[first["hub"]][last["hub"]].isNotNull()), route)
+
+    routed = requests
+    for name, legs, (city, hub) in (("firsts", first_legs, PAIR), ("lasts", last_legs, PAIR[::-1])):
+        # A city has at most one leg per hub, and a hub just the one to itself.
+        own = legs.where(_is_hub(hub, regions) & (~_is_hub(city, regions) | F.expr("source = destination")))
+        own = own.groupBy(city).agg(F.collect_set(F.struct(F.col(hub).alias("hub"), "label")).alias(name))
+        routed = lookup(routed, measured(own, "hub-legs"), [city], requests.columns, keys_from=requests)
+    best = F.array_min(F.flatten(F.transform("firsts", routes_after)))
+    label = F.when(F.expr("source = destination"), measure.stay()).otherwise(best)
+    return routed.select(*requests.columns, label.alias("label"))

@@ -1,42 +1,60 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.operators.partitioning import fits_broadcast, task_count
 
+SALT = "_salt"
+
 # Keys with at least this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_SHARE = 0.005
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Into how many `parts` each key's rows are dealt: one per task for a hot key, else just one."""
+
+    parts: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> Salting:
+        """Find the hot keys, of which there are at most 1 / HOT_SHARE, in one pass without a shuffle."""
+        tasks = task_count(rows.sparkSession)
+        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+        hot = rows.selectExpr(f"{key_hash} AS key").coalesce(tasks).freqItems(["key"], HOT_SHARE).first()[0]
+        return cls(F.expr(f"if({key_hash} IN ({', '.join(map(str, hot))}), {tasks}, 1)") if hot else F.lit(1))
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Put each row in one part of its key. Hashing makes a retried task deal the same way."""
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), self.parts).cast("int"))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Put each row in every part of its key."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.parts - 1)))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
     Spark broadcasts a table within its size threshold, and then `rows` do not move at all. For a
-    larger table, one pass without a shuffle finds the hot keys, of which there are at most
-    1 / HOT_SHARE. Their rows are dealt over all tasks by a hash of the `spread_by` columns, and
-    their table rows are copied to each. The hash makes a retried task deal the same way.
+    larger table, the rows of hot keys are dealt over all tasks by their `spread_by` columns. If `rows`
+    are costly to compute, `keys_from` names the input that their keys come from.
     """
     if fits_broadcast(table):
         return rows.join(table, list(on), how)
-
-    salts = task_count(rows.sparkSession)
-    key_hash = F.xxhash64(*on)
-    hashes = rows.select(key_hash.alias("key")).coalesce(salts)
-    is_hot = key_hash.isin(hashes.freqItems(["key"], HOT_SHARE).first()[0])
-    salt_count = F.when(is_hot, salts).otherwise(1)
-
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salt_count).cast("int"))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    salting = Salting.of(rows if keys_from is None else keys_from, on)
+    return salting.deal(rows, spread_by).join(salting.copy(table), [*on, SALT], how).drop(SALT)

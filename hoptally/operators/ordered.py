@@ -8,38 +8,56 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoptally.operators.groups import ROWS_PER_WINDOW, SplitGroups, split_by_group_size
 from hoptally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows cut into equally sized ranges of (group, order), for windows that a hot group cannot stall.
+class OrderedGroups(SplitGroups):
+    """Windows over `groups` in `order` that a hot group cannot stall.
 
-    A window over a whole group runs in one task. Here each window covers one range, and what came
-    before the range is carried in from per-range summaries. Only the first group of a range can
-    have begun earlier, so there is at most one carried row per range, and these are broadcast.
+    Small groups get a plain window. The large ones are cut into equally sized ranges of (group,
+    order). Each window then covers one range, and what came before it is carried in from per-range
+    summaries. Only the first group of a range can have begun earlier, so there is at most one
+    carried row per range, and these are broadcast.
     """
 
-    blocked: DataFrame
     groups: Sequence[str]
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """`groups` must not be null, and `order` must be ascending and unique within a group."""
-        ranges = rows.repartitionByRange(*groups, *order).withColumn("_block", F.spark_partition_id())
-        # Range bounds are sampled anew on each evaluation, so the assignment has to be stored.
-        return cls(materialize(ranges, "ranges"), groups, order)
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.blocked.drop("_block")
+    def of(
+        cls,
+        rows: DataFrame,
+        groups: Sequence[str],
+        order: Sequence[str],
+        keys_from: DataFrame | None = None,
+        rows_per_window: int = ROWS_PER_WINDOW,
+    ) -> OrderedGroups:
+        """Arrange the distinct `rows`. `order` is ascending and must tell a group's rows apart.
+
+        Without `groups`, all rows form one large group. See `split_by_group_size` for `keys_from`.
+        """
+        if groups:
+            small, large = split_by_group_size(rows, groups, rows_per_window, keys_from)
+            small = small.repartition(*groups).distinct()
+        else:
+            small, large = rows.limit(0), rows
+        if large is not None:
+            # Range bounds are sampled anew on each evaluation, so the assignment has to be stored.
+            ranges = large.distinct().repartitionByRange(*groups, *order)
+            large = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
+        return cls(small, large, groups, order)
+
+    def apply(self, per_group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return super().apply(lambda rows: per_group(rows.drop("_range")))
 
     def with_running_count(self, name: str, condition: Column) -> OrderedGroups:
         """Add the number of the group's rows up to and including this one that meet `condition`."""
         return self._extend(
             name,
-            within=F.count_if(condition).over(self._block_window(end=0)),
+            running=F.count_if(condition),
+            until=Window.currentRow,
             summary=F.count_if(condition),
             fold=F.sum,
             combine=lambda within, carried: within + F.coalesce(carried, F.lit(0)),
@@ -47,70 +65,61 @@ class OrderedGroups:
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null `value` among the group's rows before this one."""
-        position = F.when(value.isNotNull(), F.struct(*self.order))
         return self._extend(
             name,
-            within=F.last(value, ignorenulls=True).over(self._block_window(end=-1)),
-            summary=F.max_by(value, position),
+            running=F.last(value, ignorenulls=True),
+            until=-1,
+            summary=F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
             fold=lambda summaries: F.last(summaries, ignorenulls=True),
             combine=F.coalesce,
         )
 
-    def _block_window(self, end: int):
-        ordered = Window.partitionBy("_block", *self.groups).orderBy(*self.order)
-        return ordered.rowsBetween(Window.unboundedPreceding, end)
-
     def _extend(
         self,
         name: str,
-        within: Column,
+        running: Column,
+        until: int,
         summary: Column,
         fold: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        """Add `combine(within, carried)`, where `carried` folds the `summary` of each earlier range."""
-        keys = ["_block", *self.groups]
-        earlier = Window.partitionBy(*self.groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        """Add the `running` aggregate. In a range, `combine` it with the `fold` of each earlier range's `summary`."""
+
+        def within(*partition: str) -> Column:
+            window = Window.partitionBy(*partition).orderBy(*self.order)
+            return running.over(window.rowsBetween(Window.unboundedPreceding, until))
+
+        small = self.small.withColumn(name, within(*self.groups))
+        if self.large is None:
+            return replace(self, small=small)
+
+        keys = ["_range", *self.groups]
+        earlier = Window.partitionBy(*self.groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self.blocked.groupBy(*keys)
+            self.large.groupBy(*keys)
             .agg(summary.alias("_summary"))
-            .select(
-                *keys,
-                fold(F.col("_summary")).over(earlier).alias("_carried"),
-                F.count("*").over(earlier).alias("_earlier_blocks"),
-            )
-            .where("_earlier_blocks > 0")
+            .withColumns({"_carried": fold(F.col("_summary")).over(earlier), "_earlier": F.count("*").over(earlier)})
+            .where("_earlier > 0")
         )
-        extended = self.blocked.join(F.broadcast(carried), keys, "left").select(
-            *self.blocked.columns, combine(within, F.col("_carried")).alias(name)
+        large = self.large.join(F.broadcast(carried), keys, "left").select(
+            *self.large.columns, combine(within(*keys), F.col("_carried")).alias(name)
         )
-        return replace(self, blocked=extended)
+        return replace(self, small=small, large=large)
 
 
 def as_of_join(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    event_order: tuple[str, str],
-    version_order: tuple[str, str],
+    events: DataFrame, versions: DataFrame, key: str, event_order: tuple[str, str], version_order: tuple[str, str]
 ) -> DataFrame:
-    """Add to each event the id of its key's latest version at or before the event's time, or null.
+    """Add to each distinct event the id of its key's latest version at or before the event's time, or null.
 
     Each order names a time column and a unique id column. Events and versions are merged into one
     timeline, so the cost is that of a sort and no event meets more than one version.
     """
     (event_time, event_id), (version_time, version_id) = event_order, version_order
-    timeline = events.withColumns(
-        {"_time": F.col(event_time), "_is_event": F.lit(True), "_id": F.col(event_id)}
-    ).unionByName(
-        versions.select(
-            key,
-            F.col(version_time).alias("_time"),
-            F.lit(False).alias("_is_event"),
-            F.col(version_id).alias("_id"),
-        ),
+    timeline = events.selectExpr("*", f"{event_time} AS _time", "true AS _is_event", f"{event_id} AS _id").unionByName(
+        versions.selectExpr(key, f"{version_time} AS _time", "false AS _is_event", f"{version_id} AS _id"),
         allowMissingColumns=True,
     )
     ordered = OrderedGroups.of(timeline, [key], ["_time", "_is_event", "_id"])
-    matched = ordered.with_previous(version_id, F.when(~F.col("_is_event"), F.col("_id"))).rows
+    matched = ordered.with_previous(version_id, F.when(~F.col("_is_event"), F.col("_id"))).rows()
     return matched.where("_is_event").select(*events.columns, version_id)

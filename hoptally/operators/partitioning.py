@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoptally.sources.scratch import materialize
 
+# Spark does not cut a scan into splits much smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose cost the size of its input does not reveal."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 0) for name in settings))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,6 +21,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is too small to have a split for each."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

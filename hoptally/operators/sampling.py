@@ -1,4 +1,4 @@
-"""Seeded samples of an exact size, drawn with replacement.
+"""Seeded samples of an exact size from a whole table, drawn with replacement.
 
 Only ids are numbered and matched with the draws. The other columns are fetched afterwards, so a
 small sample of a large table does not shuffle that table's text.
@@ -6,105 +6,42 @@ small sample of a large table does not shuffle that table's text.
 
 from __future__ import annotations
 
-import random
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.hashing import hashed_position
-from hoptally.operators.joins import lookup
+from hoptally.functions.columns import string_array
+from hoptally.functions.draws import hashed_position
 from hoptally.operators.numbering import number_rows
-from hoptally.operators.partitioning import fits_broadcast, measured, task_count
-
-# Maps the size of a population to the array of positions drawn from it.
-Draws = Callable[[Column], Column]
-
-
-def hashed_draws(seed: str, count: int) -> Draws:
-    """`count` draws that depend only on the seed and their own number."""
-
-    def draw(population: Column) -> Column:
-        numbers = F.array_repeat(F.lit(0), count)
-        return F.transform(numbers, lambda _, draw_no: hashed_position(F.lit(seed), draw_no, population))
-
-    return draw
-
-
-def twister_draws(seed: str, count: int, fixed_population: int | None = None) -> Draws:
-    """The first `count` draws of Python's Mersenne Twister, seeded with the text `seed`.
-
-    With `fixed_population`, positions come from that range whatever the size of the group.
-    """
-
-    @F.udf("array<bigint>", useArrow=True)
-    def draw(population):
-        generator = random.Random(seed)
-        return [generator.randrange(population) for _ in range(count)]
-
-    return draw if fixed_population is None else lambda _: draw(F.lit(fixed_population))
-
-
-def sample_each_group(rows: DataFrame, group: str, id_column: str, draws: Draws) -> DataFrame:
-    """Draw from each group's rows, numbered in id order; return the drawn ones with their `times`.
-
-    Groups of the same size draw the same positions, so the draws are made once per distinct size.
-    A draw beyond the end of its group fails the job.
-    """
-    ids = rows.select(group, id_column)
-    sizes = measured(ids.groupBy(group).agg(F.count("*").alias("population")), "group-sizes")
-    out_of_range = F.raise_error(
-        F.format_string("Draw %d is past the end of an input of %d rows", "position", "population")
+from hoptally.operators.partitioning import fits_broadcast, task_count
+from hoptally.sources.scratch import materialize
+
+
+def sample_positions(rows: DataFrame, seeds: Sequence[str], draws: int | Fraction) -> DataFrame:
+    """One `seed, draw_no, position` row per draw. `draws` is a number per seed, or a fraction of `rows`."""
+    spark, seeds, population = rows.sparkSession, sorted(set(seeds)), rows.count()
+    count = ceil(draws * population) if isinstance(draws, Fraction) else draws
+    numbers = spark.range(count * len(seeds) if population else 0, numPartitions=task_count(spark))
+    seed = F.get(string_array(seeds), F.expr(f"int(id % {len(seeds)})"))
+    return numbers.select(seed.alias("seed"), F.expr(f"id div {len(seeds)} AS draw_no")).withColumn(
+        "position", hashed_position(F.col("seed"), F.col("draw_no"), F.lit(population))
     )
-    position = F.when(F.col("position") < F.col("population"), F.col("position")).otherwise(out_of_range)
-    tallies = (
-        sizes.select("population")
-        .distinct()
-        .repartition(task_count(rows.sparkSession), "population")
-        .select("population", F.explode(draws(F.col("population"))).alias("position"))
-        .groupBy("population", position.alias("position"))
-        .agg(F.count("*").alias("times"))
-        .groupBy("population")
-        .agg(F.collect_list(F.struct("position", "times")).alias("tally"))
-    )
-    picks = lookup(sizes, tallies, ["population"], [group], "inner").select(group, F.inline("tally"))
-    drawn = number_rows(ids, [group], id_column, "position").join(picks, [group, "position"])
-    return _fetch(rows, drawn.drop("position"), [group, id_column])
 
 
-def sample_fraction(rows: DataFrame, id_column: str, seed: str, fraction: Fraction) -> DataFrame:
-    """Make `fraction` times as many draws as there are rows: one result row per `draw_no`."""
-    population = rows.count()
-    draws = rows.sparkSession.range(ceil(population * fraction), numPartitions=task_count(rows.sparkSession))
-    picks = draws.select(
-        F.col("id").alias("draw_no"),
-        hashed_position(F.lit(seed), F.col("id"), F.lit(population)).alias("position"),
-    )
-    drawn = number_rows(rows.select(id_column), [], id_column, "position").join(picks, "position")
-    return _fetch(rows, drawn, [id_column])
-
-
-def sample_each_seed(rows: DataFrame, id_column: str, seeds: Sequence[str], count: int) -> DataFrame:
-    """Make `count` draws per seed from all rows.
-
-    Each drawn row is returned once, with `picks`: one (seed, times) for every seed that drew it.
-    """
-    spark, population = rows.sparkSession, rows.count()
-    draws = spark.range(count if population else 0, numPartitions=task_count(spark))
-    picks = (
-        draws.withColumn("seed", F.explode(F.lit(sorted(set(seeds)))))
-        .select("seed", hashed_position(F.col("seed"), F.col("id"), F.lit(population)).alias("position"))
-        .repartition("position")
-        .groupBy("position", "seed")
-        .agg(F.count("*").alias("times"))
-        .groupBy("position")
-        .agg(F.collect_list(F.struct("seed", "times")).alias("picks"))
-    )
-    drawn = number_rows(rows.select(id_column), [], id_column, "position").join(picks, "position")
-    return _fetch(rows, drawn.drop("position"), [id_column])
+def sample_rows(rows: DataFrame, id_column: str, seeds: Sequence[str], draws: int | Fraction) -> DataFrame:
+    """The `sample_positions`, each with the row at that position in id order. A row may come twice."""
+    numbered = number_rows(rows.select(id_column), [], id_column, "position")
+    return fetch(rows, numbered.join(sample_positions(rows, seeds, draws), "position"), [id_column])
 
 
-def _fetch(rows: DataFrame, drawn: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(drawn if fits_broadcast(rows) else measured(drawn, "drawn-ids"), keys)
+def fetch(rows: DataFrame, drawn: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the rest of each row to its `drawn` keys. If those are few, `rows` are scanned but not shuffled."""
+    if fits_broadcast(rows):
+        return rows.join(drawn, keys)
+    drawn = materialize(drawn, "drawn-ids")
+    if fits_broadcast(drawn.select(*keys)) and not fits_broadcast(drawn):
+        rows = rows.join(drawn, keys, "left_semi")
+    return rows.join(drawn, keys)

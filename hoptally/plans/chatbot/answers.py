@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import once
+from hoptally.functions.routes import edge_ends
 from hoptally.operators.graph.all_pairs import distances_within
 from hoptally.operators.graph.edges import NO_ROUTE
 from hoptally.operators.joins import lookup
 from hoptally.operators.ordered import as_of_join
 from hoptally.operators.ranking import top_k
 from hoptally.plans.distances.changes import DISTANCE_KEY
-from hoptally.plans.networks.messages import MESSAGE_ORDER, decode_messages, edge_ends, valid_messages
+from hoptally.plans.networks.messages import MESSAGE_ORDER, valid_messages
 from hoptally.sources.scratch import materialize
 
 TURN_ORDER = ("asked_at", "question_id")
@@ -22,14 +24,16 @@ IDLE_SECONDS = 300
 _TEMPLATE = r"(?is)\Awhat is the distance from (.*?) to (.*?)\??\z"
 
 
-def template_slots() -> list[Column]:
-    """The `source` and `destination` of the `utterance`; both null unless it fits the template.
+def with_template_slots(questions: DataFrame, *keep: str) -> DataFrame:
+    """The `keep` columns, `source` and `destination`; both are null unless the `utterance` fits the template.
 
     The fixed words may have any case. The names keep theirs, and the source ends at the first ' to '.
     """
-    source, destination = (F.trim(F.regexp_extract(F.trim("utterance"), _TEMPLATE, group)) for group in (1, 2))
-    understood = (source != "") & (destination != "")
-    return [F.when(understood, source).alias("source"), F.when(understood, destination).alias("destination")]
+    names = F.array(*(F.trim(F.regexp_extract(F.trim("utterance"), _TEMPLATE, group)) for group in (1, 2)))
+    understood = F.when(~F.array_contains("names", ""), F.col("names"))
+    return questions.select(*keep, once(names).alias("names")).select(
+        *keep, understood[0].alias("source"), understood[1].alias("destination")
+    )
 
 
 def look_up_distances(asked: DataFrame, distances: DataFrame) -> DataFrame:
@@ -48,8 +52,8 @@ def look_up_distances(asked: DataFrame, distances: DataFrame) -> DataFrame:
     return answered.select(*asked.columns, "distance", status.alias("status"))
 
 
-def _distinct_questions(questions: DataFrame, *keep: str) -> DataFrame:
-    return questions.select("question_id", "network_id", *keep, *template_slots()).distinct()
+def _distinct_questions(questions: DataFrame) -> DataFrame:
+    return with_template_slots(questions, "question_id", "network_id").distinct()
 
 
 def answer_questions(questions: DataFrame, distances: DataFrame) -> DataFrame:
@@ -70,20 +74,23 @@ def answer_as_of(questions: DataFrame, messages: DataFrame) -> DataFrame:
     """Answer each understood question from the graph that was in force when it was asked.
 
     `message_id` names that graph. `distance` is null without one, or if it lacks either city. Only
-    the graphs that were asked about are searched, and only from the sources that were asked for.
+    the graphs that were asked about are searched, and only between the cities that were asked for.
     """
-    graphs = materialize(valid_messages(decode_messages(messages)).distinct(), "graphs")
-    understood = _distinct_questions(questions, "asked_at").where("source IS NOT NULL")
+    graphs = materialize(valid_messages(messages).distinct(), "graphs")
+    understood = with_template_slots(questions, "network_id", *TURN_ORDER).where("source IS NOT NULL")
     asked = materialize(as_of_join(understood, graphs, "network_id", TURN_ORDER, MESSAGE_ORDER), "questions")
 
-    ends = graphs.select("message_id", edge_ends())
+    ends = graphs.select("message_id", edge_ends("graph").alias("ends"))
+    named = asked.unpivot("message_id", ["source", "destination"], "role", "city").distinct()
+    lists = [F.collect_list(F.when(F.col("role") == role, F.col("city"))) for role in ("source", "destination")]
     # Keeping only the graph's own cities bounds each list by the size of its message.
-    sources = (
-        ends.select("message_id", F.explode(F.array_distinct("ends")).alias("source"))
-        .join(asked.select("message_id", "source").distinct(), ["message_id", "source"])
+    wanted = (
+        ends.select("message_id", F.explode(F.array_distinct("ends")).alias("city"))
+        .join(named, ["message_id", "city"])
         .groupBy("message_id")
-        .agg(F.sort_array(F.collect_list("source")).alias("sources"))
+        .agg(*lists)
+        .toDF("message_id", "sources", "targets")
     )
-    distances = distances_within(ends.join(sources, "message_id"), ["message_id"])
+    distances = materialize(distances_within(ends.join(wanted, "message_id"), ["message_id"]), "distances")
     answered = lookup(asked, distances, ["message_id", "source", "destination"], ["question_id"])
     return answered.select("question_id", "message_id", "distance")

@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import once
-from hoptally.functions.hashing import is_held_out
-from hoptally.functions.text import pieces
-from hoptally.operators.classifier import TermClassifier
+from hoptally.functions.text import tokens
+from hoptally.operators.classifier import TermClassifier, is_held_out
 
 CONFIDENCE_THRESHOLD = 0.40
 
 
-def _words_and_pairs(tokens: Column) -> Column:
-    """The tokens and each neighbouring pair; the first and last also pair with the text's edge."""
-    pairs = F.zip_with(F.array_prepend(tokens, ""), F.array_append(tokens, ""), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(tokens, pairs)
+def _words_and_pairs(words: Column) -> Column:
+    """The words and each neighbouring pair; the first and last also pair with the text's edge."""
+    pairs = F.zip_with(F.array_prepend(words, ""), F.array_append(words, ""), lambda a, b: F.concat_ws(" ", a, b))
+    return F.concat(words, pairs)
 
 
 def score_intents(questions: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
@@ -25,12 +24,14 @@ def score_intents(questions: DataFrame, threshold: float = CONFIDENCE_THRESHOLD)
     A logistic regression on words and word pairs learns from the turns labelled 'distance' or
     'other' that are not `held_out`. Stop words stay in: 'how far is' and 'from' carry the intent.
     """
-    turns = questions.select("question_id", "utterance", "intent").distinct()
-    tokens = F.array_remove(pieces(F.coalesce("utterance", F.lit(""))), "")
-    turns = turns.select("question_id", "intent", is_held_out(F.col("question_id")).alias("held_out"), once(tokens).alias("tokens"))
-    examples = turns.where(F.col("intent").isin("distance", "other") & ~F.col("held_out"))
-    classifier = TermClassifier.fit(
-        examples, _words_and_pairs(F.col("tokens")), F.col("intent") == "distance", penalty=1e-3
+    turns = (
+        questions.select("question_id", "utterance", "intent")
+        .distinct()
+        .withColumn("held_out", is_held_out(F.col("question_id")))
+        .withColumn("words", once(tokens(F.coalesce("utterance", F.lit("")))))
     )
+    examples = turns.where("intent IN ('distance', 'other') AND NOT held_out")
+    terms, asks_distance = _words_and_pairs(F.col("words")), F.col("intent") == "distance"
+    classifier = TermClassifier.fit(examples, terms, asks_distance, slots=1 << 14, penalty=1e-3)
     predicted = F.when(F.col("score") >= threshold, "distance").otherwise("other")
     return classifier.score(turns, "score").select("question_id", "held_out", "score", predicted.alias("predicted"))

@@ -90,7 +90,7 @@ def _complete_from_replies(turns: DataFrame) -> DataFrame:
     """The slots of each signed-in user's incomplete question after the turns that follow it."""
     speaker = ["user_id", "network_id"]
     ordered = OrderedGroups.of(turns.where("user_id IS NOT NULL"), speaker, TURN_ORDER)
-    numbered = ordered.with_running_count("turn_no", F.lit(True)).rows
+    numbered = ordered.with_running_count("turn_no", F.lit(True)).rows()
     # No dialogue outlasts its tries, so each question is joined to a fixed number of later turns.
     followers = F.sequence(F.col("turn_no") + 1, F.col("turn_no") + len(SLOTS) * TRIES_PER_SLOT)
     opening = F.struct(*SLOTS, F.col("asked_at").alias("last_heard"), F.lit(TRIES_PER_SLOT).alias("tries_left"))
@@ -108,7 +108,8 @@ def _complete_from_replies(turns: DataFrame) -> DataFrame:
 
 def _respell(asked: DataFrame, spellings: DataFrame, slot: str) -> DataFrame:
     """Spell a name as its network does, unless the network has that exact name."""
-    keyed = lookup(asked.withColumn("folded", casefold(F.col(slot))), spellings, ["network_id", "folded"], ["question_id"])
+    folded = asked.withColumn("folded", casefold(F.col(slot)))
+    keyed = lookup(folded, spellings, ["network_id", "folded"], ["question_id"])
     name = F.when(~F.array_contains("names", F.col(slot)), F.array_min("names")).otherwise(F.col(slot))
     return keyed.withColumn(slot, name).select(*asked.columns)
 

@@ -7,7 +7,7 @@ _ASKED = """
         SELECT DISTINCT question_id, network_id, asked_at,
                regexp_extract(regexp_replace(trim(utterance, ' '), '[?]$', ''),
                               '(?is)^what is the distance from (.*?) to (.*)$', ['s', 'd']) AS found,
-               trim(found.s, ' ') AS s, trim(found.d, ' ') AS d
+               trim(found['s'], ' ') AS s, trim(found['d'], ' ') AS d
         FROM chat_questions),
     asked AS (
         SELECT question_id, network_id, asked_at,
@@ -33,4 +33,5 @@ ANSWERS_AS_OF = f"""
         SELECT question_id, source, destination, first(message_id ORDER BY age) AS message_id
         FROM asked LEFT JOIN valid ON valid.network_id = asked.network_id AND sent_at <= asked_at
         WHERE source IS NOT NULL GROUP BY ALL)
-    SELECT question_id, message_id, distance FROM in_force LEFT JOIN all_pairs USING (message_id, source, destination)"""
+    SELECT question_id, message_id, distance
+    FROM in_force LEFT JOIN all_pairs USING (message_id, source, destination)"""

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hoptally.operators.partitioning import measured
 from hoptally.operators.ranking import latest_per_key
 from hoptally.sources.stored_table import StoredTable
-from hoptally.sources.tables import SCHEMAS, empty_table
+from hoptally.sources.tables import SCHEMAS
 
 DISTANCE_TABLE = "paths"
+DISTANCE_SCHEMA = SCHEMAS["stored_distances"]
 DISTANCE_KEY = ["network_id", "source", "destination"]
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def open_distance_table(
-    spark: SparkSession, folder: str, name: str = DISTANCE_TABLE, initial: DataFrame | None = None
-) -> StoredTable:
-    """Reuse the distance table, or create it with the `initial` rows or none."""
-    return StoredTable.open(name, folder, empty_table(spark, SCHEMAS["stored_distances"]) if initial is None else initial)
-
-
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each key's latest put or delete, from a batch or a stream. Other kinds are ignored."""
     return latest_per_key(changes.where("kind IN ('put', 'delete')"), DISTANCE_KEY, CHANGE_ORDER)
@@ -32,9 +26,8 @@ def merge_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
     A put sets or adds the row, even with a null distance, and a delete removes it if it exists. A
     put fills every column that the table has, so a table with `change_id` records who wrote a row.
     """
-    stored, decided = table.read(), measured(deciding_changes(changes), "changes")
-    puts = decided.where("kind = 'put'").select(*stored.columns)
-    return table.replace(stored.join(decided, DISTANCE_KEY, "left_anti").unionByName(puts))
+    decided = measured(deciding_changes(changes), "changes")
+    return table.replace_keys(DISTANCE_KEY, decided, decided.where("kind = 'put'"))
 
 
 def upsert_rows(table: StoredTable, changes: DataFrame) -> DataFrame:

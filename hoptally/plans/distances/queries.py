@@ -1,28 +1,31 @@
-"""The table changes, applied to a scratch copy of the stored distances in a folder of input tables."""
+"""The table changes, applied to a scratch table that starts as the stored distances in a folder of input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hoptally.plans.distances.changes import DISTANCE_TABLE, delete_keys, merge_changes, upsert_rows
+from hoptally.plans.distances.changes import DISTANCE_SCHEMA, DISTANCE_TABLE, delete_keys, merge_changes, upsert_rows
+from hoptally.sources.scratch import scratch_folder, scratch_name
 from hoptally.sources.stored_table import StoredTable
-from hoptally.sources.tables import load_table
+from hoptally.sources.tables import load_table, table_path
+
+
+def _table(spark: SparkSession, data_dir: str, schema: str = DISTANCE_SCHEMA) -> StoredTable:
+    name, folder = scratch_name(DISTANCE_TABLE), scratch_folder(spark, DISTANCE_TABLE)
+    return StoredTable.open(spark, name, folder, schema, start_from=table_path(data_dir, "stored_distances"))
 
 
 def distances_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance table after all puts, with the `change_id` that wrote each changed row."""
-    stored = load_table(spark, data_dir, "stored_distances").withColumn("change_id", F.lit(None).cast("bigint"))
-    return upsert_rows(StoredTable.in_scratch(DISTANCE_TABLE, stored), load_table(spark, data_dir, "distance_changes"))
+    table = _table(spark, data_dir, f"{DISTANCE_SCHEMA}, change_id BIGINT")
+    return upsert_rows(table, load_table(spark, data_dir, "distance_changes"))
 
 
 def distances_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance table without the keys that any delete names."""
-    table = StoredTable.in_scratch(DISTANCE_TABLE, load_table(spark, data_dir, "stored_distances"))
-    return delete_keys(table, load_table(spark, data_dir, "distance_changes"))
+    return delete_keys(_table(spark, data_dir), load_table(spark, data_dir, "distance_changes"))
 
 
 def distances_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance table after all puts and deletes, taken in time order."""
-    table = StoredTable.in_scratch(DISTANCE_TABLE, load_table(spark, data_dir, "stored_distances"))
-    return merge_changes(table, load_table(spark, data_dir, "distance_changes"))
+    return merge_changes(_table(spark, data_dir), load_table(spark, data_dir, "distance_changes"))

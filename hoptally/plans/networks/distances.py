@@ -5,41 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoptally.functions.routes import edge_ends, path_text
 from hoptally.operators.graph.all_pairs import distances_within
 from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import measured
 from hoptally.operators.ranking import top_k
-from hoptally.plans.distances.changes import DISTANCE_KEY, DISTANCE_TABLE, open_distance_table
-from hoptally.plans.networks.messages import (
-    current_graphs,
-    decode_messages,
-    edge_ends,
-    malformed_messages,
-    valid_messages,
-)
+from hoptally.plans.distances.changes import DISTANCE_KEY, DISTANCE_SCHEMA, DISTANCE_TABLE
+from hoptally.plans.networks.messages import current_graphs, sift_messages, valid_messages
 from hoptally.sources.files import write_parquet
-from hoptally.sources.scratch import materialize
+from hoptally.sources.stored_table import StoredTable
 
+NETWORK = ["network_id"]
 
-def current_distances(messages: DataFrame, with_paths: bool = False) -> DataFrame:
+
+def current_distances(messages: DataFrame) -> DataFrame:
     """V² rows for each network whose current graph has V cities: 0 to itself, -1 with no route."""
-    return distances_within(current_graphs(decode_messages(messages)), ["network_id"], with_paths)
+    return distances_within(current_graphs(messages), NETWORK)
 
 
 def refresh_distances(
-    messages: DataFrame, folder: str, table_name: str = DISTANCE_TABLE, initial: DataFrame | None = None
+    messages: DataFrame, folder: str, table_name: str = DISTANCE_TABLE, start_from: str | None = None
 ) -> DataFrame:
     """Replace the rows of every network that has a valid message, and return the whole table.
 
-    The table lives under `folder` and is created if absent, from `initial` or empty. Messages are
-    checked first: malformed ones are reported in `<folder>/malformed` and change nothing.
+    The table lives under `folder`. If absent, it is created empty or from the files at `start_from`.
+    Messages are checked first: malformed ones are reported in `<folder>/malformed` and change nothing.
     """
-    decoded = decode_messages(messages)
-    write_parquet(malformed_messages(decoded), f"{folder}/malformed")
-    graphs = materialize(current_graphs(decoded), "graphs")
+    graphs, malformed = sift_messages(messages)
+    write_parquet(malformed, f"{folder}/malformed")
+    table = StoredTable.open(messages.sparkSession, table_name, folder, DISTANCE_SCHEMA, start_from)
+    return table.replace_keys(NETWORK, graphs, distances_within(graphs, NETWORK))
+
+
+def store_shortest_paths(messages: DataFrame, destination: str) -> DataFrame:
+    """Replace `destination` with the current distances and each pair's `path`, and return them.
 
-    table = open_distance_table(messages.sparkSession, folder, table_name, initial)
-    untouched = lookup(table.read(), graphs.select("network_id"), ["network_id"], DISTANCE_KEY, "left_anti")
-    return table.replace(untouched.unionByName(distances_within(graphs, ["network_id"])))
+    Of equally short routes, the smallest city by city wins. A pair with no route has a null path.
+    """
+    routes = distances_within(current_graphs(messages), NETWORK, with_stops=True)
+    return write_parquet(routes.withColumn("path", path_text("source", "stops")).drop("stops"), destination)
 
 
 def distance_histogram(distances: DataFrame) -> DataFrame:
@@ -60,14 +64,15 @@ def closeness(distances: DataFrame) -> DataFrame:
 def changed_distances(messages: DataFrame) -> DataFrame:
     """The pairs whose distance differs between each network's last two valid graphs.
 
-    A pair with a city that one of the graphs lacks has a null distance there.
+    A pair with a city that one of the graphs lacks has a null distance there. A network whose two
+    graphs are the same, or that has only one, is not searched.
     """
-    valid = valid_messages(decode_messages(messages)).distinct()
+    in_network = Window.partitionBy("network_id")
     last_two = (
-        top_k(valid, ["network_id"], [F.desc("sent_at"), F.desc("message_id")], 2)
-        .withColumn("graphs", F.count("*").over(Window.partitionBy("network_id")))
-        .where("graphs = 2")
-        .select("network_id", (F.col("rank") == 1).alias("is_new"), edge_ends())
+        top_k(valid_messages(messages).distinct(), NETWORK, [F.desc("sent_at"), F.desc("message_id")], 2)
+        .withColumn("differ", F.min("graph").over(in_network) != F.max("graph").over(in_network))
+        .where("differ")
+        .select("network_id", (F.col("rank") == 1).alias("is_new"), edge_ends("graph").alias("ends"))
     )
     return (
         distances_within(last_two, ["network_id", "is_new"])
@@ -80,17 +85,35 @@ def changed_distances(messages: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each expected or stored pair of the networks that have a current graph a `finding`.
+
+    It is 'correct', 'wrong' (another or a null distance), 'missing' (not stored) or 'stale' (not
+    expected). `expected` is the true distance.
+    """
+    graphs = measured(current_graphs(messages), "graphs")
+    expected = distances_within(graphs, NETWORK).withColumnRenamed("distance", "expected")
+    relevant = lookup(stored, graphs.select(*NETWORK), NETWORK, DISTANCE_KEY, "left_semi")
+    finding = (
+        F.when(F.col("expected").isNull(), "stale")
+        .when(F.col("is_stored").isNull(), "missing")
+        .when(F.col("expected") == F.col("distance"), "correct")
+        .otherwise("wrong")
+    )
+    compared = expected.join(relevant.withColumn("is_stored", F.lit(True)), DISTANCE_KEY, "full")
+    return compared.select(*DISTANCE_KEY, "expected", finding.alias("finding"))
+
+
 def audit_distances(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Count the correct, wrong, missing and stale rows of each network that has a current graph."""
-    expected = current_distances(messages).withColumnRenamed("distance", "expected")
-    compared = expected.join(stored.withColumn("is_stored", F.lit(True)), DISTANCE_KEY, "full")
-    is_expected, is_stored = F.col("expected").isNotNull(), F.col("is_stored").isNotNull()
-    agrees = F.col("expected").eqNullSafe(F.col("distance"))
-    counts = compared.groupBy("network_id").agg(
-        F.count_if(is_expected & agrees).alias("correct"),
-        F.count_if(is_expected & is_stored & ~agrees).alias("wrong"),
-        F.count_if(~is_stored).alias("missing"),
-        F.count_if(~is_expected).alias("stale"),
+    counts = [F.count_if(F.col("finding") == name).alias(name) for name in ("correct", "wrong", "missing", "stale")]
+    return compare_with_stored(messages, stored).groupBy("network_id").agg(*counts)
+
+
+def repair_changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fewest puts and deletes that make `stored` true, for a copy that is costly to clear and reload."""
+    return (
+        compare_with_stored(messages, stored)
+        .where("finding != 'correct'")
+        .selectExpr(*DISTANCE_KEY, "if(finding = 'stale', 'delete', 'put') AS kind", "expected AS distance")
     )
-    # Every graph has a city and so expects a row; a network that expects none has no graph.
-    return counts.where("correct + wrong + missing > 0")

@@ -1,26 +1,21 @@
-"""Graph messages, such as {"graph": "A->B,B->C"}, each of which replaces one network's whole graph.
-
-City names are case-sensitive, are never trimmed and may be empty.
-"""
+"""Graph messages, such as {"graph": "A->B,B->C"}, each of which replaces one network's whole graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import once
 from hoptally.functions.json_fields import json_member
+from hoptally.functions.routes import ARROW, edge_ends, is_edge, is_graph
 from hoptally.operators.concat import concat_segments, splice_segments
-from hoptally.operators.graph.all_pairs import ARROW
 from hoptally.operators.ranking import latest_per_key
-from hoptally.sources.files import write_lines, write_parquet
+from hoptally.sources.files import write_parquet
 from hoptally.sources.scratch import materialize
+from hoptally.sources.text_files import write_lines
 
 MESSAGE_ORDER = ("sent_at", "message_id")
 
-_NAME = "(?:[^,-]++|-(?!>))*+"
-_EDGE = f"{_NAME}{ARROW}{_NAME}"
-
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add each message's `graph` text, if it has one, and a `status`.
@@ -32,7 +27,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     status = (
         F.when(~member["is_object"], "bad_json")
         .when(graph.isNull(), "no_graph")
-        .when(~graph.rlike(rf"\A{_EDGE}(?:,{_EDGE})*+\z"), "bad_edge")
+        .when(~is_graph(graph), "bad_edge")
         .otherwise("ok")
     )
     return (
@@ -42,25 +37,30 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def edge_ends() -> Column:
-    """A valid `graph` as the array [src, dst, src, dst, ...]."""
-    return F.split(F.replace("graph", F.lit(ARROW), F.lit(",")), ",").alias("ends")
-
+def valid_messages(messages: DataFrame) -> DataFrame:
+    return decode_messages(messages).where("status = 'ok'").select("network_id", *MESSAGE_ORDER, "graph")
 
-def valid_messages(decoded: DataFrame) -> DataFrame:
-    return decoded.where("status = 'ok'").select("network_id", *MESSAGE_ORDER, "graph")
 
-
-def malformed_messages(decoded: DataFrame) -> DataFrame:
-    """Each invalid message once, with its `body` and the `reason`."""
-    invalid = decoded.where("status != 'ok'")
-    return invalid.select("network_id", *MESSAGE_ORDER, "body", F.col("status").alias("reason")).distinct()
+def current_graphs(messages: DataFrame) -> DataFrame:
+    """Each network's latest valid message, with its graph as `ends`."""
+    latest = latest_per_key(valid_messages(messages), ["network_id"], MESSAGE_ORDER)
+    return latest.select("network_id", *MESSAGE_ORDER, edge_ends("graph").alias("ends"))
 
 
-def current_graphs(decoded: DataFrame) -> DataFrame:
-    """Each network's latest valid message, with its graph as `ends`."""
-    latest = latest_per_key(valid_messages(decoded), ["network_id"], MESSAGE_ORDER)
-    return latest.select("network_id", *MESSAGE_ORDER, edge_ends())
+def sift_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `current_graphs`, and each invalid message once with its `body` and the `reason`, from one pass."""
+    decoded = decode_messages(messages).selectExpr(
+        "network_id",
+        *MESSAGE_ORDER,
+        "status",
+        "if(status = 'ok', graph, body) AS text",
+        "if(status = 'ok', NULL, message_id) AS malformed_id",
+    )
+    kept = materialize(latest_per_key(decoded, ["network_id", "malformed_id"], MESSAGE_ORDER), "messages")
+    return (
+        kept.where("status = 'ok'").select("network_id", *MESSAGE_ORDER, edge_ends("text").alias("ends")),
+        kept.where("status != 'ok'").selectExpr("network_id", *MESSAGE_ORDER, "text AS body", "status AS reason"),
+    )
 
 
 def validate_messages(messages: DataFrame, destination: str) -> DataFrame:
@@ -75,12 +75,12 @@ def validate_messages(messages: DataFrame, destination: str) -> DataFrame:
         *MESSAGE_ORDER,
         "status",
         F.when(is_valid, F.regexp_count("graph", F.lit(",")) + 1).alias("edges"),
-        F.when(is_valid, F.size(F.array_distinct(edge_ends()))).alias("cities"),
+        F.when(is_valid, F.size(F.array_distinct(edge_ends("graph")))).alias("cities"),
         F.when(~is_valid, F.col("body")).alias("body"),
     )
     checked = write_parquet(checked.distinct(), destination, partition_by=["status"])
-    current = latest_per_key(checked.where(is_valid).select("network_id", *MESSAGE_ORDER), ["network_id"], MESSAGE_ORDER)
-    flags = current.select("message_id", F.lit(True).alias("is_current"))
+    valid = checked.where(is_valid).select("network_id", *MESSAGE_ORDER)
+    flags = latest_per_key(valid, ["network_id"], MESSAGE_ORDER).selectExpr("message_id", "true AS is_current")
     report = checked.join(flags, "message_id", "left").fillna({"is_current": False})
     return report.select("message_id", "network_id", "status", "edges", "cities", "is_current")
 
@@ -89,12 +89,12 @@ def parse_edges(messages: DataFrame) -> DataFrame:
     """One row per comma-separated piece of each graph text. A bad piece is an 'error' row, not a failure."""
     graphs = decode_messages(messages).where("graph IS NOT NULL").select("message_id", "graph").distinct()
     piece = F.col("piece")
-    is_edge = piece.rlike(rf"\A{_EDGE}\z")
+    is_valid = is_edge(piece)
     return graphs.select("message_id", F.posexplode(F.split("graph", ",")).alias("edge_no", "piece")).withColumns(
         {
-            "src": F.when(is_edge, F.substring_index(piece, ARROW, 1)),
-            "dst": F.when(is_edge, F.substring_index(piece, ARROW, -1)),
-            "status": F.when(is_edge, "ok").otherwise("error"),
+            "src": F.when(is_valid, F.substring_index(piece, ARROW, 1)),
+            "dst": F.when(is_valid, F.substring_index(piece, ARROW, -1)),
+            "status": F.when(is_valid, "ok").otherwise("error"),
         }
     )
 

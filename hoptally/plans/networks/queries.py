@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoptally.plans.distances.changes import DISTANCE_TABLE
 from hoptally.plans.networks import distances, messages
-from hoptally.sources.files import write_parquet
 from hoptally.sources.scratch import scratch_folder, scratch_name
-from hoptally.sources.tables import load_table
+from hoptally.sources.tables import load_table, table_path
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def refresh_distance_table(spark: SparkSession, data_dir: str) -> DataFrame:
         _messages(spark, data_dir),
         scratch_folder(spark, DISTANCE_TABLE),
         scratch_name(DISTANCE_TABLE),
-        initial=load_table(spark, data_dir, "stored_distances"),
+        start_from=table_path(data_dir, "stored_distances"),
     )
 
 
@@ -42,8 +41,7 @@ def encode_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_pairs_paths_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the shortest route and its length for all city pairs of each network."""
-    paths = distances.current_distances(_messages(spark, data_dir), with_paths=True)
-    return write_parquet(paths, scratch_folder(spark, "shortest-paths"))
+    return distances.store_shortest_paths(_messages(spark, data_dir), scratch_folder(spark, "shortest-paths"))
 
 
 def network_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +62,8 @@ def distance_diff_between_graphs(spark: SparkSession, data_dir: str) -> DataFram
 def audit_stored_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stored distance table is from the true distances of the current graphs."""
     return distances.audit_distances(_messages(spark, data_dir), load_table(spark, data_dir, "stored_distances"))
+
+
+def distance_repair_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest puts and deletes that bring the stored distance table up to date."""
+    return distances.repair_changes(_messages(spark, data_dir), load_table(spark, data_dir, "stored_distances"))

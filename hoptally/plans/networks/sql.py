@@ -5,10 +5,13 @@ _MESSAGES = """
     parsed AS (SELECT DISTINCT *, if(json_valid(body), body, 'null')::JSON AS document FROM route_messages),
     decoded AS (
         SELECT message_id, network_id, sent_at,
-               if(json_type(document, '$.graph') = 'VARCHAR', string_split(document ->> '$.graph', ','), NULL) AS pieces,
+               if(json_type(document, '$.graph') = 'VARCHAR', document ->> '$.graph', NULL) AS graph,
+               string_split(graph, ',') AS pieces,
                list_transform(pieces, lambda piece: string_split(piece, '->')) AS links,
-               CASE WHEN json_type(document) != 'OBJECT' THEN 'bad_json' WHEN pieces IS NULL THEN 'no_graph'
-                    WHEN len(list_filter(links, lambda link: len(link) != 2)) > 0 THEN 'bad_edge' ELSE 'ok' END AS status
+               CASE WHEN json_type(document) != 'OBJECT' THEN 'bad_json'
+                    WHEN pieces IS NULL THEN 'no_graph'
+                    WHEN len(list_filter(links, lambda link: len(link) != 2)) > 0 THEN 'bad_edge'
+                    ELSE 'ok' END AS status
         FROM parsed),
     valid AS (
         SELECT *, row_number() OVER (PARTITION BY network_id ORDER BY sent_at DESC, message_id DESC) AS age
@@ -53,12 +56,13 @@ PARSED_EDGES = f"""
           FROM decoded)"""
 
 ENCODED_MESSAGES = """
-    SELECT network_id,
-           json_object('graph', string_agg(source || '->' || destination, ',' ORDER BY source, destination))::VARCHAR AS body,
-           count(*) AS edges
-    FROM stored_distances
-    WHERE distance = 1 AND NOT regexp_matches(source, ',|->') AND NOT regexp_matches(destination, ',|->')
-    GROUP BY network_id"""
+    WITH graphs AS (
+        SELECT network_id, count(*) AS edges,
+               string_agg(source || '->' || destination, ',' ORDER BY source, destination) AS graph
+        FROM stored_distances
+        WHERE distance = 1 AND NOT regexp_matches(source, ',|->') AND NOT regexp_matches(destination, ',|->')
+        GROUP BY network_id)
+    SELECT network_id, json_object('graph', graph)::VARCHAR AS body, edges FROM graphs"""
 
 REFRESHED_DISTANCES = f"""
     {WITH_CURRENT_PAIRS}
@@ -90,3 +94,10 @@ AUDIT_COUNTS = f"""
            count(*) FILTER (s.source IS NULL) AS missing, count(*) FILTER (p.source IS NULL) AS stale
     FROM all_pairs p FULL JOIN stored_distances s USING (network_id, source, destination)
     WHERE network_id IN (SELECT network_id FROM valid) GROUP BY ALL"""
+
+REPAIR_CHANGES = f"""
+    WITH refreshed AS MATERIALIZED ({REFRESHED_DISTANCES})
+    SELECT *, 'put' AS kind FROM (FROM refreshed EXCEPT FROM stored_distances)
+    UNION ALL BY NAME
+    SELECT network_id, source, destination, 'delete' AS kind
+    FROM stored_distances ANTI JOIN refreshed USING (network_id, source, destination)"""

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from hoptally.functions.columns import is_above
 from hoptally.plans.orders.records import parse_orders, read_lines, read_orders, rejected_records, write_orders
+from hoptally.sources.csv_files import read_csv, scan_csv, write_csv
 from hoptally.sources.files import write_parquet
 from hoptally.sources.filesystem import require_separate
+from hoptally.sources.replay import original_file_name
 from hoptally.sources.scratch import cached
 
 
@@ -24,11 +26,12 @@ class OrderFilter:
     price_above: float = 300.0
     payment_method: str = "PayPal"
 
-    def matches(self) -> Column:
+    def matches(self, category: str = "category", price: str = "price", payment: str = "payment_method") -> Column:
+        """The condition on the columns so named. On a typed table, Spark pushes it into the scan."""
         return (
-            (F.col("category") == self.category)
-            & is_above(F.col("price"), self.price_above)
-            & (F.col("payment_method") == self.payment_method)
+            (F.col(category).cast("string") == self.category)
+            & is_above(F.col(price), self.price_above)
+            & (F.col(payment).cast("string") == self.payment_method)
         )
 
 
@@ -37,12 +40,14 @@ DEFAULT_FILTER = OrderFilter()
 
 @contextmanager
 def sift_orders(lines: DataFrame, wanted: OrderFilter) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The wanted and the rejected records among raw `lines`.
+    """The wanted and the rejected records among `file_path, line` rows, each with its `file_name`.
 
     Only these few are cached for the length of the block, so that each line is parsed once.
     """
-    with cached(parse_orders(lines).where(wanted.matches() | (F.col("status") != "ok"))) as relevant:
-        yield relevant.where("status = 'ok'"), rejected_records(relevant)
+    relevant = parse_orders(lines).where(wanted.matches() | (F.col("status") != "ok"))
+    named = relevant.select(original_file_name(F.col("file_path")).alias("file_name"), "*").drop("file_path")
+    with cached(named):
+        yield named.where("status = 'ok'"), rejected_records(named)
 
 
 def export_order_files(
@@ -62,6 +67,21 @@ def export_order_files(
     return read_orders(spark, published)
 
 
+def export_any_layout(
+    spark: SparkSession, source: str, destination: str, wanted: OrderFilter = DEFAULT_FILTER, multi_line: bool = False
+) -> DataFrame:
+    """Filter CSV files that have Category, Price and PaymentMethod among any columns; return the export.
+
+    Types are inferred, so integers become floats in a column with missing values, and dates stay text.
+    """
+    require_separate(spark, source, destination)
+    orders = scan_csv(spark, source, multi_line)
+    if dict(orders.dtypes).get("Price") == "string":
+        raise ValueError(f"Some prices under {source} are not numbers")
+    write_csv(orders.where(wanted.matches("Category", "Price", "PaymentMethod")), destination)
+    return read_csv(spark, destination, orders.schema.toDDL())
+
+
 def publish_orders(
     orders: DataFrame, working: str, published: str, wanted: OrderFilter = DEFAULT_FILTER
 ) -> DataFrame:

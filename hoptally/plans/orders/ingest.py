@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.csv_fields import typed_value
+from hoptally.functions.columns import string_array
+from hoptally.functions.csv_fields import inferred_type
 from hoptally.operators.joins import lookup
-from hoptally.operators.ranking import latest_per_key
+from hoptally.operators.partitioning import measured
 from hoptally.plans.orders.records import LAYOUT, ORDER_COLUMNS, parse_orders, rejected_records, split_records
 from hoptally.sources.files import write_parquet
 from hoptally.sources.filesystem import ensure_folder
@@ -22,7 +23,7 @@ def ingest_orders(lines: DataFrame, table: str, folder: str) -> DataFrame:
     fills them all, so that each line is parsed once and no record is in two places.
     """
     spark, record_key = lines.sparkSession, ["file_name", "line_id"]
-    records = parse_orders(lines).withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
+    records = _without_accepted_text(parse_orders(lines))
     accepted_folder = ensure_folder(spark, f"{folder}/status=ok")
     if not spark.catalog.tableExists(table):
         typed = records.select(*record_key, *ORDER_COLUMNS).schema
@@ -39,31 +40,21 @@ def ingest_orders(lines: DataFrame, table: str, folder: str) -> DataFrame:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Judge each file's columns by all their values, to find files whose types have drifted.
 
-    A column is 'integer' if all values are integers and none is missing, else 'float' if all
-    present values are numbers, else 'text'. Records that do not fit the layout are left out.
+    Records with broken quoting or too many fields are left out.
     """
-    headings = F.posexplode(F.lit([field.heading for field in LAYOUT])).alias("position", "column_name")
+    headings = F.posexplode(string_array([field.heading for field in LAYOUT])).alias("position", "column_name")
     value = F.get("fields", F.col("position"))
-    tallies = (
+    return (
         split_records(lines)
         .where(F.array_size("fields") <= len(LAYOUT))
         .select("file_name", "fields", headings)
         .groupBy("file_name", "column_name")
         .agg(
+            inferred_type(value).alias("inferred_type"),
             F.count("*").alias("records"),
-            F.count(value).alias("present"),
-            F.count(typed_value(value, "bigint")).alias("integers"),
-            F.count(typed_value(value, "double")).alias("numbers"),
+            F.count_if(value.isNull()).alias("missing"),
         )
     )
-    return tallies.selectExpr(
-        "file_name",
-        "column_name",
-        "CASE WHEN integers = records THEN 'integer' WHEN numbers = present THEN 'float' ELSE 'text' END"
-        " AS inferred_type",
-        "records",
-        "records - present AS missing",
-    )
 
 
 def merge_order_files(orders: DataFrame, lines: DataFrame, destination: str) -> DataFrame:
@@ -73,14 +64,20 @@ def merge_order_files(orders: DataFrame, lines: DataFrame, destination: str) ->
     'kept', 'updated' or 'inserted'. Unreadable records and those without an id go to
     `<destination>/rejected`.
     """
-    lacks_id = (F.col("status") == "ok") & F.col("order_id").isNull()
-    parsed = parse_orders(lines).withColumn("status", F.when(lacks_id, "no_order_id").otherwise(F.col("status")))
+    status = F.expr("if(status = 'ok' AND order_id IS NULL, 'no_order_id', status)")
+    parsed = materialize(_without_accepted_text(parse_orders(lines).withColumn("status", status)), "records")
     write_parquet(rejected_records(parsed), f"{destination}/rejected")
-    accepted = parsed.where("status = 'ok'").select("line_id", *ORDER_COLUMNS)
-    newest = materialize(latest_per_key(accepted, ["order_id"], ["line_id"]).drop("line_id"), "newest-orders")
+    accepted = parsed.where("status = 'ok'")
+    newest = measured(accepted.groupBy("order_id").agg(F.max("line_id").alias("line_id")), "newest-records")
 
     kept = lookup(orders, newest.select("order_id"), ["order_id"], ORDER_COLUMNS, "left_anti")
-    replaced = lookup(orders, newest.select("order_id"), ["order_id"], ORDER_COLUMNS, "left_semi")
-    updates = replaced.select("order_id").distinct().withColumn("origin", F.lit("updated"))
-    delivered = newest.join(updates, "order_id", "left").fillna({"origin": "inserted"})
-    return write_parquet(kept.withColumn("origin", F.lit("kept")).unionByName(delivered), f"{destination}/orders")
+    replaced = orders.select("order_id").distinct().join(newest, "order_id", "left_semi")
+    updates = replaced.withColumn("origin", F.lit("updated"))
+    delivered = accepted.join(newest, "line_id", "left_semi").select(*ORDER_COLUMNS).join(updates, "order_id", "left")
+    merged = kept.withColumn("origin", F.lit("kept")).unionByName(delivered.fillna({"origin": "inserted"}))
+    return write_parquet(merged, f"{destination}/orders")
+
+
+def _without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Keep the raw `line` of rejected records only."""
+    return parsed.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))

@@ -77,4 +77,4 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each settled or open order's probability of being returned."""
-    return risk.score_return_risk(spread(load_table(spark, data_dir, "order_sheet")))
+    return risk.score_return_risk(load_table(spark, data_dir, "order_sheet"))

@@ -13,8 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hoptally.functions.columns import nan_as_null, once
 from hoptally.functions.csv_fields import missing_as_null, split_fields, typed_value
-from hoptally.sources.files import read_csv, write_csv
-from hoptally.sources.replay import original_file_name
+from hoptally.sources.csv_files import read_csv, write_csv
 
 
 class Field(NamedTuple):
@@ -39,9 +38,9 @@ ORDER_COLUMNS = [field.column for field in LAYOUT]
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The `file_name, line` rows of every file under `folder`, as a batch or as a stream."""
+    """The `file_path, line` rows of every file under `folder`, as a batch or as a stream."""
     lines = reader.option("recursiveFileLookup", True).text(folder)
-    return lines.select(original_file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("line"))
+    return lines.selectExpr("_metadata.file_path AS file_path", "value AS line")
 
 
 def split_records(lines: DataFrame) -> DataFrame:

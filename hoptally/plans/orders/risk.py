@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import is_finite
-from hoptally.functions.hashing import is_held_out
-from hoptally.operators.classifier import TermClassifier
+from hoptally.operators.classifier import TermClassifier, is_held_out
 
 SETTLED = ("Delivered", "Returned")
 OPEN = ("Shipped", "Pending")
@@ -25,15 +24,10 @@ def score_return_risk(orders: DataFrame) -> DataFrame:
     A logistic regression on category, payment method, price band and quantity band learns from the
     settled orders that are not `held_out`. The held-out ones are there to judge it by.
     """
-    traits = {
-        "category": F.col("category"),
-        "payment": F.col("payment_method"),
-        "price": _band(F.col("price")),
-        "quantity": _band(F.col("quantity")),
-    }
-    terms = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
+    traits = [F.col("category"), F.col("payment_method"), _band(F.col("price")), _band(F.col("quantity"))]
+    terms = F.array(*(F.hash(F.lit(position), value) for position, value in enumerate(traits)))
     scorable = orders.where(F.col("order_id").isNotNull() & F.col("order_status").isin(*SETTLED, *OPEN))
     scorable = scorable.withColumn("held_out", is_held_out(F.col("order_id")))
     examples = scorable.where(F.col("order_status").isin(*SETTLED) & ~F.col("held_out"))
-    classifier = TermClassifier.fit(examples, terms, F.col("order_status") == "Returned", penalty=1e-4)
+    classifier = TermClassifier.fit(examples, terms, F.col("order_status") == "Returned", slots=1 << 12, penalty=1e-4)
     return classifier.score(scorable, "risk").select("order_id", "order_status", "held_out", "risk")

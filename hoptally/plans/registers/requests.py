@@ -11,6 +11,9 @@ from hoptally.sources.files import write_parquet
 
 REQUEST_ORDER = ("sent_at", "request_id")
 
+# Nearly all writes have just this form, which a pattern reads ten times faster than the JSON parser.
+_PLAIN_WRITE = r'\A\{[ \n]*+"num": ?(-?(?:0|[1-9][0-9]{0,17}))[ \n]*+\}\z'
+
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Add `num`, the value of a valid write, and for an invalid POST the `reason`.
@@ -19,10 +22,13 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     The reason is 'bad_json' (not a JSON object), 'missing_num' (absent or null) or 'bad_num'.
     """
     is_post, member = F.col("method") == "POST", F.col("member")
+    plain = F.when(is_post, F.coalesce(F.regexp_extract("body", _PLAIN_WRITE, 1), F.lit("")))
     # Beyond 38 digits the parser falls back to floating point, so long zero fractions are shortened.
-    body = F.regexp_replace("body", r"\.00++(?![0-9])", ".0")
-    digits = F.regexp_extract(member["text"], r"\A(-?[0-9]++)(?:\.0++)?\z", 1)
-    num = F.when(member["is_object"] & (member["type"] != "DOUBLE"), digits.try_cast("bigint"))
+    shortened = F.regexp_replace("body", r"\.00++(?![0-9])", ".0")
+    digits = F.when(F.col("plain") != "", F.col("plain")).when(
+        member["is_object"] & (member["type"] != "DOUBLE"),
+        F.regexp_extract(member["text"], r"\A(-?[0-9]++)(?:\.0++)?\z", 1),
+    )
     reason = (
         F.when(~is_post | F.col("num").isNotNull(), None)
         .when(~member["is_object"], "bad_json")
@@ -30,9 +36,9 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         .otherwise("bad_num")
     )
     return (
-        requests.withColumn("posted", F.when(is_post, body))
-        .withColumn("member", once(F.when(is_post, json_member(F.col("posted"), "num"))))
-        .withColumn("num", num)
+        requests.withColumn("plain", plain)
+        .withColumn("member", once(F.when(F.col("plain") == "", json_member(shortened, "num"))))
+        .withColumn("num", digits.try_cast("bigint"))
         .select(*requests.columns, "num", reason.alias("reason"))
     )
 

@@ -35,7 +35,8 @@ REQUEST_REPLIES = f"""
 
 VALUE_HISTORY = f"""
     {WITH_DECODED_REQUESTS},
-    changes AS (SELECT *, num IS DISTINCT FROM lag(num) OVER {_IN_ORDER} AS differs FROM requests WHERE num IS NOT NULL),
+    changes AS (
+        SELECT *, num IS DISTINCT FROM lag(num) OVER {_IN_ORDER} AS differs FROM requests WHERE num IS NOT NULL),
     runs AS (SELECT *, count(*) FILTER (differs) OVER {_IN_ORDER} AS version FROM changes)
     SELECT register_id, version, num, min(sent_at) AS valid_from,
            lead(min(sent_at)) OVER (PARTITION BY register_id ORDER BY version) AS valid_to, count(*) AS writes

@@ -17,12 +17,6 @@ def latest_write() -> Column:
     return F.max(F.when(F.col("num").isNotNull(), F.struct(*REQUEST_ORDER, "num"))).alias("latest")
 
 
-def _distinct_requests(requests: DataFrame) -> DataFrame:
-    """Decoded requests without their bodies, so that dropping redelivered copies shuffles little."""
-    is_read = (F.col("method") == "GET").alias("is_read")
-    return decode_requests(requests).select("register_id", *REQUEST_ORDER, is_read, "num").distinct()
-
-
 def store_current_values(requests: DataFrame, destination: str) -> DataFrame:
     """Store and return each named register's value, when it was written and its number of writes."""
     # All that the other requests contribute is the register's name, so they collapse to one row.
@@ -43,11 +37,12 @@ def replay_requests(requests: DataFrame) -> DataFrame:
 
     A valid write is echoed as JSON, a read gets the value in force, and anything else is an error.
     """
-    ordered = OrderedGroups.of(_distinct_requests(requests), ["register_id"], REQUEST_ORDER)
+    decoded = decode_requests(requests).selectExpr("register_id", *REQUEST_ORDER, "method = 'GET' AS is_read", "num")
+    ordered = OrderedGroups.of(decoded, ["register_id"], REQUEST_ORDER, keys_from=requests)
     is_write, is_read = F.col("num").isNotNull(), F.col("is_read")
     value_read = F.when(is_read, F.coalesce("in_force", F.lit(UNWRITTEN_VALUE)))
     echo = F.to_json(F.struct("num", F.lit("ok").alias("status")))
-    return ordered.with_previous("in_force", F.col("num")).rows.select(
+    return ordered.with_previous("in_force", F.col("num")).rows().select(
         "request_id",
         "register_id",
         F.when(is_write | is_read, "ok").otherwise("error").alias("status"),
@@ -58,17 +53,21 @@ def replay_requests(requests: DataFrame) -> DataFrame:
 
 def value_history(requests: DataFrame) -> DataFrame:
     """The periods for which each register held one value: one `version` per run of equal writes."""
-    writes = _distinct_requests(requests.where("method = 'POST'")).where("num IS NOT NULL")
-    versioned = (
-        OrderedGroups.of(writes, ["register_id"], REQUEST_ORDER)
+    posts = requests.where("method = 'POST'")
+    writes = decode_requests(posts).where("num IS NOT NULL").select("register_id", *REQUEST_ORDER, "num")
+    return (
+        OrderedGroups.of(writes, ["register_id"], REQUEST_ORDER, keys_from=posts)
         .with_previous("previous", F.col("num"))
         .with_running_count("run", ~F.col("num").eqNullSafe(F.col("previous")))
-        .rows
+        .apply(_summarize_runs)
     )
+
+
+def _summarize_runs(writes: DataFrame) -> DataFrame:
     # A write belongs to its own run and ends the one before, so one aggregation finds both bounds.
     is_own = F.col("version") == F.col("run")
     return (
-        versioned.withColumn("version", F.explode(F.array(F.col("run"), F.col("run") - 1)))
+        writes.withColumn("version", F.explode(F.array(F.col("run"), F.col("run") - 1)))
         .where("version > 0")
         .groupBy("register_id", "version")
         .agg(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hoptally.functions.columns import empty_as_null
 from hoptally.operators.joins import lookup
-from hoptally.sources.files import write_lines
 from hoptally.sources.scratch import materialize
+from hoptally.sources.text_files import write_lines
 
 
 def resolve_roles(instances: DataFrame, profiles: DataFrame) -> DataFrame:

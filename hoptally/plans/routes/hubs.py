@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.operators.graph.edges import NO_ROUTE, busiest_cities, cities, named_cities, stored_edges
-from hoptally.operators.graph.propagation import COUNT_HOPS, Rule, propagate
+from hoptally.operators.graph.edges import NO_ROUTE, busiest_cities, cities, stored_edges
+from hoptally.operators.graph.routing import nearest_origins
 
 HUB_COUNT = 10
 
@@ -14,30 +14,21 @@ HUB_COUNT = 10
 def assign_to_hubs(links: DataFrame, hub_count: int = HUB_COUNT) -> DataFrame:
     """Give each city the `hub` that reaches it in the fewest hops; ties go to the smaller name.
 
-    All hubs share one search. A city that none of them reaches has no hub and a `distance` of -1.
+    A city that none of them reaches has no hub and a `distance` of -1.
     """
-
-    def label(distance: Column, hub: Column) -> Column:
-        return F.struct(distance.alias("distance"), hub.alias("hub"))
-
     edges = stored_edges(links)
-    hubs = named_cities(links.sparkSession, busiest_cities(edges, hub_count))
-    seeds = hubs.withColumn("label", label(F.lit(0), F.col("city")))
-    nearest = propagate(edges, seeds, Rule(lambda held, _: label(held["distance"] + 1, held["hub"])))
-    assigned = cities(edges).join(nearest, "city", "left")
-    return assigned.select("city", "label.hub", "label.distance").fillna({"distance": NO_ROUTE})
+    assigned = cities(edges).join(nearest_origins(edges, busiest_cities(edges, hub_count)), "city", "left")
+    return assigned.withColumnRenamed("origin", "hub").fillna({"distance": NO_ROUTE})
 
 
 def orders_by_hub_distance(links: DataFrame, orders: DataFrame) -> DataFrame:
     """Count orders and their cities by hops from the main hub: -1 with no route, null with no city."""
     edges = stored_edges(links)
-    main_hub = named_cities(links.sparkSession, busiest_cities(edges, 1))
-    hops = propagate(edges, main_hub.withColumn("label", F.lit(0)), COUNT_HOPS)
-    distance = F.when(F.col("city").isNotNull(), F.coalesce("label", F.lit(NO_ROUTE)))
+    distance = F.when(F.col("city").isNotNull(), F.coalesce("distance", F.lit(NO_ROUTE)))
     return (
         orders.groupBy("city")
         .count()
-        .join(hops, "city", "left")
+        .join(nearest_origins(edges, busiest_cities(edges, 1)), "city", "left")
         .groupBy(distance.alias("distance"))
         .agg(F.sum("count").alias("orders"), F.count("city").alias("cities"))
     )

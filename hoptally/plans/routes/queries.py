@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoptally.operators.graph.components import strong_components, weak_components
 from hoptally.operators.graph.edges import degrees, stored_edges, usable_edges
 from hoptally.operators.graph.reach import estimate_reach, second_neighbors
+from hoptally.operators.graph.regions import Regions
 from hoptally.plans.routes import hubs, neighbors, trips
 from hoptally.sources.tables import load_table
 
@@ -77,7 +78,7 @@ def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of cities that can all reach one another."""
-    return strong_components(stored_edges(_links(spark, data_dir)))
+    return strong_components(Regions.of(stored_edges(_links(spark, data_dir))))
 
 
 def approx_reach_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def _hubs(count: int) -> str:
 
 _WITH_TRIP_ROUTES = with_routes_from("SELECT DISTINCT source FROM trip_requests")
 _TRIP_DISTANCE = "if(source IS NULL OR destination IS NULL, NULL, coalesce(hops, -1)) AS distance"
-_BUSIEST_CITIES = "SELECT city FROM order_sheet WHERE city IS NOT NULL GROUP BY city ORDER BY count(*) DESC, city LIMIT 100"
+_BUSIEST_CITIES = """
+    SELECT city FROM order_sheet WHERE city IS NOT NULL GROUP BY city ORDER BY count(*) DESC, city LIMIT 100"""
 
 NEIGHBOR_LISTS = """
     SELECT src, string_agg(dst, ',' ORDER BY link_id) AS neighbors, count(*) AS links
@@ -45,7 +46,8 @@ SECOND_NEIGHBORS = f"""
 
 TRIP_DISTANCES = f"""
     {_WITH_TRIP_ROUTES}
-    SELECT trip_id, source, destination, {_TRIP_DISTANCE} FROM trip_requests LEFT JOIN routes USING (source, destination)"""
+    SELECT trip_id, source, destination, {_TRIP_DISTANCE}
+    FROM trip_requests LEFT JOIN routes USING (source, destination)"""
 
 TRIP_PATHS = f"""
     {_WITH_TRIP_ROUTES}

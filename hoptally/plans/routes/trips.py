@@ -9,59 +9,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.operators.graph.all_pairs import ARROW
-from hoptally.operators.graph.edges import NO_ROUTE, busiest_cities, stored_edges
-from hoptally.operators.graph.routing import HOPS_AND_STOPS, PAIR, hops_through_hubs, shortest_routes
-from hoptally.operators.joins import lookup
+from hoptally.functions.columns import string_array
+from hoptally.functions.routes import itinerary, path_text
+from hoptally.operators.graph.edges import NO_ROUTE, busiest_cities, named_cities, stored_edges
+from hoptally.operators.graph.regions import Regions
+from hoptally.operators.graph.routing import HOPS, HOPS_AND_STOPS, PAIR, Measure, add_hops_through_hubs, add_routes
 from hoptally.plans.routes.hubs import HUB_COUNT
 
 
-def _distance(hops: Column) -> Column:
-    return F.when(F.col("source").isNotNull() & F.col("destination").isNotNull(), F.coalesce(hops, F.lit(NO_ROUTE)))
+def _with_routes(links: DataFrame, requests: DataFrame, measure: Measure = HOPS) -> DataFrame:
+    return add_routes(Regions.of(stored_edges(links)), requests, measure)
 
 
-def _itinerary() -> Column:
-    return F.concat(F.array("source"), "label.stops")
+def _distance(hops: str) -> Column:
+    return F.when(F.expr("source IS NOT NULL AND destination IS NOT NULL"), F.coalesce(hops, F.lit(NO_ROUTE)))
 
 
 def measure_trips(links: DataFrame, trips: DataFrame) -> DataFrame:
     """Add each trip's `distance`: its fewest directed hops."""
-    routed = lookup(trips, shortest_routes(stored_edges(links), trips), PAIR, ["trip_id"])
-    return routed.select(*trips.columns, _distance(F.col("label")).alias("distance"))
+    return _with_routes(links, trips).select(*trips.columns, _distance("label").alias("distance"))
 
 
 def estimate_trips(links: DataFrame, trips: DataFrame, hub_count: int = HUB_COUNT) -> DataFrame:
     """An upper `estimate` of each trip's distance: its fewest hops by way of a hub, else -1."""
     edges = stored_edges(links)
-    routed = lookup(trips, hops_through_hubs(edges, trips, busiest_cities(edges, hub_count)), PAIR, ["trip_id"])
-    hops = F.when(F.col("source") == F.col("destination"), 0).otherwise(F.col("label"))
-    return routed.select("trip_id", _distance(hops).alias("estimate"))
+    regions = Regions.of(edges, busiest_cities(edges, hub_count), busiest=0)
+    return add_hops_through_hubs(regions, trips).select("trip_id", _distance("label").alias("estimate"))
 
 
 def route_trips(links: DataFrame, trips: DataFrame) -> DataFrame:
     """Each trip's `distance` and `path`. Of equally short routes, the smallest city by city wins."""
-    routed = lookup(trips, shortest_routes(stored_edges(links), trips, HOPS_AND_STOPS), PAIR, ["trip_id"])
-    return routed.select(
-        "trip_id", _distance(F.col("label.hops")).alias("distance"), F.array_join(_itinerary(), ARROW).alias("path")
+    return _with_routes(links, trips, HOPS_AND_STOPS).select(
+        "trip_id", _distance("label.hops").alias("distance"), path_text("source", "label.stops").alias("path")
     )
 
 
 def link_load(links: DataFrame, trips: DataFrame) -> DataFrame:
     """The number of `trips` that each link carries when all take the path that `route_trips` gives."""
-    demand = trips.groupBy(*PAIR).agg(F.count("*").alias("trips"))
-    routed = shortest_routes(stored_edges(links), trips, HOPS_AND_STOPS).join(demand, PAIR)
-    hops = routed.select("trips", _itinerary().alias("cities"), F.posexplode("label.stops").alias("hop", "dst"))
-    return hops.groupBy(F.get("cities", F.col("hop")).alias("src"), "dst").agg(F.sum("trips").alias("trips"))
+    hops = _with_routes(links, trips, HOPS_AND_STOPS).select(
+        itinerary("source", "label.stops").alias("cities"), F.posexplode("label.stops").alias("hop", "dst")
+    )
+    return hops.groupBy(F.get("cities", F.col("hop")).alias("src"), "dst").agg(F.count("*").alias("trips"))
 
 
 def busiest_city_matrix(links: DataFrame, orders: DataFrame, size: int = 100) -> DataFrame:
     """The `size` by `size` matrix of distances between the cities with the most orders."""
     counts = orders.where("city IS NOT NULL").groupBy("city").count()
-    names = F.lit([row.city for row in counts.orderBy(F.desc("count"), "city").take(size)]).cast("array<string>")
-    pairs = (
-        orders.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(names).alias("source"))
-        .withColumn("destination", F.explode(names))
-    )
-    routed = pairs.join(shortest_routes(stored_edges(links), pairs), PAIR, "left")
-    return routed.select(*PAIR, _distance(F.col("label")).alias("distance"))
+    names = [row.city for row in counts.orderBy(F.desc("count"), "city").take(size)]
+    pairs = named_cities(orders.sparkSession, names).select("city", F.explode(string_array(names))).toDF(*PAIR)
+    return _with_routes(links, pairs).select(*PAIR, _distance("label").alias("distance"))

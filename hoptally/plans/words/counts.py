@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import once
-from hoptally.functions.text import is_word, pieces, words
+from hoptally.functions.text import is_stop_word, tokens, words
 from hoptally.operators.ordered import OrderedGroups
 from hoptally.operators.ranking import top_k
-from hoptally.sources.files import write_lines
+from hoptally.sources.text_files import write_lines
 
 TOP_WORDS = 20
 
@@ -23,7 +23,7 @@ def by_frequency() -> list[Column]:
 
 def word_rows(lines: DataFrame, *keep: Column | str) -> DataFrame:
     """One row for each occurrence of a `word` in column `line`, with the `keep` columns."""
-    return lines.select(*keep, F.explode(pieces(F.col("line"))).alias("word")).where(is_word(F.col("word")))
+    return lines.select(*keep, F.explode(tokens(F.col("line"))).alias("word")).where(~is_stop_word("word"))
 
 
 def count_words(lines: DataFrame, *groups: str) -> DataFrame:
@@ -45,10 +45,16 @@ def tokenize(lines: DataFrame) -> DataFrame:
 
 def top_words_with_share(lines: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     """Each corpus's `k` most frequent words, with their `share` of all its word occurrences."""
-    counts = count_words(lines, "corpus_id")
-    totals = counts.groupBy("corpus_id").agg(F.sum("n").alias("total"))
-    with_total = top_words(counts, "corpus_id", k).join(totals, "corpus_id")
-    return with_total.withColumn("share", F.col("n") / F.col("total")).drop("total")
+    # The corpus's total is counted under a null word. It ranks first, and so travels with the top words.
+    with_totals = (
+        count_words(lines, "corpus_id")
+        .withColumn("word", F.explode(F.array("word", F.lit(None))))
+        .groupBy("corpus_id", "word")
+        .agg(F.sum("n").alias("n"))
+    )
+    share = F.col("n") / F.max("n").over(Window.partitionBy("corpus_id"))
+    ranked = top_words(with_totals, "corpus_id", k + 1)
+    return ranked.withColumns({"rank": F.col("rank") - 1, "share": share}).where("word IS NOT NULL")
 
 
 def top_words_by_language(documents: DataFrame, k: int = TOP_WORDS) -> DataFrame:
@@ -57,7 +63,7 @@ def top_words_by_language(documents: DataFrame, k: int = TOP_WORDS) -> DataFrame
     Listing a document's distinct words once more after all its words yields both counts from one
     aggregation, where counting distinct ids would shuffle a row for every word of every document.
     """
-    tokenized = documents.select("lang", once(pieces(F.col("text"))).alias("tokens"))
+    tokenized = documents.select("lang", once(tokens(F.col("text"))).alias("tokens"))
     listed = tokenized.select(
         "lang",
         F.size("tokens").alias("length"),
@@ -65,7 +71,7 @@ def top_words_by_language(documents: DataFrame, k: int = TOP_WORDS) -> DataFrame
     )
     is_occurrence = F.col("position") < F.col("length")
     counts = (
-        listed.where(is_word(F.col("word")))
+        listed.where(~is_stop_word("word"))
         .groupBy("lang", "word")
         .agg(F.count_if(is_occurrence).alias("n"), F.count_if(~is_occurrence).alias("n_docs"))
     )
@@ -75,7 +81,7 @@ def top_words_by_language(documents: DataFrame, k: int = TOP_WORDS) -> DataFrame
 def rank_vocabulary(lines: DataFrame, destination: str) -> DataFrame:
     """Rank every word of all lines, and write them to `destination`, one per line in rank order."""
     counts = count_words(lines).withColumn("rarity", -F.col("n"))
-    ranked = OrderedGroups.of(counts, [], ["rarity", "word"]).with_running_count("rank", F.lit(True)).rows
+    ranked = OrderedGroups.of(counts, [], ["rarity", "word"]).with_running_count("rank", F.lit(True)).rows()
     write_lines(ranked.orderBy("rarity", "word"), "word", destination)
     return ranked.select("rank", "word", "n")
 
@@ -83,9 +89,9 @@ def rank_vocabulary(lines: DataFrame, destination: str) -> DataFrame:
 def vocabulary_sizes(lines: DataFrame) -> DataFrame:
     """Count the `words`, and estimate the `distinct_words`, of each corpus and (null id) of all."""
     # Stop words become nulls instead of being dropped, so that a corpus without words keeps its row.
-    word = F.when(is_word(F.col("piece")), F.col("piece"))
+    word = F.when(~is_stop_word("piece"), F.col("piece"))
     sketches = (
-        lines.select("corpus_id", F.explode_outer(pieces(F.col("line"))).alias("piece"))
+        lines.select("corpus_id", F.explode_outer(tokens(F.col("line"))).alias("piece"))
         .select("corpus_id", word.alias("word"))
         .groupBy("corpus_id")
         .agg(F.count("word").alias("words"), F.hll_sketch_agg("word", VOCABULARY_SKETCH_BITS).alias("sketch"))

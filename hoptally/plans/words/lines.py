@@ -5,25 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoptally.operators.joins import lookup
-from hoptally.operators.numbering import number_rows
-from hoptally.operators.partitioning import measured
-from hoptally.sources.files import read_ordered_lines
-from hoptally.sources.scratch import materialize
+from hoptally.operators.sequences import Sequences
+from hoptally.sources.text_files import InputUnit, read_numbered_lines
 
 
-def read_corpora(spark: SparkSession, path: str) -> DataFrame:
-    """Read each text file at `path` as one corpus, whose `corpus_id` is the file's URI."""
-    return materialize(read_ordered_lines(spark, path).withColumnRenamed("file_path", "corpus_id"), "lines")
+def read_corpus_files(spark: SparkSession, path: str, per: InputUnit = "file") -> DataFrame:
+    """Read each text file, or folder of them, under `path` as one corpus whose `corpus_id` is its URI."""
+    return read_numbered_lines(spark, path, per).toDF("corpus_id", "line_id", "line")
 
 
-def until_empty_line(lines: DataFrame) -> DataFrame:
-    """Keep each corpus's lines before its first zero-length one. A line of spaces ends nothing."""
-    ends = lines.where("line = ''").groupBy("corpus_id").agg(F.min("line_id").alias("end_id"))
-    with_end = lookup(lines, measured(ends, "corpus-ends"), ["corpus_id"], ["line_id"])
-    return with_end.where("end_id IS NULL OR line_id < end_id").select(*lines.columns)
+def corpora(lines: DataFrame) -> Sequences:
+    """Each corpus's lines before its first zero-length one. A line of spaces ends nothing."""
+    return Sequences.of(lines, "corpus_id", "line_id").until_first(F.col("line") == "")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give each corpus's lines, up to its first empty one, a gap-free `line_no` from 0."""
-    return number_rows(until_empty_line(lines), ["corpus_id"], "line_id", "line_no")
+    return corpora(lines).numbered("line_no").rows()

@@ -7,11 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptally.operators.partitioning import spread
-from hoptally.operators.sampling import hashed_draws, sample_fraction, twister_draws
+from hoptally.operators.sampling import sample_rows
 from hoptally.operators.sketches import frequent_values
 from hoptally.plans.words import counts, sampled, themes
-from hoptally.plans.words.lines import number_lines, until_empty_line
-from hoptally.plans.words.sampled import DEFAULT_DRAWS, DEFAULT_SEED
+from hoptally.plans.words.lines import corpora, number_lines
 from hoptally.sources.scratch import scratch_folder
 from hoptally.sources.tables import load_table
 
@@ -22,14 +21,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's 20 most frequent words in a seeded sample of 10,000 lines."""
-    draws = hashed_draws(DEFAULT_SEED, DEFAULT_DRAWS)
-    return sampled.rank_sampled_words(_lines(spark, data_dir), draws, scratch_folder(spark, "top-words"))
+    return sampled.rank_sampled_words(_lines(spark, data_dir), scratch_folder(spark, "top-words"))
 
 
 def sampled_top_words_twister_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranking with the draws of Python's `random`, to reproduce results made with it."""
-    draws = twister_draws(DEFAULT_SEED, DEFAULT_DRAWS)
-    return sampled.rank_sampled_words(_lines(spark, data_dir), draws, scratch_folder(spark, "top-words"))
+    return sampled.rank_sampled_words(_lines(spark, data_dir), scratch_folder(spark, "top-words"), generator="twister")
 
 
 def sampled_top_words_many_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +36,12 @@ def sampled_top_words_many_seeds(spark: SparkSession, data_dir: str) -> DataFram
 
 def sample_vs_full_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the sample recovers each corpus's true top 20 words."""
-    return sampled.compare_sample_with_full(_lines(spark, data_dir), hashed_draws(DEFAULT_SEED, DEFAULT_DRAWS))
+    return sampled.compare_sample_with_full(_lines(spark, data_dir))
 
 
 def sample_lines_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of all lines, with exactly one draw for every five lines."""
-    drawn = sample_fraction(_lines(spark, data_dir), "line_id", DEFAULT_SEED, Fraction(1, 5))
+    drawn = sample_rows(_lines(spark, data_dir), "line_id", [sampled.DEFAULT_SEED], Fraction(1, 5))
     return drawn.selectExpr("draw_no", "position AS line_no", "line_id", "line")
 
 
@@ -65,7 +62,7 @@ def word_frequencies_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's exact top 20 words, up to its first empty line."""
-    return counts.top_words_with_share(until_empty_line(spread(_lines(spark, data_dir))))
+    return corpora(_lines(spark, data_dir)).apply(counts.top_words_with_share)
 
 
 def document_top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,28 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoptally.operators.sampling import Draws, sample_each_group, sample_each_seed
+from hoptally.functions.draws import hashed_draws, twister_draws
+from hoptally.operators.partitioning import task_count
+from hoptally.operators.sampling import sample_rows
 from hoptally.plans.words.counts import TOP_WORDS, by_frequency, count_words, top_words, word_rows
-from hoptally.plans.words.lines import until_empty_line
-from hoptally.sources.files import write_lines_per_group, write_parquet
+from hoptally.plans.words.lines import corpora
+from hoptally.sources.files import write_parquet
+from hoptally.sources.text_files import write_lines_per_group
 
 DEFAULT_SEED = "42"
 DEFAULT_DRAWS = 10_000
+GENERATORS = {"hash": hashed_draws, "twister": twister_draws}
 
 
-def count_sampled_words(lines: DataFrame, draws: Draws) -> DataFrame:
-    """Each word's occurrences `n` over each corpus's draws. Only drawn lines are tokenized, once each."""
-    drawn = sample_each_group(lines, "corpus_id", "line_id", draws)
+def _count_drawn_words(drawn: DataFrame) -> DataFrame:
+    """Each word's occurrences `n` over each corpus's draws. A drawn line is tokenized just once."""
     return word_rows(drawn, "corpus_id", "times").groupBy("corpus_id", "word").agg(F.sum("times").alias("n"))
 
 
-def rank_sampled_words(lines: DataFrame, draws: Draws, destination: str, k: int = TOP_WORDS) -> DataFrame:
-    """Find and return the `k` most frequent words in a sample of each corpus.
+def rank_sampled_words(
+    lines: DataFrame,
+    destination: str,
+    seed: str = DEFAULT_SEED,
+    draws: int = DEFAULT_DRAWS,
+    k: int = TOP_WORDS,
+    generator: str = "hash",
+    population: int | None = None,
+) -> DataFrame:
+    """Find and return the `k` most frequent words in a sample of `draws` lines of each corpus.
 
+    The 'twister' `generator` reproduces samples drawn with Python's `random`. With a `population`,
+    lines are drawn from that many whatever a corpus has, and a draw past its end fails the job.
     `<destination>/ranking` holds the result. `<destination>/words` has one text file per corpus with
     just its words, one per line in rank order.
     """
-    ranking = top_words(count_sampled_words(until_empty_line(lines), draws), "corpus_id", k)
+    if draws < 1 or k < 1 or (population is not None and population < 1):
+        raise ValueError("The numbers of draws, of words and of lines to draw from must be at least 1")
+    positions = GENERATORS[generator](seed, draws)
+    sample = corpora(lines).sample(positions if population is None else lambda _: positions(population))
+    ranking = sample.apply(lambda drawn: top_words(_count_drawn_words(drawn), "corpus_id", k))
     ranking = write_parquet(ranking, f"{destination}/ranking")
     write_lines_per_group(ranking, "corpus_id", "rank", "word", f"{destination}/words")
     return ranking
@@ -38,22 +55,22 @@ def rank_words_for_seeds(
     lines: DataFrame, seeds: Sequence[str], draws: int = DEFAULT_DRAWS, k: int = TOP_WORDS
 ) -> DataFrame:
     """The sampled ranking for each of many seeds, over all non-empty lines taken as one text."""
-    drawn = sample_each_seed(lines.where("line != ''"), "line_id", seeds, draws)
-    occurrences = word_rows(drawn, "picks").select("word", F.inline("picks"))
-    return top_words(occurrences.groupBy("seed", "word").agg(F.sum("times").alias("n")), "seed", k)
+    drawn = sample_rows(lines.where("line != ''").select("line_id", "line"), "line_id", seeds, draws)
+    # Every seed has the same number of lines, and gathering them spares a shuffle of their words.
+    by_seed = drawn.repartition(task_count(lines.sparkSession), "seed")
+    return top_words(count_words(by_seed, "seed"), "seed", k)
 
 
-def compare_sample_with_full(lines: DataFrame, draws: Draws, k: int = TOP_WORDS) -> DataFrame:
+def compare_sample_with_full(
+    lines: DataFrame, seed: str = DEFAULT_SEED, draws: int = DEFAULT_DRAWS, k: int = TOP_WORDS
+) -> DataFrame:
     """Each corpus's true top `k` words, beside the count and rank that its sample gives them."""
-    lines = until_empty_line(lines)
-    full = top_words(count_words(lines, "corpus_id"), "corpus_id", k)
+    whole = corpora(lines)
+    full = whole.apply(lambda rows: top_words(count_words(rows, "corpus_id"), "corpus_id", k))
     # This window holds only the words of one sample, whose size does not grow with the corpus.
     sample_rank = F.row_number().over(Window.partitionBy("corpus_id").orderBy(*by_frequency()))
-    sample = count_sampled_words(lines, draws).select(
-        "corpus_id", "word", sample_rank.alias("sample_rank"), F.col("n").alias("sample_n")
-    )
-    return (
-        full.select("corpus_id", "word", F.col("rank").alias("full_rank"), F.col("n").alias("full_n"))
-        .join(sample, ["corpus_id", "word"], "left")
-        .fillna({"sample_n": 0})
-    )
+    drawn = whole.sample(hashed_draws(seed, draws))
+    sample = drawn.apply(lambda rows: _count_drawn_words(rows).withColumn("rank", sample_rank))
+    full = full.selectExpr("corpus_id", "word", "rank AS full_rank", "n AS full_n")
+    sample = sample.selectExpr("corpus_id", "word", "rank AS sample_rank", "n AS sample_n")
+    return full.hint("shuffle_hash").join(sample, ["corpus_id", "word"], "left").fillna({"sample_n": 0})

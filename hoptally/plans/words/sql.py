@@ -56,7 +56,8 @@ TOP_WORDS_PER_CORPUS = f"""
 SAMPLE_BESIDE_FULL_RANKING = f"""
     WITH {_CORPORA},
     whole AS ({top_twenty("full_counts", "corpus_id")}),
-    drawn AS (SELECT *, row_number() OVER (PARTITION BY corpus_id ORDER BY n DESC, word)::INT AS rank FROM sample_counts)
+    drawn AS (
+        SELECT *, row_number() OVER (PARTITION BY corpus_id ORDER BY n DESC, word)::INT AS rank FROM sample_counts)
     SELECT corpus_id, word, whole.rank AS full_rank, whole.n AS full_n,
            drawn.rank AS sample_rank, coalesce(drawn.n, 0) AS sample_n
     FROM whole LEFT JOIN drawn USING (corpus_id, word)"""
@@ -69,7 +70,8 @@ SAMPLED_LINES = f"""
     SELECT draw_no, line_no, line_id, line FROM draws JOIN numbered USING (line_no)"""
 
 TOP_WORDS_PER_SEED = f"""
-    WITH numbered AS (SELECT row_number() OVER (ORDER BY line_id) - 1 AS line_no, line FROM corpus_lines WHERE line != ''),
+    WITH numbered AS (
+        SELECT row_number() OVER (ORDER BY line_id) - 1 AS line_no, line FROM corpus_lines WHERE line != ''),
     occurrences AS (SELECT line_no, unnest({words_of("line")}) AS word FROM numbered),
     draws AS (
         SELECT seed, {_position("seed", "(SELECT count(*) FROM numbered)")} AS line_no

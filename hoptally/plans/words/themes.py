@@ -30,8 +30,8 @@ def learn_themes(lines: DataFrame, themes: int = 8, words_per_theme: int = 10, s
     """
     excess = materialize(_excess_counts(lines), "excess-counts")
     members = _cluster_corpora(excess, themes, seed)
-    pooled = lookup(excess, members, ["corpus_id"], ["word"], "inner").groupBy("topic", "word").agg(F.sum("excess").alias("excess"))
-    pooled = materialize(pooled, "themes")
+    assigned = lookup(excess, members, ["corpus_id"], ["word"], "inner")
+    pooled = materialize(assigned.groupBy("topic", "word").agg(F.sum("excess").alias("excess")), "themes")
     # There is one total per theme, and later one list of top words per theme.
     totals = F.broadcast(pooled.groupBy("topic").agg(F.sum("excess").alias("total")))
     weights = pooled.join(totals, "topic").select("topic", "word", (F.col("excess") / F.col("total")).alias("weight"))
@@ -48,7 +48,8 @@ def learn_themes(lines: DataFrame, themes: int = 8, words_per_theme: int = 10, s
         .agg(F.sum(F.col("excess") * F.col("claim")).alias("explained"))
     )
     share = F.col("explained") / F.sum("explained").over(Window.partitionBy("corpus_id"))
-    return explained.join(F.broadcast(top_words), "topic").select("corpus_id", "topic", share.alias("share"), "top_words")
+    described = explained.join(F.broadcast(top_words), "topic")
+    return described.select("corpus_id", "topic", share.alias("share"), "top_words")
 
 
 def _excess_counts(lines: DataFrame) -> DataFrame:

@@ -6,17 +6,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The streams keep state for every key that they have seen, which must not live on the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("hoptally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or fetch a session. Without `master`, the one given to spark-submit applies.
+
+    On a cluster, CLUSTER_DEFAULTS apply unless `settings` or spark-submit say otherwise.
+    """
+    builder = SparkSession.builder.appName("hoptally").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    local_defaults = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    for name, value in (local_defaults if context.master.startswith("local") else CLUSTER_DEFAULTS).items():
+        if not context.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -1,23 +1,13 @@
-"""Text, CSV and Parquet files. Every writer replaces what its folder held before."""
+"""Parquet files, and the rule that all writers share: they replace what their folder held before."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter
 
-# RFC 4180 quoting. Left alone, Spark escapes quotes with backslashes and trims what it writes.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
-
-def _replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that leaves no stale partition and marks completion, whatever the session's defaults."""
     writer = (
         rows.write.mode("overwrite")
@@ -29,45 +19,5 @@ def _replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWr
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` and return them as read back, so that later steps do not compute them again."""
-    _replacing(rows, partition_by).parquet(folder)
+    replacing_writer(rows, partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write headed CSV. Nulls and empty text become empty fields; no rows still give a header."""
-    _replacing(rows, partition_by).csv(folder, emptyValue="", **_CSV_DIALECT)
-
-
-def read_csv(spark: SparkSession, folders: str | list[str], schema: str) -> DataFrame:
-    """Read what `write_csv` wrote. Quoted fields may span lines; a damaged record is an error."""
-    return spark.read.csv(folders, schema=schema, multiLine=True, mode="FAILFAST", **_CSV_DIALECT)
-
-
-def write_lines(rows: DataFrame, line: Column | str, folder: str) -> None:
-    """Write one value per line. Sorted `rows` keep their order across the numbered part files."""
-    _replacing(rows.select(line)).text(folder)
-
-
-def write_lines_per_group(rows: DataFrame, group: str, order: str, line: str, folder: str) -> None:
-    """Write one ordered file per group, under `<folder>/<group>=<value>`. Groups must be small."""
-    ordered = rows.repartition(group).sortWithinPartitions(group, order)
-    _replacing(ordered.select(group, line), [group]).text(folder)
-
-
-def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as `file_path, line_id, line`, with ids that rise within a file but have gaps.
-
-    Large files are still split. A line's id is its split's byte offset plus its number in the
-    split, which cannot reach the next split's ids because every line takes at least a byte. The
-    ids thus depend on how Spark splits the files: store the result before reading it twice.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-    )
-    in_split = F.row_number().over(Window.partitionBy("file_path", "split_start").orderBy("read_order"))
-    # A split owns the lines that begin after its offset; only the first also owns the one at it.
-    before_split = F.when(F.col("split_start") > 0, F.col("split_start")).otherwise(-1)
-    return lines.select("file_path", (before_split + in_split).alias("line_id"), "line")

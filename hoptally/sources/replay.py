@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hoptally.operators.partitioning import estimated_bytes
 from hoptally.sources.scratch import scratch_folder
 from hoptally.sources.tables import SCHEMAS, load_table, table_path
 
 REPLAY_BATCHES = 3
+_LEAST_FILE_BYTES = 1 << 20
 
 
 def files_per_batch(files: DataFrame, batches: int = REPLAY_BATCHES) -> int:
@@ -31,14 +33,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream a stored input table in about `batches` micro-batches.
 
-    A table of many files is streamed where it lies. One with too few is first dealt into more.
+    A table of many files is streamed where it lies. One with too few is first dealt into more, so
+    that every batch has files for as many cores as its size is worth.
     """
     rows, folder = load_table(spark, data_dir, name), table_path(data_dir, name)
     if len(rows.inputFiles()) >= batches:
         return stream_table(spark, folder, name, files_per_batch(rows, batches))
+    files = min(spark.sparkContext.defaultParallelism, 1 + estimated_bytes(rows) // (batches * _LEAST_FILE_BYTES))
     folder = scratch_folder(spark, name)
-    rows.repartition(batches).write.parquet(folder)
-    return stream_table(spark, folder, name, max_files=1)
+    rows.repartition(batches * files).write.parquet(folder)
+    return stream_table(spark, folder, name, max_files=files)
 
 
 def restore_files(lines: DataFrame) -> str:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hoptally.operators.joins import lookup
 from hoptally.sources.files import write_parquet
 from hoptally.sources.filesystem import completed_numbers, qualified
-from hoptally.sources.scratch import scratch_folder, scratch_name
+from hoptally.sources.tables import literal_table
 
 _VERSION = "version-"
 
@@ -21,6 +24,9 @@ class StoredTable:
     folder and the catalog is switched once that write is complete. Readers never see half a
     change, and a run that dies leaves the table as it was. There must be one writer at a time.
     Earlier versions stay until the owner's retention policy removes them.
+
+    Every change rewrites the table, which suits large batches. For a steady flow of small ones,
+    the streaming jobs write only what changed.
     """
 
     spark: SparkSession
@@ -28,21 +34,25 @@ class StoredTable:
     folder: str
 
     @classmethod
-    def open(cls, name: str, folder: str, initial: DataFrame) -> StoredTable:
-        """Reuse the table if the catalog or `folder` has it, else create it from `initial`."""
-        spark = initial.sparkSession
+    def open(
+        cls, spark: SparkSession, name: str, folder: str, schema: str, start_from: str | None = None
+    ) -> StoredTable:
+        """Reuse the table if the catalog or `folder` has it, else create it.
+
+        A new table is empty, or is loaded with the Parquet files at `start_from`. These are read where
+        they lie until the first change, and are never modified.
+        """
         table = cls(spark, name, qualified(spark, folder))
         if not spark.catalog.tableExists(name):
-            newest = table._newest_version()
-            location = table._location(newest) if newest else table._write_next_version(initial)
-            spark.catalog.createTable(name, path=location, source="parquet", schema=initial.schema)
+            if newest := table._newest_version():
+                location = table._location(newest)
+            elif start_from:
+                location = qualified(spark, start_from)
+            else:
+                location = table._write_next_version(literal_table(spark, [], schema))
+            spark.catalog.createTable(name, path=location, source="parquet", schema=StructType.fromDDL(schema))
         return table
 
-    @classmethod
-    def in_scratch(cls, label: str, initial: DataFrame) -> StoredTable:
-        """A private working copy of `initial`."""
-        return cls.open(scratch_name(label), scratch_folder(initial.sparkSession, label), initial)
-
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -55,6 +65,12 @@ class StoredTable:
         )
         return self.read()
 
+    def replace_keys(self, key: Sequence[str], keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Remove the rows whose `key` is among the distinct `keys`, add `rows` and return the result."""
+        stored = self.read()
+        untouched = lookup(stored, keys.select(*key), key, stored.columns, "left_anti")
+        return self.replace(untouched.unionByName(rows.select(*stored.columns)))
+
     def clear(self) -> DataFrame:
         """Remove every row and keep the table defined."""
         return self.replace(self.read().limit(0))

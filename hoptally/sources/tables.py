@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "order_sheet": (
@@ -44,6 +49,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows, or none, embedded in the plan, so that the optimizer knows their exact size."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    table = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return table if records else table.limit(0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hoptally.operators.sessions import merge_sessions
-from hoptally.plans.chatbot.answers import IDLE_SECONDS, look_up_distances, template_slots
+from hoptally.plans.chatbot.answers import IDLE_SECONDS, look_up_distances, with_template_slots
 from hoptally.sources.scratch import materialize
 from hoptally.streaming.job import StreamJob, first_deliveries
 from hoptally.streaming.sinks import AppendTable, UpsertTable
@@ -13,8 +13,9 @@ from hoptally.streaming.sinks import AppendTable, UpsertTable
 
 def question_answers(questions: DataFrame, distances: DataFrame, folder: str) -> StreamJob:
     """Append one answer per question from the static `distances`, however late a copy of it arrives."""
-    answers = AppendTable(questions.sparkSession, f"{folder}/answers", "question_id BIGINT, distance INT, status STRING")
-    asked = questions.select("question_id", "network_id", *template_slots())
+    schema = "question_id BIGINT, distance INT, status STRING"
+    answers = AppendTable(questions.sparkSession, f"{folder}/answers", schema)
+    asked = with_template_slots(questions, "question_id", "network_id")
 
     def answer(new: DataFrame, batch_id: int) -> None:
         answered = look_up_distances(materialize(new, "questions"), distances)

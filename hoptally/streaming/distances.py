@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from hoptally.operators.graph.all_pairs import distances_within
 from hoptally.operators.graph.edges import NO_ROUTE, cities, usable_edges
-from hoptally.operators.graph.propagation import COUNT_HOPS, improvements, propagate
+from hoptally.operators.graph.propagation import propagate
+from hoptally.operators.graph.routing import nearest_origins
 from hoptally.operators.joins import lookup
-from hoptally.plans.distances.changes import DISTANCE_KEY, deciding_changes
-from hoptally.plans.networks.messages import MESSAGE_ORDER, current_graphs, decode_messages, malformed_messages
+from hoptally.plans.distances.changes import DISTANCE_KEY, DISTANCE_SCHEMA, deciding_changes
+from hoptally.plans.networks.distances import NETWORK
+from hoptally.plans.networks.messages import MESSAGE_ORDER, sift_messages
 from hoptally.sources.scratch import materialize
 from hoptally.sources.tables import SCHEMAS
 from hoptally.streaming.job import StreamJob
 from hoptally.streaming.sinks import AppendTable, UpsertTable
 
-_DISTANCES = SCHEMAS["stored_distances"]
 _GRAPHS = "network_id BIGINT, sent_at TIMESTAMP_NTZ, message_id BIGINT, ends ARRAY<STRING>"
 
 
@@ -25,24 +26,21 @@ def distance_refresh(messages: DataFrame, folder: str) -> StreamJob:
 
     Older and redelivered messages change nothing. Malformed ones go to `<folder>/malformed`.
     """
-    spark, network = messages.sparkSession, ["network_id"]
-    malformed = AppendTable(spark, f"{folder}/malformed", f"{SCHEMAS['route_messages']}, reason STRING")
-    graphs = UpsertTable(spark, f"{folder}/graphs", _GRAPHS, network)
-    table = UpsertTable(spark, f"{folder}/distances", f"{_DISTANCES}, message_id BIGINT", network, one_row_per_key=False)
-
-    def refresh(decoded: DataFrame, batch_id: int) -> None:
-        malformed.append(malformed_messages(decoded), batch_id)
+    spark, schema = messages.sparkSession, f"{DISTANCE_SCHEMA}, message_id BIGINT"
+    reports = AppendTable(spark, f"{folder}/malformed", f"{SCHEMAS['route_messages']}, reason STRING")
+    graphs = UpsertTable(spark, f"{folder}/graphs", _GRAPHS, NETWORK)
+    table = UpsertTable(spark, f"{folder}/distances", schema, NETWORK, one_row_per_key=False)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        latest, malformed = sift_messages(batch)
+        reports.append(malformed, batch_id)
         version = F.struct(*MESSAGE_ORDER)
-        in_force = graphs.read(before=batch_id).select("network_id", version.alias("in_force"))
-        newer = (
-            current_graphs(decoded)
-            .join(in_force, network, "left")
-            .where(F.col("in_force").isNull() | (version > F.col("in_force")))
-            .drop("in_force")
-        )
-        table.upsert(distances_within(graphs.upsert(newer, batch_id), ["network_id", "message_id"]), batch_id)
+        in_force = graphs.read(before=batch_id, keys=latest).select(*NETWORK, version.alias("in_force"))
+        newer = latest.join(in_force, NETWORK, "left").where(F.col("in_force").isNull() | (version > F.col("in_force")))
+        newer = graphs.upsert(newer.drop("in_force"), batch_id)
+        table.upsert(distances_within(newer, ["network_id", "message_id"]), batch_id)
 
-    return StreamJob(decode_messages(messages), folder, refresh, table.read)
+    return StreamJob(messages, folder, refresh, table.read)
 
 
 def distance_changes(changes: DataFrame, initial: DataFrame, folder: str) -> StreamJob:
@@ -51,7 +49,7 @@ def distance_changes(changes: DataFrame, initial: DataFrame, folder: str) -> Str
     The state store remembers each changed key's latest change, deletes included, so a put that
     arrives late cannot revive a row that was deleted after it.
     """
-    schema = f"{_DISTANCES}, change_id BIGINT, kind STRING"
+    schema = f"{DISTANCE_SCHEMA}, change_id BIGINT, kind STRING"
     table = UpsertTable(changes.sparkSession, f"{folder}/distances", schema, DISTANCE_KEY)
     table.create_if_absent(initial)
 
@@ -67,27 +65,35 @@ def most_requested_source(trips: DataFrame) -> str | None:
     return top.source if top else None
 
 
-def origin_distances(links: DataFrame, origin: str | None, folder: str) -> StreamJob:
+def origin_distances(links: DataFrame, origin: str | None, folder: str, rebuild_share: float = 0.1) -> StreamJob:
     """Keep every city's hops from `origin`, or -1, while links are added.
 
     New links can only shorten routes. A batch therefore searches onwards from just the cities that
-    its links bring closer, and writes only new cities and changed distances.
+    its links bring closer, and writes only new cities and changed distances. A batch that brings
+    `rebuild_share` or more of all links, as in a backfill, would change most of them hop by hop, so
+    it searches the whole graph at once instead. That costs a bounded multiple of the batch's size.
     """
     edges = AppendTable(links.sparkSession, f"{folder}/edges", "src STRING, dst STRING")
     table = UpsertTable(links.sparkSession, f"{folder}/distances", "city STRING, distance INT", ["city"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         added = edges.append(usable_edges(batch), batch_id)
-        stored = materialize(table.read(before=batch_id).toDF("city", "label"), "distances")
-        known = stored.where(F.col("label") != NO_ROUTE)
-        newcomers = cities(added).join(stored, "city", "left_anti")
-
-        over_new_links = lookup(added, known.toDF("src", "label"), ["src"], ["dst"], "inner").selectExpr("dst", "label + 1")
-        offers = newcomers.where(F.col("city") == origin).withColumn("label", F.lit(0)).union(over_new_links)
-        closer = materialize(improvements(offers.groupBy("city").agg(F.min("label").alias("label")), known), "seeds")
-        if not closer.isEmpty():
-            closer = propagate(edges.read(before=batch_id + 1), closer, COUNT_HOPS, known)
-        changed = closer.union(newcomers.withColumn("label", F.lit(NO_ROUTE)))
-        table.upsert(changed.groupBy("city").agg(F.max("label").alias("distance")), batch_id)
+        graph, stored = edges.read(before=batch_id + 1), table.read(before=batch_id)
+        if added.count() >= rebuild_share * graph.count():
+            reached = nearest_origins(graph, [] if origin is None else [origin]).drop("origin")
+            closer = reached.join(stored, ["city", "distance"], "left_anti")
+        else:
+            stored = materialize(stored, "distances")
+            closer = _search_onwards(graph, added, stored, origin)
+        newcomers = cities(added).join(stored, "city", "left_anti").withColumn("distance", F.lit(NO_ROUTE))
+        table.upsert(closer.union(newcomers).groupBy("city").agg(F.max("distance").alias("distance")), batch_id)
 
     return StreamJob(links, folder, update, table.read)
+
+
+def _search_onwards(graph: DataFrame, added: DataFrame, stored: DataFrame, origin: str | None) -> DataFrame:
+    """The `city, distance` rows that the `added` edges improve on the `stored` ones."""
+    known = stored.where(F.col("distance") != NO_ROUTE).toDF("city", "label")
+    at_origin = cities(added).where(F.col("city") == origin).withColumn("label", F.lit(0))
+    over_added = lookup(added, known.toDF("src", "label"), ["src"], ["dst"], "inner").selectExpr("dst", "label + 1")
+    return propagate(graph, at_origin.union(over_added), F.col("label") + 1, known=known).toDF("city", "distance")

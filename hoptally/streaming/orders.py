@@ -13,7 +13,7 @@ from hoptally.streaming.sinks import AppendTable
 
 
 def arriving_lines(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Stream the `file_name, line` rows of the files that land under `source`."""
+    """Stream the `file_path, line` rows of the files that land under `source`."""
     return read_lines(stream_reader(spark, max_files), source)
 
 

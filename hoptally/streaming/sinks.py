@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import inf
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,13 @@ _BATCH, _SNAPSHOT = "batch-", "snapshot-"
 _INITIAL = -1
 
 
-def batch_folder(folder: str, batch_id: int) -> str:
-    return f"{folder}/{_BATCH}{batch_id}"
+def _batch_folders(spark: SparkSession, folder: str, after: float = -inf, before: float = inf) -> list[str]:
+    return [f"{folder}/{_BATCH}{n}" for n in completed_numbers(spark, folder, _BATCH) if after < n < before]
 
 
-def completed_batches(spark: SparkSession, folder: str, after: float = -inf, before: float = inf) -> list[str]:
-    return [batch_folder(folder, n) for n in completed_numbers(spark, folder, _BATCH) if after < n < before]
+def _read(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if folders else rows.limit(0)
 
 
 @dataclass(frozen=True)
@@ -40,18 +42,18 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        return write_parquet(rows, batch_folder(self.folder, batch_id))
+        return write_parquet(rows, f"{self.folder}/{_BATCH}{batch_id}")
 
     def read(self, before: float = inf) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*completed_batches(self.spark, self.folder, before=before))
+        return _read(self.spark, self.schema, _batch_folders(self.spark, self.folder, before=before))
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """For each key, the rows of the last batch that wrote that key.
+    """For each key, the rows of the last batch that wrote that key. Null is a key like any other.
 
-    Every `snapshot_every` batches the content is written out whole, which bounds the number of
-    folders that a reader merges. Folders before the newest snapshot are then no longer read.
+    Every `snapshot_every` batches the content is written out whole. A reader merges only the
+    batches since then, and takes all other keys from the snapshot as they are.
     """
 
     spark: SparkSession
@@ -64,39 +66,44 @@ class UpsertTable:
     def create_if_absent(self, initial: DataFrame) -> None:
         """Start a table that has no content yet with the `initial` rows."""
         if not completed_numbers(self.spark, self.folder, _SNAPSHOT):
-            self._write(initial, _INITIAL, self._snapshot_folder(_INITIAL))
+            write_parquet(initial, self._snapshot_folder(_INITIAL))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Let a batch's rows replace all earlier ones with the same key, and return them as stored."""
-        stored = self._write(rows, batch_id, batch_folder(self.folder, batch_id))
+        stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        stored = write_parquet(stamped, f"{self.folder}/{_BATCH}{batch_id}").drop("_batch")
         if (batch_id + 1) % self.snapshot_every == 0:
-            self._write(self._merge(self._folders(batch_id + 1, batch_id)), batch_id, self._snapshot_folder(batch_id))
+            write_parquet(self._merge(snapshot_before=batch_id, before=batch_id + 1), self._snapshot_folder(batch_id))
         return stored
 
     def read(self, before: float = inf, keys: DataFrame | None = None) -> DataFrame:
         """The content, or just that of the distinct `keys`, as the batches before `before` left it."""
-        return self._merge(self._folders(before, before), keys)
+        return self._merge(before, before, keys)
 
     def _snapshot_folder(self, batch_id: int) -> str:
         return f"{self.folder}/{_SNAPSHOT}{batch_id}"
 
-    def _write(self, rows: DataFrame, batch_id: int, folder: str) -> DataFrame:
-        return write_parquet(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), folder).drop("_batch")
-
-    def _folders(self, batches_before: float, snapshot_before: float) -> list[str]:
-        newest = [n for n in completed_numbers(self.spark, self.folder, _SNAPSHOT) if n < snapshot_before][-1:]
-        later = completed_batches(self.spark, self.folder, after=max(newest, default=-inf), before=batches_before)
-        return [*map(self._snapshot_folder, newest), *later]
-
-    def _merge(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, _batch BIGINT").parquet(*folders)
-        columns = rows.columns[:-1]
-        if keys is not None:
-            rows = lookup(rows, keys, self.key, columns, "left_semi")
-        if len(folders) > 1 and self.one_row_per_key:
-            latest = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*latest)
-        elif len(folders) > 1:
-            last_batches = rows.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
-            rows = lookup(rows, last_batches, [*self.key, "_batch"], columns, "left_semi")
-        return rows.select(*columns)
+    def _merge(self, snapshot_before: float, before: float, keys: DataFrame | None = None) -> DataFrame:
+        def read(schema: str, folders: list[str]) -> DataFrame:
+            rows = _read(self.spark, schema, folders)
+            return rows if keys is None else _match(rows, keys, self.key, "left_semi")
+
+        snapshots = [n for n in completed_numbers(self.spark, self.folder, _SNAPSHOT) if n < snapshot_before]
+        batches = _batch_folders(self.spark, self.folder, after=max(snapshots, default=-inf), before=before)
+        recent = read(f"{self.schema}, _batch BIGINT", batches)
+        columns, last_writes = recent.columns[:-1], recent.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+        if len(batches) > 1 and self.one_row_per_key:
+            values = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.key]
+            recent = recent.groupBy(*self.key).agg(*values)
+        elif len(batches) > 1:
+            recent = _match(recent, last_writes, [*self.key, "_batch"], "left_semi")
+        if not snapshots:
+            return recent.select(*columns)
+        snapshot = read(self.schema, [self._snapshot_folder(snapshots[-1])])
+        return _match(snapshot, last_writes, self.key, "left_anti").union(recent.select(*columns))
+
+
+def _match(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """Keep or drop the `rows` that have one of the `keys`. Inside a struct, nulls compare as equal."""
+    key = F.struct(*on).alias("_key")
+    return lookup(rows.select("*", key), keys.select(key), ["_key"], rows.columns, how).drop("_key")

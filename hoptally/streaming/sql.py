@@ -9,9 +9,11 @@ from hoptally.plans.routes.sql import with_routes_from
 from hoptally.plans.words.sql import top_twenty, words_of
 
 _OCCURRENCES = f"(SELECT written_at, unnest({words_of('line')}) AS word FROM corpus_lines)"
-_ORIGIN = "SELECT source FROM trip_requests WHERE source IS NOT NULL GROUP BY source ORDER BY count(*) DESC, source LIMIT 1"
+_ORIGIN = """
+    SELECT source FROM trip_requests WHERE source IS NOT NULL GROUP BY source ORDER BY count(*) DESC, source LIMIT 1"""
 
-EXPORTED_RECORDS = f"WITH {PARSED_RECORDS} SELECT * EXCLUDE (line_id, status) FROM parsed WHERE status = 'ok' AND {WANTED}"
+EXPORTED_RECORDS = f"""
+    WITH {PARSED_RECORDS} SELECT * EXCLUDE (line_id, status) FROM parsed WHERE status = 'ok' AND {WANTED}"""
 
 WORD_COUNTS = f"SELECT word, count(*) AS n, max(written_at) AS last_seen FROM {_OCCURRENCES} GROUP BY word"
 
@@ -34,7 +36,8 @@ QUESTION_SESSIONS = """
     WITH turns AS (SELECT DISTINCT question_id, user_id, asked_at FROM chat_questions WHERE user_id IS NOT NULL),
     gaps AS (SELECT *, asked_at - lag(asked_at) OVER (PARTITION BY user_id ORDER BY asked_at) AS gap FROM turns),
     sessions AS (
-        SELECT *, count(*) FILTER (gap > INTERVAL 300 SECONDS) OVER (PARTITION BY user_id ORDER BY asked_at) AS session_no
+        SELECT *,
+               count(*) FILTER (gap > INTERVAL 300 SECONDS) OVER (PARTITION BY user_id ORDER BY asked_at) AS session_no
         FROM gaps)
     SELECT user_id, min(asked_at) AS started_at, max(asked_at) AS ended_at, count(*) AS turns
     FROM sessions GROUP BY user_id, session_no"""

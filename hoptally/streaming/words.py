@@ -12,7 +12,8 @@ from hoptally.streaming.sinks import UpsertTable
 
 def word_counts(lines: DataFrame, folder: str) -> StreamJob:
     """Keep each word's running count `n`, and the latest time of a line that held it."""
-    table = UpsertTable(lines.sparkSession, f"{folder}/counts", "word STRING, n BIGINT, last_seen TIMESTAMP_NTZ", ["word"])
+    schema = "word STRING, n BIGINT, last_seen TIMESTAMP_NTZ"
+    table = UpsertTable(lines.sparkSession, f"{folder}/counts", schema, ["word"])
     counts = (
         word_rows(lines, "written_at")
         .groupBy("word")
