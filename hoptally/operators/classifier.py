@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.operators.partitioning import spread
 from hoptally.sources.scratch import materialize
 
 # Each iteration is a pass over the examples. Held-out loss has stopped falling after about a dozen.
@@ -47,7 +48,7 @@ class TermClassifier:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column `name`: the probability of yes, strictly between 0 and 1."""
-        scored = self.model.transform(self.hashing.transform(rows.withColumn("_terms", self.terms)))
+        scored = self.model.transform(self.hashing.transform(spread(rows).withColumn("_terms", self.terms)))
         probability = vector_to_array(F.col("probability"))[1]
         bounded = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
         return scored.select(*rows.columns, bounded.alias(name))

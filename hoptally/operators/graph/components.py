@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from hoptally.operators.graph.contraction import connected_labels
 from hoptally.operators.graph.edges import cities, label_ends, reverse
+from hoptally.operators.graph.legs import find_legs, hub_routes
 from hoptally.operators.graph.propagation import propagate
 from hoptally.operators.graph.regions import EDGES_PER_TASK, Regions
-from hoptally.operators.graph.routing import find_legs, hub_routes
 from hoptally.operators.joins import lookup
 from hoptally.operators.partitioning import measured, task_count
 from hoptally.sources.scratch import materialize
@@ -51,7 +51,7 @@ def strong_components(regions: Regions) -> DataFrame:
 def _name_components(membership: DataFrame) -> DataFrame:
     membership = materialize(membership, "membership")
     names = membership.groupBy("label").agg(F.min("city").alias("component"), F.count("*").alias("size"))
-    named = lookup(membership, measured(names, "components"), ["label"], ["city"], "inner")
+    named = lookup(membership, measured(names, "components"), ["label"], "inner")
     return named.select("city", "component", "size")
 
 

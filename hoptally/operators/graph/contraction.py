@@ -43,7 +43,7 @@ def connected_labels(edges: DataFrame, size: int, edges_per_merge: int = EDGES_P
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    merged = lookup(earlier, later.toDF("label", "merged_into"), ["label"], ["id"])
+    merged = lookup(earlier, later.toDF("label", "merged_into"), ["label"])
     return merged.select("id", F.coalesce("merged_into", "label").alias("label"))
 
 

@@ -40,8 +40,8 @@ def named_cities(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
 def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `src_label` and `dst_label` from a table of (city, label); drop edges with an unlabelled end."""
-    with_src = lookup(edges, labels.toDF("src", "src_label"), ["src"], ["dst"], "inner")
-    return lookup(with_src, labels.toDF("dst", "dst_label"), ["dst"], ["src"], "inner", keys_from=edges)
+    with_src = lookup(edges, labels.toDF("src", "src_label"), ["src"], "inner")
+    return lookup(with_src, labels.toDF("dst", "dst_label"), ["dst"], "inner", keys_from=edges)
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Breadth-first search by joins, one hop per step, for graphs and frontiers of any size.
 
 Labels spread along edges until every city holds the smallest one that can reach it. Hop counts as
-labels give distances; other labels give routes and components. Several independent searches run at
-once if the rows carry `search` columns.
+labels give distances; other labels give routes and components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import cached_property, reduce
 
@@ -22,40 +21,76 @@ from hoptally.sources.scratch import cached, materialize
 _MOST_LABEL_TABLES = 16
 
 
-class _Adjacency(ExitStack):
-    """Edges that are joined with one frontier after another, and are shuffled at most once."""
+class Search(ExitStack):
+    """A search in progress, to be used in a `with` block. Its `frontier` has the last step's labels.
 
-    def __init__(self, edges: DataFrame) -> None:
-        super().__init__()
-        self._edges = edges.select("src", "dst")
+    `seeds` has `city` and `label`, and any further columns tell independent searches apart. `offer`
+    is the label that travels along the edge from `src` to `dst`, in terms of these and the `label` at
+    `src`. Labels that do not improve on the `known` ones of an earlier run go no further.
+    """
 
-    def follow(self, frontier: DataFrame) -> DataFrame:
-        """Repeat each frontier row for every `dst` that its city links to."""
+    def __init__(self, edges: DataFrame, seeds: DataFrame, offer: Column, known: DataFrame | None = None) -> None:
+        super().__init__()
+        self._edges, self._offer = edges.select("src", "dst"), offer
+        self._keys = [name for name in seeds.columns if name not in ("city", "label")]
+        self._known = seeds.limit(0) if known is None else known
+        self._found: list[DataFrame] = []
+        self._accept(seeds)
+
+    def step(self, only: DataFrame | None = None) -> None:
+        """Advance all searches by one hop, or `only` those whose keys occur in that table."""
+        frontier = self.frontier
+        if only is not None:
+            going_on = only.select(*self._keys).distinct()
+            frontier = measured(lookup(frontier, going_on, self._keys, "left_semi"), "frontier")
+        self._accept(self._follow(frontier).select(*self._keys, F.col("dst").alias("city"), self._offer.alias("label")))
+
+    def labels(self) -> DataFrame:
+        """The smallest label that each search has brought to each city so far."""
+        return smallest_labels(reduce(DataFrame.unionByName, self._found), self._keys)
+
+    def _accept(self, offers: DataFrame) -> None:
+        if len(self._found) == _MOST_LABEL_TABLES:
+            self._found = [materialize(self.labels(), "labels")]
+        held = reduce(DataFrame.unionByName, self._found, self._known)
+        self.frontier = materialize(improvements(offers, held, self._keys), "labels")
+        self._found.append(self.frontier)
+
+    def _follow(self, frontier: DataFrame) -> DataFrame:
+        """Repeat each row for every edge that leaves its city. The edges are shuffled at most once in all."""
         leaving = frontier.withColumnRenamed("city", "src")
         if fits_broadcast(leaving) or fits_broadcast(self._edges):
             return self._edges.join(leaving, "src")
-        return self._partitioned.join(self._salting.copy(leaving), ["src", SALT])
+        return self._partitioned_edges.join(self._salting.copy(leaving), ["src", SALT])
 
     @cached_property
     def _salting(self) -> Salting:
         return Salting.of(self._edges, ["src"])
 
     @cached_property
-    def _partitioned(self) -> DataFrame:
-        dealt = self._salting.deal(self._edges, ["dst"])
+    def _partitioned_edges(self) -> DataFrame:
+        dealt = self._salting.deal(self._edges)
         by_key = dealt.repartition(task_count(dealt.sparkSession), "src", SALT).sortWithinPartitions("src", SALT)
         # The planner learns how a cache is partitioned only once it has been filled.
         self.enter_context(cached(by_key)).count()
         return by_key
 
 
-def smallest_labels(labels: DataFrame, search: Sequence[str] = ()) -> DataFrame:
-    return labels.groupBy(*search, "city").agg(F.min("label").alias("label"))
+def propagate(edges: DataFrame, seeds: DataFrame, offer: Column, known: DataFrame | None = None) -> DataFrame:
+    """Run a `Search` to its end, with no limit on the number of hops, and return its labels."""
+    with Search(edges, seeds, offer, known) as search:
+        while not search.frontier.isEmpty():
+            search.step()
+        return search.labels()
+
 
+def smallest_labels(labels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return labels.groupBy(*keys, "city").agg(F.min("label").alias("label"))
 
-def improvements(offers: DataFrame, known: DataFrame, search: Sequence[str] = ()) -> DataFrame:
+
+def improvements(offers: DataFrame, known: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The best of each city's `offers`, where it is smaller than every `known` label of that search."""
-    place, offers = [*search, "city"], smallest_labels(offers, search)
+    place, offers = [*keys, "city"], smallest_labels(offers, keys)
     if not fits_broadcast(known):
         offers = measured(offers, "offers")
         if fits_broadcast(offers):
@@ -64,36 +99,3 @@ def improvements(offers: DataFrame, known: DataFrame, search: Sequence[str] = ()
     rivals = known.select(*(F.col(name).alias(f"known_{name}") for name in (*place, "label")))
     same_place = [F.col(name) == F.col(f"known_{name}") for name in place]
     return offers.join(rivals, [*same_place, F.col("known_label") <= F.col("label")], "left_anti")
-
-
-def propagate(
-    edges: DataFrame,
-    seeds: DataFrame,
-    offer: Column,
-    search: Sequence[str] = (),
-    known: DataFrame | None = None,
-    unfinished: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Spread `seeds` (the search columns, `city` and `label`) with no limit on the number of hops.
-
-    `offer` is the label that a neighbour gets, in terms of the current `label` and the neighbour's
-    name `dst`. The result has the smallest label of each search at each city reached. Given the
-    `known` labels of an earlier run, it has only the improvements on them. `unfinished` may map the
-    labels found so far to the searches that must go on; large frontiers are cut down to those.
-    """
-    earlier = [] if known is None else [known]
-    found = [materialize(improvements(seeds, seeds.limit(0) if known is None else known, search), "labels")]
-    with _Adjacency(edges) as adjacency:
-        while not (frontier := found[-1]).isEmpty():
-            if len(found) == _MOST_LABEL_TABLES:
-                found = [materialize(smallest_labels(_union(found), search), "labels")]
-            if unfinished and not fits_broadcast(frontier):
-                going_on = lookup(frontier, unfinished(_union(found)), search, ["city"], "left_semi")
-                frontier = materialize(going_on, "frontier")
-            offers = adjacency.follow(frontier).select(*search, F.col("dst").alias("city"), offer.alias("label"))
-            found.append(materialize(improvements(offers, _union(earlier + found), search), "labels"))
-    return smallest_labels(_union(found), search)
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

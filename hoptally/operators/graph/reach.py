@@ -17,8 +17,8 @@ def second_neighbors(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     `via` is the smallest of the cities in between.
     """
-    first = lookup(edges.toDF("source", "via"), sources, ["source"], ["via"], "left_semi")
-    second = lookup(edges.toDF("via", "destination"), first, ["via"], ["destination"], "inner")
+    first = lookup(edges.toDF("source", "via"), sources, ["source"], "left_semi")
+    second = lookup(edges.toDF("via", "destination"), first, ["via"], "inner")
     return (
         second.where("source != destination")
         .groupBy("source", "destination")
@@ -41,6 +41,6 @@ def estimate_reach(edges: DataFrame, hops: int) -> DataFrame:
     within = steps.groupBy("src").agg(F.hll_sketch_agg(F.xxhash64("dst"), REACH_SKETCH_BITS).alias("sketch"))
     for _ in range(hops - 1):
         # The planner takes a sketch for 100 bytes, and must not broadcast them on that basis.
-        beyond = lookup(steps, within.toDF("dst", "sketch").hint("merge"), ["dst"], ["src"], "inner")
+        beyond = lookup(steps, within.toDF("dst", "sketch").hint("merge"), ["dst"], "inner")
         within = beyond.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
     return within.select(F.col("src").alias("city"), F.hll_sketch_estimate("sketch").alias("reach"))

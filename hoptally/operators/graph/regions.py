@@ -59,6 +59,9 @@ class Regions(SplitGroups):
         placed = materialize(placed, "region-edges")
         return cls(*split_by_group_size(placed, ["region"], edges_per_task), hubs, labels)
 
+    def is_hub(self, city: str) -> Column:
+        return F.col(city).isin(self.hubs)
+
     def locate(self, rows: DataFrame, city: Column) -> DataFrame:
         """Add the `region` of `city`. A hub or an unknown name gets one to itself."""
         return _with_region(rows, city, self.labels)
@@ -69,5 +72,5 @@ class Regions(SplitGroups):
 
 
 def _with_region(rows: DataFrame, city: Column, labels: DataFrame) -> DataFrame:
-    labelled = lookup(rows.withColumn("id", F.xxhash64(city)), labels, ["id"], rows.columns)
+    labelled = lookup(rows.withColumn("id", F.xxhash64(city)), labels, ["id"])
     return labelled.select(*rows.columns, F.coalesce("label", "id").alias("region"))

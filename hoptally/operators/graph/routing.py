@@ -11,67 +11,30 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
 from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import nested_literal, string_array
-from hoptally.operators.graph.all_pairs import distances_within
-from hoptally.operators.graph.edges import NO_ROUTE, cities, named_cities
+from hoptally.operators.graph.edges import cities
+from hoptally.operators.graph.legs import HOPS, PAIR, Measure, find_legs, hub_routes
 from hoptally.operators.graph.propagation import propagate, smallest_labels
 from hoptally.operators.graph.regions import EDGES_PER_TASK, Regions
 from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import measured, task_count
-from hoptally.sources.scratch import materialize
+from hoptally.operators.partitioning import measured
 from hoptally.sources.tables import literal_table
 
-PAIR = ["source", "destination"]
-
-
-@dataclass(frozen=True)
-class Measure:
-    """What a route's `label` holds: its number of hops, or a struct of its `hops` and `stops`.
-
-    `stops` lists the cities after the source. Of equally short routes the smallest list wins, and
-    each leg of that route is in turn the smallest between its own ends.
-    """
-
-    with_stops: bool
-
-    @property
-    def sql_type(self) -> str:
-        return "STRUCT<hops: INT, stops: ARRAY<STRING>>" if self.with_stops else "INT"
-
-    def label(self, hops: Column, stops: Column) -> Column:
-        return F.struct(hops.alias("hops"), stops.alias("stops")) if self.with_stops else hops
-
-    def stay(self) -> Column:
-        return self.label(F.lit(0), string_array([]))
-
-    def link_to(self, city: str) -> Column:
-        return self.label(F.lit(1), F.array(city))
-
-    def chain(self, head: Column, tail: Column) -> Column:
-        if not self.with_stops:
-            return head + tail
-        return self.label(head["hops"] + tail["hops"], F.concat(head["stops"], tail["stops"]))
-
-
-HOPS, HOPS_AND_STOPS = Measure(with_stops=False), Measure(with_stops=True)
-
 
 def add_routes(regions: Regions, requests: DataFrame, measure: Measure = HOPS) -> DataFrame:
     """Add to each `source, destination` request the `label` of its shortest route, or null.
 
     Equal ends have the empty route, even if the graph does not know the name.
     """
-    legs = find_legs(regions, _distinct_ends(requests, *PAIR), measure)
-    direct = legs.where(~_is_hub("source", regions)).where("source != destination").toDF(*PAIR, "direct")
+    legs = find_legs(regions, requests.select(*PAIR).dropna(), measure)
+    direct = legs.where(~regions.is_hub("source")).where("source != destination").toDF(*PAIR, "direct")
     routed = _add_hub_routes(regions, requests, legs, legs, measure)
-    routed = lookup(routed, direct, PAIR, requests.columns, keys_from=requests)
+    routed = lookup(routed, direct, PAIR, keys_from=requests)
     return routed.select(*requests.columns, F.least("label", "direct").alias("label"))
 
 
@@ -80,8 +43,8 @@ def add_hops_through_hubs(regions: Regions, requests: DataFrame) -> DataFrame:
 
     Only the hubs are searched from, forwards and backwards, so more requests add no searches.
     """
-    last_legs = find_legs(regions, _distinct_ends(requests, "destination"))
-    first_legs = find_legs(regions.reversed(), _distinct_ends(requests, "source").toDF("destination"))
+    last_legs = find_legs(regions, requests.select("destination").dropna())
+    first_legs = find_legs(regions.reversed(), requests.selectExpr("source AS destination").dropna())
     return _add_hub_routes(regions, requests, first_legs.toDF("destination", "source", "label"), last_legs, HOPS)
 
 
@@ -111,80 +74,6 @@ def nearest_origins(edges: DataFrame, origins: Sequence[str], edges_per_task: in
     return reached.select("city", origin.alias("origin"), F.expr(f"int(label div {hop_cost}) AS distance"))
 
 
-def find_legs(regions: Regions, wanted: DataFrame | None = None, measure: Measure = HOPS) -> DataFrame:
-    """The best routes within regions, as `source, destination, label`; one per region between hubs.
-
-    They start at the hubs, and at each `source` if `wanted` has that column. They end at the hubs and
-    at each `destination` of `wanted`, or without it at every city.
-    """
-    legs = _legs_in_tasks(regions, wanted, measure)
-    if regions.large is not None:
-        legs = legs.union(_legs_by_joins(regions, wanted, measure))
-    return materialize(legs, "legs")
-
-
-def hub_routes(regions: Regions, legs: DataFrame) -> dict[tuple[str, str], int | tuple]:
-    """The label of the best route between any two hubs, by Floyd-Warshall on at most len(hubs)² legs."""
-    between = legs.where(_is_hub("source", regions) & _is_hub("destination", regions))
-    best = {(first, last): label for first, last, label in between.groupBy(*PAIR).agg(F.min("label")).collect()}
-    for middle, first, last in product(regions.hubs, repeat=3):
-        head, tail = best.get((first, middle)), best.get((middle, last))
-        if head is not None and tail is not None:
-            both = tuple(a + b for a, b in zip(head, tail)) if isinstance(head, tuple) else head + tail
-            best[first, last] = min(both, best.get((first, last), both))
-    return best
-
-
-def _is_hub(city: str, regions: Regions) -> Column:
-    return F.col(city).isin(regions.hubs)
-
-
-def _distinct_ends(requests: DataFrame, *ends: str) -> DataFrame:
-    return requests.dropna(subset=PAIR).select(*ends).distinct()
-
-
-def _legs_in_tasks(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:
-    """Pack each small region into a row with those of its cities that are wanted, and search it."""
-    members = regions.small.selectExpr("region", "array(src, dst) AS link", "string(NULL) AS role", "src AS city")
-    if wanted is not None:
-        named = wanted.unpivot([], wanted.columns, "role", "city").where(~_is_hub("city", regions))
-        members = members.unionByName(regions.locate(named, F.col("city")), allowMissingColumns=True)
-
-    def hubs_and(role: str) -> Column:
-        return F.concat(string_array(regions.hubs), F.collect_set(F.when(F.col("role") == role, F.col("city"))))
-
-    packed = (
-        members.repartition(task_count(members.sparkSession), "region")
-        .groupBy("region")
-        .agg(
-            F.flatten(F.collect_list("link")).alias("ends"),
-            hubs_and("source").alias("sources"),
-            hubs_and("destination").alias("targets"),
-        )
-    )
-    found = distances_within(packed.drop("targets") if wanted is None else packed, ["region"], measure.with_stops)
-    label = measure.label(F.col("distance"), F.col("stops")).alias("label")
-    return found.where(F.col("distance") != NO_ROUTE).select(*PAIR, label)
-
-
-def _legs_by_joins(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:
-    """Search the large regions. No search passes through a hub, or goes on once all its targets are found."""
-    edges = regions.large
-    hubs = named_cities(edges.sparkSession, regions.hubs).toDF("source")
-    has_sources = wanted is not None and "source" in wanted.columns
-    sources = hubs.union(wanted.select("source")) if has_sources else hubs
-    first_links = edges.where(_is_hub("src", regions)).select("src", "dst", measure.link_to("dst"))
-    seeds = sources.select("source", F.col("source").alias("city"), measure.stay().alias("label")).union(first_links)
-
-    def unfinished(found: DataFrame) -> DataFrame:
-        still_wanted = wanted.join(found.withColumnRenamed("city", "destination"), PAIR, "left_anti")
-        return hubs.union(still_wanted.select("source")).distinct()
-
-    offer = measure.chain(F.col("label"), measure.link_to("dst"))
-    onward = edges.where(~_is_hub("src", regions))
-    return propagate(onward, seeds, offer, ["source"], unfinished=unfinished if has_sources else None)
-
-
 def _add_hub_routes(
     regions: Regions, requests: DataFrame, first_legs: DataFrame, last_legs: DataFrame, measure: Measure
 ) -> DataFrame:
@@ -203,9 +92,9 @@ def _add_hub_routes(
     routed = requests
     for name, legs, (city, hub) in (("firsts", first_legs, PAIR), ("lasts", last_legs, PAIR[::-1])):
         # A city has at most one leg per hub, and a hub just the one to itself.
-        own = legs.where(_is_hub(hub, regions) & (~_is_hub(city, regions) | F.expr("source = destination")))
+        own = legs.where(regions.is_hub(hub) & (~regions.is_hub(city) | F.expr("source = destination")))
         own = own.groupBy(city).agg(F.collect_set(F.struct(F.col(hub).alias("hub"), "label")).alias(name))
-        routed = lookup(routed, measured(own, "hub-legs"), [city], requests.columns, keys_from=requests)
+        routed = lookup(routed, measured(own, "hub-legs"), [city], keys_from=requests)
     best = F.array_min(F.flatten(F.transform("firsts", routes_after)))
     label = F.when(F.expr("source = destination"), measure.stay()).otherwise(best)
     return routed.select(*requests.columns, label.alias("label"))

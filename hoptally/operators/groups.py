@@ -46,5 +46,5 @@ def split_by_group_size(
     oversized = measured(counted.groupBy(*groups).count().where(f"count > {limit}").drop("count"), "oversized")
     if oversized.isEmpty():
         return rows, None
-    small, large = (lookup(rows, oversized, groups, rows.columns, how, counted) for how in ("left_anti", "left_semi"))
+    small, large = (lookup(rows, oversized, groups, how, counted) for how in ("left_anti", "left_semi"))
     return small, large

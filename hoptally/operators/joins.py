@@ -31,9 +31,13 @@ class Salting:
         hot = rows.selectExpr(f"{key_hash} AS key").coalesce(tasks).freqItems(["key"], HOT_SHARE).first()[0]
         return cls(F.expr(f"if({key_hash} IN ({', '.join(map(str, hot))}), {tasks}, 1)") if hot else F.lit(1))
 
-    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Put each row in one part of its key. Hashing makes a retried task deal the same way."""
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), self.parts).cast("int"))
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put each row in one part of its key, by the partition that it comes from.
+
+        Unlike a hash of the row this also spreads identical copies, and unlike a random number it is
+        the same when a task is retried.
+        """
+        return rows.withColumn(SALT, F.spark_partition_id() % self.parts)
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Put each row in every part of its key."""
@@ -44,17 +48,16 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
-    spread_by: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
     Spark broadcasts a table within its size threshold, and then `rows` do not move at all. For a
-    larger table, the rows of hot keys are dealt over all tasks by their `spread_by` columns. If `rows`
-    are costly to compute, `keys_from` names the input that their keys come from.
+    larger table, the rows of hot keys are dealt over all tasks. If `rows` are costly to compute,
+    `keys_from` names the input that their keys come from.
     """
     if fits_broadcast(table):
         return rows.join(table, list(on), how)
     salting = Salting.of(rows if keys_from is None else keys_from, on)
-    return salting.deal(rows, spread_by).join(salting.copy(table), [*on, SALT], how).drop(SALT)
+    return salting.deal(rows).join(salting.copy(table), [*on, SALT], how).drop(SALT)

@@ -68,4 +68,4 @@ class Sequences(SplitGroups):
         return F.count("*").over(self._window()) - 1
 
     def _large_with(self, summary: DataFrame) -> DataFrame:
-        return lookup(self.large, measured(summary, "group-summary"), [self.group], [self.id_column])
+        return lookup(self.large, measured(summary, "group-summary"), [self.group])

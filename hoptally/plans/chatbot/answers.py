@@ -48,7 +48,7 @@ def look_up_distances(asked: DataFrame, distances: DataFrame) -> DataFrame:
         .when(F.col("distance") == NO_ROUTE, "unreachable")
         .otherwise("answered")
     )
-    answered = lookup(asked, distances, DISTANCE_KEY, ["question_id"])
+    answered = lookup(asked, distances, DISTANCE_KEY)
     return answered.select(*asked.columns, "distance", status.alias("status"))
 
 
@@ -92,5 +92,5 @@ def answer_as_of(questions: DataFrame, messages: DataFrame) -> DataFrame:
         .toDF("message_id", "sources", "targets")
     )
     distances = materialize(distances_within(ends.join(wanted, "message_id"), ["message_id"]), "distances")
-    answered = lookup(asked, distances, ["message_id", "source", "destination"], ["question_id"])
+    answered = lookup(asked, distances, ["message_id", "source", "destination"])
     return answered.select("question_id", "message_id", "distance")

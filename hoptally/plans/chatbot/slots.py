@@ -67,7 +67,7 @@ def _read_turns(questions: DataFrame, spellings: DataFrame) -> DataFrame:
     known_names = spellings.select("folded", F.lit(True).alias("is_known")).distinct()
     is_city = F.col("is_known") | (text.rlike(_LOOKS_LIKE_A_NAME) & ~text.rlike(_NOT_A_NAME))
     return (
-        lookup(turns, known_names, ["folded"], ["question_id"])
+        lookup(turns, known_names, ["folded"])
         .withColumn("slots", once(F.when(is_question, _worded_slots(text))))
         .select(*TURN_ORDER, "user_id", "network_id", "is_question", "slots.*", F.when(is_city, text).alias("city"))
     )
@@ -109,7 +109,7 @@ def _complete_from_replies(turns: DataFrame) -> DataFrame:
 def _respell(asked: DataFrame, spellings: DataFrame, slot: str) -> DataFrame:
     """Spell a name as its network does, unless the network has that exact name."""
     folded = asked.withColumn("folded", casefold(F.col(slot)))
-    keyed = lookup(folded, spellings, ["network_id", "folded"], ["question_id"])
+    keyed = lookup(folded, spellings, ["network_id", "folded"])
     name = F.when(~F.array_contains("names", F.col(slot)), F.array_min("names")).otherwise(F.col(slot))
     return keyed.withColumn(slot, name).select(*asked.columns)
 

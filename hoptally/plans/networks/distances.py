@@ -93,7 +93,7 @@ def compare_with_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """
     graphs = measured(current_graphs(messages), "graphs")
     expected = distances_within(graphs, NETWORK).withColumnRenamed("distance", "expected")
-    relevant = lookup(stored, graphs.select(*NETWORK), NETWORK, DISTANCE_KEY, "left_semi")
+    relevant = lookup(stored, graphs.select(*NETWORK), NETWORK, "left_semi")
     finding = (
         F.when(F.col("expected").isNull(), "stale")
         .when(F.col("is_stored").isNull(), "missing")

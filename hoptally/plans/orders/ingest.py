@@ -70,7 +70,7 @@ def merge_order_files(orders: DataFrame, lines: DataFrame, destination: str) ->
     accepted = parsed.where("status = 'ok'")
     newest = measured(accepted.groupBy("order_id").agg(F.max("line_id").alias("line_id")), "newest-records")
 
-    kept = lookup(orders, newest.select("order_id"), ["order_id"], ORDER_COLUMNS, "left_anti")
+    kept = lookup(orders, newest.select("order_id"), ["order_id"], "left_anti")
     replaced = orders.select("order_id").distinct().join(newest, "order_id", "left_semi")
     updates = replaced.withColumn("origin", F.lit("updated"))
     delivered = accepted.join(newest, "line_id", "left_semi").select(*ORDER_COLUMNS).join(updates, "order_id", "left")

@@ -38,9 +38,13 @@ ORDER_COLUMNS = [field.column for field in LAYOUT]
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The `file_path, line` rows of every file under `folder`, as a batch or as a stream."""
-    lines = reader.option("recursiveFileLookup", True).text(folder)
-    return lines.selectExpr("_metadata.file_path AS file_path", "value AS line")
+    """The `file_path, line` rows of every file under `folder`, as a batch or as a stream.
+
+    A line ends with LF or CR LF. Any other carriage return is part of a value.
+    """
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    return lines.selectExpr("_metadata.file_path AS file_path", line)
 
 
 def split_records(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from hoptally.sources.files import write_parquet
 REQUEST_ORDER = ("sent_at", "request_id")
 
 # Nearly all writes have just this form, which a pattern reads ten times faster than the JSON parser.
-_PLAIN_WRITE = r'\A\{[ \n]*+"num": ?(-?(?:0|[1-9][0-9]{0,17}))[ \n]*+\}\z'
+_PLAIN_WRITE = r'\A\{[ \n]*+"num": ?("?)(-?(?:0|[1-9][0-9]{0,17}))(?:\.0)?\1[ \n]*+\}\z'
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     The reason is 'bad_json' (not a JSON object), 'missing_num' (absent or null) or 'bad_num'.
     """
     is_post, member = F.col("method") == "POST", F.col("member")
-    plain = F.when(is_post, F.coalesce(F.regexp_extract("body", _PLAIN_WRITE, 1), F.lit("")))
+    plain = F.when(is_post, F.coalesce(F.regexp_extract("body", _PLAIN_WRITE, 2), F.lit("")))
     # Beyond 38 digits the parser falls back to floating point, so long zero fractions are shortened.
     shortened = F.regexp_replace("body", r"\.00++(?![0-9])", ".0")
     digits = F.when(F.col("plain") != "", F.col("plain")).when(

@@ -38,7 +38,7 @@ def resolve_roles(instances: DataFrame, profiles: DataFrame) -> DataFrame:
         .otherwise("profile")
     )
     role = F.coalesce("own_role", empty_as_null(F.col("profile_role")))
-    resolved = lookup(machines, profile_roles, ["profile_name"], ["instance_id"])
+    resolved = lookup(machines, profile_roles, ["profile_name"])
     return resolved.select("instance_id", role.alias("role"), "profile_name", status.alias("status"))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from hoptally.functions.columns import string_array
 from hoptally.functions.routes import itinerary, path_text
 from hoptally.operators.graph.edges import NO_ROUTE, busiest_cities, named_cities, stored_edges
+from hoptally.operators.graph.legs import HOPS, HOPS_AND_STOPS, PAIR, Measure
 from hoptally.operators.graph.regions import Regions
-from hoptally.operators.graph.routing import HOPS, HOPS_AND_STOPS, PAIR, Measure, add_hops_through_hubs, add_routes
+from hoptally.operators.graph.routing import add_hops_through_hubs, add_routes
 from hoptally.plans.routes.hubs import HUB_COUNT
 
 

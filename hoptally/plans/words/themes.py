@@ -2,98 +2,67 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoptally.operators.clustering import cluster_by_terms
 from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import measured
 from hoptally.operators.ranking import top_k
 from hoptally.plans.words.counts import count_words
 from hoptally.sources.scratch import materialize
 
-# Words are hashed into profiles of this length, so no vocabulary is cut off or held in one place.
-PROFILE_LENGTH = 256
-
-# A count is marked if it exceeds what the word's overall rate predicts by this many deviations.
+# A count is in excess once it is this many standard deviations above what the word's overall rate predicts.
 SURPRISE = 2.0
 
 
-def learn_themes(lines: DataFrame, themes: int = 8, words_per_theme: int = 10, seed: int = 42) -> DataFrame:
-    """Find up to `themes` themes; return each corpus's `share` of each, with the theme's `top_words`.
+def learn_themes(lines: DataFrame, themes: int = 8, words_per_theme: int = 10) -> DataFrame:
+    """Find up to `themes` themes; return each corpus's `share` of each `topic`, with its `top_words`.
 
     Words that all corpora use alike say nothing about a theme, so only a corpus's excess over each
     word's overall rate counts. Corpora are clustered by these excesses, a theme is the pooled excess
     of a cluster, and a corpus's own excess is then shared out among the themes that explain it. Its
-    shares sum to 1. A corpus that uses no word more than the others has no rows.
+    shares sum to 1. A corpus too small or plain to have any excess shares out all its words instead,
+    so only one that uses no word of any theme has no rows.
     """
-    excess = materialize(_excess_counts(lines), "excess-counts")
-    members = _cluster_corpora(excess, themes, seed)
-    assigned = lookup(excess, members, ["corpus_id"], ["word"], "inner")
-    pooled = materialize(assigned.groupBy("topic", "word").agg(F.sum("excess").alias("excess")), "themes")
-    # There is one total per theme, and later one list of top words per theme.
-    totals = F.broadcast(pooled.groupBy("topic").agg(F.sum("excess").alias("total")))
-    weights = pooled.join(totals, "topic").select("topic", "word", (F.col("excess") / F.col("total")).alias("weight"))
-    top_words = (
-        top_k(weights, ["topic"], [F.desc("weight"), "word"], words_per_theme)
-        .groupBy("topic")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], " ").alias("top_words"))
+    counts = materialize(count_words(lines, "corpus_id"), "word-counts")
+    excess = materialize(_excess_counts(counts), "excess-counts")
+    members = measured(cluster_by_terms(excess, "corpus_id", "word", "excess", themes), "members")
+    pooled = lookup(excess, members, ["corpus_id"], "inner").groupBy(F.col("cluster").alias("topic"), "word")
+    pooled = materialize(pooled.agg(F.sum("excess").alias("pooled")), "themes")
+    # Both of these have one row per theme.
+    totals = F.broadcast(pooled.groupBy("topic").agg(F.sum("pooled").alias("total")))
+    top_words = F.broadcast(_top_words(pooled, words_per_theme))
+
+    weight = F.col("pooled") / F.col("total")
+    claims = pooled.join(totals, "topic").select(
+        "topic", "word", (weight / F.sum(weight).over(Window.partitionBy("word"))).alias("claim")
     )
-
-    claims = weights.withColumn("claim", F.col("weight") / F.sum("weight").over(Window.partitionBy("word")))
+    plain = lookup(counts, members, ["corpus_id"], "left_anti").withColumnRenamed("n", "excess")
     explained = (
-        lookup(excess, claims, ["word"], ["corpus_id"], "inner")
+        lookup(excess.unionByName(plain), claims, ["word"], "inner")
         .groupBy("corpus_id", "topic")
         .agg(F.sum(F.col("excess") * F.col("claim")).alias("explained"))
     )
     share = F.col("explained") / F.sum("explained").over(Window.partitionBy("corpus_id"))
-    described = explained.join(F.broadcast(top_words), "topic")
-    return described.select("corpus_id", "topic", share.alias("share"), "top_words")
+    return explained.join(top_words, "topic").select("corpus_id", "topic", share.alias("share"), "top_words")
 
 
-def _excess_counts(lines: DataFrame) -> DataFrame:
+def _excess_counts(counts: DataFrame) -> DataFrame:
     """By how many occurrences each corpus exceeds the overall rate of a word, where it does."""
-    counts = materialize(count_words(lines, "corpus_id"), "word-counts")
-    corpus_totals = counts.groupBy("corpus_id").agg(F.sum("n").alias("corpus_n"))
-    word_totals = counts.groupBy("word").agg(F.sum("n").alias("word_n"))
-    joined = lookup(lookup(counts, corpus_totals, ["corpus_id"], ["word"]), word_totals, ["word"], ["corpus_id"])
+    # No count at or below SURPRISE can be in excess, and most are that small.
+    candidates = counts.where(F.col("n") > SURPRISE)
+    for key, total in (("corpus_id", "corpus_n"), ("word", "word_n")):
+        totals = measured(counts.groupBy(key).agg(F.sum("n").alias(total)), "totals")
+        candidates = lookup(candidates, totals, [key], keys_from=counts)
     expected = F.col("corpus_n") / counts.agg(F.sum("n")).scalar() * F.col("word_n")
     # The added 1 keeps a rare word from looking surprising merely because it had to occur somewhere.
     excess = F.col("n") - expected - SURPRISE * F.sqrt(expected + 1)
-    return joined.select("corpus_id", "word", excess.alias("excess")).where("excess > 0")
-
-
-def _cluster_corpora(excess: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Give each corpus the `topic` of its cluster, by k-means on unit-length hashed profiles."""
-    sign = F.pmod(F.hash("word"), F.lit(2)) * 2 - 1
-    slot_values = excess.groupBy("corpus_id", F.pmod(F.xxhash64("word"), F.lit(PROFILE_LENGTH)).alias("slot")).agg(
-        F.sum(sign * F.col("excess")).alias("value")
-    )
-    profiles = slot_values.groupBy("corpus_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("values"),
-        F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
-    )
-    slots = F.sequence(F.lit(0).cast("bigint"), F.lit(PROFILE_LENGTH - 1))
-    unit = F.transform(slots, lambda slot: F.coalesce(F.try_divide(F.col("values")[slot], "length"), F.lit(0.0)))
-    profiles = materialize(profiles.select("corpus_id", unit.alias("unit")), "profiles")
-    if profiles.isEmpty():
-        return profiles.select("corpus_id", F.lit(0).alias("topic"))
-
-    # With exactly one centre per theme, k-means often splits one theme and lumps two others.
-    profiles = profiles.withColumn("features", array_to_vector(F.col("unit")))
-    model = KMeans(k=3 * themes, seed=seed, maxIter=10).fit(profiles)
-    topic_of_centre = F.lit(_merge_centres(np.array(model.clusterCenters()), themes))
-    return model.transform(profiles).select("corpus_id", F.get(topic_of_centre, F.col("prediction")).alias("topic"))
+    return candidates.select("corpus_id", "word", excess.alias("excess")).where("excess > 0")
 
 
-def _merge_centres(centres: np.ndarray, themes: int) -> list[int]:
-    """Merge the most similar groups of centres until `themes` remain; return each centre's group."""
-    groups = [[centre] for centre in range(len(centres))]
-    while len(groups) > themes:
-        means = np.array([centres[group].mean(axis=0) for group in groups])
-        similarity = means @ means.T
-        similarity[np.tril_indices(len(groups))] = -np.inf
-        keep, absorb = np.unravel_index(similarity.argmax(), similarity.shape)
-        groups[keep] += groups.pop(absorb)
-    return [next(topic for topic, group in enumerate(groups) if centre in group) for centre in range(len(centres))]
+def _top_words(pooled: DataFrame, count: int) -> DataFrame:
+    """Each theme's `top_words`, in order and joined by spaces."""
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    ranked = top_k(pooled, ["topic"], [F.desc("pooled"), "word"], count)
+    return ranked.groupBy("topic").agg(F.array_join(in_rank_order, " ").alias("top_words"))

@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-_STARTUP_SETTINGS = {
+_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
-# The streams keep state for every key that they have seen, which must not live on the heap.
-CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Without `master`, the one given to spark-submit applies.
-
-    On a cluster, CLUSTER_DEFAULTS apply unless `settings` or spark-submit say otherwise.
-    """
-    builder = SparkSession.builder.appName("hoptally").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("hoptally").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    context = spark.sparkContext
-    local_defaults = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    for name, value in (local_defaults if context.master.startswith("local") else CLUSTER_DEFAULTS).items():
-        if not context.getConf().contains(name):
-            spark.conf.set(name, value)
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those `settings` that the session does not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

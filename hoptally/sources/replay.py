@@ -14,6 +14,7 @@ from hoptally.sources.tables import SCHEMAS, load_table, table_path
 
 REPLAY_BATCHES = 3
 _LEAST_FILE_BYTES = 1 << 20
+_RESTORED_PART = "/restored=-([^/]*)/[^/]+$"
 
 
 def files_per_batch(files: DataFrame, batches: int = REPLAY_BATCHES) -> int:
@@ -48,17 +49,17 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
 def restore_files(lines: DataFrame) -> str:
     """Write archived `file_name, line` rows as text files again, and return their folder.
 
-    A file becomes a folder `restored=<name>` of parts, so that a huge one is written by many tasks.
+    A file becomes a folder `restored=-<name>` of parts, so that a huge one is written by many tasks.
     """
     folder = scratch_folder(lines.sparkSession, "files")
-    named = lines.select(F.url_encode("file_name").alias("restored"), "line")
-    named.write.partitionBy("restored").text(folder)
+    named = lines.select(F.concat(F.lit("-"), F.url_encode("file_name")).alias("restored"), "line")
+    named.write.partitionBy("restored").text(folder, lineSep="\r\n")
     return folder
 
 
 def original_file_name(file_uri: Column) -> Column:
     """The name of the file at `file_uri`, or of the restored file that it is a part of."""
-    restored = F.regexp_extract(file_uri, "/restored=([^/]+)/[^/]+$", 1)
-    own_name = F.url_decode(F.replace(F.substring_index(file_uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    restored = F.regexp_extract(file_uri, _RESTORED_PART, 1)
+    own = F.url_decode(F.replace(F.substring_index(file_uri, "/", -1), F.lit("+"), F.lit("%2B")))
     # A restored name was escaped three times: above, as a partition value and as part of a URI.
-    return F.when(restored == "", own_name).otherwise(F.url_decode(F.url_decode(F.url_decode(restored))))
+    return F.when(file_uri.rlike(_RESTORED_PART), F.url_decode(F.url_decode(F.url_decode(restored)))).otherwise(own)

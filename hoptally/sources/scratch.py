@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoptally.session import is_local
 from hoptally.sources.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return f"file:{_local_folder().name}"
 

@@ -68,7 +68,7 @@ class StoredTable:
     def replace_keys(self, key: Sequence[str], keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove the rows whose `key` is among the distinct `keys`, add `rows` and return the result."""
         stored = self.read()
-        untouched = lookup(stored, keys.select(*key), key, stored.columns, "left_anti")
+        untouched = lookup(stored, keys.select(*key), key, "left_anti")
         return self.replace(untouched.unionByName(rows.select(*stored.columns)))
 
     def clear(self) -> DataFrame:

@@ -46,5 +46,5 @@ def read_numbered_lines(spark: SparkSession, path: str, per: InputUnit = "file")
         .withColumn("input", F.col("file_path") if per == "file" else F.regexp_replace("file_path", "/[^/]*$", ""))
         .select(*split, "input", (F.sum("size").over(so_far) - 1 - F.col("last_read_no")).alias("offset"))
     )
-    placed = lookup(lines, measured(offsets, "splits"), split, ["read_no"], "inner")
+    placed = lookup(lines, measured(offsets, "splits"), split, "inner")
     return placed.selectExpr("input", "read_no + offset AS line_no", "line")

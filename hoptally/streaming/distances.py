@@ -95,5 +95,5 @@ def _search_onwards(graph: DataFrame, added: DataFrame, stored: DataFrame, origi
     """The `city, distance` rows that the `added` edges improve on the `stored` ones."""
     known = stored.where(F.col("distance") != NO_ROUTE).toDF("city", "label")
     at_origin = cities(added).where(F.col("city") == origin).withColumn("label", F.lit(0))
-    over_added = lookup(added, known.toDF("src", "label"), ["src"], ["dst"], "inner").selectExpr("dst", "label + 1")
+    over_added = lookup(added, known.toDF("src", "label"), ["src"], "inner").selectExpr("dst", "label + 1")
     return propagate(graph, at_origin.union(over_added), F.col("label") + 1, known=known).toDF("city", "distance")

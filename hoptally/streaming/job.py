@@ -9,8 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hoptally.session import defaults, is_local
+from hoptally.sources.filesystem import qualified
 from hoptally.sources.scratch import scratch_scope
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# The jobs keep state for every key that they have seen, which on a cluster must not live on the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A plain rename is atomic on a local disk, where the usual manager starts shell commands for each file.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -29,13 +43,21 @@ class StreamJob:
         """Run a batch every `interval`, such as '1 minute'; without one, stop when the input is used up."""
         writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self._handle).start()
+        # A query copies the session's settings when it starts.
+        with defaults(self.updates.sparkSession, self._defaults()):
+            return writer.foreachBatch(self._handle).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the outcome."""
         self.start().awaitTermination()
         return self.read()
 
+    def _defaults(self) -> dict[str, str]:
+        spark = self.updates.sparkSession
+        if not is_local(spark):
+            return CLUSTER_DEFAULTS
+        return _LOCAL_DISK_DEFAULTS if qualified(spark, self.folder).startswith("file:") else {}
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             self.handle_batch(batch, batch_id)

@@ -106,4 +106,4 @@ class UpsertTable:
 def _match(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]) -> DataFrame:
     """Keep or drop the `rows` that have one of the `keys`. Inside a struct, nulls compare as equal."""
     key = F.struct(*on).alias("_key")
-    return lookup(rows.select("*", key), keys.select(key), ["_key"], rows.columns, how).drop("_key")
+    return lookup(rows.select("*", key), keys.select(key), ["_key"], how).drop("_key")

@@ -76,6 +76,7 @@ _CSV_FILES = {
         " ",
     ],
     "_only header.csv": [HEADER],
+    "": ["28,7,Carriage\rreturn,Electronics,500,2023-01-02,1,Hub,PayPal,Shipped\r"],
 }
 
 _CORPORA = {

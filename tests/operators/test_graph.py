@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from hoptally.operators.graph.all_pairs import distances_within
 from hoptally.operators.graph.components import strong_components, weak_components
 from hoptally.operators.graph.contraction import connected_labels
+from hoptally.operators.graph.legs import HOPS_AND_STOPS
 from hoptally.operators.graph.propagation import propagate
 from hoptally.operators.graph.regions import Regions
-from hoptally.operators.graph.routing import HOPS_AND_STOPS, add_hops_through_hubs, add_routes, nearest_origins
+from hoptally.operators.graph.routing import add_hops_through_hubs, add_routes, nearest_origins
 from hoptally.sources.scratch import materialize
 from hoptally.sources.tables import literal_table
 from tests.brute_force import Graph

@@ -20,21 +20,21 @@ def table(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(rows, table, without_broadcast, how):
-    assert bag(lookup(rows, table, ["key"], ["id"], how)) == bag(rows.join(table, "key", how))
+    assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
-def test_hot_and_null_keys_are_dealt_evenly(spark, rows):
-    parts = Salting.of(rows, ["key"]).deal(rows, ["id"]).groupBy("key", SALT).count()
+def test_hot_and_null_keys_are_dealt_evenly_even_if_their_rows_are_identical(spark, rows):
+    parts = Salting.of(rows, ["key"]).deal(rows.drop("id")).groupBy("key", SALT).count()
     assert parts.agg(F.max("count")).first()[0] < 1.2 * 2000 / task_count(spark)
 
 
 def test_a_small_table_is_broadcast_without_salt(rows, table):
-    plan = physical_plan(lookup(rows, table, ["key"], ["id"]))
+    plan = physical_plan(lookup(rows, table, ["key"]))
     assert "BroadcastHashJoin" in plan and SALT not in plan
 
 
 def test_a_large_table_is_not_broadcast(rows, table, without_broadcast):
-    assert "Broadcast" not in physical_plan(lookup(rows, table, ["key"], ["id"]))
+    assert "Broadcast" not in physical_plan(lookup(rows, table, ["key"]))
 
 
 def test_groups_are_split_exactly_at_the_limit(rows):

@@ -1,4 +1,4 @@
-"""Rankings, sessions, joined texts and frequent values."""
+"""Rankings, sessions, joined texts, frequent values and clusters."""
 
 import random
 from collections import Counter
@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hoptally.operators.clustering import cluster_by_terms
 from hoptally.operators.concat import concat_segments, splice_segments
 from hoptally.operators.ranking import latest_per_key, top_k
 from hoptally.operators.sessions import merge_sessions
@@ -68,3 +69,11 @@ def test_frequent_values_keep_their_bounds_when_counters_run_out(spark):
     estimates = dict(frequent_values(rows, "value", share=0.01, error=0.002).collect())
     assert {value for value, n in counts.items() if n >= 600} <= set(estimates)
     assert all(counts[value] >= 480 and 0 <= counts[value] - n <= 120 for value, n in estimates.items())
+
+
+def test_all_items_are_clustered_although_few_seed_the_centres(spark):
+    rows = spark.range(30_000).selectExpr(
+        "id div 10 AS item", "item % 5 * 100 + pmod(hash(id), 20) AS term", "double(1 + item) AS weight"
+    )
+    clusters = cluster_by_terms(rows, "item", "term", "weight", k=5).groupBy(F.col("item") % 5, "cluster").count()
+    assert bag(clusters.select("cluster", "count")) == bag((cluster, 600) for cluster in range(5))

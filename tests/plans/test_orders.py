@@ -73,7 +73,7 @@ def test_ingesting_again_adds_only_new_records(spark, tmp_path):
     assert spark.table(table).count() == 6
     loaded = bag(ingest_orders(lines, table, str(tmp_path)))
     again = ingest_orders(lines, table, str(tmp_path))
-    assert bag(again) == loaded and spark.table(table).count() == 8
+    assert bag(again) == loaded and spark.table(table).count() == 9
     assert again.where("status != 'ok'").count() == again.where("line IS NOT NULL").count() == 7
 
 

@@ -94,11 +94,21 @@ def test_planted_themes_and_mixes_are_recovered(spark):
         return [" ".join(draw.choices(common, k=8) + draw.choices(own, k=4)) for _ in range(200)]
 
     names = ["sea", "farm", "law", "rail"]
-    corpora = {number: text(names[number % 4]) for number in range(24)} | {24: text("sea", "law")}
+    corpora = {number: text(names[number % 4]) for number in range(24)} | {24: text("sea", "law"), 25: ["farm1 x"]}
     rows = learn_themes(corpus_table(spark, corpora), themes=4).collect()
     name_of = {row.topic: {word.rstrip("0123456789") for word in row.top_words.split()} for row in rows}
     assert sorted(map(list, name_of.values())) == sorted([name] for name in names)
     shares = {(row.corpus_id, *name_of[row.topic]): row.share for row in rows}
     assert all(shares[number, names[number % 4]] > 0.9 for number in range(24))
     assert shares[24, "sea"] > 0.35 and shares[24, "law"] > 0.35
+    assert shares[25, "farm"] == 1
     assert sum(shares.values()) == pytest.approx(len(corpora))
+
+
+def test_each_of_a_few_corpora_gets_a_whole_mix(spark, small_tables, without_broadcast):
+    totals = queries.corpus_topics(spark, small_tables).groupBy("corpus_id").sum("share")
+    assert dict(totals.collect()) == dict.fromkeys(lines_by_corpus(small_tables), pytest.approx(1))
+
+
+def test_corpora_in_which_no_word_stands_out_have_no_themes(spark, odd_tables):
+    assert queries.corpus_topics(spark, odd_tables).collect() == []

@@ -6,10 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hoptally.session import CLUSTER_DEFAULTS
 from hoptally.sources.replay import stream_table
 from hoptally.sources.tables import load_table
 from hoptally.streaming import chatbot, distances, orders, registers, sql, words
+from hoptally.streaming.job import CLUSTER_DEFAULTS
 from tests.odd_tables import HEADER, ODD_TABLES, graph_body
 from tests.support import assert_matches_sql, at, bag, input_table, settings, write_rows
 
@@ -68,6 +68,12 @@ def test_shuffled_rows_a_crash_and_restarts_change_nothing(spark, tmp_path, odd_
         assert_matches_sql(feed.land(rows[2::3]).catch_up(), expected, odd_tables)
 
 
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, tmp_path):
+    before = spark.conf.getAll
+    Feed(spark, tmp_path, "corpus_lines", words.word_counts).deliver((1, 1, None, "word"))
+    assert spark.conf.getAll == before
+
+
 def test_order_files_are_exported_exactly_once(spark, tmp_path):
     def land(name, *lines):
         (tmp_path / "inbox").mkdir(exist_ok=True)
