@@ -82,4 +82,4 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's mix of themes, with the top words of each theme."""
-    return themes.learn_themes(spread(_lines(spark, data_dir)))
+    return themes.learn_themes(_lines(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoptally.operators.clustering import cluster_by_terms
 from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import measured
+from hoptally.operators.partitioning import measured, spread
 from hoptally.operators.ranking import top_k
 from hoptally.plans.words.counts import count_words
 from hoptally.sources.scratch import materialize
@@ -23,9 +23,9 @@ def learn_themes(lines: DataFrame, themes: int = 8, words_per_theme: int = 10) -
     word's overall rate counts. Corpora are clustered by these excesses, a theme is the pooled excess
     of a cluster, and a corpus's own excess is then shared out among the themes that explain it. Its
     shares sum to 1. A corpus too small or plain to have any excess shares out all its words instead,
-    so only one that uses no word of any theme has no rows.
+    and one that uses no word of any theme has just a null topic.
     """
-    counts = materialize(count_words(lines, "corpus_id"), "word-counts")
+    counts = materialize(count_words(spread(lines), "corpus_id"), "word-counts")
     excess = materialize(_excess_counts(counts), "excess-counts")
     members = measured(cluster_by_terms(excess, "corpus_id", "word", "excess", themes), "members")
     pooled = lookup(excess, members, ["corpus_id"], "inner").groupBy(F.col("cluster").alias("topic"), "word")
@@ -45,7 +45,8 @@ def learn_themes(lines: DataFrame, themes: int = 8, words_per_theme: int = 10) -
         .agg(F.sum(F.col("excess") * F.col("claim")).alias("explained"))
     )
     share = F.col("explained") / F.sum("explained").over(Window.partitionBy("corpus_id"))
-    return explained.join(top_words, "topic").select("corpus_id", "topic", share.alias("share"), "top_words")
+    mixes = explained.join(top_words, "topic").select("corpus_id", "topic", share.alias("share"), "top_words")
+    return lines.select("corpus_id").distinct().join(mixes, "corpus_id", "left").fillna({"share": 1.0})
 
 
 def _excess_counts(counts: DataFrame) -> DataFrame:

@@ -111,4 +111,5 @@ def test_each_of_a_few_corpora_gets_a_whole_mix(spark, small_tables, without_bro
 
 
 def test_corpora_in_which_no_word_stands_out_have_no_themes(spark, odd_tables):
-    assert queries.corpus_topics(spark, odd_tables).collect() == []
+    expected = [(corpus_id, None, 1.0, None) for corpus_id in lines_by_corpus(odd_tables)]
+    assert bag(queries.corpus_topics(spark, odd_tables)) == bag(expected)
