@@ -87,8 +87,8 @@ def _top_words(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh_distances(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the distance table up to date with Parquet files of graph messages."""
-    messages = spark.read.schema(SCHEMAS["route_messages"]).parquet(args.source)
+    """Bring the distance table up to date with files of graph messages."""
+    messages = spark.read.schema(SCHEMAS["route_messages"]).load(args.source, args.format, mode="FAILFAST")
     refresh_distances(messages, args.destination, args.table, args.start_from)
 
 
@@ -147,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     top_words.add_argument("--population", type=int, help="draw from this many lines, however many an input has")
     top_words.add_argument("--per", choices=["file", "folder"], default="file", help="what makes up one input")
     refresh = command("refresh-distances", _refresh_distances)
+    refresh.add_argument("--format", choices=["parquet", "json"], default="parquet")
     refresh.add_argument("--table", default=DISTANCE_TABLE)
     refresh.add_argument("--start-from", help="Parquet files that a new table starts with")
     command("stream-orders", _stream_orders, filtering, streaming)

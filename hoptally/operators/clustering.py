@@ -7,27 +7,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import nested_literal
+from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import measured
 
 # Terms are hashed into profiles of this length, so no vocabulary is cut off or held in one place.
 PROFILE_LENGTH = 512
 
-# How many items the centres are grown from.
+# How many items the first centres are grown from, and how often they are then corrected by all items.
 SEED_ITEMS = 256
+CORRECTIONS = 2
 
 
 def cluster_by_terms(rows: DataFrame, item: str, term: str, weight: str, k: int) -> DataFrame:
     """Give every `item` the `cluster`, of at most `k`, whose centre is nearest to it by cosine.
 
-    The centres come from merging a fixed number of randomly chosen items bottom-up, and all items
-    are then assigned in one aggregation (Cutting et al., "Scatter/Gather", 1992).
+    The first centres come from merging randomly chosen items bottom-up. Unless those were all items,
+    k-means passes over all of them follow (Cutting et al., "Scatter/Gather", 1992).
     """
     slot, sign = F.expr(f"int(pmod(xxhash64({term}), {PROFILE_LENGTH}))"), F.expr(f"pmod(hash({term}), 2) * 2 - 1")
     hashed = rows.select(item, slot.alias("slot"), (sign * F.col(weight)).alias("value"))
     seeds = rows.select(item).distinct().orderBy(F.xxhash64(item), item).limit(SEED_ITEMS)
-    seed_values = hashed.join(F.broadcast(seeds), item).groupBy(item, "slot").agg(F.sum("value").alias("value"))
-    profiles = seed_values.toPandas().pivot(index=item, columns="slot", values="value")
-    centres = _merge_bottom_up(profiles.reindex(columns=range(PROFILE_LENGTH)).fillna(0).to_numpy(), k)
+    seed_profiles = _collect_profiles(hashed.join(F.broadcast(seeds), item), item)
+    members = _assign(hashed, item, _merge_bottom_up(seed_profiles, k))
+    for _ in range(CORRECTIONS if len(seed_profiles) == SEED_ITEMS else 0):
+        clustered = lookup(hashed, measured(members, "members"), [item])
+        members = _assign(hashed, item, _collect_profiles(clustered, "cluster"))
+    return members
 
+
+def _collect_profiles(hashed: DataFrame, owner: str) -> np.ndarray:
+    """One unit vector for each of a bounded number of owners."""
+    sums = hashed.groupBy(owner, "slot").agg(F.sum("value").alias("value")).toPandas()
+    profiles = sums.pivot(index=owner, columns="slot", values="value").reindex(columns=range(PROFILE_LENGTH))
+    return _unit_length(profiles.fillna(0).to_numpy())
+
+
+def _assign(hashed: DataFrame, item: str, centres: np.ndarray) -> DataFrame:
     def similarity(centre: np.ndarray) -> Column:
         return F.sum(F.col("value") * nested_literal(centre.round(5).tolist(), "ARRAY<DOUBLE>")[F.col("slot")])
 
@@ -41,7 +56,7 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
 
 def _merge_bottom_up(profiles: np.ndarray, k: int) -> np.ndarray:
     """Ward's method: merge the two groups that add the least variance until `k` remain; return their directions."""
-    means, sizes = _unit_length(profiles), np.ones(len(profiles))
+    means, sizes = profiles.copy(), np.ones(len(profiles))
     while len(means) > k:
         products = means @ means.T
         distances = products.diagonal()[:, None] + products.diagonal() - 2 * products

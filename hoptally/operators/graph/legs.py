@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +45,11 @@ class Measure:
     def link_to(self, city: str) -> Column:
         return self.label(F.lit(1), F.array(city))
 
-    def chain(self, head: Column, tail: Column) -> Column:
+    def chain(self, *parts: Column) -> Column:
+        """The label of several routes taken one after another."""
         if not self.with_stops:
-            return head + tail
-        return self.label(head["hops"] + tail["hops"], F.concat(head["stops"], tail["stops"]))
+            return reduce(add, parts)
+        return self.label(reduce(add, (part["hops"] for part in parts)), F.concat(*(part["stops"] for part in parts)))
 
 
 HOPS, HOPS_AND_STOPS = Measure(with_stops=False), Measure(with_stops=True)

@@ -23,7 +23,6 @@ from hoptally.operators.graph.propagation import propagate, smallest_labels
 from hoptally.operators.graph.regions import EDGES_PER_TASK, Regions
 from hoptally.operators.joins import lookup
 from hoptally.operators.partitioning import measured
-from hoptally.sources.tables import literal_table
 
 
 def add_routes(regions: Regions, requests: DataFrame, measure: Measure = HOPS) -> DataFrame:
@@ -53,27 +52,35 @@ def nearest_origins(edges: DataFrame, origins: Sequence[str], edges_per_task: in
 
     Ties go to the smaller name. Origins that are not cities of the graph are ignored.
     """
-    spark, origins = edges.sparkSession, sorted(set(origins))
+    origins = sorted(set(origins))
     # One integer, hops * hop_cost + the origin's position, orders routes by hops and then by origin.
-    hop_cost, positions = max(len(origins), 1), {origin: position for position, origin in enumerate(origins)}
+    hop_cost = max(len(origins), 1)
+    start_labels = {origin: position for position, origin in enumerate(origins)}
     regions = Regions.of(edges, origins, edges_per_task=edges_per_task)
     if regions.large is None:
-        legs, at_hub = find_legs(regions), {}
-        for (source, hub), hops in hub_routes(regions, legs).items():
-            if source in positions:
-                at_hub[hub] = min(at_hub.get(hub, inf), hops * hop_cost + positions[source])
-        head = nested_literal(at_hub, "MAP<STRING, BIGINT>")[F.col("source")]
-        routes = legs.select("destination", head + F.col("label") * hop_cost).toDF("city", "label")
-        reached = smallest_labels(routes.dropna())
+        reached = _spread_over_regions(regions, start_labels, hop_cost)
     else:
         # Where joins are needed anyway, one search from all origins beats one from each hub.
-        seeds = literal_table(spark, positions.items(), "city STRING, label BIGINT")
-        seeds = cities(edges).where(F.col("city").isin(origins)).join(seeds, "city")
+        seeds = cities(edges).withColumn("label", _label_of(F.col("city"), start_labels)).dropna()
         reached = propagate(edges, seeds, F.col("label") + hop_cost)
     origin = F.get(string_array(origins), F.expr(f"int(label % {hop_cost})"))
     return reached.select("city", origin.alias("origin"), F.expr(f"int(label div {hop_cost}) AS distance"))
 
 
+def _label_of(city: Column, labels: dict[str, int]) -> Column:
+    return nested_literal(labels, "MAP<STRING, BIGINT>")[city]
+
+
+def _spread_over_regions(regions: Regions, start_labels: dict[str, int], hop_cost: int) -> DataFrame:
+    """Carry the labels of some hubs to all other hubs, and from there over a last leg to every city."""
+    legs, hub_labels = find_legs(regions), {}
+    for (start, hub), hops in hub_routes(regions, legs).items():
+        if start in start_labels:
+            hub_labels[hub] = min(hub_labels.get(hub, inf), start_labels[start] + hops * hop_cost)
+    label = _label_of(F.col("source"), hub_labels) + F.col("label") * hop_cost
+    return smallest_labels(legs.select(F.col("destination").alias("city"), label.alias("label")).dropna())
+
+
 def _add_hub_routes(
     regions: Regions, requests: DataFrame, first_legs: DataFrame, last_legs: DataFrame, measure: Measure
 ) -> DataFrame:
@@ -83,18 +90,22 @@ def _add_hub_routes(
         onward[first][last] = dict(zip(("hops", "stops"), label)) if measure.with_stops else label
     between = nested_literal(onward, f"MAP<STRING, MAP<STRING, {measure.sql_type}>>")
 
-    def routes_after(first: Column) -> Column:
-        def route(last: Column) -> Column:
-            return measure.chain(measure.chain(first["label"], between[first["hub"]][last["hub"]]), last["label"])
+    def routes_starting_with(first: Column) -> Column:
+        def middle(last: Column) -> Column:
+            return between[first["hub"]][last["hub"]]
 
-        return F.transform(F.filter("lasts", lambda last: between[first["hub"]][last["hub"]].isNotNull()), route)
+        connected = F.filter("lasts", lambda last: middle(last).isNotNull())
+        return F.transform(connected, lambda last: measure.chain(first["label"], middle(last), last["label"]))
 
-    routed = requests
-    for name, legs, (city, hub) in (("firsts", first_legs, PAIR), ("lasts", last_legs, PAIR[::-1])):
-        # A city has at most one leg per hub, and a hub just the one to itself.
-        own = legs.where(regions.is_hub(hub) & (~regions.is_hub(city) | F.expr("source = destination")))
-        own = own.groupBy(city).agg(F.collect_set(F.struct(F.col(hub).alias("hub"), "label")).alias(name))
-        routed = lookup(routed, measured(own, "hub-legs"), [city], keys_from=requests)
-    best = F.array_min(F.flatten(F.transform("firsts", routes_after)))
+    firsts = _hub_legs_by_city(regions, first_legs, city="source", hub="destination").toDF("source", "firsts")
+    lasts = _hub_legs_by_city(regions, last_legs, city="destination", hub="source").toDF("destination", "lasts")
+    routed = lookup(lookup(requests, firsts, ["source"]), lasts, ["destination"], keys_from=requests)
+    best = F.array_min(F.flatten(F.transform("firsts", routes_starting_with)))
     label = F.when(F.expr("source = destination"), measure.stay()).otherwise(best)
     return routed.select(*requests.columns, label.alias("label"))
+
+
+def _hub_legs_by_city(regions: Regions, legs: DataFrame, city: str, hub: str) -> DataFrame:
+    """List each city's legs as (hub, label). It has at most one per hub, and a hub just the one to itself."""
+    own = legs.where(regions.is_hub(hub) & (~regions.is_hub(city) | (F.col(city) == F.col(hub))))
+    return measured(own.groupBy(city).agg(F.collect_set(F.struct(F.col(hub).alias("hub"), "label"))), "hub-legs")

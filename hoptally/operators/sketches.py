@@ -2,48 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
 from math import ceil
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.sources.scratch import materialize
+# Spark's frequent-items sketch is off by less than this many times the total, divided by its counters.
+_ERROR_FACTOR = 3
 
-_SUMMARY = pa.schema([("value", pa.string()), ("n", pa.int64())])
+# The tasks' sketches are merged in this many groups first, so that no one task receives them all.
+_MERGE_GROUPS = 1000
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The non-null strings that make up at least `share` of `column`, each with an `estimate`.
+    """The non-null values that make up at least `share` of `column`, each with an `estimate`.
 
-    With T values in all, an estimate is never too high and less than `error` * T too low, and no
-    value with fewer than (`share` - `error`) * T occurrences is reported. Each task keeps a
-    Misra-Gries summary of 1 / `error` counters, so neither memory nor the shuffle grows with the
-    number of distinct values (Agarwal et al., "Mergeable Summaries", 2012).
+    With T values in all, an estimate is never too low and less than `error` * T too high, so no
+    value with fewer than (`share` - `error`) * T occurrences is reported. Each task keeps one sketch
+    of a fixed size: neither memory nor the shuffle grows with the number of distinct values.
     """
-    if not 0 < error < share:
-        raise ValueError("error must lie between 0 and share")
-    values = rows.select(column).dropna()
-    summaries = values.mapInArrow(partial(_summarize, counters=ceil(1 / error)), "value STRING, n BIGINT")
-    merged = materialize(summaries.groupBy("value").agg(F.sum("n").alias("estimate")), "summary")
-    total = merged.where(F.col("value").isNull()).select("estimate").scalar()
-    frequent = F.col("value").isNotNull() & (F.col("estimate") >= total * (share - error))
-    return merged.where(frequent).withColumnRenamed("value", column)
-
-
-def _summarize(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """Yield one partition's counters, and its number of values under a null value."""
-    summary, total = _SUMMARY.empty_table(), 0
-    for batch in batches:
-        total += batch.num_rows
-        counts = pa.table(pc.value_counts(batch.column(0)).flatten(), schema=_SUMMARY)
-        sums = pa.concat_tables([summary, counts]).group_by("value", use_threads=False).aggregate([("n", "sum")])
-        n = sums["n_sum"].to_numpy()
-        if len(n) > counters:
-            n = n - n[n.argpartition(-counters - 1)[-counters - 1]]
-        summary = pa.table([sums["value"], n], schema=_SUMMARY).filter(n > 0)
-    yield from summary.to_batches()
-    yield pa.record_batch([[None], [total]], schema=_SUMMARY)
+    if not 0 < 2 * error < share:
+        raise ValueError("error must lie between 0 and half of share")
+    counters, most_reported = ceil(_ERROR_FACTOR / error), ceil(1 / (share - error))
+    return (
+        rows.dropna(subset=[column])
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS sketch"), F.count("*").alias("total"))
+        # With a grouping key, no input gives no row. Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total"))
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (`{column}`, estimate)")
+        .where(F.col("estimate") / F.col("total") >= share)
+        .drop("total")
+    )

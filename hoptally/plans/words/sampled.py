@@ -57,7 +57,7 @@ def rank_words_for_seeds(
     """The sampled ranking for each of many seeds, over all non-empty lines taken as one text."""
     drawn = sample_rows(lines.where("line != ''").select("line_id", "line"), "line_id", seeds, draws)
     # Every seed has the same number of lines, and gathering them spares a shuffle of their words.
-    by_seed = drawn.repartition(task_count(lines.sparkSession), "seed")
+    by_seed = drawn.repartition(min(max(len(seeds), 1), 4 * task_count(lines.sparkSession)), "seed")
     return top_words(count_words(by_seed, "seed"), "seed", k)
 
 

@@ -68,7 +68,7 @@ def test_frequent_values_keep_their_bounds_when_counters_run_out(spark):
     assert len(counts) > 10 / 0.002
     estimates = dict(frequent_values(rows, "value", share=0.01, error=0.002).collect())
     assert {value for value, n in counts.items() if n >= 600} <= set(estimates)
-    assert all(counts[value] >= 480 and 0 <= counts[value] - n <= 120 for value, n in estimates.items())
+    assert all(counts[value] >= 480 and 0 <= n - counts[value] < 120 for value, n in estimates.items())
 
 
 def test_all_items_are_clustered_although_few_seed_the_centres(spark):

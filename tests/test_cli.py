@@ -1,3 +1,4 @@
+import json
 import random
 
 import pytest
@@ -62,6 +63,14 @@ def test_refresh_distances(spark, run, tmp_path):
     assert spark.table(table).count() == 16
 
 
+def test_refresh_distances_from_json_lines(spark, run, tmp_path):
+    message = {"message_id": 1, "sent_at": "2024-03-01T12:00:00", "network_id": 1, "body": {"graph": "A->B"}}
+    (tmp_path / "in/messages.json").write_text(json.dumps(message))
+    table = scratch_name("paths")
+    run("refresh-distances", "--table", table, "--format", "json")
+    assert spark.table(table).where("distance = 1").collect() == [(1, "A", "B", 1)]
+
+
 def test_stream_orders(spark, run, tmp_path):
     (tmp_path / "in/orders.csv").write_text(f"{HEADER}\n{ORDER}\n")
     run("stream-orders", *TOYS)
