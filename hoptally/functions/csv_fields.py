@@ -6,6 +6,8 @@ expressions say instead that a record is broken, so that it can be set aside wit
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,14 @@ _SPELLING = {
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
+# Spellings that are valid at sight: no overflow, and no day that some years or months lack.
+_USUAL_SPELLING = {
+    "string": _FIELD,
+    "bigint": "[0-9]{0,18}+",
+    "double": r"(?:[0-9]++(?:\.[0-9]++)?+)?+",
+    "date": "(?:[12][0-9]{3}-(?!02-29|02-30)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|30))?+",
+}
+
 
 def missing_as_null(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
@@ -47,6 +57,16 @@ def split_fields(line: Column) -> Column:
     return F.transform(fields, missing_as_null)
 
 
+def is_surely_valid(line: Column, sql_types: Sequence[str]) -> Column:
+    """A cheap test, passed by most records, that a line has just these fields. Failing it proves nothing."""
+    return line.rlike(rf"\A{','.join(_USUAL_SPELLING[sql_type] for sql_type in sql_types)}\z")
+
+
+def may_hold(line: Column, value: str) -> Column:
+    """A cheap test that every line with `value` as a field passes, however the field is quoted."""
+    return line.contains(max(value.split('"'), key=len))
+
+
 def typed_value(field: Column, sql_type: str) -> Column:
     """The field as a string, bigint, double or date; null if it is not spelled as one."""
     if sql_type == "string":

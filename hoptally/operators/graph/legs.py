@@ -82,14 +82,15 @@ def hub_routes(regions: Regions, legs: DataFrame) -> dict[tuple[str, str], int |
 
 def _legs_in_tasks(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:
     """Pack each small region into a row with those of its cities that are wanted, and search it."""
-    members = regions.small.selectExpr("region", "array(src, dst) AS link")
+    members, hubs = regions.small.selectExpr("region", "array(src, dst) AS link"), string_array(regions.hubs)
     lists = [F.flatten(F.collect_list("link")).alias("ends")]
-    if wanted is not None:
+    if wanted is None:
+        lists.append(hubs.alias("sources"))
+    else:
         named = wanted.unpivot([], wanted.columns, "role", "city").where(~regions.is_hub("city")).distinct()
         members = members.unionByName(regions.locate(named, F.col("city")), allowMissingColumns=True)
         for role, name in (("source", "sources"), ("destination", "targets")):
-            cities = F.collect_list(F.when(F.col("role") == role, F.col("city")))
-            lists.append(F.concat(string_array(regions.hubs), cities).alias(name))
+            lists.append(F.concat(hubs, F.collect_list(F.when(F.col("role") == role, F.col("city")))).alias(name))
 
     packed = members.repartition(task_count(members.sparkSession), "region").groupBy("region").agg(*lists)
     found = distances_within(packed, ["region"], measure.with_stops).where(F.col("distance") != NO_ROUTE)

@@ -34,17 +34,9 @@ class SplitGroups:
         return self.apply(lambda rows: rows)
 
 
-def split_by_group_size(
-    rows: DataFrame, groups: Sequence[str], limit: int, keys_from: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that have at most `limit` rows, and those of all larger groups, if any.
-
-    `groups` must not be null. If `rows` are costly to compute, `keys_from` names an input to count
-    instead, which must have at least as many rows in every group.
-    """
-    counted = rows if keys_from is None else keys_from
-    oversized = measured(counted.groupBy(*groups).count().where(f"count > {limit}").drop("count"), "oversized")
+def split_by_group_size(rows: DataFrame, groups: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the non-null `groups` that have at most `limit` rows, and those of all larger ones, if any."""
+    oversized = measured(rows.groupBy(*groups).count().where(f"count > {limit}").drop("count"), "oversized")
     if oversized.isEmpty():
         return rows, None
-    small, large = (lookup(rows, oversized, groups, how, counted) for how in ("left_anti", "left_semi"))
-    return small, large
+    return lookup(rows, oversized, groups, "left_anti"), lookup(rows, oversized, groups, "left_semi")

@@ -53,11 +53,15 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
-    Spark broadcasts a table within its size threshold, and then `rows` do not move at all. For a
-    larger table, the rows of hot keys are dealt over all tasks. If `rows` are costly to compute,
-    `keys_from` names the input that their keys come from.
+    Spark broadcasts a table within its size threshold, and then `rows` do not move at all. If only
+    `rows` are that small, the table is filtered by their keys and does not move either. Otherwise the
+    rows of hot keys are dealt over all tasks. If `rows` are costly to compute, `keys_from` names the
+    input that their keys come from.
     """
+    on, keys = list(on), rows if keys_from is None else keys_from
     if fits_broadcast(table):
-        return rows.join(table, list(on), how)
-    salting = Salting.of(rows if keys_from is None else keys_from, on)
+        return rows.join(table, on, how)
+    if fits_broadcast(keys):
+        return rows.join(table.join(keys.select(*on).distinct(), on, "left_semi"), on, how)
+    salting = Salting.of(keys, on)
     return salting.deal(rows).join(salting.copy(table), [*on, SALT], how).drop(SALT)

@@ -31,21 +31,22 @@ class OrderedGroups(SplitGroups):
         rows: DataFrame,
         groups: Sequence[str],
         order: Sequence[str],
-        keys_from: DataFrame | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         rows_per_window: int = ROWS_PER_WINDOW,
     ) -> OrderedGroups:
         """Arrange the distinct `rows`. `order` is ascending and must tell a group's rows apart.
 
-        Without `groups`, all rows form one large group. See `split_by_group_size` for `keys_from`.
+        Without `groups`, all rows form one large group. `rows` are read several times, so costly
+        work on single rows belongs in `prepare`, which runs once per row after the groups are split.
         """
         if groups:
-            small, large = split_by_group_size(rows, groups, rows_per_window, keys_from)
-            small = small.repartition(*groups).distinct()
+            small, large = split_by_group_size(rows, groups, rows_per_window)
+            small = prepare(small).repartition(*groups).distinct()
         else:
-            small, large = rows.limit(0), rows
+            small, large = prepare(rows).limit(0), rows
         if large is not None:
             # Range bounds are sampled anew on each evaluation, so the assignment has to be stored.
-            ranges = large.distinct().repartitionByRange(*groups, *order)
+            ranges = prepare(large).distinct().repartitionByRange(*groups, *order)
             large = materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")
         return cls(small, large, groups, order)
 

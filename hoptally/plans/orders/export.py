@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import is_above
-from hoptally.plans.orders.records import parse_orders, read_lines, read_orders, rejected_records, write_orders
+from hoptally.functions.csv_fields import is_surely_valid, may_hold
+from hoptally.plans.orders.records import LAYOUT, parse_orders, read_lines, read_orders, rejected_records, write_orders
 from hoptally.sources.csv_files import read_csv, scan_csv, write_csv
 from hoptally.sources.files import write_parquet
 from hoptally.sources.filesystem import require_separate
@@ -42,9 +43,13 @@ DEFAULT_FILTER = OrderFilter()
 def sift_orders(lines: DataFrame, wanted: OrderFilter) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The wanted and the rejected records among `file_path, line` rows, each with its `file_name`.
 
-    Only these few are cached for the length of the block, so that each line is parsed once.
+    Most lines are plainly neither, and are dropped before they are split into fields. The few that
+    remain after parsing are cached for the length of the block, so that no line is read twice.
     """
-    relevant = parse_orders(lines).where(wanted.matches() | (F.col("status") != "ok"))
+    line = F.col("line")
+    may_match = may_hold(line, wanted.category) & may_hold(line, wanted.payment_method)
+    candidates = lines.where(may_match | ~is_surely_valid(line, [field.sql_type for field in LAYOUT]))
+    relevant = parse_orders(candidates).where(wanted.matches() | (F.col("status") != "ok"))
     named = relevant.select(original_file_name(F.col("file_path")).alias("file_name"), "*").drop("file_path")
     with cached(named):
         yield named.where("status = 'ok'"), rejected_records(named)

@@ -32,13 +32,17 @@ def store_current_values(requests: DataFrame, destination: str) -> DataFrame:
     return write_parquet(values.fillna({"num": UNWRITTEN_VALUE}), destination)
 
 
+def _reads_and_values(requests: DataFrame) -> DataFrame:
+    """Decoded requests without their bodies, so that little is shuffled."""
+    return decode_requests(requests).selectExpr("register_id", *REQUEST_ORDER, "method = 'GET' AS is_read", "num")
+
+
 def replay_requests(requests: DataFrame) -> DataFrame:
     """Give each request the `status`, `num` and `reply` that the register service would have sent.
 
     A valid write is echoed as JSON, a read gets the value in force, and anything else is an error.
     """
-    decoded = decode_requests(requests).selectExpr("register_id", *REQUEST_ORDER, "method = 'GET' AS is_read", "num")
-    ordered = OrderedGroups.of(decoded, ["register_id"], REQUEST_ORDER, keys_from=requests)
+    ordered = OrderedGroups.of(requests, ["register_id"], REQUEST_ORDER, prepare=_reads_and_values)
     is_write, is_read = F.col("num").isNotNull(), F.col("is_read")
     value_read = F.when(is_read, F.coalesce("in_force", F.lit(UNWRITTEN_VALUE)))
     echo = F.to_json(F.struct("num", F.lit("ok").alias("status")))
@@ -54,9 +58,8 @@ def replay_requests(requests: DataFrame) -> DataFrame:
 def value_history(requests: DataFrame) -> DataFrame:
     """The periods for which each register held one value: one `version` per run of equal writes."""
     posts = requests.where("method = 'POST'")
-    writes = decode_requests(posts).where("num IS NOT NULL").select("register_id", *REQUEST_ORDER, "num")
     return (
-        OrderedGroups.of(writes, ["register_id"], REQUEST_ORDER, keys_from=posts)
+        OrderedGroups.of(posts, ["register_id"], REQUEST_ORDER, prepare=lambda rows: _reads_and_values(rows).dropna())
         .with_previous("previous", F.col("num"))
         .with_running_count("run", ~F.col("num").eqNullSafe(F.col("previous")))
         .apply(_summarize_runs)

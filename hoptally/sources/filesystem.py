@@ -38,3 +38,9 @@ def require_separate(spark: SparkSession, *paths: str) -> None:
     for outer, inner in permutations([qualified(spark, path) for path in paths], 2):
         if f"{inner}/".startswith(f"{outer.rstrip('/')}/"):
             raise ValueError(f"{inner} must lie outside {outer}")
+
+
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files at any depth under `folder`, without listing them."""
+    filesystem, path = hadoop_path(spark, folder)
+    return filesystem.getContentSummary(path).getFileCount()

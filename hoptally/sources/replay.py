@@ -17,9 +17,9 @@ _LEAST_FILE_BYTES = 1 << 20
 _RESTORED_PART = "/restored=-([^/]*)/[^/]+$"
 
 
-def files_per_batch(files: DataFrame, batches: int = REPLAY_BATCHES) -> int:
-    """How many of the files behind `files` make one of about `batches` micro-batches."""
-    return max(1, ceil(len(files.inputFiles()) / batches))
+def files_per_batch(files: int, batches: int = REPLAY_BATCHES) -> int:
+    """How many of that many `files` make one of about `batches` micro-batches."""
+    return max(1, ceil(files / batches))
 
 
 def stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
@@ -38,8 +38,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     that every batch has files for as many cores as its size is worth.
     """
     rows, folder = load_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(rows.inputFiles()) >= batches:
-        return stream_table(spark, folder, name, files_per_batch(rows, batches))
+    if (stored_files := len(rows.inputFiles())) >= batches:
+        return stream_table(spark, folder, name, files_per_batch(stored_files, batches))
     files = min(spark.sparkContext.defaultParallelism, 1 + estimated_bytes(rows) // (batches * _LEAST_FILE_BYTES))
     folder = scratch_folder(spark, name)
     rows.repartition(batches * files).write.parquet(folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoptally.plans.orders.records import read_lines
+from hoptally.sources.filesystem import file_count
 from hoptally.sources.replay import files_per_batch, replay_table, restore_files
 from hoptally.sources.scratch import scratch_folder
 from hoptally.sources.tables import load_table
@@ -14,7 +14,7 @@ from hoptally.streaming import chatbot, distances, orders, registers, words
 def stream_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted records of the archived order CSV files, exported as the files arrive."""
     source = restore_files(load_table(spark, data_dir, "order_csv_lines"))
-    lines = orders.arriving_lines(spark, source, files_per_batch(read_lines(spark.read, source)))
+    lines = orders.arriving_lines(spark, source, files_per_batch(file_count(spark, source)))
     return orders.order_export(lines, scratch_folder(spark, "order-export")).catch_up()
 
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from hoptally.functions.csv_fields import MISSING_MARKERS, inferred_type, split_fields, typed_value
+from hoptally.functions.csv_fields import MISSING_MARKERS, inferred_type, is_surely_valid, split_fields, typed_value
 from hoptally.sources.tables import literal_table
 
 
@@ -46,6 +46,15 @@ def test_only_exact_spellings_have_a_value(spark, sql_type, accepted, rejected):
     assert dict(values.collect()) == {**accepted, **dict.fromkeys(rejected)}
 
 
+@pytest.mark.parametrize("sql_type", ["bigint", "double", "date"])
+def test_whatever_passes_the_cheap_test_has_a_value(spark, sql_type):
+    days = [f"{year}-{month:02}-{day:02}" for year in ("0000", 1582, 2023) for month in range(14) for day in range(33)]
+    numbers = ["9" * 18, "9" * 19, "9" * 400, "1.", ".5", "1.5", "1.5.5", "-", "1\n"]
+    passed = texts(spark, days + numbers).where(is_surely_valid(F.col("text"), [sql_type]))
+    values = [row[0] for row in passed.select(typed_value(F.col("text"), sql_type).cast("string")).collect()]
+    assert values and None not in values
+
+
 @pytest.mark.parametrize(
     ("fields", "expected"),
     [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hoptally.operators.graph.all_pairs import distances_within
 from hoptally.operators.graph.components import strong_components, weak_components
 from hoptally.operators.graph.contraction import connected_labels
-from hoptally.operators.graph.legs import HOPS_AND_STOPS
+from hoptally.operators.graph.legs import HOPS_AND_STOPS, find_legs
 from hoptally.operators.graph.propagation import propagate
 from hoptally.operators.graph.regions import Regions
 from hoptally.operators.graph.routing import add_hops_through_hubs, add_routes, nearest_origins
@@ -87,6 +87,13 @@ def test_nearest_origins(spark, limit):
     assert bag(nearest) == bag((city, *label) for city, label in expected.items())
 
 
+def test_only_hubs_and_requested_cities_are_searched_for(spark):
+    regions = Regions.of(edge_table(spark, hub_graph(1)), HUBS, busiest=0)
+    assert {leg.source for leg in find_legs(regions).collect()} == set(HUBS)
+    legs = find_legs(regions, literal_table(spark, [("0", "0 a")], "source STRING, destination STRING")).collect()
+    assert {leg.source for leg in legs} <= {"0", *HUBS} and {leg.destination for leg in legs} <= {"0 a", *HUBS}
+
+
 def test_routes_have_no_hop_limit(spark):
     chain = Graph((f"{n:04}", f"{n + 1:04}") for n in range(3000))
     requests = literal_table(spark, [("0000", "3000"), ("3000", "0000")], "source STRING, destination STRING")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from hoptally.operators.groups import split_by_group_size
 from hoptally.operators.joins import SALT, Salting, lookup
 from hoptally.operators.partitioning import task_count
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, settings
 
 
 @pytest.fixture
@@ -33,6 +33,15 @@ def test_a_small_table_is_broadcast_without_salt(rows, table):
     assert "BroadcastHashJoin" in plan and SALT not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark, table, how):
+    few = spark.range(-3, 4).selectExpr("nullif(id div 2 * 700, 0) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = lookup(few, table, ["key"], how)
+        assert "LeftSemi, BuildRight" in physical_plan(joined) and SALT not in physical_plan(joined)
+        assert bag(joined) == bag(few.join(table, "key", how))
+
+
 def test_a_large_table_is_not_broadcast(rows, table, without_broadcast):
     assert "Broadcast" not in physical_plan(lookup(rows, table, ["key"]))
 

@@ -8,13 +8,13 @@ from statistics import mean
 import pytest
 
 from hoptally.plans.orders import queries
-from hoptally.plans.orders.export import OrderFilter, export_order_files, export_segments, publish_orders
+from hoptally.plans.orders.export import OrderFilter, export_order_files, export_segments, publish_orders, sift_orders
 from hoptally.plans.orders.ingest import ingest_orders, merge_order_files
 from hoptally.plans.orders.records import ORDER_COLUMNS, read_orders
 from hoptally.plans.orders.reports import customers_per_segment
 from hoptally.plans.orders.risk import score_return_risk
 from hoptally.sources.scratch import scratch_name
-from hoptally.sources.tables import load_table
+from hoptally.sources.tables import literal_table, load_table
 from tests.odd_tables import HEADER, ODD_TABLES, order
 from tests.support import bag, folder_text, input_table, read_rows
 
@@ -44,6 +44,13 @@ def test_a_second_export_replaces_the_first_and_an_empty_one_has_its_header(tmp_
     assert folder_text(tmp_path / "out/orders") == folder_text(tmp_path / "published") == f"{HEADER}\n"
 
 
+def test_a_category_with_quotes_is_found_however_it_is_written(spark):
+    lines = ['1,,,5" nails,400,,,,PayPal,', '2,,,"5"" nails",400,,,,PayPal,', '3,,5" nails,Tools,400,,,,PayPal,']
+    rows = literal_table(spark, [("a.csv", line) for line in lines], "file_path STRING, line STRING")
+    with sift_orders(rows, OrderFilter(category='5" nails')) as (matching, _):
+        assert sorted(row.order_id for row in matching.collect()) == [1, 2]
+
+
 def test_export_refuses_to_replace_its_own_input(spark, tmp_path):
     with pytest.raises(ValueError, match="must lie outside"):
         export_order_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "in"))
