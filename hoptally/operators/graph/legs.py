@@ -17,7 +17,7 @@ from hoptally.operators.graph.propagation import Search, propagate
 from hoptally.operators.graph.regions import Regions
 from hoptally.operators.joins import lookup
 from hoptally.operators.partitioning import task_count
-from hoptally.sources.scratch import materialize
+from hoptally.sources.scratch import ScratchTable, materialize
 
 PAIR = ["source", "destination"]
 
@@ -127,7 +127,7 @@ def _meet_in_the_middle(edges: DataFrame, pairs: DataFrame, measure: Measure) ->
     Two searches of half the depth visit about the square root of what one whole search would. A
     search ends when all its pairs have met, or when their other ends have nowhere left to go.
     """
-    pairs, routes = materialize(pairs, "pairs"), None
+    pairs, attempts = materialize(pairs, "pairs"), ScratchTable("routes")
     with (
         Search(*_leaving(edges, pairs.select("source"), measure)) as ahead,
         Search(*_arriving(edges, pairs.select("destination"), measure)) as behind,
@@ -136,12 +136,8 @@ def _meet_in_the_middle(edges: DataFrame, pairs: DataFrame, measure: Measure) ->
             heads = lookup(pairs, ahead.frontier.withColumnRenamed("label", "head"), ["source"], "inner")
             touching = heads.join(behind.frontier.withColumnRenamed("label", "tail"), ["destination", "city"])
             met = touching.groupBy(*PAIR).agg(F.min(measure.chain(F.col("head"), F.col("tail"))).alias("label"))
-            met = materialize(met, "routes")
-            routes = met if routes is None else routes.union(met)
-
-            unmet = pairs.join(met, PAIR, "left_anti")
+            unmet = attempts.add(pairs.join(met, PAIR, "left")).where("label IS NULL").drop("label")
+            if unmet.isEmpty():
+                return attempts.read().where("label IS NOT NULL")
             side.step(only=unmet)
-            still_open = lookup(unmet, side.frontier.select(end).distinct(), [end], "left_semi", keys_from=pairs)
-            pairs = materialize(still_open, "pairs")
-            if pairs.isEmpty():
-                return routes
+            pairs = lookup(unmet, side.frontier.select(end).distinct(), [end], "left_semi")

@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.operators.joins import SALT, Salting, lookup
 from hoptally.operators.partitioning import fits_broadcast, measured, task_count
-from hoptally.sources.scratch import cached, materialize
+from hoptally.sources.scratch import ScratchTable, cached
 
-# Each step stores only the labels that it found. They are merged once there are this many tables.
-_MOST_LABEL_TABLES = 16
+# Each step stores only the labels that it found. They are merged once there are this many parts.
+_MOST_LABEL_PARTS = 16
 
 
 class Search(ExitStack):
@@ -34,7 +34,7 @@ class Search(ExitStack):
         self._edges, self._offer = edges.select("src", "dst"), offer
         self._keys = [name for name in seeds.columns if name not in ("city", "label")]
         self._known = seeds.limit(0) if known is None else known
-        self._found: list[DataFrame] = []
+        self._found = ScratchTable("labels")
         self._accept(seeds)
 
     def step(self, only: DataFrame | None = None) -> None:
@@ -47,14 +47,14 @@ class Search(ExitStack):
 
     def labels(self) -> DataFrame:
         """The smallest label that each search has brought to each city so far."""
-        return smallest_labels(reduce(DataFrame.unionByName, self._found), self._keys)
+        return smallest_labels(self._found.read(), self._keys)
 
     def _accept(self, offers: DataFrame) -> None:
-        if len(self._found) == _MOST_LABEL_TABLES:
-            self._found = [materialize(self.labels(), "labels")]
-        held = reduce(DataFrame.unionByName, self._found, self._known)
-        self.frontier = materialize(improvements(offers, held, self._keys), "labels")
-        self._found.append(self.frontier)
+        if len(self._found.parts) == _MOST_LABEL_PARTS:
+            merged, self._found = self.labels(), ScratchTable("labels")
+            self._found.add(merged)
+        held = self._known.unionByName(self._found.read()) if self._found.parts else self._known
+        self.frontier = self._found.add(improvements(offers, held, self._keys))
 
     def _follow(self, frontier: DataFrame) -> DataFrame:
         """Repeat each row for every edge that leaves its city. The edges are shuffled at most once in all."""

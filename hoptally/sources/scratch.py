@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from hoptally.session import is_local
 from hoptally.sources.filesystem import hadoop_path
@@ -60,15 +60,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(path, True)
 
 
+class ScratchTable:
+    """Rows that are stored in one or more parts and read back in a single scan."""
+
+    def __init__(self, label: str) -> None:
+        self.label = label
+        self.parts: list[str] = []
+        self._reader: DataFrameReader | None = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store another part and return just that part, as read back."""
+        self.parts.append(scratch_folder(rows.sparkSession, self.label))
+        rows.write.parquet(self.parts[-1])
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        return self._reader.parquet(self.parts[-1])
+
+    def read(self) -> DataFrame:
+        return self._reader.parquet(*self.parts)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of `rows` by writing them to scratch space and reading them back.
 
     Unlike `checkpoint()`, Parquet gives later steps column pruning and a measured size, so the
     planner's estimates do not compound from one iteration to the next.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return ScratchTable(label).add(rows)
 
 
 @contextmanager

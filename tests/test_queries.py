@@ -1,5 +1,7 @@
 """Every query against its statement in DuckDB's SQL, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hoptally.cli import all_queries
@@ -17,81 +19,114 @@ from tests.support import assert_matches_sql
 QUERIES = all_queries()
 
 EXPECTED = {
-    "filter_orders_export": orders.EXPORTED_RECORDS,
-    "orders_csv_export": orders.ORDERS_AFTER_CSV_ROUND_TRIP,
-    "orders_export_by_segment": orders.SEGMENT_MANIFEST,
-    "orders_csv_ingest": orders.INGESTED_RECORDS,
-    "orders_csv_infer_types": orders.INFERRED_TYPES,
-    "orders_merge_csv_files": orders.MERGED_ORDERS,
-    "orders_filter_funnel": orders.FILTER_FUNNEL,
-    "filtered_revenue_by_city_month": orders.REVENUE_BY_CITY_MONTH,
-    "orders_top_products": orders.TOP_PRODUCTS,
-    "sampled_top_words": words.SAMPLED_TOP_WORDS,
-    "sampled_top_words_many_seeds": words.TOP_WORDS_PER_SEED,
-    "sample_vs_full_top_words": words.SAMPLE_BESIDE_FULL_RANKING,
-    "sample_lines_with_replacement": words.SAMPLED_LINES,
-    "number_corpus_lines": words.NUMBERED_LINES,
-    "tokenize_lines": words.TOKENIZED_LINES,
-    "word_frequencies_ranked": words.RANKED_VOCABULARY,
-    "top_words_per_corpus": words.TOP_WORDS_PER_CORPUS,
-    "document_top_words_by_language": words.TOP_WORDS_PER_LANGUAGE,
-    "refresh_distance_table": networks.REFRESHED_DISTANCES,
-    "validate_route_messages": networks.CHECKED_MESSAGES,
-    "parse_route_edges": networks.PARSED_EDGES,
-    "encode_route_messages": networks.ENCODED_MESSAGES,
-    "all_pairs_paths_table": networks.SHORTEST_PATHS,
-    "network_distance_histogram": networks.DISTANCE_HISTOGRAM,
-    "city_closeness": networks.CITY_CLOSENESS,
-    "distance_diff_between_graphs": networks.CHANGED_DISTANCES,
-    "audit_stored_distances": networks.AUDIT_COUNTS,
-    "distance_repair_changes": networks.REPAIR_CHANGES,
-    "distances_upsert": distances.AFTER_PUTS,
-    "distances_delete_keys": distances.AFTER_DELETES,
-    "distances_merge_changes": distances.AFTER_ALL_CHANGES,
-    "adjacency_lists": routes.NEIGHBOR_LISTS,
-    "vertex_degrees": routes.CITY_DEGREES,
-    "two_hop_neighbors": routes.SECOND_NEIGHBORS,
-    "trip_distances": routes.TRIP_DISTANCES,
-    "trip_shortest_paths": routes.TRIP_PATHS,
-    "trip_link_load": routes.LINK_LOAD,
-    "order_city_distance_matrix": routes.BUSIEST_CITY_MATRIX,
-    "nearest_hub": routes.NEAREST_HUBS,
-    "order_delivery_hops": routes.ORDERS_BY_HUB_DISTANCE,
-    "route_components": routes.WEAK_COMPONENTS,
-    "route_round_trip_groups": routes.STRONG_COMPONENTS,
-    "answer_distance_questions": chatbot.ANSWERS,
-    "top_unanswered_pairs": chatbot.TOP_UNANSWERED_PAIRS,
-    "answers_as_of_question_time": chatbot.ANSWERS_AS_OF,
-    "register_current_values": registers.CURRENT_VALUES,
-    "register_request_replies": registers.REQUEST_REPLIES,
-    "register_value_history": registers.VALUE_HISTORY,
-    "decode_register_writes": registers.DECODED_WRITES,
-    "resolve_instance_roles": roles.RESOLVED_ROLES,
-    "role_usage_documents": roles.ROLE_DOCUMENTS,
-    "stream_filter_orders": streams.EXPORTED_RECORDS,
-    "stream_word_counts": streams.WORD_COUNTS,
-    "stream_daily_top_words": streams.DAILY_TOP_WORDS,
-    "stream_register_values": streams.REGISTER_VALUES,
-    "stream_register_traffic": streams.HOURLY_TRAFFIC,
-    "stream_answer_questions": streams.QUESTION_ANSWERS,
-    "stream_question_sessions": streams.QUESTION_SESSIONS,
-    "stream_distance_refresh": streams.CURRENT_DISTANCES,
-    "stream_distance_changes": streams.CHANGED_TABLE,
-    "stream_origin_distances": streams.ORIGIN_DISTANCES,
+    "orders": {
+        "filter_orders_export": orders.EXPORTED_RECORDS,
+        "orders_csv_export": orders.ORDERS_AFTER_CSV_ROUND_TRIP,
+        "orders_export_by_segment": orders.SEGMENT_MANIFEST,
+        "orders_csv_ingest": orders.INGESTED_RECORDS,
+        "orders_csv_infer_types": orders.INFERRED_TYPES,
+        "orders_merge_csv_files": orders.MERGED_ORDERS,
+        "orders_filter_funnel": orders.FILTER_FUNNEL,
+        "filtered_revenue_by_city_month": orders.REVENUE_BY_CITY_MONTH,
+        "orders_top_products": orders.TOP_PRODUCTS,
+    },
+    "words": {
+        "sampled_top_words": words.SAMPLED_TOP_WORDS,
+        "sampled_top_words_many_seeds": words.TOP_WORDS_PER_SEED,
+        "sample_vs_full_top_words": words.SAMPLE_BESIDE_FULL_RANKING,
+        "sample_lines_with_replacement": words.SAMPLED_LINES,
+        "number_corpus_lines": words.NUMBERED_LINES,
+        "tokenize_lines": words.TOKENIZED_LINES,
+        "word_frequencies_ranked": words.RANKED_VOCABULARY,
+        "top_words_per_corpus": words.TOP_WORDS_PER_CORPUS,
+        "document_top_words_by_language": words.TOP_WORDS_PER_LANGUAGE,
+    },
+    "networks": {
+        "refresh_distance_table": networks.REFRESHED_DISTANCES,
+        "validate_route_messages": networks.CHECKED_MESSAGES,
+        "parse_route_edges": networks.PARSED_EDGES,
+        "encode_route_messages": networks.ENCODED_MESSAGES,
+        "all_pairs_paths_table": networks.SHORTEST_PATHS,
+        "network_distance_histogram": networks.DISTANCE_HISTOGRAM,
+        "city_closeness": networks.CITY_CLOSENESS,
+        "distance_diff_between_graphs": networks.CHANGED_DISTANCES,
+        "audit_stored_distances": networks.AUDIT_COUNTS,
+        "distance_repair_changes": networks.REPAIR_CHANGES,
+    },
+    "distances": {
+        "distances_upsert": distances.AFTER_PUTS,
+        "distances_delete_keys": distances.AFTER_DELETES,
+        "distances_merge_changes": distances.AFTER_ALL_CHANGES,
+    },
+    "routes": {
+        "adjacency_lists": routes.NEIGHBOR_LISTS,
+        "vertex_degrees": routes.CITY_DEGREES,
+        "two_hop_neighbors": routes.SECOND_NEIGHBORS,
+        "trip_distances": routes.TRIP_DISTANCES,
+        "trip_shortest_paths": routes.TRIP_PATHS,
+        "trip_link_load": routes.LINK_LOAD,
+        "order_city_distance_matrix": routes.BUSIEST_CITY_MATRIX,
+        "nearest_hub": routes.NEAREST_HUBS,
+        "order_delivery_hops": routes.ORDERS_BY_HUB_DISTANCE,
+        "route_components": routes.WEAK_COMPONENTS,
+        "route_round_trip_groups": routes.STRONG_COMPONENTS,
+    },
+    "chatbot": {
+        "answer_distance_questions": chatbot.ANSWERS,
+        "top_unanswered_pairs": chatbot.TOP_UNANSWERED_PAIRS,
+        "answers_as_of_question_time": chatbot.ANSWERS_AS_OF,
+    },
+    "registers": {
+        "register_current_values": registers.CURRENT_VALUES,
+        "register_request_replies": registers.REQUEST_REPLIES,
+        "register_value_history": registers.VALUE_HISTORY,
+        "decode_register_writes": registers.DECODED_WRITES,
+    },
+    "roles": {
+        "resolve_instance_roles": roles.RESOLVED_ROLES,
+        "role_usage_documents": roles.ROLE_DOCUMENTS,
+    },
+    "streams": {
+        "stream_filter_orders": streams.EXPORTED_RECORDS,
+        "stream_word_counts": streams.WORD_COUNTS,
+        "stream_daily_top_words": streams.DAILY_TOP_WORDS,
+        "stream_register_values": streams.REGISTER_VALUES,
+        "stream_register_traffic": streams.HOURLY_TRAFFIC,
+        "stream_answer_questions": streams.QUESTION_ANSWERS,
+        "stream_question_sessions": streams.QUESTION_SESSIONS,
+        "stream_distance_refresh": streams.CURRENT_DISTANCES,
+        "stream_distance_changes": streams.CHANGED_TABLE,
+        "stream_origin_distances": streams.ORIGIN_DISTANCES,
+    },
 }
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_ordinary_tables(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), EXPECTED[name], small_tables)
+def check_each(subtests, names, check):
+    """Run the checks side by side, since on tables this small a single query leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        outcomes = {name: pool.submit(check, name) for name in names}
+    for name, outcome in outcomes.items():
+        with subtests.test(name):
+            outcome.result()
+
+
+def compare_with_sql(subtests, spark, data_dir, sql):
+    check_each(subtests, sql, lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), sql[name], data_dir))
+
+
+@pytest.mark.parametrize("subject", EXPECTED)
+def test_ordinary_tables(subtests, spark, small_tables, subject):
+    compare_with_sql(subtests, spark, small_tables, EXPECTED[subject])
+
 
+@pytest.mark.parametrize("subject", EXPECTED)
+def test_odd_tables_with_the_plans_for_large_data(subtests, spark, odd_tables, without_broadcast, subject):
+    compare_with_sql(subtests, spark, odd_tables, EXPECTED[subject])
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_odd_tables_with_the_plans_for_large_data(spark, odd_tables, without_broadcast, name):
-    assert_matches_sql(QUERIES[name](spark, odd_tables), EXPECTED[name], odd_tables)
 
+def test_empty_tables(subtests, spark, empty_tables):
+    def check(name):
+        overall_row = [(None, 0, 0)] if name == "approx_vocabulary_size" else []
+        assert QUERIES[name](spark, empty_tables).collect() == overall_row
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_tables, name):
-    overall_row = [(None, 0, 0)] if name == "approx_vocabulary_size" else []
-    assert QUERIES[name](spark, empty_tables).collect() == overall_row
+    check_each(subtests, QUERIES, check)
