@@ -30,7 +30,7 @@ def is_above(number: Column, bound: float) -> Column:
 
 def is_finite(number: Column) -> Column:
     """False for NaN and both infinities."""
-    return F.abs(number) < float("inf")
+    return F.abs(number.cast("double")) < float("inf")
 
 
 def empty_as_null(text: Column) -> Column:

@@ -26,6 +26,9 @@ _SPELLING = {
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
+# Numbers as other programs write them: also +1, .5, 5. and the infinities.
+ANY_NUMBER = r"(?i)\A[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z"
+
 # Spellings that are valid at sight: no overflow, and no day that some years or months lack.
 _USUAL_SPELLING = {
     "string": _FIELD,
@@ -74,15 +77,14 @@ def typed_value(field: Column, sql_type: str) -> Column:
     return F.when(field.rlike(_SPELLING[sql_type]), field.try_cast(sql_type))
 
 
-def inferred_type(field: Column) -> Column:
+def inferred_type(field: Column, number: str = _SPELLING["double"]) -> Column:
     """Aggregate a column's fields to its type.
 
     That is 'integer' if all are integers and none is missing, else 'float' if all that are present
-    are numbers, else 'text'.
+    match the pattern `number`, else 'text'.
     """
-    is_number = field.rlike(_SPELLING["double"])
     return (
         F.when(F.count(typed_value(field, "bigint")) == F.count("*"), "integer")
-        .when(F.count_if(is_number) == F.count(field), "float")
+        .when(F.count_if(field.rlike(number)) == F.count(field), "float")
         .otherwise("text")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoptally.session import SHUFFLE_PARTITIONS, is_local
 from hoptally.sources.scratch import materialize
 
 # Spark does not cut a scan into splits much smaller than this.
@@ -12,8 +13,11 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose cost the size of its input does not reveal."""
-    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 0) for name in settings))
+    settings = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    chosen = [int(spark.conf.get(name, None) or 0) for name in settings]
+    # A cluster that is still acquiring executors reports few cores, so there Spark's default is the least.
+    least = 1 if is_local(spark) else int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(spark.sparkContext.defaultParallelism, least, *chosen)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

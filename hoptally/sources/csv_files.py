@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoptally.functions.csv_fields import inferred_type, missing_as_null, split_fields
+from hoptally.functions.csv_fields import ANY_NUMBER, inferred_type, missing_as_null, split_fields
 from hoptally.sources.files import replacing_writer
 
 # Left alone, Spark escapes quotes with backslashes and trims what it writes.
@@ -46,7 +46,8 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 
     texts = [missing_as_null(F.col(field)) for field in fields]
     is_overlong = F.array_size(split_fields(F.col("misfit"))) > len(fields)
-    overlong, *types = raw.select(F.min(F.when(is_overlong, F.col("misfit"))), *map(inferred_type, texts)).first()
+    verdicts = [inferred_type(text, ANY_NUMBER) for text in texts]
+    overlong, *types = raw.select(F.min(F.when(is_overlong, F.col("misfit"))), *verdicts).first()
     if overlong:
         raise ValueError(f"A record under {path} has more than {len(fields)} fields: {overlong}")
     return raw.select(*(text.cast(_SQL_TYPES[name]) for text, name in zip(texts, types))).toDF(*header.names)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hoptally.session import defaults, is_local
+from hoptally.operators.partitioning import task_count
+from hoptally.session import SHUFFLE_PARTITIONS, defaults, is_local
 from hoptally.sources.filesystem import qualified
 from hoptally.sources.scratch import scratch_scope
 
@@ -54,9 +55,13 @@ class StreamJob:
 
     def _defaults(self) -> dict[str, str]:
         spark = self.updates.sparkSession
+        # The first run fixes the number of state partitions, and adaptive execution cannot correct it.
+        settings = {SHUFFLE_PARTITIONS: str(task_count(spark))}
         if not is_local(spark):
-            return CLUSTER_DEFAULTS
-        return _LOCAL_DISK_DEFAULTS if qualified(spark, self.folder).startswith("file:") else {}
+            settings |= CLUSTER_DEFAULTS
+        elif qualified(spark, self.folder).startswith("file:"):
+            settings |= _LOCAL_DISK_DEFAULTS
+        return settings
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):

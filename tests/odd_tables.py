@@ -39,7 +39,7 @@ _ORDERS = [
     order(3, price=300.01, quantity=-1, city="B"),
     order(4, price=nan, order_status="Shipped"),
     order(5, price=None, order_status="Pending", city="Nowhere"),
-    order(6, price=inf, category="Toys", city="E"),
+    order(6, price=inf, quantity=-(2**63), category="Toys", city="E"),
     order(7, price=-5.0, category=None, city=""),
     order(8, category="electronics", city="Island"),
     order(9, payment_method=" PayPal"),

@@ -21,6 +21,7 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
 
 def test_inferred_types_and_values_are_those_of_pandas(spark, tmp_path):
     text = 'id,unit.price,with gap,day,name\r\n1,2.5,NA,2023-01-02," a,""b"""\r\n-2,3,4,2023-01-03,null\r\n'
+    text += "3,-Infinity,.5,,\r\n4,inf,+5.,,\r\n"
     (tmp_path / "data.csv").write_bytes(text.encode())
     pd.testing.assert_frame_equal(
         scan_csv(spark, str(tmp_path)).toPandas().fillna(-1), pd.read_csv(io.StringIO(text)).fillna(-1)
