@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hoptally.operators.graph.edges import cities
 from hoptally.operators.joins import lookup
+from hoptally.sources.scratch import materialize
 
 # 2**11 registers: at most 2 KB per city, with a standard error of about 2.3%.
 REACH_SKETCH_BITS = 11
@@ -36,7 +37,7 @@ def estimate_reach(edges: DataFrame, hops: int) -> DataFrame:
     """
     if hops < 1:
         raise ValueError("hops must be at least 1")
-    steps = edges.union(cities(edges).select("city", "city"))
+    steps = materialize(edges.union(cities(edges).select("city", "city")), "steps")
     # Sketches skip empty strings, so they are fed hashes: the empty name is a city too.
     within = steps.groupBy("src").agg(F.hll_sketch_agg(F.xxhash64("dst"), REACH_SKETCH_BITS).alias("sketch"))
     for _ in range(hops - 1):

@@ -83,4 +83,4 @@ def route_round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of cities within three hops of each city."""
-    return estimate_reach(stored_edges(_links(spark, data_dir)), hops=3)
+    return estimate_reach(usable_edges(_links(spark, data_dir)), hops=3)

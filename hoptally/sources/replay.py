@@ -53,7 +53,8 @@ def restore_files(lines: DataFrame) -> str:
     """
     folder = scratch_folder(lines.sparkSession, "files")
     named = lines.select(F.concat(F.lit("-"), F.url_encode("file_name")).alias("restored"), "line")
-    named.write.partitionBy("restored").text(folder, lineSep="\r\n")
+    # Without rebalancing, lines in no order would make every task write a part of every file.
+    named.hint("rebalance", "restored").write.partitionBy("restored").text(folder, lineSep="\r\n")
     return folder
 
 

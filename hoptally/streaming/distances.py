@@ -10,6 +10,7 @@ from hoptally.operators.graph.edges import NO_ROUTE, cities, usable_edges
 from hoptally.operators.graph.propagation import propagate
 from hoptally.operators.graph.routing import nearest_origins
 from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import estimated_bytes
 from hoptally.plans.distances.changes import DISTANCE_KEY, DISTANCE_SCHEMA, deciding_changes
 from hoptally.plans.networks.distances import NETWORK
 from hoptally.plans.networks.messages import MESSAGE_ORDER, sift_messages
@@ -79,7 +80,7 @@ def origin_distances(links: DataFrame, origin: str | None, folder: str, rebuild_
     def update(batch: DataFrame, batch_id: int) -> None:
         added = edges.append(usable_edges(batch), batch_id)
         graph, stored = edges.read(before=batch_id + 1), table.read(before=batch_id)
-        if added.count() >= rebuild_share * graph.count():
+        if estimated_bytes(added) >= rebuild_share * estimated_bytes(graph):
             reached = nearest_origins(graph, [] if origin is None else [origin]).drop("origin")
             closer = reached.join(stored, ["city", "distance"], "left_anti")
         else:
