@@ -6,16 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.operators.partitioning import spread
+from hoptally.functions.columns import nested_literal
 from hoptally.sources.scratch import materialize
 
 # Each iteration is a pass over the examples. Held-out loss has stopped falling after about a dozen.
 _ITERATIONS = 15
-_LEAST_PROBABILITY = 1e-9
+_MOST_LOG_ODDS = 20.0
 
 
 def is_held_out(row_id: Column) -> Column:
@@ -25,10 +24,9 @@ def is_held_out(row_id: Column) -> Column:
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """Predicts a yes-or-no label from `terms`, an array of values that describes a row."""
+    """Predicts a yes-or-no label from `terms`, an array of 32-bit hashes that describes a row."""
 
     terms: Column
-    hashing: HashingTF
     model: LogisticRegressionModel
 
     @classmethod
@@ -37,18 +35,22 @@ class TermClassifier:
 
         Terms are hashed into `slots` features, which fixes the size of the model for any data.
         """
-        merged = examples.groupBy(terms.alias("_terms"), label.cast("double").alias("label")).count()
+        merged = examples.groupBy(terms.alias("terms"), label.cast("double").alias("label")).count()
         # Half an example of each class keeps the fit defined when the data lacks one or both.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array()", "double(id)", "0.5D")
-        hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=slots, binary=True)
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
         regression = LogisticRegression(
             weightCol="count", regParam=penalty, standardization=False, maxIter=_ITERATIONS, tol=1e-4
         )
-        return cls(terms, hashing, regression.fit(hashing.transform(materialize(merged, "examples").union(prior))))
-
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add column `name`: the probability of yes, strictly between 0 and 1."""
-        scored = self.model.transform(self.hashing.transform(spread(rows).withColumn("_terms", self.terms)))
-        probability = vector_to_array(F.col("probability"))[1]
-        bounded = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-        return scored.select(*rows.columns, bounded.alias(name))
+        return cls(terms, regression.fit(hashing.transform(materialize(merged, "examples").union(prior))))
+
+    def probability(self) -> Column:
+        """The probability of yes, strictly between 0 and 1.
+
+        This is what `model.transform` gives, at half the cost because no vectors are built. `HashingTF`
+        and `hash` are the same function on integers.
+        """
+        weights = nested_literal(self.model.coefficients.toArray().tolist(), "ARRAY<DOUBLE>")
+        slots, intercept = F.lit(self.model.numFeatures), F.lit(self.model.intercept)
+        log_odds = F.aggregate(self.terms, intercept, lambda total, term: total + weights[F.pmod(F.hash(term), slots)])
+        return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-_MOST_LOG_ODDS)), F.lit(_MOST_LOG_ODDS))))

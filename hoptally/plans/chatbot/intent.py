@@ -13,9 +13,9 @@ CONFIDENCE_THRESHOLD = 0.40
 
 
 def _words_and_pairs(words: Column) -> Column:
-    """The words and each neighbouring pair; the first and last also pair with the text's edge."""
+    """A hash of each distinct word and neighbouring pair; the first and last word also pair with the text's edge."""
     pairs = F.zip_with(F.array_prepend(words, ""), F.array_append(words, ""), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, pairs)
+    return F.array_distinct(F.transform(F.concat(words, pairs), lambda term: F.hash(term)))
 
 
 def score_intents(questions: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
@@ -34,4 +34,5 @@ def score_intents(questions: DataFrame, threshold: float = CONFIDENCE_THRESHOLD)
     terms, asks_distance = _words_and_pairs(F.col("words")), F.col("intent") == "distance"
     classifier = TermClassifier.fit(examples, terms, asks_distance, slots=1 << 14, penalty=1e-3)
     predicted = F.when(F.col("score") >= threshold, "distance").otherwise("other")
-    return classifier.score(turns, "score").select("question_id", "held_out", "score", predicted.alias("predicted"))
+    scored = turns.select("question_id", "held_out", classifier.probability().alias("score"))
+    return scored.withColumn("predicted", predicted)

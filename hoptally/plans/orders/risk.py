@@ -30,4 +30,4 @@ def score_return_risk(orders: DataFrame) -> DataFrame:
     scorable = scorable.withColumn("held_out", is_held_out(F.col("order_id")))
     examples = scorable.where(F.col("order_status").isin(*SETTLED) & ~F.col("held_out"))
     classifier = TermClassifier.fit(examples, terms, F.col("order_status") == "Returned", slots=1 << 12, penalty=1e-4)
-    return classifier.score(scorable, "risk").select("order_id", "order_status", "held_out", "risk")
+    return scorable.select("order_id", "order_status", "held_out", classifier.probability().alias("risk"))
