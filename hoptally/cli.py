@@ -65,52 +65,63 @@ _STREAMS = {
     "origin-distances": (_origin_distances, "route_links", "trip_requests"),
 }
 
+# What a command wrote, by name. The number of rows of each is printed when it ends.
+Outputs = dict[str, DataFrame]
+
 
 def _wanted(args: argparse.Namespace) -> OrderFilter:
     return OrderFilter(args.category, args.price_above, args.payment_method)
 
 
-def _filter_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+def _filter_orders(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Export and publish the wanted orders of CSV files in the order layout."""
-    export_order_files(spark, args.source, args.destination, args.published, _wanted(args))
+    published = export_order_files(spark, args.source, args.destination, args.published, _wanted(args))
+    return {"published orders": published, "rejected records": spark.read.parquet(f"{args.destination}/rejected")}
 
 
-def _filter_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+def _filter_csv(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Export the wanted orders of CSV files in any layout."""
-    export_any_layout(spark, args.source, args.destination, _wanted(args), args.multi_line)
+    return {"exported orders": export_any_layout(spark, args.source, args.destination, _wanted(args), args.multi_line)}
 
 
-def _top_words(spark: SparkSession, args: argparse.Namespace) -> None:
+def _top_words(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Rank the words of a seeded sample of each text input."""
     lines = read_corpus_files(spark, args.source, args.per)
-    rank_sampled_words(lines, args.destination, args.seed, args.draws, args.top, args.generator, args.population)
+    sampling = {"seed": args.seed, "draws": args.draws, "generator": args.generator, "population": args.population}
+    return {"ranked words": rank_sampled_words(lines, args.destination, k=args.top, **sampling)}
 
 
-def _refresh_distances(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh_distances(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Bring the distance table up to date with files of graph messages."""
     messages = spark.read.schema(SCHEMAS["route_messages"]).load(args.source, args.format, mode="FAILFAST")
-    refresh_distances(messages, args.destination, args.table, args.start_from)
+    table = refresh_distances(messages, args.destination, args.table, args.start_from)
+    return {"stored distances": table, "malformed messages": spark.read.parquet(f"{args.destination}/malformed")}
 
 
-def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Export the wanted orders of CSV files as they land."""
     lines = orders.arriving_lines(spark, args.source, args.max_files)
-    orders.order_export(lines, args.destination, _wanted(args)).start(args.interval).awaitTermination()
+    return _run_stream(orders.order_export(lines, args.destination, _wanted(args)), args)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Keep a table current as Parquet files land."""
     build_job, arriving, *fixed = _STREAMS[args.job]
     if fixed and not args.data_dir:
         raise SystemExit(f"{args.job} needs --data-dir, the folder that holds {fixed[0]}.parquet")
     stream = stream_table(spark, args.source, arriving, args.max_files)
-    job = build_job(stream, *(load_table(spark, args.data_dir, name) for name in fixed), args.destination)
+    fixed_tables = [load_table(spark, args.data_dir, name) for name in fixed]
+    return _run_stream(build_job(stream, *fixed_tables, args.destination), args)
+
+
+def _run_stream(job: StreamJob, args: argparse.Namespace) -> Outputs:
     job.start(args.interval).awaitTermination()
+    return {"rows": write_parquet(job.read(), f"{args.destination}/export") if args.export else job.read()}
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Run any query over a folder of input tables and write its result as Parquet."""
-    write_parquet(all_queries()[args.query](spark, args.source), args.destination)
+    return {"rows": write_parquet(all_queries()[args.query](spark, args.source), args.destination)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,7 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     filtering.add_argument("--price-above", type=float, default=DEFAULT_FILTER.price_above)
     filtering.add_argument("--payment-method", default=DEFAULT_FILTER.payment_method)
     streaming = argparse.ArgumentParser(add_help=False)
-    streaming.add_argument("--interval", help="such as '1 minute'; without it, stop when the input is used up")
+    ending = streaming.add_mutually_exclusive_group()
+    ending.add_argument("--interval", help="such as '1 minute'; without it, stop when the input is used up")
+    ending.add_argument("--export", action="store_true", help="then write the whole table to <destination>/export")
     streaming.add_argument("--max-files", type=int, help="the most files in one micro-batch")
 
     parser = argparse.ArgumentParser(prog="hoptally", description=__doc__)
@@ -165,4 +178,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     require_separate(spark, args.source, args.destination)
     with scratch_scope(spark):
-        args.run(spark, args)
+        for name, rows in args.run(spark, args).items():
+            print(f"{name}: {rows.count()}")

@@ -1,3 +1,5 @@
+"""The commands, on records that are made up for the tests."""
+
 import json
 import random
 
@@ -20,9 +22,10 @@ def run(spark, tmp_path):
     return lambda command, *options: main([*command.split(), f"{tmp_path}/in", f"{tmp_path}/out", *options], spark)
 
 
-def test_filter_orders(run, tmp_path):
-    (tmp_path / "in/orders.csv").write_text(f"{HEADER}\n{ORDER}\n")
+def test_filter_orders(run, tmp_path, capsys):
+    (tmp_path / "in/orders.csv").write_text(f"{HEADER}\n{ORDER}\n{ORDER},extra\n")
     run("filter-orders", f"{tmp_path}/published", *TOYS)
+    assert capsys.readouterr().out == "published orders: 1\nrejected records: 1\n"
     assert folder_text(tmp_path / "published") == f"{HEADER}\n{ORDER}\n"
 
 
@@ -81,8 +84,8 @@ def test_stream_with_a_fixed_table(spark, run, tmp_path, odd_tables):
     write_rows(tmp_path / "in/questions.parquet", "chat_questions", ODD_TABLES["chat_questions"])
     with pytest.raises(SystemExit, match="needs --data-dir"):
         run("stream question-answers")
-    run("stream question-answers", "--data-dir", odd_tables)
-    assert spark.read.parquet(f"{tmp_path}/out/answers/*").count() == 13
+    run("stream question-answers", "--data-dir", odd_tables, "--export")
+    assert spark.read.parquet(f"{tmp_path}/out/export").count() == 13
 
 
 def test_query(spark, run, tmp_path):
