@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.operators.graph.contraction import connected_labels
-from hoptally.operators.graph.edges import busiest_cities, reverse
+from hoptally.operators.graph.edges import busiest_cities, reverse, stored_edges
 from hoptally.operators.groups import SplitGroups, split_by_group_size
 from hoptally.operators.joins import lookup
 from hoptally.sources.scratch import materialize
@@ -39,6 +39,11 @@ class Regions(SplitGroups):
     hubs: list[str]
     labels: DataFrame
 
+    @classmethod
+    def from_links(cls, links: DataFrame, busiest: int = CUT_HUBS) -> Regions:
+        """Clean raw `src, dst` links and cut them. A network with more hubs needs a higher `busiest`."""
+        return cls.of(stored_edges(links), busiest=busiest)
+
     @classmethod
     def of(
         cls, edges: DataFrame, hubs: Sequence[str] = (), busiest: int = CUT_HUBS, edges_per_task: int = EDGES_PER_TASK

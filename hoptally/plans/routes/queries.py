@@ -16,6 +16,10 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "route_links")
 
 
+def _regions(spark: SparkSession, data_dir: str) -> Regions:
+    return Regions.from_links(_links(spark, data_dir))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "trip_requests")
 
@@ -38,7 +42,7 @@ def two_hop_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest hops of each requested trip."""
-    return trips.measure_trips(_links(spark, data_dir), _requests(spark, data_dir))
+    return trips.measure_trips(_regions(spark, data_dir), _requests(spark, data_dir))
 
 
 def approx_trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +52,17 @@ def approx_trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest route of each requested trip, city by city."""
-    return trips.route_trips(_links(spark, data_dir), _requests(spark, data_dir))
+    return trips.route_trips(_regions(spark, data_dir), _requests(spark, data_dir))
 
 
 def trip_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requested trips each link carries."""
-    return trips.link_load(_links(spark, data_dir), _requests(spark, data_dir))
+    return trips.link_load(_regions(spark, data_dir), _requests(spark, data_dir))
 
 
 def order_city_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distances between the hundred cities with the most orders."""
-    return trips.busiest_city_matrix(_links(spark, data_dir), load_table(spark, data_dir, "order_sheet"))
+    return trips.busiest_city_matrix(_regions(spark, data_dir), load_table(spark, data_dir, "order_sheet"))
 
 
 def nearest_hub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of cities that can all reach one another."""
-    return strong_components(Regions.of(stored_edges(_links(spark, data_dir))))
+    return strong_components(_regions(spark, data_dir))
 
 
 def approx_reach_counts(spark: SparkSession, data_dir: str) -> DataFrame:

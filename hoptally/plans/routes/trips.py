@@ -1,7 +1,8 @@
 """Shortest routes for requested `source, destination` pairs.
 
 Throughout, a request with a null end has a null distance, equal ends have 0 even if the city is
-unknown, and a pair with no route has -1.
+unknown, and a pair with no route has -1. Cutting the graph with `Regions.from_links` is about half
+the work, and one cut serves any number of these jobs.
 """
 
 from __future__ import annotations
@@ -12,23 +13,19 @@ from pyspark.sql import functions as F
 from hoptally.functions.columns import string_array
 from hoptally.functions.routes import itinerary, path_text
 from hoptally.operators.graph.edges import NO_ROUTE, busiest_cities, named_cities, stored_edges
-from hoptally.operators.graph.legs import HOPS, HOPS_AND_STOPS, PAIR, Measure
+from hoptally.operators.graph.legs import HOPS_AND_STOPS, PAIR
 from hoptally.operators.graph.regions import Regions
 from hoptally.operators.graph.routing import add_hops_through_hubs, add_routes
 from hoptally.plans.routes.hubs import HUB_COUNT
 
 
-def _with_routes(links: DataFrame, requests: DataFrame, measure: Measure = HOPS) -> DataFrame:
-    return add_routes(Regions.of(stored_edges(links)), requests, measure)
-
-
 def _distance(hops: str) -> Column:
     return F.when(F.expr("source IS NOT NULL AND destination IS NOT NULL"), F.coalesce(hops, F.lit(NO_ROUTE)))
 
 
-def measure_trips(links: DataFrame, trips: DataFrame) -> DataFrame:
+def measure_trips(graph: Regions, trips: DataFrame) -> DataFrame:
     """Add each trip's `distance`: its fewest directed hops."""
-    return _with_routes(links, trips).select(*trips.columns, _distance("label").alias("distance"))
+    return add_routes(graph, trips).select(*trips.columns, _distance("label").alias("distance"))
 
 
 def estimate_trips(links: DataFrame, trips: DataFrame, hub_count: int = HUB_COUNT) -> DataFrame:
@@ -38,24 +35,24 @@ def estimate_trips(links: DataFrame, trips: DataFrame, hub_count: int = HUB_COUN
     return add_hops_through_hubs(regions, trips).select("trip_id", _distance("label").alias("estimate"))
 
 
-def route_trips(links: DataFrame, trips: DataFrame) -> DataFrame:
+def route_trips(graph: Regions, trips: DataFrame) -> DataFrame:
     """Each trip's `distance` and `path`. Of equally short routes, the smallest city by city wins."""
-    return _with_routes(links, trips, HOPS_AND_STOPS).select(
+    return add_routes(graph, trips, HOPS_AND_STOPS).select(
         "trip_id", _distance("label.hops").alias("distance"), path_text("source", "label.stops").alias("path")
     )
 
 
-def link_load(links: DataFrame, trips: DataFrame) -> DataFrame:
+def link_load(graph: Regions, trips: DataFrame) -> DataFrame:
     """The number of `trips` that each link carries when all take the path that `route_trips` gives."""
-    hops = _with_routes(links, trips, HOPS_AND_STOPS).select(
+    hops = add_routes(graph, trips, HOPS_AND_STOPS).select(
         itinerary("source", "label.stops").alias("cities"), F.posexplode("label.stops").alias("hop", "dst")
     )
     return hops.groupBy(F.get("cities", F.col("hop")).alias("src"), "dst").agg(F.count("*").alias("trips"))
 
 
-def busiest_city_matrix(links: DataFrame, orders: DataFrame, size: int = 100) -> DataFrame:
+def busiest_city_matrix(graph: Regions, orders: DataFrame, size: int = 100) -> DataFrame:
     """The `size` by `size` matrix of distances between the cities with the most orders."""
     counts = orders.where("city IS NOT NULL").groupBy("city").count()
     names = [row.city for row in counts.orderBy(F.desc("count"), "city").take(size)]
     pairs = named_cities(orders.sparkSession, names).select("city", F.explode(string_array(names))).toDF(*PAIR)
-    return _with_routes(links, pairs).select(*PAIR, _distance("label").alias("distance"))
+    return add_routes(graph, pairs).select(*PAIR, _distance("label").alias("distance"))
