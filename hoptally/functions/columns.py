@@ -44,3 +44,9 @@ def nested_literal(value: Sequence | Mapping, sql_type: str) -> Column:
 
 def string_array(values: Sequence[str]) -> Column:
     return nested_literal(values, "ARRAY<STRING>")
+
+
+def is_one_of(column_name: str, texts: Sequence[str]) -> Column:
+    """Like `isin`, but sent to the JVM in one call. Hexadecimal literals need no escaping."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"`{column_name}` IN ({literals})" if texts else "false")

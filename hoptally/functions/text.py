@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import is_one_of
+
 # Punctuation that ends a word. Apostrophes, quotes, digits and other symbols belong to the word.
 DELIMITERS = ",;.?!-:@[](){}_*/"
 
@@ -63,7 +65,7 @@ def tokens(text: Column) -> Column:
 
 
 def is_stop_word(column_name: str) -> Column:
-    return F.expr(f"`{column_name}` IN {STOP_WORDS}")
+    return is_one_of(column_name, STOP_WORDS)
 
 
 def words(text: Column) -> Column:

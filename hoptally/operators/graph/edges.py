@@ -52,10 +52,6 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def busiest_cities(edges: DataFrame, count: int, both_ways: bool = False) -> list[str]:
-    """The `count` cities with links to the most other cities; ties go to the smaller name.
-
-    With `both_ways`, links from other cities count as well.
-    """
-    degree = F.expr("out_degree + in_degree" if both_ways else "out_degree")
-    return [row.city for row in degrees(edges).orderBy(degree.desc(), "city").take(count)]
+def busiest_cities(edges: DataFrame, count: int) -> list[str]:
+    """The `count` cities with links to the most other cities; ties go to the smaller name."""
+    return [row.city for row in degrees(edges).orderBy(F.desc("out_degree"), "city").take(count)]

@@ -72,10 +72,11 @@ def hub_routes(regions: Regions, legs: DataFrame) -> dict[tuple[str, str], int |
     """The label of the best route between any two hubs, by Floyd-Warshall on at most len(hubs)² legs."""
     between = legs.where(regions.is_hub("source") & regions.is_hub("destination"))
     best = {(first, last): label for first, last, label in between.groupBy(*PAIR).agg(F.min("label")).collect()}
-    for middle, first, last in itertools.product(regions.hubs, repeat=3):
-        head, tail = best.get((first, middle)), best.get((middle, last))
-        if head is not None and tail is not None:
-            both = tuple(a + b for a, b in zip(head, tail)) if isinstance(head, tuple) else head + tail
+    for middle in regions.hubs:
+        heads = [(first, label) for (first, last), label in best.items() if last == middle]
+        tails = [(last, label) for (first, last), label in best.items() if first == middle]
+        for (first, head), (last, tail) in itertools.product(heads, tails):
+            both = tuple(map(add, head, tail)) if isinstance(head, tuple) else head + tail
             best[first, last] = min(both, best.get((first, last), both))
     return best
 

@@ -14,16 +14,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import is_one_of
 from hoptally.operators.graph.contraction import connected_labels
-from hoptally.operators.graph.edges import busiest_cities, reverse, stored_edges
+from hoptally.operators.graph.edges import degrees, reverse, stored_edges
 from hoptally.operators.groups import SplitGroups, split_by_group_size
 from hoptally.operators.joins import lookup
 from hoptally.sources.scratch import materialize
 
-CUT_HUBS = 16
-
-# Hubs stand out in a sample of this many edges, which spares a shuffle of all cities.
-_HUB_SAMPLE_EDGES = 200_000
+# Besides the true hubs there must be room for their common misspellings, which tie regions together too.
+CUT_HUBS = 64
+LEAST_HUB_LINKS = 32
 
 # The most edges that a region may have to be searched inside a task. Larger ones are searched by joins.
 EDGES_PER_TASK = 100_000
@@ -48,13 +48,9 @@ class Regions(SplitGroups):
     def of(
         cls, edges: DataFrame, hubs: Sequence[str] = (), busiest: int = CUT_HUBS, edges_per_task: int = EDGES_PER_TASK
     ) -> Regions:
-        """Cut stored `edges` at the given `hubs` and at that many of the `busiest` cities."""
-        size = edges.count()
-        if busiest:
-            sample = edges.sample(_HUB_SAMPLE_EDGES / max(size, _HUB_SAMPLE_EDGES), seed=0)
-            hubs = [*hubs, *busiest_cities(sample, busiest, both_ways=True)]
-        hubs = sorted(set(hubs))
-        from_hub, to_hub = F.col("src").isin(hubs), F.col("dst").isin(hubs)
+        """Cut stored `edges` at the given `hubs` and at up to that many of the `busiest` cities."""
+        size, hubs = edges.count(), sorted({*hubs, *_junctions(edges, busiest)})
+        from_hub, to_hub = is_one_of("src", hubs), is_one_of("dst", hubs)
         # Two names with the same hash merely put their regions together.
         inner = edges.where(~from_hub & ~to_hub).selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")
         labels = connected_labels(inner, size)
@@ -65,7 +61,7 @@ class Regions(SplitGroups):
         return cls(*split_by_group_size(placed, ["region"], edges_per_task), hubs, labels)
 
     def is_hub(self, city: str) -> Column:
-        return F.col(city).isin(self.hubs)
+        return is_one_of(city, self.hubs)
 
     def locate(self, rows: DataFrame, city: Column) -> DataFrame:
         """Add the `region` of `city`. A hub or an unknown name gets one to itself."""
@@ -76,6 +72,12 @@ class Regions(SplitGroups):
         return replace(self, small=reverse(self.small), large=None if self.large is None else reverse(self.large))
 
 
+def _junctions(edges: DataFrame, most: int) -> list[str]:
+    """The cities with the most links in either direction, if they have at least LEAST_HUB_LINKS."""
+    links = F.col("out_degree") + F.col("in_degree")
+    return [row.city for row in degrees(edges).where(links >= LEAST_HUB_LINKS).orderBy(links.desc(), "city").take(most)]
+
+
 def _with_region(rows: DataFrame, city: Column, labels: DataFrame) -> DataFrame:
     labelled = lookup(rows.withColumn("id", F.xxhash64(city)), labels, ["id"])
     return labelled.select(*rows.columns, F.coalesce("label", "id").alias("region"))

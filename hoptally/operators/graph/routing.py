@@ -32,19 +32,25 @@ def add_routes(regions: Regions, requests: DataFrame, measure: Measure = HOPS) -
     """
     legs = find_legs(regions, requests.select(*PAIR).dropna(), measure)
     direct = legs.where(~regions.is_hub("source")).where("source != destination").toDF(*PAIR, "direct")
-    routed = _add_hub_routes(regions, requests, legs, legs, measure)
+    routed = _add_hub_routes(regions, requests, legs, hub_routes(regions, legs), legs, measure)
     routed = lookup(routed, direct, PAIR, keys_from=requests)
     return routed.select(*requests.columns, F.least("label", "direct").alias("label"))
 
 
-def add_hops_through_hubs(regions: Regions, requests: DataFrame) -> DataFrame:
-    """Like `add_routes`, but only over routes that touch a hub.
+def add_hops_via(regions: Regions, requests: DataFrame, landmarks: Sequence[str]) -> DataFrame:
+    """Like `add_routes`, but only over routes that touch one of `landmarks`, which must be hubs.
 
     Only the hubs are searched from, forwards and backwards, so more requests add no searches.
     """
     last_legs = find_legs(regions, requests.select("destination").dropna())
     first_legs = find_legs(regions.reversed(), requests.selectExpr("source AS destination").dropna())
-    return _add_hub_routes(regions, requests, first_legs.toDF("destination", "source", "label"), last_legs, HOPS)
+    hops, detours = hub_routes(regions, last_legs), {}
+    for first, last in hops:
+        by_landmark = (hops.get((first, via), inf) + hops.get((via, last), inf) for via in landmarks)
+        if (fewest := min(by_landmark, default=inf)) < inf:
+            detours[first, last] = fewest
+    first_legs = first_legs.toDF("destination", "source", "label")
+    return _add_hub_routes(regions, requests, first_legs, detours, last_legs, HOPS)
 
 
 def nearest_origins(edges: DataFrame, origins: Sequence[str], edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -82,11 +88,11 @@ def _spread_over_regions(regions: Regions, start_labels: dict[str, int], hop_cos
 
 
 def _add_hub_routes(
-    regions: Regions, requests: DataFrame, first_legs: DataFrame, last_legs: DataFrame, measure: Measure
+    regions: Regions, requests: DataFrame, first_legs: DataFrame, middles: dict, last_legs: DataFrame, measure: Measure
 ) -> DataFrame:
-    """Add the `label` of each request's best route by way of hubs: the empty one for equal ends."""
+    """Add the `label` of each request's best first leg, middle and last leg; equal ends get the empty route."""
     onward = defaultdict(dict)
-    for (first, last), label in hub_routes(regions, last_legs).items():
+    for (first, last), label in middles.items():
         onward[first][last] = dict(zip(("hops", "stops"), label)) if measure.with_stops else label
     between = nested_literal(onward, f"MAP<STRING, MAP<STRING, {measure.sql_type}>>")
 

@@ -15,7 +15,7 @@ from hoptally.functions.routes import itinerary, path_text
 from hoptally.operators.graph.edges import NO_ROUTE, busiest_cities, named_cities, stored_edges
 from hoptally.operators.graph.legs import HOPS_AND_STOPS, PAIR
 from hoptally.operators.graph.regions import Regions
-from hoptally.operators.graph.routing import add_hops_through_hubs, add_routes
+from hoptally.operators.graph.routing import add_hops_via, add_routes
 from hoptally.plans.routes.hubs import HUB_COUNT
 
 
@@ -31,8 +31,8 @@ def measure_trips(graph: Regions, trips: DataFrame) -> DataFrame:
 def estimate_trips(links: DataFrame, trips: DataFrame, hub_count: int = HUB_COUNT) -> DataFrame:
     """An upper `estimate` of each trip's distance: its fewest hops by way of a hub, else -1."""
     edges = stored_edges(links)
-    regions = Regions.of(edges, busiest_cities(edges, hub_count), busiest=0)
-    return add_hops_through_hubs(regions, trips).select("trip_id", _distance("label").alias("estimate"))
+    hubs = busiest_cities(edges, hub_count)
+    return add_hops_via(Regions.of(edges, hubs), trips, hubs).select("trip_id", _distance("label").alias("estimate"))
 
 
 def route_trips(graph: Regions, trips: DataFrame) -> DataFrame:

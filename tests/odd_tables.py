@@ -129,6 +129,7 @@ _LINKS = [
     *[("Island", "Island"), (None, "Ghost"), ("Ghost", None), (None, None)],
     *[(f"chain {n}", f"chain {n + 1}") for n in range(30)],
     ("E", "chain 0"),
+    *[(junction, f"suburb {n}") for junction in ("Hub", "", "O'Neil\\`") for n in range(32)],
 ]
 
 _TRIPS = [

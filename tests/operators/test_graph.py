@@ -10,7 +10,7 @@ from hoptally.operators.graph.contraction import connected_labels
 from hoptally.operators.graph.legs import HOPS_AND_STOPS, find_legs
 from hoptally.operators.graph.propagation import propagate
 from hoptally.operators.graph.regions import Regions
-from hoptally.operators.graph.routing import add_hops_through_hubs, add_routes, nearest_origins
+from hoptally.operators.graph.routing import add_hops_via, add_routes, nearest_origins
 from hoptally.sources.scratch import materialize
 from hoptally.sources.tables import literal_table
 from tests.brute_force import Graph
@@ -47,7 +47,7 @@ def all_requests(spark, graph):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_routes_are_the_smallest_of_the_shortest(spark, seed, limit):
     graph = hub_graph(seed)
-    regions = Regions.of(edge_table(spark, graph), HUBS, busiest=seed - 1, edges_per_task=limit)
+    regions = Regions.of(edge_table(spark, graph), HUBS[seed - 1 :], edges_per_task=limit)
     assert (regions.large is None) == (limit == 1000) and regions.small.isEmpty() == (limit == 0)
     pairs, requests = all_requests(spark, graph)
     routes = [graph.routes(source).get(destination) for source, destination in pairs]
@@ -58,22 +58,22 @@ def test_routes_are_the_smallest_of_the_shortest(spark, seed, limit):
 def test_searches_by_salted_joins_stop_early_and_stay_exact(spark, without_broadcast):
     graph = hub_graph(3)
     pairs = random.Random(0).sample(sorted(all_requests(spark, graph)[0]), 60)
-    regions = Regions.of(edge_table(spark, graph), busiest=1, edges_per_task=0)
+    regions = Regions.of(edge_table(spark, graph), ["H1"], edges_per_task=0)
     routed = add_routes(regions, literal_table(spark, pairs, "source STRING, destination STRING"))
     assert bag(routed.fillna(-1)) == bag((*pair, graph.distance(*pair)) for pair in pairs)
 
 
 @pytest.mark.parametrize("limit", [25, 1000], ids=["mixed", "in tasks"])
-def test_hops_through_hubs(spark, limit):
+def test_hops_by_way_of_some_of_the_hubs(spark, limit):
     graph = hub_graph(4)
     pairs, requests = all_requests(spark, graph)
 
-    def by_way_of_a_hub(source, destination):
-        halves = [(graph.distance(source, hub), graph.distance(hub, destination)) for hub in HUBS]
+    def by_landmark(source, destination):
+        halves = [(graph.distance(source, hub), graph.distance(hub, destination)) for hub in HUBS[1:]]
         return 0 if source == destination else min((sum(hops) for hops in halves if -1 not in hops), default=None)
 
-    regions = Regions.of(edge_table(spark, graph), HUBS, busiest=0, edges_per_task=limit)
-    assert bag(add_hops_through_hubs(regions, requests)) == bag((*pair, by_way_of_a_hub(*pair)) for pair in pairs)
+    regions = Regions.of(edge_table(spark, graph), HUBS, edges_per_task=limit)
+    assert bag(add_hops_via(regions, requests, HUBS[1:])) == bag((*pair, by_landmark(*pair)) for pair in pairs)
 
 
 @pytest.mark.parametrize("limit", [0, 1000], ids=["by joins", "in tasks"])
@@ -88,12 +88,20 @@ def test_nearest_origins(spark, limit):
 
 
 def test_only_hubs_and_requested_cities_are_searched_for(spark):
-    regions = Regions.of(edge_table(spark, hub_graph(1)), HUBS, busiest=0)
+    regions = Regions.of(edge_table(spark, hub_graph(1)), HUBS)
     assert {leg.source for leg in find_legs(regions).collect()} == set(HUBS)
     legs = find_legs(regions, literal_table(spark, [("0", "0 a")], "source STRING, destination STRING")).collect()
     assert {leg.source for leg in legs} <= {"0", *HUBS} and {leg.destination for leg in legs} <= {"0 a", *HUBS}
 
 
+def test_lesser_junctions_are_cut_too_so_that_regions_stay_small(spark):
+    towns = [(f"town {n}", f"village {n}") for n in range(1600)]
+    junctions = [(f"junction {n % 40}", f"town {n}") for n in range(1600)]
+    graph = Graph([*towns, *junctions, *((village, "hub") for _, village in towns)])
+    regions = Regions.of(edge_table(spark, graph), edges_per_task=3)
+    assert len(regions.hubs) == 41 and regions.large is None
+
+
 def test_routes_have_no_hop_limit(spark):
     chain = Graph((f"{n:04}", f"{n + 1:04}") for n in range(3000))
     requests = literal_table(spark, [("0000", "3000"), ("3000", "0000")], "source STRING, destination STRING")
@@ -112,13 +120,13 @@ def test_propagation_returns_only_improvements_however_far_they_reach(spark):
 @REGION_LIMITS
 def test_strong_components(spark, limit):
     graph = hub_graph(6)
-    regions = Regions.of(edge_table(spark, graph), HUBS, busiest=0, edges_per_task=limit)
+    regions = Regions.of(edge_table(spark, graph), HUBS, edges_per_task=limit)
     assert bag(strong_components(regions)) == bag(graph.components())
 
 
 def test_a_round_trip_through_several_regions_is_one_component(spark):
     graph = Graph([("H1", "a"), ("a", "H2"), ("H2", "b"), ("b", "H1"), ("H2", "c"), ("c", "H3"), ("H3", "d")])
-    components = strong_components(Regions.of(edge_table(spark, graph), HUBS, busiest=0))
+    components = strong_components(Regions.of(edge_table(spark, graph), HUBS))
     assert bag(components) == bag(graph.components())
 
 
