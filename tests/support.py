@@ -24,15 +24,15 @@ def input_table(spark, name, rows):
     return literal_table(spark, rows, SCHEMAS[name])
 
 
-def write_rows(path, name, rows):
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+def write_rows(path, name, rows, schemas=SCHEMAS):
+    schema = to_arrow_schema(StructType.fromDDL(schemas[name]))
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
 
-def write_tables(folder, tables):
+def write_tables(folder, tables, schemas=SCHEMAS):
     for name, rows in tables.items():
-        write_rows(table_path(folder, name), name, rows)
+        write_rows(table_path(folder, name), name, rows, schemas)
     return str(folder)
 
 
@@ -59,8 +59,8 @@ def bag(rows):
 def assert_matches_sql(result, sql, data_dir):
     """Require the columns, types and rows that DuckDB gives over the same tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
