@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Within one expression, evaluate `value` a single time however often `use` refers to it."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
 def nan_as_null(number: Column) -> Column:
     """Treat NaN as missing. Spark would otherwise rank it above every number."""
     return F.when(~F.isnan(number), number)

@@ -5,36 +5,65 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import bind
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
+_SPELLS_A_SCALAR = r'\A(?:true|false|[-+.0-9eE]++|"-?Infinity")\z'
 
 
 def json_member(body: Column, key: str) -> Column:
     """Describe member `key` of `body` as a struct of three fields.
 
-    `is_object` says whether the body is exactly one well-formed JSON object. `type` is the SQL
-    type of the member as written, such as STRING, BIGINT, DECIMAL(2,1) or, for an exponent,
-    DOUBLE. `text` is its value as text, null if the member is absent or JSON null.
+    `is_object` says whether the body is exactly one well-formed JSON object, however long its texts and
+    numbers or deep its nesting. `type` is the SQL type of the member as written, such as STRING, BIGINT,
+    DECIMAL(2,1) or, for an exponent, DOUBLE; that of a list or object is NESTED. `text` is its value as
+    text, null if the member is absent or JSON null.
+
+    Any value can be read as text, which hides what it was. So a text that might have been something else
+    is parsed once more. Only scalars are read as VARIANT, which refuses long texts and repeated keys.
+    """
+
+    def described(is_object: Column, sql_type: Column, text: Column) -> Column:
+        return F.struct(is_object.alias("is_object"), sql_type.alias("type"), text.alias("text"))
+
+    def describe(read: Column) -> Column:
+        text = read["value"]
+
+        def scalar(value: Column) -> Column:
+            sql_type = F.coalesce(F.schema_of_variant(value), F.lit("STRING"))
+            return described(F.lit(True), sql_type, F.coalesce(value.cast("string"), text))
+
+        is_list = text.startswith("[") & _read(body, key, "ARRAY<STRING>")["value"].isNotNull()
+        is_record = text.startswith("{") & _read(body, key, "STRUCT<_: STRING>")["value"].isNotNull()
+        # A member that is too deep to be spelled as text can still be skipped.
+        too_deep = described(_read(body, f"beside {key}", "STRING")["intact"], F.lit("NESTED"), F.lit(""))
+        return (
+            F.when(~read["intact"], too_deep)
+            .when(text.rlike(_SPELLS_A_SCALAR), bind(_read(body, key, "VARIANT")["value"], scalar))
+            .otherwise(described(F.lit(True), F.when(is_list | is_record, "NESTED").otherwise("STRING"), text))
+        )
+
+    return bind(_read(body, key, "STRING"), describe)
+
+
+def _read(body: Column, key: str, sql_type: str) -> Column:
+    """The member's `value` as that type, and whether the body is `intact`.
 
     Spark's parsers stop after the first value and ignore what follows. The body is therefore parsed
-    as the first of two array items, and the second, made from the body's hash, must come back intact.
+    as the first of two array items, and the second, made from the body's hash, must come back unchanged.
     """
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{key}":'), seal, F.lit("}]}"))
-    parsed = F.from_json(sealed, f"items ARRAY<STRUCT<`{key}`: VARIANT>>, damaged STRING", _STRICT)
+    seal, seal_key = F.xxhash64(body).cast("string"), f"{key} seal"
+    sealed = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{seal_key}":'), seal, F.lit("}]}"))
+    schema = f"items ARRAY<STRUCT<`{key}`: {sql_type}, `{seal_key}`: STRING>>, damaged STRING"
 
-    def describe(message: Column) -> Column:
+    def unseal(message: Column) -> Column:
         first, second = F.get(message["items"], 0), F.get(message["items"], 1)
-        intact = message["damaged"].isNull() & (second[key].cast("string") == seal)
-        return F.struct(
-            (first.isNotNull() & intact.eqNullSafe(True)).alias("is_object"),
-            F.schema_of_variant(first[key]).alias("type"),
-            first[key].cast("string").alias("text"),
-        )
+        intact = message["damaged"].isNull() & first.isNotNull() & second[seal_key].eqNullSafe(seal)
+        return F.struct(intact.alias("intact"), first[key].alias("value"))
 
-    # Binding the parsed message to a lambda variable parses it once for all three fields.
-    return F.transform(F.array(parsed), describe)[0]
+    return bind(F.from_json(sealed, schema, _STRICT), unseal)

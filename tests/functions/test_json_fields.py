@@ -5,7 +5,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import once
 from hoptally.functions.json_fields import json_member
+from hoptally.plans.networks.messages import decode_messages
+from hoptally.plans.registers.requests import decode_requests
 from hoptally.sources.tables import literal_table
 
 
@@ -48,3 +51,27 @@ def test_only_strict_json_objects_are_objects(spark):
         insert = "".join(generator.choices("{}[],:\"'\\ \t\n0e.-+/", k=generator.randrange(3)))
         bodies.add(intact[:cut] + insert + intact[cut + generator.randrange(3) :])
     assert [body for body, member in members(spark, bodies).items() if member.is_object != is_strict_object(body)] == []
+
+
+LONG_NUMBER, DEEP_LIST, REPEATED_KEY = "9" * 1200, "[" * 1100 + "]" * 1100, '{"a":1,"a":2}'
+
+
+def test_extreme_values_decide_a_write_only_where_they_are_its_number(spark):
+    expected = {f'{{"num":5,"x":{extra}}}': (5, None) for extra in (LONG_NUMBER, DEEP_LIST, REPEATED_KEY)}
+    expected |= {f'{{"num":{value}}}': (None, "bad_num") for value in (LONG_NUMBER, DEEP_LIST, REPEATED_KEY, "1e2")}
+    requests = literal_table(spark, [("POST", body) for body in expected], "method STRING, body STRING")
+    assert {row.body: (row.num, row.reason) for row in decode_requests(requests).collect()} == expected
+
+
+def test_extreme_values_decide_a_message_only_where_they_are_its_graph(spark):
+    expected = {f'{{"x":{extra},"graph":"A->B"}}': "ok" for extra in (LONG_NUMBER, DEEP_LIST, REPEATED_KEY)}
+    expected |= {f'{{"graph":{value}}}': "no_graph" for value in (LONG_NUMBER, DEEP_LIST, REPEATED_KEY, '["A->B"]')}
+    expected |= {'{"graph":"[A]->[B]"}': "ok", '{"graph":"{A}->{B}"}': "ok", '{"graph":"true"}': "bad_edge"}
+    messages = literal_table(spark, [(body,) for body in expected], "body STRING")
+    assert dict(decode_messages(messages).select("body", "status").collect()) == expected
+
+
+def test_a_text_of_more_than_128_mebibytes_is_read_whole(spark):
+    body = F.expr("""concat('{"key":"', repeat('A->B,', 27000000 + int(id)), '"}')""")
+    read = spark.range(1, numPartitions=1).select(once(json_member(body, "key")).alias("member"))
+    assert read.selectExpr("member.is_object", "member.type", "length(member.text)").first() == (True, "STRING", 135e6)

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoptally.cli import all_queries
+from hoptally.functions.json_fields import json_member
 from tests.support import physical_plan
 
 QUERIES = all_queries()
@@ -28,8 +30,9 @@ def test_ordinary_groups_are_shuffled_by_key_once_and_stay_in_the_jvm(spark, sma
 
 
 @pytest.mark.parametrize("name", ["parse_route_edges", "register_request_replies"])
-def test_each_body_is_parsed_once(spark, small_tables, name):
-    assert physical_plan(QUERIES[name](spark, small_tables)).count("from_json") == 1
+def test_each_body_is_decoded_once(spark, small_tables, name):
+    one_decoding = physical_plan(spark.range(1).select(json_member(F.col("id").cast("string"), "key").alias("member")))
+    assert physical_plan(QUERIES[name](spark, small_tables)).count("from_json") == one_decoding.count("from_json")
 
 
 @pytest.mark.parametrize(
