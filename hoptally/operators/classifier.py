@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hoptally.functions.columns import nested_literal
 from hoptally.sources.scratch import materialize
 
-# Each iteration is a pass over the examples. Held-out loss has stopped falling after about a dozen.
-_ITERATIONS = 15
+# A fit ends when its objective or gradient has settled to this relative tolerance, after however many passes.
+TOLERANCE = 1e-4
 _MOST_LOG_ODDS = 20.0
 
 
@@ -30,17 +30,20 @@ class TermClassifier:
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, terms: Column, label: Column, slots: int, penalty: float) -> TermClassifier:
-        """Learn with an L2 `penalty`. Equal examples are merged into one weighted row first.
+    def fit(
+        cls, examples: DataFrame, terms: Column, label: Column, slots: int, penalty: float, weight: str = "1"
+    ) -> TermClassifier:
+        """Learn with an L2 `penalty`. Equal examples are merged into one row of their summed `weight` first.
 
         Terms are hashed into `slots` features, which fixes the size of the model for any data.
         """
-        merged = examples.groupBy(terms.alias("terms"), label.cast("double").alias("label")).count()
+        alike = examples.groupBy(terms.alias("terms"), label.cast("double").alias("label"))
+        merged = alike.agg(F.expr(f"sum({weight}) AS count"))
         # Half an example of each class keeps the fit defined when the data lacks one or both.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array()", "double(id)", "0.5D")
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots)
         regression = LogisticRegression(
-            weightCol="count", regParam=penalty, standardization=False, maxIter=_ITERATIONS, tol=1e-4
+            weightCol="count", regParam=penalty, standardization=False, maxIter=2**31 - 1, tol=TOLERANCE
         )
         return cls(terms, regression.fit(hashing.transform(materialize(merged, "examples").union(prior))))
 

@@ -3,66 +3,57 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoptally.functions.columns import nested_literal
-from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import measured
+from hoptally.functions.columns import nested_literal, once
+from hoptally.sources.scratch import materialize
 
 # Terms are hashed into profiles of this length, so no vocabulary is cut off or held in one place.
 PROFILE_LENGTH = 512
 
-# How many items the first centres are grown from, and how often they are then corrected by all items.
-SEED_ITEMS = 256
-CORRECTIONS = 2
+# With just k centres, k-means often leaves two clusters to one centre and gives another cluster two.
+CENTRES_PER_CLUSTER = 2
 
 
 def cluster_by_terms(rows: DataFrame, item: str, term: str, weight: str, k: int) -> DataFrame:
-    """Give every `item` the `cluster`, of at most `k`, whose centre is nearest to it by cosine.
+    """Give every `item` a `cluster`, of at most `k`, by the direction of its weighted terms.
 
-    The first centres come from merging randomly chosen items bottom-up. Unless those were all items,
-    k-means passes over all of them follow (Cutting et al., "Scatter/Gather", 1992).
+    k-means runs over all items until its centres stop moving. It gets spare centres, and the closest
+    of them then count as one cluster.
     """
-    slot, sign = F.expr(f"int(pmod(xxhash64({term}), {PROFILE_LENGTH}))"), F.expr(f"pmod(hash({term}), 2) * 2 - 1")
-    hashed = rows.select(item, slot.alias("slot"), (sign * F.col(weight)).alias("value"))
-    seeds = rows.select(item).distinct().orderBy(F.xxhash64(item), item).limit(SEED_ITEMS)
-    seed_profiles = _collect_profiles(hashed.join(F.broadcast(seeds), item), item)
-    members = _assign(hashed, item, _merge_bottom_up(seed_profiles, k))
-    for _ in range(CORRECTIONS if len(seed_profiles) == SEED_ITEMS else 0):
-        clustered = lookup(hashed, measured(members, "members"), [item])
-        members = _assign(hashed, item, _collect_profiles(clustered, "cluster"))
-    return members
-
-
-def _collect_profiles(hashed: DataFrame, owner: str) -> np.ndarray:
-    """One unit vector for each of a bounded number of owners."""
-    sums = hashed.groupBy(owner, "slot").agg(F.sum("value").alias("value")).toPandas()
-    profiles = sums.pivot(index=owner, columns="slot", values="value").reindex(columns=range(PROFILE_LENGTH))
-    return _unit_length(profiles.fillna(0).to_numpy())
-
-
-def _assign(hashed: DataFrame, item: str, centres: np.ndarray) -> DataFrame:
-    def similarity(centre: np.ndarray) -> Column:
-        return F.sum(F.col("value") * nested_literal(centre.round(5).tolist(), "ARRAY<DOUBLE>")[F.col("slot")])
+    profiles = materialize(_unit_profiles(rows, item, term, weight), "profiles")
+    if profiles.isEmpty():
+        return profiles.select(item, F.lit(0).alias("cluster"))
+    profiles = profiles.withColumn("features", array_to_vector("features"))
+    model = KMeans(k=CENTRES_PER_CLUSTER * k, maxIter=2**31 - 1, seed=0).fit(profiles)
+    clusters = _merge_centres(np.array(model.clusterCenters()), model.summary.clusterSizes, k)
+    cluster = nested_literal(clusters, "ARRAY<INT>")[F.col("prediction")]
+    return model.transform(profiles).select(item, cluster.alias("cluster"))
 
-    compared = hashed.groupBy(item).agg(F.array(*map(similarity, centres)).cast("array<double>").alias("similarities"))
-    return compared.selectExpr(item, "int(array_position(similarities, array_max(similarities))) - 1 AS cluster")
 
-
-def _unit_length(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
-
-
-def _merge_bottom_up(profiles: np.ndarray, k: int) -> np.ndarray:
-    """Ward's method: merge the two groups that add the least variance until `k` remain; return their directions."""
-    means, sizes = profiles.copy(), np.ones(len(profiles))
+def _unit_profiles(rows: DataFrame, item: str, term: str, weight: str) -> DataFrame:
+    slot, sign = F.expr(f"int(pmod(xxhash64({term}), {PROFILE_LENGTH}))"), F.expr(f"pmod(hash({term}), 2) * 2 - 1")
+    slots = rows.groupBy(item, slot.alias("slot")).agg(F.sum(sign * F.col(weight)).alias("value"))
+    sparse = slots.groupBy(item).agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("slots"),
+        F.expr("sqrt(sum(value * value)) AS norm"),
+    )
+    dense = f"transform(sequence(0, {PROFILE_LENGTH - 1}), slot -> coalesce(try_divide(slots[slot], norm), 0))"
+    return sparse.select(item, "norm", once(F.col("slots")).alias("slots")).selectExpr(item, f"{dense} AS features")
+
+
+def _merge_centres(means: np.ndarray, members: list[int], k: int) -> list[int]:
+    """Each centre's cluster by Ward's method: merge the two that add the least variance until `k` remain."""
+    sizes, clusters = np.maximum(members[: len(means)], 1e-9), np.arange(len(means))
     while len(means) > k:
-        products = means @ means.T
-        distances = products.diagonal()[:, None] + products.diagonal() - 2 * products
+        distances = np.square(means[:, None] - means).sum(axis=2)
         costs = distances / (1 / sizes[:, None] + 1 / sizes)
         np.fill_diagonal(costs, np.inf)
-        pair = list(np.unravel_index(costs.argmin(), costs.shape))
-        means[pair[0]], sizes[pair[0]] = np.average(means[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
-        means, sizes = np.delete(means, pair[1], axis=0), np.delete(sizes, pair[1])
-    return _unit_length(means)
+        kept, gone = pair = sorted(np.unravel_index(costs.argmin(), costs.shape))
+        means[kept], sizes[kept] = np.average(means[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
+        means, sizes = np.delete(means, gone, axis=0), np.delete(sizes, gone)
+        clusters = np.where(clusters == gone, kept, clusters - (clusters > gone))
+    return clusters.tolist()

@@ -13,3 +13,11 @@ def test_probabilities_are_those_of_the_fitted_model_and_close_to_the_true_rates
     for kind, by_model, probability in scored.collect():
         assert probability == pytest.approx(by_model[1])
         assert probability == pytest.approx((kind + 2) / 10, abs=0.01)
+
+
+def test_a_slow_fit_runs_until_its_objective_has_settled(spark):
+    terms = "transform(sequence(1, 6), n -> int(pmod(hash(id, n), n * n * n)) * 10 + n) AS terms"
+    rows = spark.range(3000).selectExpr(terms, "(terms[1] + terms[4]) % 7 < 3 OR terms[2] < 90 AS label")
+    model = TermClassifier.fit(rows, F.col("terms"), F.col("label"), slots=1024, penalty=1e-4).model
+    history = model.summary.objectiveHistory
+    assert len(history) > 20 and history[-1] == pytest.approx(history[-2], rel=1e-3)

@@ -71,9 +71,10 @@ def test_frequent_values_keep_their_bounds_when_counters_run_out(spark):
     assert all(counts[value] >= 480 and 0 <= n - counts[value] < 120 for value, n in estimates.items())
 
 
-def test_all_items_are_clustered_although_few_seed_the_centres(spark):
-    rows = spark.range(30_000).selectExpr(
+@pytest.mark.parametrize("items", [40, 1000, 3000])
+def test_planted_clusters_are_recovered_among_any_number_of_items(spark, items):
+    rows = spark.range(10 * items).selectExpr(
         "id div 10 AS item", "item % 5 * 100 + pmod(hash(id), 20) AS term", "double(1 + item) AS weight"
     )
     clusters = cluster_by_terms(rows, "item", "term", "weight", k=5).groupBy(F.col("item") % 5, "cluster").count()
-    assert bag(clusters.select("cluster", "count")) == bag((cluster, 600) for cluster in range(5))
+    assert bag(clusters.select("cluster", "count")) == bag((cluster, items // 5) for cluster in range(5))
