@@ -3,6 +3,7 @@
 - `edges`: cleaning, degrees and hubs.
 - `all_pairs`: breadth-first search within many graphs, each of which fits in a row.
 - `propagation`: breadth-first search by joins, for a graph of any size.
+- `relaxation`: one search over a graph of any size, advancing as many hops per pass as tasks can see.
 - `contraction` and `regions`: cutting a large graph into parts that fit in a row, and the rest.
 - `legs`: shortest routes within regions, by whichever search suits their size.
 - `routing`, `components` and `reach`: the questions that jobs ask, built on the above.

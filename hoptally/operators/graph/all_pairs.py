@@ -23,19 +23,23 @@ from hoptally.operators.partitioning import task_count
 WORK_PER_UNIT = 1 << 16
 WORK_PER_SEARCH = 1 << 21
 # Every unit carries a copy of its graph, so even the largest graph is not split finer than this.
-LEAST_SOURCES_PER_UNIT = 16
+MOST_UNITS_PER_GRAPH = 8
 
 
-def distances_within(graphs: DataFrame, keys: Sequence[str], with_stops: bool = False) -> DataFrame:
+def distances_within(
+    graphs: DataFrame, keys: Sequence[str], with_stops: bool = False, hubs: Sequence[str] = ()
+) -> DataFrame:
     """The fewest directed hops between the cities of each graph; NO_ROUTE where there is no route.
 
     `graphs` has the `keys` and `ends`, an array of the form [src, dst, src, dst, ...]. Optional arrays
-    of `sources` and `targets` restrict the pairs; names that the graph lacks are ignored. The result
-    has the keys, `source`, `destination`, `distance` and, if asked for, `stops`: the cities after the
-    source on the smallest of the shortest routes.
+    of `sources` and `targets` restrict the result; names that the graph lacks are ignored. An optional
+    array of `pairs`, structs of `source` and `destination`, restricts it further to those pairs and to
+    routes that begin or end at one of the `hubs`. The result has the keys, `source`, `destination`,
+    `distance` and, if asked for, `stops`: the cities after the source on the smallest of the shortest routes.
     """
     sources = F.array_intersect("sources", "ends") if "sources" in graphs.columns else F.array_distinct("ends")
-    per_unit = F.expr(f"greatest({LEAST_SOURCES_PER_UNIT}, int({WORK_PER_UNIT} / (size(ends) + 1)))")
+    per_unit = f"greatest(size(sources) DIV {MOST_UNITS_PER_GRAPH} + 1, {WORK_PER_UNIT} DIV (size(ends) + 1))"
+    per_unit = F.expr(per_unit).cast("int")
     units = (
         # Sorting makes a retried task cut the same units.
         graphs.withColumn("sources", F.sort_array(sources))
@@ -43,21 +47,28 @@ def distances_within(graphs: DataFrame, keys: Sequence[str], with_stops: bool =
         .withColumn("sources", F.slice("sources", F.col("start"), per_unit))
         .where("size(sources) > 0")
         .repartition(task_count(graphs.sparkSession), *keys, "start")
-        .select(*keys, "ends", "sources", *{"targets"}.intersection(graphs.columns))
+        .select(*keys, "ends", "sources", *(name for name in ("targets", "pairs") if name in graphs.columns))
     )
     schema = f"{units.select(*keys).schema.toDDL()}, source STRING, destination STRING, distance INT"
     if with_stops:
         schema += ", stops ARRAY<STRING>"
-    return units.mapInArrow(partial(_search_units, keys=list(keys), with_stops=with_stops), schema)
+    return units.mapInArrow(partial(_search_units, keys=list(keys), with_stops=with_stops, hubs=list(hubs)), schema)
 
 
-def _search_units(batches: Iterable[pa.RecordBatch], keys: list[str], with_stops: bool) -> Iterator[pa.RecordBatch]:
+def _search_units(
+    batches: Iterable[pa.RecordBatch], keys: list[str], with_stops: bool, hubs: list[str]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends, sources = (pc.list_value_length(batch[name]).to_numpy().astype(np.int64) for name in ("ends", "sources"))
-        search_no = np.cumsum(ends * sources) // WORK_PER_SEARCH
-        _, starts, sizes = np.unique(search_no, return_index=True, return_counts=True)
-        for start, size in zip(starts, sizes):
-            yield from _Search(batch.slice(start, size), keys, with_stops).levels()
+        for units in _portions(ends * sources):
+            search = _Search(batch[units], keys, with_stops, hubs)
+            for some in _portions(np.repeat(ends[units], sources[units])):
+                yield from search.levels(search.sources[some])
+
+
+def _portions(work: np.ndarray) -> list[slice]:
+    _, starts, sizes = np.unique(np.cumsum(work) // WORK_PER_SEARCH, return_index=True, return_counts=True)
+    return [slice(start, start + size) for start, size in zip(starts.tolist(), sizes.tolist())]
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,38 +79,50 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class _Search:
-    """Breadth-first search from all sources of several units at once, as one disconnected graph.
+    """Breadth-first search from many sources of several units at once, as one disconnected graph.
 
     Cities are numbered by unit, then name. A cell stands for one source and one city of its unit.
     """
 
-    def __init__(self, units: pa.RecordBatch, keys: list[str], with_stops: bool) -> None:
+    def __init__(self, units: pa.RecordBatch, keys: list[str], with_stops: bool, hubs: list[str]) -> None:
         self.keys, self.with_stops = units.select(keys), with_stops
         self.names = pc.unique(units["ends"].flatten()).sort()
-        codes, ends = np.unique(self._encode(units["ends"]), return_inverse=True)
-        self.unit_of, self.name_of = np.divmod(codes, len(self.names))
+        self.codes, ends = np.unique(self._encode(units["ends"]), return_inverse=True)
+        self.unit_of, self.name_of = np.divmod(self.codes, len(self.names))
+        self.first_city = np.searchsorted(self.unit_of, np.arange(units.num_rows + 1))
 
         # A city's links come sorted by the name that they lead to.
-        src, self.link_target = np.divmod(np.sort(ends[0::2] * len(codes) + ends[1::2]), len(codes))
-        self.first_link = np.searchsorted(src, np.arange(len(codes) + 1))
-
-        sources = np.searchsorted(codes, self._encode(units["sources"]))
-        first_city = np.searchsorted(self.unit_of, np.arange(units.num_rows + 1))
-        source_no, self.cell_city = _ranges(first_city[self.unit_of[sources]], first_city[self.unit_of[sources] + 1])
-        self.cell_source = sources[source_no]
-        self.is_target = np.ones(len(codes), dtype=bool)
-        if "targets" in units.column_names:
-            self.is_target = np.isin(codes, self._encode(units["targets"]))
+        cities = len(self.codes)
+        src, self.link_target = np.divmod(np.sort(ends[0::2] * cities + ends[1::2]), cities)
+        self.first_link = np.searchsorted(src, np.arange(cities + 1))
 
-    def levels(self) -> Iterator[pa.RecordBatch]:
-        """The rows at distance 0, 1, 2 and so on, and last those with no route."""
-        unseen = np.ones(len(self.cell_city), dtype=bool)
-        frontier, distance = np.flatnonzero(self.cell_city == self.cell_source), 0
+        self.sources, self.is_target, self.pairs = self._number(units["sources"]), np.ones(cities, bool), None
+        if "targets" in units.column_names:
+            self.is_target = np.isin(self.codes, self._encode(units["targets"]))
+        if "pairs" in units.column_names:
+            first, last = (self._number(units["pairs"], end) for end in ("source", "destination"))
+            self.pairs = (first * cities + last)[(first >= 0) & (last >= 0)]
+            is_hub = pc.is_in(self.names, pa.array(hubs, self.names.type))
+            self.is_hub = is_hub.to_numpy(zero_copy_only=False)[self.name_of]
+
+    def levels(self, sources: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The wanted rows at distance 0, 1, 2 and so on from these sources, and last those with no route."""
+        units = self.unit_of[sources]
+        source_no, cell_city = _ranges(self.first_city[units], self.first_city[units + 1])
+        cell_source, is_wanted = sources[source_no], self.is_target[cell_city]
+        if self.pairs is not None:
+            inner = np.flatnonzero(is_wanted & ~self.is_hub[cell_source] & ~self.is_hub[cell_city])
+            is_wanted[inner] = np.isin(cell_source[inner] * len(self.codes) + cell_city[inner], self.pairs)
+
+        unseen, missing = np.ones(len(cell_city), dtype=bool), np.count_nonzero(is_wanted)
+        frontier, distance = np.flatnonzero(cell_city == cell_source), 0
         stops = np.empty((len(frontier), 0), dtype=np.int64)
-        while len(frontier):
+        while len(frontier) and missing:
             unseen[frontier] = False
-            yield self._rows(frontier, distance, stops)
-            here = self.cell_city[frontier]
+            if len(found := frontier[is_wanted[frontier]]):
+                missing -= len(found)
+                yield self._rows(cell_source[found], cell_city[found], distance, stops[is_wanted[frontier]])
+            here = cell_city[frontier]
             parent, link = _ranges(self.first_link[here], self.first_link[here + 1])
             cells = frontier[parent] + self.link_target[link] - here[parent]
             new = np.flatnonzero(unseen[cells])
@@ -107,20 +130,25 @@ class _Search:
             first = new[np.sort(np.unique(cells[new], return_index=True)[1])]
             frontier, distance, stops = cells[first], distance + 1, stops[parent[first]]
             if self.with_stops:
-                stops = np.column_stack([stops, self.cell_city[frontier]])
-        yield self._rows(np.flatnonzero(unseen), NO_ROUTE, None)
+                stops = np.column_stack([stops, cell_city[frontier]])
+        if missing:
+            yield self._rows(cell_source[unseen & is_wanted], cell_city[unseen & is_wanted], NO_ROUTE, None)
+
+    def _encode(self, lists: pa.ListArray, field: str | None = None) -> np.ndarray:
+        """The code, made of unit and name, of each name in one list per unit; -1 if no unit has it."""
+        name_no = pc.index_in(lists.flatten().field(field) if field else lists.flatten(), self.names)
+        return pc.add(pc.multiply(pc.list_parent_indices(lists), len(self.names)), name_no).fill_null(-1).to_numpy()
 
-    def _encode(self, lists: pa.ListArray) -> np.ndarray:
-        """The code, made of unit and name, of each known name in one list per unit."""
-        name_no = pc.index_in(lists.flatten(), self.names)
-        return pc.add(pc.multiply(pc.list_parent_indices(lists), len(self.names)), name_no).drop_null().to_numpy()
+    def _number(self, lists: pa.ListArray, field: str | None = None) -> np.ndarray:
+        """The number of each named city; -1 if its unit lacks it."""
+        codes = self._encode(lists, field)
+        numbers = np.searchsorted(self.codes, codes).clip(max=len(self.codes) - 1)
+        return np.where(self.codes[numbers] == codes, numbers, -1)
 
     def _name(self, cities: np.ndarray) -> pa.Array:
         return self.names.take(self.name_of[cities])
 
-    def _rows(self, cells: np.ndarray, distance: int, stops: np.ndarray | None) -> pa.RecordBatch:
-        is_wanted = self.is_target[self.cell_city[cells]]
-        sources, cities = self.cell_source[cells[is_wanted]], self.cell_city[cells[is_wanted]]
+    def _rows(self, sources: np.ndarray, cities: np.ndarray, distance: int, stops: np.ndarray | None) -> pa.RecordBatch:
         rows = (
             self.keys.take(self.unit_of[cities])
             .append_column("source", self._name(sources))
@@ -132,4 +160,4 @@ class _Search:
         if stops is None:
             return rows.append_column("stops", pa.nulls(len(cities), pa.list_(self.names.type)))
         offsets = np.arange(len(cities) + 1, dtype=np.int32) * distance
-        return rows.append_column("stops", pa.ListArray.from_arrays(offsets, self._name(stops[is_wanted].ravel())))
+        return rows.append_column("stops", pa.ListArray.from_arrays(offsets, self._name(stops.ravel())))

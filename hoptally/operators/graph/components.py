@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,12 +18,14 @@ from hoptally.operators.graph.contraction import connected_labels
 from hoptally.operators.graph.edges import cities, label_ends, reverse
 from hoptally.operators.graph.legs import find_legs, hub_routes
 from hoptally.operators.graph.propagation import propagate
-from hoptally.operators.graph.regions import EDGES_PER_TASK, Regions
+from hoptally.operators.graph.regions import Regions
 from hoptally.operators.joins import lookup
 from hoptally.operators.partitioning import measured, task_count
 from hoptally.sources.scratch import materialize
 from hoptally.sources.tables import literal_table
 
+_EDGES_PER_BUCKET = 100_000
+
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """Group the cities that links join when followed in either direction."""
@@ -34,18 +37,23 @@ def weak_components(edges: DataFrame) -> DataFrame:
 def strong_components(regions: Regions) -> DataFrame:
     """Group the cities that can all reach one another.
 
-    A round trip leaves a region and enters it again only at hubs. Once it is known which hubs reach
-    which, each region can therefore be settled alone, with those routes added as shortcuts. Its
-    components are labelled with their smallest hub, if any, which joins them up across regions.
+    A round trip leaves a region and enters it again only at hubs. Once it is known which hubs belong
+    together, each small region can therefore be settled alone, with shortcuts between those. Its
+    components are labelled with their smallest hub, if any, which joins them up across regions. Large
+    regions are settled first, with the hubs, and with shortcuts for the routes through small regions.
     """
-    spark = regions.small.sparkSession
-    shortcuts = set(hub_routes(regions, find_legs(regions, literal_table(spark, [], "destination STRING"))))
-    hub_labels = [(hub, min(members)) for members in _kosaraju(shortcuts) for hub in members]
-    labels = _label_in_tasks(regions, shortcuts).union(literal_table(spark, hub_labels, "city STRING, label STRING"))
-    if regions.large is not None:
-        edges = regions.large.select("src", "dst").union(literal_table(spark, shortcuts, "src STRING, dst STRING"))
-        labels = labels.union(_label_by_joins(edges, regions.hubs))
-    return _name_components(labels)
+    spark, edge_schema = regions.small.sparkSession, "src STRING, dst STRING"
+    no_requests = literal_table(spark, [], "source STRING, destination STRING")
+    through_small = set(hub_routes(regions, find_legs(replace(regions, large=None), no_requests)))
+    if regions.large is None:
+        hub_labels = [(hub, min(members)) for members in _kosaraju(through_small) for hub in members]
+        settled = literal_table(spark, hub_labels, "city STRING, label STRING")
+    else:
+        edges = regions.large.select("src", "dst").union(literal_table(spark, through_small, edge_schema))
+        settled = _label_by_joins(edges, regions.hubs)
+        hub_labels = settled.where(regions.is_hub("city")).collect()
+    shortcuts = {link for hub, label in hub_labels for link in [(hub, label), (label, hub)]}
+    return _name_components(_label_in_tasks(regions, shortcuts).union(settled))
 
 
 def _name_components(membership: DataFrame) -> DataFrame:
@@ -65,7 +73,7 @@ def _label_in_tasks(regions: Regions, shortcuts: set[tuple[str, str]]) -> DataFr
             labels.update(dict.fromkeys(members - hubs, min(members & hubs or members)))
         return pa.table([pa.array(column, pa.string()) for column in (labels, labels.values())], ["city", "label"])
 
-    buckets = max(task_count(regions.small.sparkSession), regions.small.count() // EDGES_PER_TASK)
+    buckets = max(task_count(regions.small.sparkSession), regions.small.count() // _EDGES_PER_BUCKET)
     bucketed = regions.small.select(F.pmod(F.hash("region"), F.lit(buckets)).alias("bucket"), "src", "dst")
     return bucketed.groupBy("bucket").applyInArrow(label_bucket, "city STRING, label STRING")
 
@@ -101,12 +109,12 @@ def _kosaraju(edges: Iterable[tuple[str, str]]) -> Iterator[set[str]]:
 
 
 def _label_by_joins(edges: DataFrame, hubs: list[str]) -> DataFrame:
-    """Label the cities, other than `hubs`, of a graph of any size."""
+    """Label the cities of a graph of any size, with the smallest of the `hubs` in their component if any."""
     pivots = materialize(cities(edges).join(_pivots(edges), "city", "left"), "pivots")
     is_hub = F.col("city").isin(hubs)
     hub_labels = pivots.where(is_hub).groupBy("pivot").agg(F.min("city").alias("hub"))
     # There is at most one such label per hub.
-    labelled = pivots.where(~is_hub).join(F.broadcast(hub_labels), "pivot", "left")
+    labelled = pivots.join(F.broadcast(hub_labels), "pivot", "left")
     return labelled.select("city", F.coalesce("hub", "pivot", "city").alias("label"))
 
 

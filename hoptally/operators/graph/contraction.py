@@ -47,16 +47,21 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return merged.select("id", F.coalesce("merged_into", "label").alias("label"))
 
 
-def _merge_partition(batches: Iterable[pa.RecordBatch], edges_per_merge: int, pass_no: int) -> Iterator[pa.RecordBatch]:
+def in_portions(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables of about so many `rows`."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= edges_per_merge:
-            yield _merge(pa.Table.from_batches(held), pass_no)
+        if size >= rows:
+            yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:
-        yield _merge(pa.Table.from_batches(held), pass_no)
+        yield pa.Table.from_batches(held)
+
+
+def _merge_partition(batches: Iterable[pa.RecordBatch], edges_per_merge: int, pass_no: int) -> Iterator[pa.RecordBatch]:
+    return (_merge(edges, pass_no) for edges in in_portions(batches, edges_per_merge))
 
 
 def _merge(edges: pa.Table, pass_no: int) -> pa.RecordBatch:

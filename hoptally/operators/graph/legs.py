@@ -16,11 +16,14 @@ from hoptally.operators.graph.edges import NO_ROUTE, named_cities, reverse
 from hoptally.operators.graph.propagation import Search, propagate
 from hoptally.operators.graph.regions import Regions
 from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import task_count
+from hoptally.operators.partitioning import measured, task_count
 from hoptally.sources.scratch import ScratchTable, materialize
 
 PAIR = ["source", "destination"]
 
+# A region with more requests than this is packed once for each such share of them.
+REQUESTS_PER_ROW = 1 << 20
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -56,16 +59,19 @@ HOPS, HOPS_AND_STOPS = Measure(with_stops=False), Measure(with_stops=True)
 
 
 def find_legs(regions: Regions, wanted: DataFrame | None = None, measure: Measure = HOPS) -> DataFrame:
-    """Find and store at least the legs from the hubs to one another and to the `wanted` cities.
+    """Find and store the legs from the hubs to one another, and those that the `wanted` pairs may need.
 
-    `wanted` has a `destination` column; without it, every city is wanted. If it also has a `source`,
-    the legs from there to the hubs and to that destination are found too. A pair of hubs has one leg
-    for each region that connects them, and any other pair of different cities at most one.
+    These lead from a `source` to the hubs and to its own `destination`, and from the hubs to a destination,
+    so their number grows linearly with the pairs. Without `wanted`, they lead from the hubs to every city.
+    A leg from a hub may come more than once, and one from any other city to a different one at most once.
     """
-    legs = _legs_in_tasks(regions, wanted, measure)
-    if regions.large is not None:
-        legs = legs.unionByName(_legs_by_joins(regions, wanted, measure))
-    return materialize(legs, "legs")
+    return materialize(_legs(regions, wanted, measure), "legs")
+
+
+def find_hub_legs(regions: Regions) -> DataFrame:
+    """Find and store the hops of all legs that begin or end at a hub, searching from the hubs alone."""
+    inward = _legs(regions.reversed(), None, HOPS).toDF("destination", "source", "label")
+    return materialize(_legs(regions, None, HOPS).unionByName(inward.where(~regions.is_hub("source"))), "legs")
 
 
 def hub_routes(regions: Regions, legs: DataFrame) -> dict[tuple[str, str], int | tuple]:
@@ -81,28 +87,46 @@ def hub_routes(regions: Regions, legs: DataFrame) -> dict[tuple[str, str], int |
     return best
 
 
+def _legs(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:
+    legs = _legs_in_tasks(regions, wanted, measure)
+    return legs if regions.large is None else legs.unionByName(_legs_by_joins(regions, wanted, measure))
+
+
 def _legs_in_tasks(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:
-    """Pack each small region into a row with those of its cities that are wanted, and search it."""
-    members, hubs = regions.small.selectExpr("region", "array(src, dst) AS link"), string_array(regions.hubs)
-    lists = [F.flatten(F.collect_list("link")).alias("ends")]
-    if wanted is None:
-        lists.append(hubs.alias("sources"))
-    else:
-        named = wanted.unpivot([], wanted.columns, "role", "city").where(~regions.is_hub("city")).distinct()
-        members = members.unionByName(regions.locate(named, F.col("city")), allowMissingColumns=True)
-        for role, name in (("source", "sources"), ("destination", "targets")):
-            lists.append(F.concat(hubs, F.collect_list(F.when(F.col("role") == role, F.col("city")))).alias(name))
-
-    packed = members.repartition(task_count(members.sparkSession), "region").groupBy("region").agg(*lists)
-    found = distances_within(packed, ["region"], measure.with_stops).where(F.col("distance") != NO_ROUTE)
+    """Pack each small region into a row with the requests that concern it, and search it."""
+    hubs = string_array(regions.hubs)
+    by_region = regions.small.repartition(task_count(regions.small.sparkSession), "region").groupBy("region")
+    packed = by_region.agg(F.flatten(F.collect_list(F.array("src", "dst"))).alias("ends"), hubs.alias("sources"))
+    if wanted is not None:
+        pairs = F.coalesce("pairs", F.array())
+        packed = packed.join(_requests_by_region(regions, wanted), "region", "left").withColumns(
+            {"sources": F.concat(hubs, pairs["source"]), "targets": F.concat(hubs, pairs["destination"])}
+        )
+    found = distances_within(packed, ["region"], measure.with_stops, regions.hubs).where(F.col("distance") != NO_ROUTE)
     return found.select(*PAIR, measure.label(F.col("distance"), F.col("stops")).alias("label"))
 
 
+def _requests_by_region(regions: Regions, wanted: DataFrame) -> DataFrame:
+    """Bounded lists of each region's `pairs`. An end that lies in another region is null."""
+    located = regions.locate(wanted, F.col("source")).withColumnRenamed("region", "home")
+    located = regions.locate(located, F.col("destination"))
+    requests = located.selectExpr(
+        "stack(2, home, source, if(home = region, destination, NULL),"
+        " region, if(home = region, source, NULL), destination) AS (region, source, destination)"
+    ).distinct()
+    shares = requests.groupBy("region").agg(F.ceil(F.count("*") / REQUESTS_PER_ROW).alias("shares")).where("shares > 1")
+    if wanted.count() <= REQUESTS_PER_ROW:
+        shares = shares.limit(0)
+    share = F.pmod(F.hash(F.coalesce(*PAIR)), F.col("shares"))
+    by_share = lookup(requests, measured(shares, "shares"), ["region"]).groupBy("region", share)
+    return by_share.agg(F.collect_list(F.struct(*PAIR)).alias("pairs")).select("region", "pairs")
+
+
 def _legs_by_joins(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:
     """Search the large regions. Only the searches from and to the hubs cover them whole."""
     edges, hubs = regions.large, named_cities(regions.large.sparkSession, regions.hubs)
     from_hubs = propagate(*_leaving(edges, hubs, measure)).toDF(*PAIR, "label")
-    if wanted is None or "source" not in wanted.columns:
+    if wanted is None:
         return from_hubs
     to_hubs = propagate(*_arriving(edges, hubs, measure)).toDF("destination", "source", "label")
     inner_pairs = wanted.where(~regions.is_hub("source") & ~regions.is_hub("destination")).distinct()

@@ -25,8 +25,9 @@ from hoptally.sources.scratch import materialize
 CUT_HUBS = 64
 LEAST_HUB_LINKS = 32
 
-# The most edges that a region may have to be searched inside a task. Larger ones are searched by joins.
-EDGES_PER_TASK = 100_000
+# The most edges that a region may have to be searched inside a task, where they take about 100 MB as a row and
+# as much again as arrays. Larger ones are searched by joins.
+EDGES_PER_TASK = 1 << 21
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from hoptally.functions.columns import nested_literal, string_array
 from hoptally.operators.graph.edges import cities
-from hoptally.operators.graph.legs import HOPS, PAIR, Measure, find_legs, hub_routes
-from hoptally.operators.graph.propagation import propagate, smallest_labels
+from hoptally.operators.graph.legs import HOPS, PAIR, Measure, find_hub_legs, find_legs, hub_routes
+from hoptally.operators.graph.propagation import smallest_labels
 from hoptally.operators.graph.regions import EDGES_PER_TASK, Regions
+from hoptally.operators.graph.relaxation import relax
 from hoptally.operators.joins import lookup
 from hoptally.operators.partitioning import measured
 
@@ -32,7 +33,7 @@ def add_routes(regions: Regions, requests: DataFrame, measure: Measure = HOPS) -
     """
     legs = find_legs(regions, requests.select(*PAIR).dropna(), measure)
     direct = legs.where(~regions.is_hub("source")).where("source != destination").toDF(*PAIR, "direct")
-    routed = _add_hub_routes(regions, requests, legs, hub_routes(regions, legs), legs, measure)
+    routed = _add_hub_routes(regions, requests, legs, hub_routes(regions, legs), measure)
     routed = lookup(routed, direct, PAIR, keys_from=requests)
     return routed.select(*requests.columns, F.least("label", "direct").alias("label"))
 
@@ -42,15 +43,13 @@ def add_hops_via(regions: Regions, requests: DataFrame, landmarks: Sequence[str]
 
     Only the hubs are searched from, forwards and backwards, so more requests add no searches.
     """
-    last_legs = find_legs(regions, requests.select("destination").dropna())
-    first_legs = find_legs(regions.reversed(), requests.selectExpr("source AS destination").dropna())
-    hops, detours = hub_routes(regions, last_legs), {}
+    legs = find_hub_legs(regions)
+    hops, detours = hub_routes(regions, legs), {}
     for first, last in hops:
         by_landmark = (hops.get((first, via), inf) + hops.get((via, last), inf) for via in landmarks)
         if (fewest := min(by_landmark, default=inf)) < inf:
             detours[first, last] = fewest
-    first_legs = first_legs.toDF("destination", "source", "label")
-    return _add_hub_routes(regions, requests, first_legs, detours, last_legs, HOPS)
+    return _add_hub_routes(regions, requests, legs, detours, HOPS)
 
 
 def nearest_origins(edges: DataFrame, origins: Sequence[str], edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -68,7 +67,7 @@ def nearest_origins(edges: DataFrame, origins: Sequence[str], edges_per_task: in
     else:
         # Where joins are needed anyway, one search from all origins beats one from each hub.
         seeds = cities(edges).withColumn("label", _label_of(F.col("city"), start_labels)).dropna()
-        reached = propagate(edges, seeds, F.col("label") + hop_cost)
+        reached = relax(edges, seeds, hop_cost)
     origin = F.get(string_array(origins), F.expr(f"int(label % {hop_cost})"))
     return reached.select("city", origin.alias("origin"), F.expr(f"int(label div {hop_cost}) AS distance"))
 
@@ -88,7 +87,7 @@ def _spread_over_regions(regions: Regions, start_labels: dict[str, int], hop_cos
 
 
 def _add_hub_routes(
-    regions: Regions, requests: DataFrame, first_legs: DataFrame, middles: dict, last_legs: DataFrame, measure: Measure
+    regions: Regions, requests: DataFrame, legs: DataFrame, middles: dict, measure: Measure
 ) -> DataFrame:
     """Add the `label` of each request's best first leg, middle and last leg; equal ends get the empty route."""
     onward = defaultdict(dict)
@@ -103,8 +102,8 @@ def _add_hub_routes(
         connected = F.filter("lasts", lambda last: middle(last).isNotNull())
         return F.transform(connected, lambda last: measure.chain(first["label"], middle(last), last["label"]))
 
-    firsts = _hub_legs_by_city(regions, first_legs, city="source", hub="destination").toDF("source", "firsts")
-    lasts = _hub_legs_by_city(regions, last_legs, city="destination", hub="source").toDF("destination", "lasts")
+    firsts = _hub_legs_by_city(regions, legs, city="source", hub="destination").toDF("source", "firsts")
+    lasts = _hub_legs_by_city(regions, legs, city="destination", hub="source").toDF("destination", "lasts")
     routed = lookup(lookup(requests, firsts, ["source"]), lasts, ["destination"], keys_from=requests)
     best = F.array_min(F.flatten(F.transform("firsts", routes_starting_with)))
     label = F.when(F.expr("source = destination"), measure.stay()).otherwise(best)

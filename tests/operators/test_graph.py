@@ -4,12 +4,14 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from hoptally.operators.graph import legs
 from hoptally.operators.graph.all_pairs import distances_within
 from hoptally.operators.graph.components import strong_components, weak_components
 from hoptally.operators.graph.contraction import connected_labels
 from hoptally.operators.graph.legs import HOPS_AND_STOPS, find_legs
 from hoptally.operators.graph.propagation import propagate
 from hoptally.operators.graph.regions import Regions
+from hoptally.operators.graph.relaxation import relax
 from hoptally.operators.graph.routing import add_hops_via, add_routes, nearest_origins
 from hoptally.sources.scratch import materialize
 from hoptally.sources.tables import literal_table
@@ -90,8 +92,20 @@ def test_nearest_origins(spark, limit):
 def test_only_hubs_and_requested_cities_are_searched_for(spark):
     regions = Regions.of(edge_table(spark, hub_graph(1)), HUBS)
     assert {leg.source for leg in find_legs(regions).collect()} == set(HUBS)
-    legs = find_legs(regions, literal_table(spark, [("0", "0 a")], "source STRING, destination STRING")).collect()
-    assert {leg.source for leg in legs} <= {"0", *HUBS} and {leg.destination for leg in legs} <= {"0 a", *HUBS}
+    found = find_legs(regions, literal_table(spark, [("0", "0 a")], "source STRING, destination STRING")).collect()
+    assert {leg.source for leg in found} <= {"0", *HUBS} and {leg.destination for leg in found} <= {"0 a", *HUBS}
+
+
+@pytest.mark.parametrize(("side", "requests_per_row"), [(160, legs.REQUESTS_PER_ROW), (20, 50)])
+def test_a_grid_without_hubs_stores_one_leg_per_trip(spark, monkeypatch, side, requests_per_row):
+    monkeypatch.setattr(legs, "REQUESTS_PER_ROW", requests_per_row)
+    cells, draw = list(product(range(side), repeat=2)), random.Random(0)
+    steps = [((x, y), to) for x, y in cells for to in [(x + 1, y), (x, y + 1)] if max(to) < side]
+    regions = Regions.of(edge_table(spark, Graph((str(a), str(b)) for a, b in steps).undirected()))
+    trips = {tuple(draw.sample(cells, 2)) for _ in range(200)}
+    requests = literal_table(spark, [(str(a), str(b)) for a, b in trips], "source STRING, destination STRING")
+    expected = [(str(a), str(b), abs(a[0] - b[0]) + abs(a[1] - b[1])) for a, b in trips]
+    assert bag(find_legs(regions, requests)) == bag(expected)
 
 
 def test_lesser_junctions_are_cut_too_so_that_regions_stay_small(spark):
@@ -117,6 +131,15 @@ def test_propagation_returns_only_improvements_however_far_they_reach(spark):
     assert bag(improved) == bag((str(n), n) for n in range(20))
 
 
+@pytest.mark.parametrize("edges_per_task", [30, 1000])
+def test_relaxation_is_exact_however_little_a_task_sees(spark, edges_per_task):
+    graph = hub_graph(1)
+    edges = materialize(edge_table(spark, graph).repartition(4), "edges")
+    seeds = literal_table(spark, [("H1", 0)], "city STRING, label INT")
+    expected = [(city, 10 * (len(route) - 1)) for city, route in graph.routes("H1").items()]
+    assert bag(relax(edges, seeds, hop_cost=10, edges_per_task=edges_per_task)) == bag(expected)
+
+
 @REGION_LIMITS
 def test_strong_components(spark, limit):
     graph = hub_graph(6)
