@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoptally.functions.routes import edge_ends, path_text
@@ -11,9 +11,10 @@ from hoptally.operators.joins import lookup
 from hoptally.operators.partitioning import measured
 from hoptally.operators.ranking import top_k
 from hoptally.plans.distances.changes import DISTANCE_KEY, DISTANCE_SCHEMA, DISTANCE_TABLE
-from hoptally.plans.networks.messages import current_graphs, sift_messages, valid_messages
+from hoptally.plans.networks.messages import MESSAGE_ORDER, current_graphs, sift_messages, valid_messages
 from hoptally.sources.files import write_parquet
-from hoptally.sources.stored_table import StoredTable
+from hoptally.sources.scratch import materialize
+from hoptally.sources.stored_table import StoredTable, rows_folder
 
 NETWORK = ["network_id"]
 
@@ -24,17 +25,37 @@ def current_distances(messages: DataFrame) -> DataFrame:
 
 
 def refresh_distances(
-    messages: DataFrame, folder: str, table_name: str = DISTANCE_TABLE, start_from: str | None = None
+    messages: DataFrame,
+    folder: str,
+    table_name: str = DISTANCE_TABLE,
+    start_from: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Replace the rows of every network that has a valid message, and return the whole table.
+    """Replace the rows of every network that has a newer valid message, and return the whole table.
 
     The table lives under `folder`. If absent, it is created empty or from the files at `start_from`.
     Messages are checked first: malformed ones are reported in `<folder>/malformed` and change nothing.
+    Rows are stored with the time and id of their message, so late and redelivered ones change nothing either.
     """
     graphs, malformed = sift_messages(messages)
+    schema = f"{DISTANCE_SCHEMA}, sent_at TIMESTAMP_NTZ, message_id BIGINT"
+    table = StoredTable.open(messages.sparkSession, table_name, folder, schema, start_from, buckets)
     write_parquet(malformed, f"{folder}/malformed")
-    table = StoredTable.open(messages.sparkSession, table_name, folder, DISTANCE_SCHEMA, start_from)
-    return table.replace_keys(NETWORK, graphs, distances_within(graphs, NETWORK))
+    newer = materialize(newer_graphs(graphs, table.read_around(graphs)), "graphs")
+    return table.replace_keys(NETWORK, newer, distances_within(newer, [*NETWORK, *MESSAGE_ORDER])).drop(*MESSAGE_ORDER)
+
+
+def newer_graphs(graphs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `graphs` whose message is later than that of any of their network's `stored` rows."""
+    version = F.struct(*MESSAGE_ORDER)
+    versions = stored.select(*NETWORK, *MESSAGE_ORDER).dropna().distinct()
+    compared = graphs.join(versions.groupBy(*NETWORK).agg(F.max(version).alias("in_force")), NETWORK, "left")
+    return compared.where(F.col("in_force").isNull() | (version > F.col("in_force"))).drop("in_force")
+
+
+def read_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that `refresh_distances` keeps under `folder`, from any session."""
+    return spark.read.schema(DISTANCE_SCHEMA).parquet(rows_folder(folder)).select(*DISTANCE_KEY, "distance")
 
 
 def store_shortest_paths(messages: DataFrame, destination: str) -> DataFrame:

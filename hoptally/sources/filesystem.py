@@ -26,6 +26,12 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return folder.toString()
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside `folder`; none if it does not exist."""
+    filesystem, path = hadoop_path(spark, folder)
+    return [child.getPath().getName() for child in filesystem.listStatus(path)] if filesystem.exists(path) else []
+
+
 def completed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The ascending numbers N for which a write to `<folder>/<prefix>N` ran to its end."""
     filesystem, pattern = hadoop_path(spark, f"{folder}/{prefix}*/_SUCCESS")

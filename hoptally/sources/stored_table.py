@@ -1,87 +1,138 @@
-"""A named Parquet table whose whole content changes in one step."""
+"""A named Parquet table in which a change rewrites only the partitions that it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hoptally.operators.joins import lookup
-from hoptally.sources.files import write_parquet
-from hoptally.sources.filesystem import completed_numbers, qualified
+from hoptally.operators.partitioning import estimated_bytes
+from hoptally.sources.files import replacing_writer
+from hoptally.sources.filesystem import child_names, qualified
 from hoptally.sources.tables import literal_table
 
-_VERSION = "version-"
+LEAST_BUCKETS = 8
+BUCKET_BYTES = 256 << 20
+
+# The partition column's name ends with the number of buckets, so that the files alone define the table.
+_BUCKET = "bucket_of_"
+
+
+def rows_folder(folder: str) -> str:
+    """Where the table that lives under `folder` has its Parquet files."""
+    return f"{folder}/rows"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A catalog table that points at the newest `version-N` folder under `folder`.
+    """A catalog table that is partitioned into `buckets` by a hash of its first column.
 
-    Spark cannot overwrite Parquet files that it is reading, so each change goes to the next
-    folder and the catalog is switched once that write is complete. Readers never see half a
-    change, and a run that dies leaves the table as it was. There must be one writer at a time.
-    Earlier versions stay until the owner's retention policy removes them.
-
-    Every change rewrites the table, which suits large batches. For a steady flow of small ones,
-    the streaming jobs write only what changed.
+    Changes use Spark's dynamic partition overwrite: new files replace a bucket's old ones when the whole
+    write has succeeded, so a failed write leaves the table as it was. There must be one writer at a time,
+    and a read must not overlap a change.
     """
 
     spark: SparkSession
     name: str
     folder: str
+    buckets: int
 
     @classmethod
     def open(
-        cls, spark: SparkSession, name: str, folder: str, schema: str, start_from: str | None = None
+        cls,
+        spark: SparkSession,
+        name: str,
+        folder: str,
+        schema: str,
+        start_from: str | None = None,
+        buckets: int | None = None,
     ) -> StoredTable:
-        """Reuse the table if the catalog or `folder` has it, else create it.
+        """Reuse the table if `folder` has it, else create it. A `name` that stands for another folder is refused.
 
-        A new table is empty, or is loaded with the Parquet files at `start_from`. These are read where
-        they lie until the first change, and are never modified.
+        A new table is empty, or is loaded with the Parquet files at `start_from`, which are never modified.
+        Unless told, it gets as many `buckets` as suit the size of those files.
         """
-        table = cls(spark, name, qualified(spark, folder))
-        if not spark.catalog.tableExists(name):
-            if newest := table._newest_version():
-                location = table._location(newest)
-            elif start_from:
-                location = qualified(spark, start_from)
-            else:
-                location = table._write_next_version(literal_table(spark, [], schema))
-            spark.catalog.createTable(name, path=location, source="parquet", schema=StructType.fromDDL(schema))
+        folder = qualified(spark, folder)
+        location, is_registered = rows_folder(folder), spark.catalog.tableExists(name)
+        if is_registered and (other := _location(spark, name)) != location:
+            raise ValueError(f"Table {name} is stored at {other}, not at {location}")
+
+        stored = child_names(spark, location)
+        counts = [int(child.removeprefix(_BUCKET).partition("=")[0]) for child in stored if child.startswith(_BUCKET)]
+        if counts or "_SUCCESS" in stored:
+            table = cls(spark, name, folder, counts[0] if counts else buckets or LEAST_BUCKETS)
+        else:
+            first = spark.read.schema(schema).parquet(start_from) if start_from else literal_table(spark, [], schema)
+            table = cls(spark, name, folder, buckets or max(LEAST_BUCKETS, estimated_bytes(first) // BUCKET_BYTES))
+            replacing_writer(table._bucketed(first), [table._bucket_column]).parquet(location)
+        if is_registered:
+            return cls(spark, name, folder, int(spark.table(name).columns[-1].removeprefix(_BUCKET)))
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schema}, {table._bucket_column} INT) USING parquet"
+            f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({table._bucket_column}) LOCATION :location",
+            args={"name": name, "location": location},
+        )
+        spark.catalog.recoverPartitions(name)
         return table
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).drop(self._bucket_column)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those buckets in which the `keys` belong."""
+        return self._read_buckets(self._buckets_of(keys))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from the table itself, its content; return that."""
-        location = self._write_next_version(rows.to(self.read().schema))
-        self.spark.sql(
-            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-            args={"name": self.name, "location": location},
-        )
-        return self.read()
+        return self._overwrite(range(self.buckets), rows)
 
     def replace_keys(self, key: Sequence[str], keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Remove the rows whose `key` is among the distinct `keys`, add `rows` and return the result."""
-        stored = self.read()
-        untouched = lookup(stored, keys.select(*key), key, "left_anti")
-        return self.replace(untouched.unionByName(rows.select(*stored.columns)))
+        """Remove the rows whose `key` is among the distinct `keys`, add `rows` of those keys and return the result.
+
+        The key includes the table's first column. Columns that `rows` lack are null.
+        """
+        touched = self._buckets_of(keys)
+        staying = lookup(self._read_buckets(touched), keys.select(*key), key, "left_anti")
+        return self._overwrite(touched, staying.unionByName(rows, allowMissingColumns=True)) if touched else self.read()
 
     def clear(self) -> DataFrame:
         """Remove every row and keep the table defined."""
         return self.replace(self.read().limit(0))
 
-    def _newest_version(self) -> int:
-        return max(completed_numbers(self.spark, self.folder, _VERSION), default=0)
+    @property
+    def _bucket_column(self) -> str:
+        return f"{_BUCKET}{self.buckets}"
+
+    def _bucket(self, column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._bucket_column, self._bucket(rows[0])).hint("rebalance", self._bucket_column)
+
+    def _buckets_of(self, keys: DataFrame) -> list[int]:
+        first = self.read().schema[0]
+        return keys.select(F.collect_set(self._bucket(F.col(first.name).cast(first.dataType)))).first()[0]
+
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        wanted = f"{self._bucket_column} IN ({', '.join(map(str, buckets))})" if buckets else "false"
+        return self.spark.table(self.name).where(wanted).drop(self._bucket_column)
+
+    def _overwrite(self, buckets: Iterable[int], rows: DataFrame) -> DataFrame:
+        location, written = rows_folder(self.folder), Observation()
+        bucketed = self._bucketed(rows.to(self.read().schema))
+        observed = bucketed.observe(written, F.collect_set(self._bucket_column).alias("buckets"))
+        observed.write.insertInto(self.name, overwrite=True)
+        # A dynamic overwrite leaves alone the partitions for which it has no rows.
+        emptied = {f"{self._bucket_column}={bucket}" for bucket in {*buckets} - {*written.get.get("buckets", ())}}
+        for partition in emptied.intersection(child_names(self.spark, location)):
+            replacing_writer(literal_table(self.spark, [], self.read().schema)).parquet(f"{location}/{partition}")
+        self.spark.catalog.refreshTable(self.name)
+        return self.read()
 
-    def _location(self, version: int) -> str:
-        return f"{self.folder}/{_VERSION}{version}"
 
-    def _write_next_version(self, rows: DataFrame) -> str:
-        location = self._location(self._newest_version() + 1)
-        write_parquet(rows, location)
-        return location
+def _location(spark: SparkSession, name: str) -> str:
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": name})
+    return qualified(spark, details.where("col_name = 'Location'").first().data_type)

@@ -1,6 +1,7 @@
 """The graph messages here, damaged ones included, are made up for the tests."""
 
 import json
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from tests.odd_tables import graph_body
 from tests.support import at, bag, folder_text, input_table
 
 
-def messages(spark, *graphs):
-    return input_table(spark, "route_messages", [(n, at(n), 1, graph_body(graph)) for n, graph in enumerate(graphs)])
+def messages(spark, *graphs, first=0):
+    rows = [(n, at(n), 1, graph_body(graph)) for n, graph in enumerate(graphs, first)]
+    return input_table(spark, "route_messages", rows)
 
 
 def as_dict(distances):
@@ -48,9 +50,10 @@ def test_distances_of_known_graphs(spark, graph, cities, expected):
 
 def test_a_new_graph_leaves_no_stale_rows_and_a_malformed_one_changes_nothing(spark, tmp_path):
     def refresh(*graphs):
-        return as_dict(refresh_distances(messages(spark, *graphs), str(tmp_path), table))
+        sent = messages(spark, *graphs, first=next(clock))
+        return as_dict(refresh_distances(sent, str(tmp_path), table))
 
-    table, malformed = scratch_name("paths"), ["", "A->B,", "A", "A->B->C"]
+    table, malformed, clock = scratch_name("paths"), ["", "A->B,", "A", "A->B->C"], count(step=10)
     refresh("A->B")
     expected = {("X", "X"): 0, ("X", "Y"): 1, ("Y", "X"): -1, ("Y", "Y"): 0}
     assert refresh("X->Y") == refresh(*malformed) == as_dict(spark.table(table)) == expected
@@ -58,6 +61,13 @@ def test_a_new_graph_leaves_no_stale_rows_and_a_malformed_one_changes_nothing(sp
     assert bag(reported) == bag((graph_body(graph), "bad_edge") for graph in malformed)
 
 
+def test_a_late_message_does_not_roll_a_network_back(spark, tmp_path):
+    newest = refresh_distances(messages(spark, "A->B", first=5), str(tmp_path), scratch_name("paths"))
+    rows, files = as_dict(newest), newest.inputFiles()
+    later_run = refresh_distances(messages(spark, "X->Y", first=4), str(tmp_path), scratch_name("paths"))
+    assert (as_dict(later_run), later_run.inputFiles()) == (rows, files)
+
+
 @pytest.mark.parametrize("apply_changes", [upsert_rows, delete_keys, merge_changes])
 def test_applying_the_same_changes_again_has_no_effect(spark, odd_tables, stored, apply_changes):
     changes, before = load_table(spark, odd_tables, "distance_changes"), bag(stored.read())

@@ -71,6 +71,26 @@ def test_clearing_keeps_the_table_and_the_files_it_started_from(spark, tmp_path)
     spark.range(5).write.parquet(start)
     table = StoredTable.open(spark, scratch_name("numbers"), str(tmp_path / "table"), "id BIGINT", start_from=start)
     assert table.read().count() == 5
-    assert table.clear().count() == 0 and spark.table(table.name).columns == ["id"]
+    assert table.clear().count() == 0 and table.read().columns == ["id"] and spark.table(table.name).isEmpty()
     spark.sql(f"DROP TABLE {table.name}")
     assert spark.read.parquet(start).count() == 5
+
+
+def test_a_change_rewrites_only_its_own_bucket(spark, table):
+    before = set(local_files(table.replace(spark.range(1000))))
+    put = spark.range(1000, 1001)
+    after = set(local_files(table.replace_keys(["id"], put, put)))
+    assert len({file.parent for file in before}) == table.buckets
+    assert len({file.parent for file in before ^ after}) == 1 and not any(file.exists() for file in before - after)
+    assert bag(table.read()) == bag(spark.range(1001))
+
+
+def test_deleting_the_last_row_of_a_bucket_empties_it(spark, table):
+    table.replace(spark.range(4))
+    assert bag(table.replace_keys(["id"], spark.range(3), spark.range(0))) == bag([(3,)])
+
+
+def test_one_name_never_serves_two_folders(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="is stored at"):
+        StoredTable.open(spark, table.name, str(tmp_path / "other"), "id BIGINT")
+    assert not (tmp_path / "other").exists()
