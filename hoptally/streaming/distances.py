@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from hoptally.operators.graph.all_pairs import distances_within
 from hoptally.operators.graph.edges import NO_ROUTE, cities, usable_edges
-from hoptally.operators.graph.propagation import propagate
-from hoptally.operators.graph.routing import nearest_origins
+from hoptally.operators.graph.relaxation import relax
 from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import estimated_bytes
 from hoptally.plans.distances.changes import DISTANCE_KEY, DISTANCE_SCHEMA, deciding_changes
-from hoptally.plans.networks.distances import NETWORK
-from hoptally.plans.networks.messages import MESSAGE_ORDER, sift_messages
-from hoptally.sources.scratch import materialize
+from hoptally.plans.networks.distances import NETWORK, newer_graphs
+from hoptally.plans.networks.messages import sift_messages
 from hoptally.sources.tables import SCHEMAS
 from hoptally.streaming.job import StreamJob
 from hoptally.streaming.sinks import AppendTable, UpsertTable
@@ -35,10 +32,7 @@ def distance_refresh(messages: DataFrame, folder: str) -> StreamJob:
     def refresh(batch: DataFrame, batch_id: int) -> None:
         latest, malformed = sift_messages(batch)
         reports.append(malformed, batch_id)
-        version = F.struct(*MESSAGE_ORDER)
-        in_force = graphs.read(before=batch_id, keys=latest).select(*NETWORK, version.alias("in_force"))
-        newer = latest.join(in_force, NETWORK, "left").where(F.col("in_force").isNull() | (version > F.col("in_force")))
-        newer = graphs.upsert(newer.drop("in_force"), batch_id)
+        newer = graphs.upsert(newer_graphs(latest, graphs.read(before=batch_id, keys=latest)), batch_id)
         table.upsert(distances_within(newer, ["network_id", "message_id"]), batch_id)
 
     return StreamJob(messages, folder, refresh, table.read)
@@ -66,35 +60,24 @@ def most_requested_source(trips: DataFrame) -> str | None:
     return top.source if top else None
 
 
-def origin_distances(links: DataFrame, origin: str | None, folder: str, rebuild_share: float = 0.1) -> StreamJob:
+def origin_distances(links: DataFrame, origin: str | None, folder: str) -> StreamJob:
     """Keep every city's hops from `origin`, or -1, while links are added.
 
     New links can only shorten routes. A batch therefore searches onwards from just the cities that
-    its links bring closer, and writes only new cities and changed distances. A batch that brings
-    `rebuild_share` or more of all links, as in a backfill, would change most of them hop by hop, so
-    it searches the whole graph at once instead. That costs a bounded multiple of the batch's size.
+    its links bring closer, and writes only new cities and changed distances.
     """
     edges = AppendTable(links.sparkSession, f"{folder}/edges", "src STRING, dst STRING")
     table = UpsertTable(links.sparkSession, f"{folder}/distances", "city STRING, distance INT", ["city"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         added = edges.append(usable_edges(batch), batch_id)
-        graph, stored = edges.read(before=batch_id + 1), table.read(before=batch_id)
-        if estimated_bytes(added) >= rebuild_share * estimated_bytes(graph):
-            reached = nearest_origins(graph, [] if origin is None else [origin]).drop("origin")
-            closer = reached.join(stored, ["city", "distance"], "left_anti")
-        else:
-            stored = materialize(stored, "distances")
-            closer = _search_onwards(graph, added, stored, origin)
-        newcomers = cities(added).join(stored, "city", "left_anti").withColumn("distance", F.lit(NO_ROUTE))
-        table.upsert(closer.union(newcomers).groupBy("city").agg(F.max("distance").alias("distance")), batch_id)
+        # A city's current distance is its smallest, so superseded ones do no harm and need not be merged away.
+        stored = table.read_unmerged(before=batch_id)
+        known = stored.where(F.col("distance") != NO_ROUTE).toDF("city", "label")
+        at_origin = cities(added).where(F.col("city") == origin).withColumn("label", F.lit(0))
+        over_added = lookup(added, known.toDF("src", "label"), ["src"], "inner").selectExpr("dst", "label + 1")
+        closer = relax(edges.read(before=batch_id + 1), at_origin.union(over_added), known=known)
+        newcomers = lookup(cities(added), stored, ["city"], "left_anti").withColumn("label", F.lit(NO_ROUTE))
+        table.upsert(closer.union(newcomers).groupBy("city").agg(F.expr("int(max(label)) AS distance")), batch_id)
 
     return StreamJob(links, folder, update, table.read)
-
-
-def _search_onwards(graph: DataFrame, added: DataFrame, stored: DataFrame, origin: str | None) -> DataFrame:
-    """The `city, distance` rows that the `added` edges improve on the `stored` ones."""
-    known = stored.where(F.col("distance") != NO_ROUTE).toDF("city", "label")
-    at_origin = cities(added).where(F.col("city") == origin).withColumn("label", F.lit(0))
-    over_added = lookup(added, known.toDF("src", "label"), ["src"], "inner").selectExpr("dst", "label + 1")
-    return propagate(graph, at_origin.union(over_added), F.col("label") + 1, known=known).toDF("city", "distance")

@@ -80,6 +80,17 @@ class UpsertTable:
         """The content, or just that of the distinct `keys`, as the batches before `before` left it."""
         return self._merge(before, before, keys)
 
+    def read_unmerged(self, before: float = inf) -> DataFrame:
+        """The content along with rows that recent batches replaced, which takes no shuffle."""
+        snapshot, batches = self._live_folders(before, before)
+        return _read(self.spark, self.schema, [*snapshot, *batches])
+
+    def _live_folders(self, snapshot_before: float, before: float) -> tuple[list[str], list[str]]:
+        """The newest snapshot, if there is one, and the batches since."""
+        newest = [n for n in completed_numbers(self.spark, self.folder, _SNAPSHOT) if n < snapshot_before][-1:]
+        batches = _batch_folders(self.spark, self.folder, after=max(newest, default=-inf), before=before)
+        return list(map(self._snapshot_folder, newest)), batches
+
     def _snapshot_folder(self, batch_id: int) -> str:
         return f"{self.folder}/{_SNAPSHOT}{batch_id}"
 
@@ -88,8 +99,7 @@ class UpsertTable:
             rows = _read(self.spark, schema, folders)
             return rows if keys is None else _match(rows, keys, self.key, "left_semi")
 
-        snapshots = [n for n in completed_numbers(self.spark, self.folder, _SNAPSHOT) if n < snapshot_before]
-        batches = _batch_folders(self.spark, self.folder, after=max(snapshots, default=-inf), before=before)
+        snapshot, batches = self._live_folders(snapshot_before, before)
         recent = read(f"{self.schema}, _batch BIGINT", batches)
         columns, last_writes = recent.columns[:-1], recent.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
         if len(batches) > 1 and self.one_row_per_key:
@@ -97,10 +107,18 @@ class UpsertTable:
             recent = recent.groupBy(*self.key).agg(*values)
         elif len(batches) > 1:
             recent = _match(recent, last_writes, [*self.key, "_batch"], "left_semi")
-        if not snapshots:
+        if not snapshot:
             return recent.select(*columns)
-        snapshot = read(self.schema, [self._snapshot_folder(snapshots[-1])])
-        return _match(snapshot, last_writes, self.key, "left_anti").union(recent.select(*columns))
+        return _match(read(self.schema, snapshot), last_writes, self.key, "left_anti").union(recent.select(*columns))
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of an `UpsertTable` that a retention policy may remove.
+
+    The snapshot before the newest stays, with the batches since, because the newest one's batch may be replayed.
+    """
+    *old, needed, _ = [-inf, -inf, *completed_numbers(spark, folder, _SNAPSHOT)]
+    return [f"{folder}/{_SNAPSHOT}{n}" for n in old[2:]] + _batch_folders(spark, folder, before=needed + 1)
 
 
 def _match(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]) -> DataFrame:

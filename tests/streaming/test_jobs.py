@@ -113,13 +113,13 @@ def test_older_and_malformed_graphs_leave_the_table_alone(spark, tmp_path):
 
 
 def test_small_batches_of_links_write_only_what_changes(spark, tmp_path):
-    def always_incremental(links, folder):
-        return distances.origin_distances(links, "A", folder, rebuild_share=2)
+    def distances_from_a(links, folder):
+        return distances.origin_distances(links, "A", folder)
 
     def add(*links):
         return dict(feed.deliver(*((0, *link) for link in links)).keys())
 
-    feed = Feed(spark, tmp_path, "route_links", always_incremental)
+    feed = Feed(spark, tmp_path, "route_links", distances_from_a)
     assert add("BC", "CD", "DE") == {"B": -1, "C": -1, "D": -1, "E": -1}
     assert add("AB") == {"A": 0, "B": 1, "C": 2, "D": 3, "E": 4}
     assert add("AD", "AB", "FA") == {"A": 0, "B": 1, "C": 2, "D": 1, "E": 2, "F": -1}

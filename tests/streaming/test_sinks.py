@@ -1,7 +1,7 @@
 import pytest
 
 from hoptally.sources.tables import literal_table
-from hoptally.streaming.sinks import AppendTable, UpsertTable
+from hoptally.streaming.sinks import AppendTable, UpsertTable, superseded_folders
 from tests.support import bag
 
 SCHEMA = "key STRING, value INT"
@@ -32,3 +32,14 @@ def test_the_last_batch_wins_for_each_key_across_snapshots(spark, tmp_path, rows
         assert bag(table.read()) == bag(rows(content))
     keys = literal_table(spark, [(None,), ("a",)], "key STRING")
     assert bag(table.read(keys=keys)) == bag(rows({None: 5, "a": None}))
+
+
+def test_superseded_folders_are_needed_neither_by_readers_nor_by_a_replay(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    assert superseded_folders(spark, str(tmp_path)) == []
+    for batch_id in range(6):
+        table.upsert(literal_table(spark, [(str(batch_id), batch_id)], SCHEMA), batch_id)
+    expired = {folder.rpartition("/")[2] for folder in superseded_folders(spark, str(tmp_path))}
+    assert expired == {"snapshot-1", "batch-0", "batch-1", "batch-2", "batch-3"}
+    in_use = {file.split("/")[-2] for rows in (table.read(), table.read(before=5)) for file in rows.inputFiles()}
+    assert in_use.isdisjoint(expired)
