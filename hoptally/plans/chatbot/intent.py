@@ -2,20 +2,75 @@
 
 from __future__ import annotations
 
+import re
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import once
 from hoptally.functions.text import tokens
 from hoptally.operators.classifier import TermClassifier, is_held_out
+from hoptally.sources.tables import literal_table
 
 CONFIDENCE_THRESHOLD = 0.40
 
+# The bot's sample utterances, with X and Y for cities. They teach it wordings that no user has been labelled on.
+SAMPLE_UTTERANCES = {
+    "distance": """what is the distance from X to Y; what is the distance from X; what is the distance; distance;
+        distance from X; distance X to Y; distance between X and Y; how far is it from X to Y; how far is Y from X;
+        how far is Y; I am in X how far away is Y; how far apart are X and Y; is Y far from X; how close is X to Y;
+        is X near Y; how many stops to Y from X; X to Y how many stops; how many hops between X and Y;
+        how many miles is it from X to Y; how many kilometres from X to Y; km from X to Y; number of hops from X to Y;
+        how many changes to reach Y from X; what is the shortest route from X to Y; shortest way between X and Y;
+        shortest path X to Y; quickest route to Y from X; how long is the trip from X to Y;
+        length of the journey from X to Y; what separates X from Y; how do I get from X to Y""",
+    "other": """; hm; wait; no; yes; not sure; help; cancel; good morning; what time is it; what is the weather in X;
+        book a seat from X to Y; book a trip from X to Y; buy a ticket to Y; how much is a ticket from X to Y;
+        what is the price from X to Y; when is the next train from X to Y; how far ahead can I book;
+        how many bags can I take; how long is a pass valid; do you sell long distance tickets; where is my order;
+        I want to talk to someone; is there a hotel in X; how do I get a refund""",
+}
+# However many turns are labelled, the samples together weigh at least this share of them.
+SAMPLE_SHARE = 0.25
+
+_IS_LABELLED = "intent IN ('distance', 'other')"
+
 
 def _words_and_pairs(words: Column) -> Column:
-    """A hash of each distinct word and neighbouring pair; the first and last word also pair with the text's edge."""
+    """A hash of each distinct word, of its beginning, which survives most typos, and of each neighbouring pair.
+
+    The first and last word also pair with the text's edge.
+    """
+    stems = F.transform(words, lambda word: F.substring(word, 1, 4))
     pairs = F.zip_with(F.array_prepend(words, ""), F.array_append(words, ""), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.transform(F.concat(words, pairs), lambda term: F.hash(term)))
+    return F.array_distinct(F.transform(F.concat(words, stems, pairs), lambda term: F.hash(term)))
+
+
+def _words(text: str) -> Column:
+    return once(tokens(F.coalesce(text, F.lit(""))))
+
+
+def _fit(examples: DataFrame, weight: str = "1") -> TermClassifier:
+    terms, asks_distance = _words_and_pairs(F.col("words")), F.col("intent") == "distance"
+    return TermClassifier.fit(examples, terms, asks_distance, slots=1 << 14, penalty=1e-3, weight=weight)
+
+
+def mark_questions(turns: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Add to `text, intent` rows whether each `asks_distance`, as learned from the labelled ones and the samples."""
+    # With ever different names in it, a sample can be recognized only by its wording.
+    names = count()
+    samples = [
+        (re.sub("[XY]", lambda _: str(next(names)), text), intent)
+        for intent, texts in SAMPLE_UTTERANCES.items()
+        for text in texts.split(";") * 8
+    ]
+    labelled = turns.where(_IS_LABELLED).selectExpr("text", "intent", "1D AS weight")
+    weight = max(1.0, SAMPLE_SHARE * labelled.count() / len(samples))
+    examples = labelled.union(literal_table(turns.sparkSession, [(*row, weight) for row in samples], labelled.schema))
+    classifier = _fit(examples.withColumn("words", _words("text")), "weight")
+    scored = turns.withColumn("words", _words("text"))
+    return scored.select(*turns.columns, (classifier.probability() >= threshold).alias("asks_distance"))
 
 
 def score_intents(questions: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
@@ -28,11 +83,9 @@ def score_intents(questions: DataFrame, threshold: float = CONFIDENCE_THRESHOLD)
         questions.select("question_id", "utterance", "intent")
         .distinct()
         .withColumn("held_out", is_held_out(F.col("question_id")))
-        .withColumn("words", once(tokens(F.coalesce("utterance", F.lit("")))))
+        .withColumn("words", _words("utterance"))
     )
-    examples = turns.where("intent IN ('distance', 'other') AND NOT held_out")
-    terms, asks_distance = _words_and_pairs(F.col("words")), F.col("intent") == "distance"
-    classifier = TermClassifier.fit(examples, terms, asks_distance, slots=1 << 14, penalty=1e-3)
+    classifier = _fit(turns.where(f"{_IS_LABELLED} AND NOT held_out"))
     predicted = F.when(F.col("score") >= threshold, "distance").otherwise("other")
     scored = turns.select("question_id", "held_out", classifier.probability().alias("score"))
     return scored.withColumn("predicted", predicted)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import empty_as_null, once
-from hoptally.functions.text import casefold
+from hoptally.functions.text import casefold, is_stop_word
 from hoptally.operators.joins import lookup
 from hoptally.operators.ordered import OrderedGroups
 from hoptally.plans.chatbot.answers import IDLE_SECONDS, TURN_ORDER, look_up_distances
+from hoptally.plans.chatbot.intent import mark_questions
 from hoptally.sources.scratch import materialize
 
 SLOTS = ("source", "destination")
@@ -19,24 +20,33 @@ SLOTS = ("source", "destination")
 # The bot prompts for a missing city, source first, and repeats the prompt twice before it gives up.
 TRIES_PER_SLOT = 3
 
-_GREETING = r"\A(?:(?:hi|hello|hey|ok|okay|sorry|please|quick (?:one|question))[,:!]? )+"
-_SIGN_OFF = r"(?:[ ?!.,]|\b(?:please|thanks|thank you|today|now)\b)++\z"
-_ASKS_DISTANCE = r"(?i)(?<!long.)\bdist\w?n[cs]e\b|\bhow far\b(?! ahead)|\bmany (?:stops|hops|changes)\b"
+LONGEST_NAME_WORDS = 4
 
-# Ways to name the two cities, tried in order. An empty group leaves that slot to the prompts.
+# Utterances are free text, so every repetition in a pattern is possessive or bounded: Java would otherwise
+# recurse for each one until its stack overflows, or take quadratic time.
+_GREETING = r"\A(?:(?:hi|hello|hey|okay|ok|sorry|please|quick (?:one|question))[,:!]? )++"
+_SIGN_OFF = r"(?:[ ?!.,]|\b(?:please|thanks|thank you|today|now)\b){1,40}+\z"
+
+# The word before a city tells which end of the trip it is.
+_LEAVING = ("from", "in", "at", "leaving", "departing")
+_ARRIVING = ("to", "for", "reach", "towards")
+
+# Where the cities stand if the network does not know them, tried in order. An empty group leaves a slot to the prompts.
+_NAME = "(.{0,80}?)"
 _WORDINGS = (
-    (r"\bfrom (.*?) ?\bto (.*?)(?: to .*|, how .*)?", SLOTS),
-    (r"\bbetween (.*?) and (.*)", SLOTS),
-    (r"\b(?:am|i'm|are) (?:in|at) (.*?),? how far (?:away )?(?:is it to|is|to) (.*)", SLOTS),
-    (r"\bto (.*?) from (.*)", SLOTS[::-1]),
-    (r"\b(?:dist\w?n[cs]e|is it) from (.*)()", SLOTS),
-    (r"\bis (.*?) (?:far |away |many \w+ )*from (.*)", SLOTS[::-1]),
-    (r"\b(?:dist\w?n[cs]e|is it) (.*?) ?\bto (.*)", SLOTS),
-    (r"\A(.*?) to (.*?),? how .*", SLOTS),
-    (r"\bhow far (?:away )?is ()(.*)", SLOTS),
+    (rf"\bfrom {_NAME} ?\bto {_NAME}", SLOTS),
+    (rf"\bbetween {_NAME} and {_NAME}", SLOTS),
+    (rf"\b(?:am|i'm|are) (?:in|at) {_NAME},? how far (?:away )?(?:is it to|is|to) {_NAME}", SLOTS),
+    (rf"\bto {_NAME} from {_NAME}", SLOTS[::-1]),
+    (rf"\b(?:dist\w?n[cs]e|is it) from {_NAME}()", SLOTS),
+    (rf"\bis {_NAME} (?:far |away |many \w++ )*+from {_NAME}", SLOTS[::-1]),
+    (rf"\b(?:dist\w?n[cs]e|is it) {_NAME} ?\bto {_NAME}", SLOTS),
+    (rf"\A{_NAME} to {_NAME}", SLOTS),
+    (rf"\bhow far (?:away )?is (){_NAME}", SLOTS),
 )
+_AFTER_NAME = r"(?=\z|[,?!]| (?:to|by|via|on foot|with|for|how)\b)"
 
-_LOOKS_LIKE_A_NAME = r"\A\p{Lu}\S++(?: \p{Lu}\S*+)*+\z"
+_LOOKS_LIKE_A_NAME = r"\A\p{Lu}\S++(?: \p{Lu}\S*+){0,3}+\z"
 _NOT_A_NAME = r"(?i)\A(?:h+m+|u+[hm]+|wait|no|yes|ok|okay|what|help|hi|hello|cancel|stop|sorry)\z"
 
 
@@ -49,27 +59,66 @@ def _worded_slots(text: Column) -> Column:
     """A struct of the `source` and `destination` that the first fitting wording finds."""
     candidates = []
     for wording, order in _WORDINGS:
-        pattern = rf"(?isU){wording}\z"
+        pattern = f"(?isU){wording}{_AFTER_NAME}"
         found = [empty_as_null(F.regexp_extract(text, pattern, order.index(slot) + 1)).alias(slot) for slot in SLOTS]
         candidates.append(F.when(text.rlike(pattern), F.struct(*found)))
     return F.coalesce(*candidates)
 
 
+def _mentioned_slots(questions: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The `mentioned` slots of each question that names two of its network's cities, whatever the wording."""
+    words = F.col("words")
+
+    def phrase(at: Column, length: int) -> Column:
+        parts = [F.get(words, at + offset) for offset in range(length)]
+        return F.struct(
+            at.alias("start"),
+            (at + length).alias("end"),
+            F.when(parts[-1].isNotNull(), F.concat_ws(" ", *parts)).alias("phrase"),
+            F.coalesce(F.get(words, at - 1), F.lit("")).alias("before"),
+            F.coalesce(F.get(words, at + length), F.lit("")).alias("after"),
+        )
+
+    phrases = F.transform(words, lambda _, at: F.array(*(phrase(at, n + 1) for n in range(LONGEST_NAME_WORDS))))
+    name = F.rtrim("phrase", F.lit(",.:;?!"))
+    candidates = (
+        questions.select("question_id", "network_id", once(F.split("text", " ")).alias("words"))
+        .select("question_id", "network_id", F.inline(F.flatten(phrases)))
+        .withColumns({"name": name, "folded": casefold(name), "cue": F.lower("before")})
+    )
+    # A known name that runs on into other capitalized words is part of an unknown one.
+    begins_earlier = F.col("before").rlike(r"\A\p{Lu}\p{Ll}++\z") & ~is_stop_word("cue") & ~F.col("cue").isin(*_LEAVING)
+    ends_later = F.col("after").rlike(r"\A\p{Lu}\p{Ll}") & (F.col("name") == F.col("phrase"))
+    known = lookup(candidates.where(~begins_earlier & ~ends_later), spellings, ["network_id", "folded"], "left_semi")
+    longest_first = F.struct("start", -F.col("end"), "end", "name", "cue")
+    listed = known.groupBy("question_id").agg(F.sort_array(F.collect_list(longest_first)).alias("mentions"))
+
+    first, second = F.col("mentions")[0], F.col("second")
+    backwards = second["cue"].isin(*_LEAVING) | (first["cue"].isin(*_ARRIVING) & ~second["cue"].isin(*_ARRIVING))
+
+    def trip(start: Column, end: Column) -> Column:
+        return F.struct(start["name"].alias("source"), end["name"].alias("destination"))
+
+    mentioned = F.when(backwards, trip(second, first)).otherwise(trip(first, second))
+    paired = listed.withColumn("second", F.get(F.filter("mentions", lambda later: later["start"] >= first["end"]), 0))
+    return paired.where(second.isNotNull()).select("question_id", mentioned.alias("mentioned"))
+
+
 def _read_turns(questions: DataFrame, spellings: DataFrame) -> DataFrame:
     """Mark each turn as a distance question with its slots, or as a reply that names a `city`."""
     text, is_question = F.col("text"), F.col("is_question")
-    turns = (
-        questions.select(*TURN_ORDER, "user_id", "network_id", _tidy(F.col("utterance")).alias("text"))
-        .distinct()
-        .withColumn("is_question", text.rlike(_ASKS_DISTANCE))
-        .withColumn("folded", F.when(~is_question, casefold(text)))
-    )
+    turns = questions.select(*TURN_ORDER, "user_id", "network_id", "intent", _tidy(F.col("utterance")).alias("text"))
+    turns = mark_questions(turns.distinct()).withColumn("folded", casefold(text))
     known_names = spellings.select("folded", F.lit(True).alias("is_known")).distinct()
-    is_city = F.col("is_known") | (text.rlike(_LOOKS_LIKE_A_NAME) & ~text.rlike(_NOT_A_NAME))
+    is_city = F.col("is_known").isNotNull() | (text.rlike(_LOOKS_LIKE_A_NAME) & ~text.rlike(_NOT_A_NAME))
+    kinds = {"is_question": F.col("asks_distance") & ~is_city, "city": F.when(is_city, text)}
+    turns = materialize(lookup(turns, known_names, ["folded"]).withColumns(kinds).drop("folded"), "utterances")
+
+    slots = F.when(is_question, F.coalesce("mentioned", _worded_slots(text)))
     return (
-        lookup(turns, known_names, ["folded"])
-        .withColumn("slots", once(F.when(is_question, _worded_slots(text))))
-        .select(*TURN_ORDER, "user_id", "network_id", "is_question", "slots.*", F.when(is_city, text).alias("city"))
+        turns.join(_mentioned_slots(turns.where(is_question), spellings), "question_id", "left")
+        .withColumn("slots", once(slots))
+        .select(*TURN_ORDER, "user_id", "network_id", "is_question", "slots.*", "city")
     )
 
 

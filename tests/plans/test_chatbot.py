@@ -2,7 +2,7 @@
 
 from hoptally.plans.chatbot import queries
 from hoptally.plans.chatbot.answers import answer_questions
-from hoptally.plans.chatbot.slots import fill_slots
+from hoptally.plans.chatbot.slots import SLOTS, fill_slots
 from tests.support import at, input_table, read_rows
 
 DISTANCES = [(1, "Old Ash", "Bree", 2), (1, "Bree", "Old Ash", -1), (1, "Straße", "Bree", 4), (1, "Bree", "Bree", None)]
@@ -45,6 +45,14 @@ def test_free_wordings_name_the_same_pair(spark):
         "how far is Bree from Old Ash today?",
         "Old Ash to Bree, how many stops",
         "wat is the distnce  from Old Ash to Bree??",
+        "How many miles from Old Ash to Bree?",
+        "shortest route from Old Ash to Bree?",
+        "how far is it from Old Ash to Bree by train?",
+        "Leaving Old Ash for Bree tomorrow, how far is that?",
+        "to reach Bree, how many changes do I need starting at Old Ash",
+        "Old Ash and Bree: how far apart?",
+        "hi " * 35_000 + "how far is Bree from Old Ash",
+        "how far is Bree " + "far " * 25_000 + "from Old Ash",
     ]
     off_topic = ["book a seat from Old Ash to Bree", "how far ahead can I book?", "", None]
     rows = [(0, None, text) for text in wordings + off_topic]
@@ -52,6 +60,25 @@ def test_free_wordings_name_the_same_pair(spark):
     assert filled == dict.fromkeys(range(len(wordings)), ("Old Ash", "Bree", 2, "question"))
 
 
+def test_unknown_cities_are_found_by_the_wording_even_in_huge_utterances(spark):
+    wordings = ["how far is it from New Bree to Dale by bus", "how far is Dale " + "far " * 25_000 + "from New Bree"]
+    wordings.append("distance " + "from ? " * 15_000 + "please, how far is it between New Bree and Dale")
+    filled = results(fill_slots, spark, [(0, None, text) for text in wordings], "source", "destination", "status")
+    assert filled == dict.fromkeys(range(len(wordings)), ("New Bree", "Dale", "unknown"))
+
+
+def test_slots_agree_with_those_noted_by_hand(spark, medium_tables):
+    filled = {row.question_id: row for row in queries.question_slot_filling(spark, medium_tables).collect()}
+    noted = read_rows(medium_tables, "question_slot_labels", "question_id", "kind", "source", "destination")
+    agree = [
+        number in filled and [(filled[number][slot] or "").casefold() for slot in SLOTS] == [*map(str.casefold, cities)]
+        for number, kind, *cities in noted
+        if kind in ("plain", "reworded") and all(cities)
+    ]
+    mistaken = [number in filled for number, kind, *_ in noted if kind == "other"]
+    assert sum(agree) >= 0.97 * len(agree) and sum(mistaken) <= 0.03 * len(mistaken)
+
+
 def test_replies_complete_a_question_only_within_its_dialogue(spark, without_broadcast):
     dialogues = [
         ([(0, "What is the distance ?"), (10, "hm"), (20, "STRASSE"), (320, "bree")], ("Straße", "Bree", "replies")),
