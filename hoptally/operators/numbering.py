@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ids are grouped into blocks of 2**16, and blocks into runs of 2**24, which leaves 2**24 runs.
-_LEVEL_BITS = (16, 24)
+BLOCK_BITS, _RUN_BITS = 16, 24
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], id_column: str, name: str) -> DataFrame:
@@ -20,7 +20,12 @@ def number_rows(rows: DataFrame, groups: Sequence[str], id_column: str, name: st
     construction, for any spread of 64-bit ids. The rows themselves are shuffled once.
     """
     counted = rows.withColumn("_count", F.lit(1))
-    return _count_preceding(counted, groups, id_column, name, _LEVEL_BITS).select(*rows.columns, name)
+    return _count_preceding(counted, groups, id_column, name, (BLOCK_BITS, _RUN_BITS)).select(*rows.columns, name)
+
+
+def offset_blocks(blocks: DataFrame, groups: Sequence[str], block: str, name: str) -> DataFrame:
+    """For rows that each sum up a `block` of ids, add column `name`: the total `_count` of the blocks before."""
+    return _count_preceding(blocks, groups, block, name, (_RUN_BITS,)).select(*blocks.columns, name)
 
 
 def _count_preceding(

@@ -2,70 +2,102 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptally.functions.draws import Draws, times_drawn
-from hoptally.operators.groups import ROWS_PER_WINDOW, SplitGroups, split_by_group_size
+from hoptally.operators.groups import ROWS_PER_WINDOW
 from hoptally.operators.joins import lookup
-from hoptally.operators.numbering import number_rows
+from hoptally.operators.numbering import BLOCK_BITS, offset_blocks
 from hoptally.operators.partitioning import measured, task_count
 from hoptally.operators.sampling import fetch
 
 
 @dataclass(frozen=True)
-class Sequences(SplitGroups):
-    """The rows of each `group`, in the order of `id_column`.
+class Sequences:
+    """The rows of each `group` in the order of `id_column`, before the first one that meets `until`.
 
-    Small groups are shuffled once, and all later steps on them are windows and aggregations within
-    that partitioning. Large ones stay where they were read, and are joined with summaries instead.
+    One scan sums the table up in `blocks` of neighbouring ids, and each result takes one more. While all
+    groups are small, that scan is shuffled by group, and later steps can reuse the partitioning. Otherwise
+    positions are worked out on the blocks, and no group is gathered in one task.
     """
 
+    table: DataFrame
     group: str
     id_column: str
+    until: Column
+    blocks: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, group: str, id_column: str, rows_per_window: int = ROWS_PER_WINDOW) -> Sequences:
-        small, large = split_by_group_size(rows, [group], rows_per_window)
-        return cls(small.repartition(task_count(rows.sparkSession), group), large, group, id_column)
-
-    def until_first(self, condition: Column) -> Sequences:
-        """Keep each group's rows before the first one that meets `condition`."""
-        small = self.small.withColumn("_met", F.count_if(condition).over(self._window())).where("_met = 0").drop("_met")
-        if self.large is None:
-            return replace(self, small=small)
-        ends = self.large.where(condition).groupBy(self.group).agg(F.min(self.id_column).alias("_end"))
-        large = self._large_with(ends).where(F.col("_end").isNull() | (F.col(self.id_column) < F.col("_end")))
-        return replace(self, small=small, large=large.drop("_end"))
-
-    def numbered(self, name: str) -> Sequences:
-        """Add column `name`: the row's gap-free position from 0 within its group."""
-        large = None if self.large is None else number_rows(self.large, [self.group], self.id_column, name)
-        return replace(self, small=self.small.withColumn(name, self._position()), large=large)
-
-    def sample(self, draws: Draws) -> Sequences:
-        """Draw from each group by position; keep each drawn row once, with its number of `times`."""
-
-        def drawn(numbered: DataFrame) -> DataFrame:
-            tallied = numbered.withColumn("times", times_drawn(draws, "_position", "_population"))
-            return tallied.where("times > 0").drop("_position", "_population")
-
-        population = F.count("*").over(self._window(until=Window.unboundedFollowing))
-        small = drawn(self.small.withColumns({"_position": self._position(), "_population": population}))
-        if self.large is None:
-            return replace(self, small=small)
+    def of(
+        cls, table: DataFrame, group: str, id_column: str, until: Column, rows_per_window: int = ROWS_PER_WINDOW
+    ) -> Sequences:
+        blocks = table.groupBy(group, F.shiftright(id_column, BLOCK_BITS).alias("_block")).agg(
+            F.count("*").alias("_rows"),
+            F.sort_array(F.collect_list(id_column)).alias("_ids"),
+            F.min(F.when(until, F.col(id_column))).alias("_end"),
+        )
+        blocks = measured(blocks, "blocks")
+        oversized = blocks.groupBy(group).agg(F.sum("_rows").alias("_rows")).where(F.col("_rows") > rows_per_window)
+        return cls(table, group, id_column, until, None if oversized.isEmpty() else blocks)
+
+    def rows(self) -> DataFrame:
+        if self.blocks is None:
+            return self._windowed().select(*self.table.columns)
+        ended = lookup(self.table, self._ends(), [self.group], keys_from=self._listed_ids())
+        return ended.where(self._is_before_end(F.col(self.id_column))).select(*self.table.columns)
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with column `name`: their gap-free position from 0 within their group."""
         keys = [self.group, self.id_column]
-        sized = self._large_with(self.large.groupBy(self.group).agg(F.count("*").alias("_population")))
-        numbered = number_rows(sized.select(*keys, "_population"), [self.group], self.id_column, "_position")
-        return replace(self, small=small, large=fetch(self.large, drawn(numbered), keys))
+        placed = self._windowed() if self.blocks is None else self.table.join(self._placed_ids(), keys)
+        return placed.select(*self.table.columns, F.col("_position").alias(name))
 
-    def _window(self, until: int = Window.currentRow) -> WindowSpec:
-        return Window.partitionBy(self.group).orderBy(self.id_column).rowsBetween(Window.unboundedPreceding, until)
+    def sample(self, draws: Draws) -> DataFrame:
+        """Draw from each group by position; keep each drawn row once, with its number of `times`."""
 
-    def _position(self) -> Column:
-        return F.count("*").over(self._window()) - 1
+        def drawn(placed: DataFrame) -> DataFrame:
+            tallied = placed.withColumn("times", times_drawn(draws, "_position", "_population"))
+            return tallied.where("times > 0").drop("_position", "_population")
 
-    def _large_with(self, summary: DataFrame) -> DataFrame:
-        return lookup(self.large, measured(summary, "group-summary"), [self.group])
+        if self.blocks is None:
+            return drawn(self._windowed())
+        return fetch(self.table, drawn(self._placed_ids()), [self.group, self.id_column])
+
+    def _windowed(self) -> DataFrame:
+        """The rows with their `_position` and their group's `_population`."""
+        in_order = Window.partitionBy(self.group).orderBy(self.id_column)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            self.table.repartition(task_count(self.table.sparkSession), self.group)
+            .withColumn("_met", F.count_if(self.until).over(so_far))
+            .where("_met = 0")
+            .drop("_met")
+            .withColumns({"_position": F.count("*").over(so_far) - 1, "_population": F.count("*").over(whole)})
+        )
+
+    def _placed_ids(self) -> DataFrame:
+        """The same for just the group and id of each row."""
+        kept = lookup(self.blocks.drop("_end"), self._ends(), [self.group])
+        kept = kept.withColumn("_ids", F.filter("_ids", lambda row_id: self._is_before_end(row_id)))
+        sizes = measured(kept.select(self.group, "_block", F.size("_ids").alias("_count")), "block-sizes")
+        populations = measured(sizes.groupBy(self.group).agg(F.sum("_count").alias("_population")), "populations")
+        offsets = lookup(offset_blocks(sizes, [self.group], "_block", "_offset"), populations, [self.group], "inner")
+        return (
+            kept.join(offsets, [self.group, "_block"])
+            .select(self.group, "_offset", "_population", F.posexplode("_ids").alias("_place", self.id_column))
+            .select(self.group, self.id_column, F.expr("_offset + _place AS _position"), "_population")
+        )
+
+    def _listed_ids(self) -> DataFrame:
+        return self.blocks.select(self.group, F.explode("_ids"))
+
+    def _ends(self) -> DataFrame:
+        ends = self.blocks.where("_end IS NOT NULL").groupBy(self.group).agg(F.min("_end").alias("_end"))
+        return measured(ends, "ends")
+
+    def _is_before_end(self, row_id: Column) -> Column:
+        return F.col("_end").isNull() | (row_id < F.col("_end"))

@@ -16,9 +16,9 @@ def read_corpus_files(spark: SparkSession, path: str, per: InputUnit = "file") -
 
 def corpora(lines: DataFrame) -> Sequences:
     """Each corpus's lines before its first zero-length one. A line of spaces ends nothing."""
-    return Sequences.of(lines, "corpus_id", "line_id").until_first(F.col("line") == "")
+    return Sequences.of(lines, "corpus_id", "line_id", until=F.col("line") == "")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give each corpus's lines, up to its first empty one, a gap-free `line_no` from 0."""
-    return corpora(lines).numbered("line_no").rows()
+    return corpora(lines).numbered("line_no")

@@ -62,7 +62,7 @@ def word_frequencies_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's exact top 20 words, up to its first empty line."""
-    return corpora(_lines(spark, data_dir)).apply(counts.top_words_with_share)
+    return counts.top_words_with_share(corpora(_lines(spark, data_dir)).rows())
 
 
 def document_top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

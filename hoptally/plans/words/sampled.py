@@ -45,8 +45,7 @@ def rank_sampled_words(
         raise ValueError("The numbers of draws, of words and of lines to draw from must be at least 1")
     positions = GENERATORS[generator](seed, draws)
     sample = corpora(lines).sample(positions if population is None else lambda _: positions(population))
-    ranking = sample.apply(lambda drawn: top_words(_count_drawn_words(drawn), "corpus_id", k))
-    ranking = write_parquet(ranking, f"{destination}/ranking")
+    ranking = write_parquet(top_words(_count_drawn_words(sample), "corpus_id", k), f"{destination}/ranking")
     write_lines_per_group(ranking, "corpus_id", "rank", "word", f"{destination}/words")
     return ranking
 
@@ -66,11 +65,10 @@ def compare_sample_with_full(
 ) -> DataFrame:
     """Each corpus's true top `k` words, beside the count and rank that its sample gives them."""
     whole = corpora(lines)
-    full = whole.apply(lambda rows: top_words(count_words(rows, "corpus_id"), "corpus_id", k))
+    full = top_words(count_words(whole.rows(), "corpus_id"), "corpus_id", k)
     # This window holds only the words of one sample, whose size does not grow with the corpus.
     sample_rank = F.row_number().over(Window.partitionBy("corpus_id").orderBy(*by_frequency()))
-    drawn = whole.sample(hashed_draws(seed, draws))
-    sample = drawn.apply(lambda rows: _count_drawn_words(rows).withColumn("rank", sample_rank))
+    sample = _count_drawn_words(whole.sample(hashed_draws(seed, draws))).withColumn("rank", sample_rank)
     full = full.selectExpr("corpus_id", "word", "rank AS full_rank", "n AS full_n")
     sample = sample.selectExpr("corpus_id", "word", "rank AS sample_rank", "n AS sample_n")
     return full.hint("shuffle_hash").join(sample, ["corpus_id", "word"], "left").fillna({"sample_n": 0})

@@ -38,12 +38,12 @@ def cut_sequences(spark, limit):
         for position, row_id in enumerate(ids)
     ]
     random.Random(0).shuffle(rows)
-    return Sequences.of(literal_table(spark, rows, SCHEMA), "key", "id", limit).until_first(F.col("text") == "end")
+    return Sequences.of(literal_table(spark, rows, SCHEMA), "key", "id", F.col("text") == "end", limit)
 
 
 @SIZE_LIMITS
 def test_groups_are_cut_and_numbered_without_gaps(spark, limit):
-    numbered = cut_sequences(spark, limit).numbered("position").rows().select("key", "position", "id")
+    numbered = cut_sequences(spark, limit).numbered("position").select("key", "position", "id")
     assert bag(numbered) == bag((key, *place) for key, ids in KEPT.items() for place in enumerate(ids))
 
 
@@ -56,12 +56,12 @@ def test_each_group_is_sampled_by_position(spark, limit):
         if ids
         for position, times in Counter(draws(len(ids)).tolist()).items()
     ]
-    assert bag(cut_sequences(spark, limit).sample(draws).rows().select("text", "times")) == bag(expected)
+    assert bag(cut_sequences(spark, limit).sample(draws).select("text", "times")) == bag(expected)
 
 
 def test_a_draw_past_the_end_fails(spark):
     with pytest.raises(PythonException, match="Draw 10 is past the end of an input of 10 rows"):
-        cut_sequences(spark, 1000).sample(lambda _: np.array([0, 10])).rows().collect()
+        cut_sequences(spark, 1000).sample(lambda _: np.array([0, 10])).collect()
 
 
 def test_rows_are_numbered_across_the_whole_id_range(spark):
@@ -78,3 +78,19 @@ def test_a_whole_table_sample_has_an_exact_size_and_keeps_repeats(spark, without
         for draw_no, position in enumerate(hashed_draws(seed, count)(30))
     ]
     assert bag(sample_rows(rows, "id", ["b", "a", "b"], draws).select("seed", "draw_no", "text")) == bag(expected)
+
+
+@SIZE_LIMITS
+def test_the_table_is_scanned_twice_whatever_the_size_of_its_groups(spark, without_broadcast, limit):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = spark.range(300).selectExpr("int(id % 3 DIV 2) AS key", "id", "string(id) AS text").mapInArrow(counted, SCHEMA)
+    for result in (lambda cut: cut.sample(hashed_draws("7", 100)), lambda cut: cut.numbered("n"), Sequences.rows):
+        rows_read.value = 0
+        assert result(Sequences.of(table, "key", "id", F.col("text") == "250", limit)).collect()
+        assert rows_read.value == 2 * 300
