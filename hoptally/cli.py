@@ -9,9 +9,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoptally.plans.chatbot.answers import answer_questions
 from hoptally.plans.distances.changes import DISTANCE_TABLE
-from hoptally.plans.networks.distances import refresh_distances
-from hoptally.plans.orders.export import DEFAULT_FILTER, OrderFilter, export_any_layout, export_order_files
+from hoptally.plans.networks.distances import read_distances, refresh_distances
+from hoptally.plans.orders.export import (
+    DEFAULT_FILTER,
+    OrderFilter,
+    export_any_layout,
+    export_in_input_order,
+    export_order_files,
+)
 from hoptally.plans.words.counts import TOP_WORDS
 from hoptally.plans.words.lines import read_corpus_files
 from hoptally.plans.words.sampled import DEFAULT_DRAWS, DEFAULT_SEED, GENERATORS, rank_sampled_words
@@ -79,6 +86,12 @@ def _filter_orders(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     return {"published orders": published, "rejected records": spark.read.parquet(f"{args.destination}/rejected")}
 
 
+def _filter_orders_in_order(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Export the wanted orders of CSV files in the order layout, keeping the order of the input."""
+    exported = export_in_input_order(spark, args.source, args.destination, _wanted(args))
+    return {"exported orders": exported, "rejected records": spark.read.parquet(f"{args.destination}/rejected")}
+
+
 def _filter_csv(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Export the wanted orders of CSV files in any layout."""
     return {"exported orders": export_any_layout(spark, args.source, args.destination, _wanted(args), args.multi_line)}
@@ -94,10 +107,29 @@ def _top_words(spark: SparkSession, args: argparse.Namespace) -> Outputs:
 def _refresh_distances(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Bring the distance table up to date with files of graph messages."""
     messages = spark.read.schema(SCHEMAS["route_messages"]).load(args.source, args.format, mode="FAILFAST")
-    table = refresh_distances(messages, args.destination, args.table, args.start_from)
+    table = refresh_distances(messages, args.destination, args.table, args.start_from, args.buckets)
     return {"stored distances": table, "malformed messages": spark.read.parquet(f"{args.destination}/malformed")}
 
 
+def _answer_questions(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    """Answer Parquet files of chat questions from the table that refresh-distances keeps."""
+    questions = spark.read.schema(SCHEMAS["chat_questions"]).parquet(args.source)
+    return {"answers": write_parquet(answer_questions(questions, _refreshed_table(spark, args)), args.destination)}
+
+
+def _refreshed_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    require_separate(spark, args.distances, args.destination)
+    return read_distances(spark, args.distances)
+
+
+def _fixed_table(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
+    if name == "stored_distances" and args.distances:
+        return _refreshed_table(spark, args)
+    if not args.data_dir:
+        raise SystemExit(f"{args.job} needs --data-dir, the folder that holds {name}.parquet")
+    return load_table(spark, args.data_dir, name)
+
+
 def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Export the wanted orders of CSV files as they land."""
     lines = orders.arriving_lines(spark, args.source, args.max_files)
@@ -107,10 +139,8 @@ def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> Outputs:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     """Keep a table current as Parquet files land."""
     build_job, arriving, *fixed = _STREAMS[args.job]
-    if fixed and not args.data_dir:
-        raise SystemExit(f"{args.job} needs --data-dir, the folder that holds {fixed[0]}.parquet")
+    fixed_tables = [_fixed_table(spark, args, name) for name in fixed]
     stream = stream_table(spark, args.source, arriving, args.max_files)
-    fixed_tables = [load_table(spark, args.data_dir, name) for name in fixed]
     return _run_stream(build_job(stream, *fixed_tables, args.destination), args)
 
 
@@ -149,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("filter-orders", _filter_orders, filtering).add_argument("published")
+    command("filter-orders-in-order", _filter_orders_in_order, filtering)
     command("filter-csv", _filter_csv, filtering).add_argument(
         "--multi-line", action="store_true", help="let quoted fields span lines"
     )
@@ -163,8 +194,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--format", choices=["parquet", "json"], default="parquet")
     refresh.add_argument("--table", default=DISTANCE_TABLE)
     refresh.add_argument("--start-from", help="Parquet files that a new table starts with")
+    refresh.add_argument("--buckets", type=int, help="how many partitions a new table gets")
+    command("answer-questions", _answer_questions).add_argument("distances", help="the folder of the distance table")
     command("stream-orders", _stream_orders, filtering, streaming)
-    command("stream", _stream, streaming, job=_STREAMS).add_argument("--data-dir", help="where the fixed tables are")
+    stream = command("stream", _stream, streaming, job=_STREAMS)
+    stream.add_argument("--data-dir", help="where the fixed tables are")
+    stream.add_argument("--distances", help="the folder of a refreshed distance table, in place of stored_distances")
     command("query", _query, query=all_queries())
     return parser
 

@@ -77,14 +77,14 @@ def typed_value(field: Column, sql_type: str) -> Column:
     return F.when(field.rlike(_SPELLING[sql_type]), field.try_cast(sql_type))
 
 
-def inferred_type(field: Column, number: str = _SPELLING["double"]) -> Column:
+def inferred_type(field: Column, number: str = _SPELLING["double"], nullable_integers: bool = False) -> Column:
     """Aggregate a column's fields to its type.
 
-    That is 'integer' if all are integers and none is missing, else 'float' if all that are present
-    match the pattern `number`, else 'text'.
+    That is 'integer' if all are integers and, unless `nullable_integers`, none is missing; else 'float'
+    if all that are present match the pattern `number`, else 'text'.
     """
     return (
-        F.when(F.count(typed_value(field, "bigint")) == F.count("*"), "integer")
+        F.when(F.count(typed_value(field, "bigint")) == F.count(field if nullable_integers else "*"), "integer")
         .when(F.count_if(field.rlike(number)) == F.count(field), "float")
         .otherwise("text")
     )

@@ -12,7 +12,8 @@ from hoptally.operators.graph.edges import NO_ROUTE
 from hoptally.operators.joins import lookup
 from hoptally.operators.ordered import as_of_join
 from hoptally.operators.ranking import top_k
-from hoptally.plans.distances.changes import DISTANCE_KEY
+from hoptally.plans.distances.changes import DISTANCE_KEY, DISTANCE_TABLE
+from hoptally.plans.networks.distances import read_distances, refresh_distances
 from hoptally.plans.networks.messages import MESSAGE_ORDER, valid_messages
 from hoptally.sources.scratch import materialize
 
@@ -61,6 +62,18 @@ def answer_questions(questions: DataFrame, distances: DataFrame) -> DataFrame:
     return look_up_distances(_distinct_questions(questions), distances)
 
 
+def refresh_and_answer(
+    messages: DataFrame,
+    questions: DataFrame,
+    folder: str,
+    table_name: str = DISTANCE_TABLE,
+    start_from: str | None = None,
+) -> DataFrame:
+    """Bring the table under `folder` up to date with the messages, then answer each question from what is stored."""
+    refresh_distances(messages, folder, table_name, start_from)
+    return answer_questions(questions, read_distances(questions.sparkSession, folder))
+
+
 def rank_unanswered_pairs(questions: DataFrame, distances: DataFrame, k: int = 20) -> DataFrame:
     """The `k` pairs of each network that were asked for most and have no stored distance."""
     asked = _distinct_questions(questions).where("source IS NOT NULL")

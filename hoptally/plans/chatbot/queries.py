@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoptally.plans.chatbot import answers, intent, slots
-from hoptally.sources.tables import load_table
+from hoptally.plans.distances.changes import DISTANCE_TABLE
+from hoptally.sources.scratch import scratch_folder, scratch_name
+from hoptally.sources.tables import load_table, table_path
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,18 @@ def answer_distance_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_questions(_questions(spark, data_dir), load_table(spark, data_dir, "stored_distances"))
 
 
+def refresh_and_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's answer from the stored distance table, once the graph messages have refreshed it."""
+    answered = answers.refresh_and_answer(
+        load_table(spark, data_dir, "route_messages"),
+        _questions(spark, data_dir),
+        scratch_folder(spark, DISTANCE_TABLE),
+        scratch_name(DISTANCE_TABLE),
+        start_from=table_path(data_dir, "stored_distances"),
+    )
+    return answered.select("question_id", "network_id", "distance", "status")
+
+
 def top_unanswered_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's 20 most requested pairs that the distance table cannot answer."""
     return answers.rank_unanswered_pairs(_questions(spark, data_dir), load_table(spark, data_dir, "stored_distances"))

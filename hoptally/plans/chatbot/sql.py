@@ -1,6 +1,6 @@
 """What the chatbot queries must return, in DuckDB's SQL over views named after the input tables."""
 
-from hoptally.plans.networks.sql import with_all_pairs
+from hoptally.plans.networks.sql import REFRESHED_DISTANCES, with_all_pairs
 
 _ASKED = """
     slots AS (
@@ -14,13 +14,20 @@ _ASKED = """
                if(s != '' AND d != '', s, NULL) AS source, if(s != '' AND d != '', d, NULL) AS destination
         FROM slots)"""
 
+_STATUS = """
+    CASE WHEN source IS NULL THEN 'not_understood' WHEN distance IS NULL THEN 'unknown'
+         WHEN distance = -1 THEN 'unreachable' ELSE 'answered' END AS status"""
+
 ANSWERS = f"""
     WITH {_ASKED}
-    SELECT question_id, network_id, source, destination, distance,
-           CASE WHEN source IS NULL THEN 'not_understood' WHEN distance IS NULL THEN 'unknown'
-                WHEN distance = -1 THEN 'unreachable' ELSE 'answered' END AS status
+    SELECT question_id, network_id, source, destination, distance, {_STATUS}
     FROM asked LEFT JOIN stored_distances USING (network_id, source, destination)"""
 
+ANSWERS_AFTER_REFRESH = f"""
+    WITH {_ASKED}
+    SELECT question_id, network_id, distance, {_STATUS}
+    FROM asked LEFT JOIN ({REFRESHED_DISTANCES}) USING (network_id, source, destination)"""
+
 TOP_UNANSWERED_PAIRS = f"""
     SELECT network_id,
            row_number() OVER (PARTITION BY network_id ORDER BY count(*) DESC, source, destination)::INT AS rank,

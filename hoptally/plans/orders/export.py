@@ -17,6 +17,7 @@ from hoptally.sources.files import write_parquet
 from hoptally.sources.filesystem import require_separate
 from hoptally.sources.replay import original_file_name
 from hoptally.sources.scratch import cached
+from hoptally.sources.text_files import number_as_stored
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,30 @@ def export_order_files(
     return read_orders(spark, published)
 
 
+def export_in_input_order(
+    spark: SparkSession, source: str, destination: str, wanted: OrderFilter = DEFAULT_FILTER
+) -> DataFrame:
+    """Filter the CSV files under `source`, keeping their order, and return the export with each row's `position`.
+
+    Input files count in the order of their names, and so do the files in `<destination>/orders`. Only the
+    matching records are sorted, by ranges, so the export is still written by many tasks. Records that could
+    not be read go to `<destination>/rejected`.
+    """
+    require_separate(spark, source, destination)
+    export, place = f"{destination}/orders", ["path", "file_block_start", "read_no"]
+    lines = read_lines(spark.read, source, with_places=True).withColumn("path", F.col("file_path"))
+    with sift_orders(lines, wanted) as (matching, rejected):
+        write_orders(matching.orderBy("file_name", *place), export)
+        write_parquet(rejected.drop(*place), f"{destination}/rejected")
+    return number_as_stored(read_orders(spark, export), "position", per="folder").drop("input")
+
+
 def export_any_layout(
     spark: SparkSession, source: str, destination: str, wanted: OrderFilter = DEFAULT_FILTER, multi_line: bool = False
 ) -> DataFrame:
     """Filter CSV files that have Category, Price and PaymentMethod among any columns; return the export.
 
-    Types are inferred, so integers become floats in a column with missing values, and dates stay text.
+    Types are inferred as integer, float or text; dates stay text.
     """
     require_separate(spark, source, destination)
     orders = scan_csv(spark, source, multi_line)

@@ -18,6 +18,12 @@ def filter_orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_order_files(spark, source, scratch_folder(spark, "export"), scratch_folder(spark, "published"))
 
 
+def filter_orders_in_input_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the matches of the archived order CSV files in input order, and return them with their positions."""
+    source = restore_files(load_table(spark, data_dir, "order_csv_lines"), order="line_id")
+    return export.export_in_input_order(spark, source, scratch_folder(spark, "export"))
+
+
 def orders_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole order table as headed CSV and return it as read back."""
     folder = scratch_folder(spark, "export")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from hoptally.functions.columns import nan_as_null, once
 from hoptally.functions.csv_fields import missing_as_null, split_fields, typed_value
 from hoptally.sources.csv_files import read_csv, write_csv
+from hoptally.sources.text_files import PLACE_IN_FILE
 
 
 class Field(NamedTuple):
@@ -37,14 +38,15 @@ LAYOUT = (
 ORDER_COLUMNS = [field.column for field in LAYOUT]
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, with_places: bool = False) -> DataFrame:
     """The `file_path, line` rows of every file under `folder`, as a batch or as a stream.
 
-    A line ends with LF or CR LF. Any other carriage return is part of a value.
+    A line ends with LF or CR LF. Any other carriage return is part of a value. `with_places` adds to a
+    batch the `file_block_start` and `read_no` that order a file's lines.
     """
     lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
-    return lines.selectExpr("_metadata.file_path AS file_path", line)
+    return lines.selectExpr(*(PLACE_IN_FILE if with_places else ["_metadata.file_path"]), line)
 
 
 def split_records(lines: DataFrame) -> DataFrame:

@@ -39,6 +39,11 @@ PARSED_RECORDS = f"""
 
 EXPORTED_RECORDS = f"WITH {PARSED_RECORDS} SELECT {_COLUMNS} FROM parsed WHERE status = 'ok' AND {WANTED}"
 
+EXPORTED_IN_INPUT_ORDER = f"""
+    WITH {PARSED_RECORDS}
+    SELECT row_number() OVER (ORDER BY file_name, line_id) - 1 AS position, {_COLUMNS}
+    FROM parsed WHERE status = 'ok' AND {WANTED}"""
+
 INGESTED_RECORDS = f"""
     WITH {PARSED_RECORDS}
     SELECT line_id, file_name, status, {_COLUMNS} FROM parsed WHERE status = 'ok'

@@ -35,6 +35,7 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     """Read files with any one header, giving each column the type that all its values have.
 
     This takes one extra pass. Spark's own inference would take a column with 'NA' in it for text.
+    Integers stay integers beside missing values, since floating point would alter long ids.
     Absent trailing fields are missing, and a record with more fields than the header is an error.
     `multi_line` lets quoted fields span lines, at the price that a file is no longer split over tasks.
     """
@@ -46,7 +47,7 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 
     texts = [missing_as_null(F.col(field)) for field in fields]
     is_overlong = F.array_size(split_fields(F.col("misfit"))) > len(fields)
-    verdicts = [inferred_type(text, ANY_NUMBER) for text in texts]
+    verdicts = [inferred_type(text, ANY_NUMBER, nullable_integers=True) for text in texts]
     overlong, *types = raw.select(F.min(F.when(is_overlong, F.col("misfit"))), *verdicts).first()
     if overlong:
         raise ValueError(f"A record under {path} has more than {len(fields)} fields: {overlong}")

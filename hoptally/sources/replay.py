@@ -46,15 +46,16 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     return stream_table(spark, folder, name, max_files=files)
 
 
-def restore_files(lines: DataFrame) -> str:
-    """Write archived `file_name, line` rows as text files again, and return their folder.
+def restore_files(lines: DataFrame, order: str | None = None) -> str:
+    """Write archived `file_name, line` rows as text files again, sorted by `order` if given; return their folder.
 
     A file becomes a folder `restored=-<name>` of parts, so that a huge one is written by many tasks.
     """
     folder = scratch_folder(lines.sparkSession, "files")
-    named = lines.select(F.concat(F.lit("-"), F.url_encode("file_name")).alias("restored"), "line")
-    # Without rebalancing, lines in no order would make every task write a part of every file.
-    named.hint("rebalance", "restored").write.partitionBy("restored").text(folder, lineSep="\r\n")
+    named = lines.withColumn("restored", F.concat(F.lit("-"), F.url_encode("file_name")))
+    # Left in no order, lines would make every task write a part of every file.
+    arranged = named.orderBy("restored", order) if order else named.hint("rebalance", "restored")
+    arranged.select("restored", "line").write.partitionBy("restored").text(folder, lineSep="\r\n")
     return folder
 
 

@@ -14,6 +14,9 @@ from hoptally.sources.scratch import materialize
 
 InputUnit = Literal["file", "folder"]
 
+# Selected straight from a file scan, these put its rows in the order in which they are stored.
+PLACE_IN_FILE = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS read_no")
+
 
 def write_lines(rows: DataFrame, line: Column | str, folder: str) -> None:
     """Write one value per line. Sorted `rows` keep their order across the numbered part files."""
@@ -30,13 +33,19 @@ def write_lines_per_group(rows: DataFrame, group: str, order: str, line: str, fo
 def read_numbered_lines(spark: SparkSession, path: str, per: InputUnit = "file") -> DataFrame:
     """Read the files under `path` as `input, line_no, line`, with gap-free numbers from 0 in each input.
 
-    An input, named by its URI, is a file or a folder of files in name order. Only a line feed ends a
-    line. Large files are still split, and no text is shuffled: a line's number is its place in its
-    split plus the sizes of the splits before.
+    An input, named by its URI, is a file or a folder of files in name order. Only a line feed ends a line.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS read_no", "value AS line"
-    )
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return number_as_stored(lines, "line_no", per).withColumnRenamed("value", "line")
+
+
+def number_as_stored(scan: DataFrame, name: str, per: InputUnit) -> DataFrame:
+    """Put before the columns of a file `scan` each row's `input` and its gap-free number in it, called `name`.
+
+    Large files are still split, and no text is shuffled: a row's number is its place in its split plus
+    the sizes of the splits before.
+    """
+    lines = scan.selectExpr(*PLACE_IN_FILE, "*")
     # These ids depend on how a scan is planned, so they are stored before they are used twice.
     lines, split = materialize(lines, "lines"), ["file_path", "file_block_start"]
     so_far = Window.partitionBy("input").orderBy(*split)
@@ -47,4 +56,4 @@ def read_numbered_lines(spark: SparkSession, path: str, per: InputUnit = "file")
         .select(*split, "input", (F.sum("size").over(so_far) - 1 - F.col("last_read_no")).alias("offset"))
     )
     placed = lookup(lines, measured(offsets, "splits"), split, "inner")
-    return placed.selectExpr("input", "read_no + offset AS line_no", "line")
+    return placed.selectExpr("input", f"read_no + offset AS {name}", *scan.columns)

@@ -9,10 +9,11 @@ from hoptally.cli import main
 from hoptally.sources.scratch import scratch_name
 from tests.brute_force import ranking, word_counts
 from tests.odd_tables import HEADER, ODD_TABLES
-from tests.support import folder_text, write_rows
+from tests.support import at, folder_text, settings, write_rows
 
 ORDER = "1,7,Ball,Toys,20.5,2023-01-02,1,Hub,Cash,Shipped"
 TOYS = ["--category", "Toys", "--price-above", "20", "--payment-method", "Cash"]
+FILE_STARTS = [("a.csv", 0), ("B.csv", 300), ("a b.csv", 600)]
 
 
 @pytest.fixture
@@ -29,6 +30,27 @@ def test_filter_orders(run, tmp_path, capsys):
     assert folder_text(tmp_path / "published") == f"{HEADER}\n{ORDER}\n"
 
 
+def test_filter_orders_in_order(spark, run, tmp_path):
+    files = {name: [f"{n * 7919 % 1000}{ORDER[1:]}" for n in range(start, start + 300)] for name, start in FILE_STARTS}
+    for name, orders in files.items():
+        (tmp_path / "in" / name).write_text("\n".join([HEADER, *orders, ORDER.replace("Cash", "Card")]))
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, small_tasks):
+        run("filter-orders-in-order", *TOYS)
+    lines = folder_text(tmp_path / "out/orders").splitlines()
+    assert lines.count(HEADER) > 1
+    assert [line for line in lines if line != HEADER] == [order for name in sorted(files) for order in files[name]]
+    run("filter-orders-in-order")
+    assert folder_text(tmp_path / "out/orders") == f"{HEADER}\n"
+
+
+def test_filter_csv_keeps_ids_intact_beside_a_missing_one(run, tmp_path):
+    text = "OrderID,Price,PaymentMethod,Category\n12345678,21,Cash,Toys\n,21,Cash,Toys\n9007199254740993,21,Cash,Toys\n"
+    (tmp_path / "in/orders.csv").write_text(text)
+    run("filter-csv", *TOYS)
+    assert folder_text(tmp_path / "out") == text
+
+
 def test_filter_csv_keeps_any_columns_in_their_order(run, tmp_path):
     header = "Note,Price,PaymentMethod,Category,Count\n"
     (tmp_path / "in/orders.csv").write_text(f'{header}"a,b",21,Cash,Toys,3\nc,20,Cash,Toys,4\nd,NA,Cash,Toys,5\n')
@@ -66,6 +88,17 @@ def test_refresh_distances(spark, run, tmp_path):
     assert spark.table(table).count() == 16
 
 
+def test_questions_are_answered_from_the_refreshed_table(spark, run, tmp_path):
+    write_rows(tmp_path / "messages/1.parquet", "route_messages", [(1, at(0), 1, '{"graph": "A->B,B->C"}')])
+    main(["refresh-distances", f"{tmp_path}/messages", f"{tmp_path}/table", "--table", scratch_name("paths")], spark)
+    question = (1, at(1), None, 1, "What is the distance from A to C?", None)
+    write_rows(tmp_path / "in/1.parquet", "chat_questions", [question])
+    run("answer-questions", f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/out").first().distance == 2
+    run("stream question-answers", "--distances", f"{tmp_path}/table", "--export")
+    assert spark.read.parquet(f"{tmp_path}/out/export").first().distance == 2
+
+
 def test_refresh_distances_from_json_lines(spark, run, tmp_path):
     message = {"message_id": 1, "sent_at": "2024-03-01T12:00:00", "network_id": 1, "body": {"graph": "A->B"}}
     (tmp_path / "in/messages.json").write_text(json.dumps(message))
