@@ -29,6 +29,11 @@ def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.neighbor_lists(_links(spark, data_dir))
 
 
+def neighbor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's destinations in numbered pieces of bounded length, which suits hubs of any degree."""
+    return neighbors.neighbor_segments(_links(spark, data_dir)).toDF("src", "segment", "neighbors", "links")
+
+
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's numbers of neighbours, which show hubs and dead ends."""
     return degrees(usable_edges(_links(spark, data_dir)))

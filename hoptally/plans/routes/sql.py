@@ -94,3 +94,7 @@ STRONG_COMPONENTS = f"""
         SELECT city, city FROM cities UNION SELECT city, dst FROM reaches JOIN edges ON src = other)
     SELECT a.city, min(a.other) AS component, count(*) OVER (PARTITION BY min(a.other)) AS size
     FROM reaches a JOIN reaches b ON b.city = a.other AND b.other = a.city GROUP BY a.city"""
+
+NEIGHBOR_SEGMENTS = """
+    SELECT src, link_id >> 20 AS segment, string_agg(dst, ',' ORDER BY link_id) AS neighbors, count(*) AS links
+    FROM route_links WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY ALL"""

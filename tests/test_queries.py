@@ -21,6 +21,7 @@ QUERIES = all_queries()
 EXPECTED = {
     "orders": {
         "filter_orders_export": orders.EXPORTED_RECORDS,
+        "filter_orders_in_input_order": orders.EXPORTED_IN_INPUT_ORDER,
         "orders_csv_export": orders.ORDERS_AFTER_CSV_ROUND_TRIP,
         "orders_export_by_segment": orders.SEGMENT_MANIFEST,
         "orders_csv_ingest": orders.INGESTED_RECORDS,
@@ -60,6 +61,7 @@ EXPECTED = {
     },
     "routes": {
         "adjacency_lists": routes.NEIGHBOR_LISTS,
+        "neighbor_segments": routes.NEIGHBOR_SEGMENTS,
         "vertex_degrees": routes.CITY_DEGREES,
         "two_hop_neighbors": routes.SECOND_NEIGHBORS,
         "trip_distances": routes.TRIP_DISTANCES,
@@ -73,6 +75,7 @@ EXPECTED = {
     },
     "chatbot": {
         "answer_distance_questions": chatbot.ANSWERS,
+        "refresh_and_answer_questions": chatbot.ANSWERS_AFTER_REFRESH,
         "top_unanswered_pairs": chatbot.TOP_UNANSWERED_PAIRS,
         "answers_as_of_question_time": chatbot.ANSWERS_AS_OF,
     },
