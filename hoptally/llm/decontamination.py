@@ -13,6 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import bind
 from hoptally.llm.frames import attach, document_key, store, with_fields
 from hoptally.operators.joins import lookup
 from hoptally.sources.scratch import scratch_name
@@ -49,9 +50,10 @@ def find_contamination(
     """
     key = document_key(id_column, text_column)
     hits = _hits(docs.select(key.alias("doc"), _words(text_column).alias("words")), benchmark, window)
-    joined, found = attach(docs, key, hits)
+    # Counting before the join spares a report that drops the texts from shuffling them.
+    n_words = F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(_WORD)).cast("bigint")
+    joined, found = attach(docs.withColumn("n_words", n_words), key, hits)
     result = F.struct(
-        F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(_WORD)).cast("bigint").alias("n_words"),
         F.coalesce(f"{found}.n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce(f"{found}.hit_spans", F.array()).alias("hit_spans"),
         F.coalesce(f"{found}.item_ids", F.array()).alias("item_ids"),
@@ -102,8 +104,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     own_length = F.coalesce(*(F.when(F.col("gram") == gram, marks) for gram, marks in winnowed.items()))
     item_marks = items.select("item_id", "needed", F.inline(own_length)).drop("position").distinct()
     item_marks = store(item_marks.withColumnsRenamed({"before": "item_before", "after": "item_after"}), "items")
-    doc_marks = docs.select("doc", F.size("words").cast("bigint").alias("n_words"), "words")
-    doc_marks = doc_marks.select("doc", "n_words", F.inline(F.concat(*winnowed.values())))
+    doc_marks = docs.select("doc", F.expr("bigint(size(words)) AS n_words"), F.inline(F.concat(*winnowed.values())))
     likely = store(_screen(doc_marks, item_marks), "fingerprints")
 
     shared = F.struct(
@@ -147,15 +148,10 @@ def _winnow(words: Column, gram: int, run: int, window: int) -> Column:
 
     # With the position in its low bits, the smallest hash tells where it is, and ties go to the left.
     ranks = sliding(words, gram, lambda at, parts: F.xxhash64(*parts).bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
-    positions = _once(ranks, lambda known: F.array_distinct(sliding(known, run - gram + 1, smallest)))
+    positions = bind(ranks, lambda known: F.array_distinct(sliding(known, run - gram + 1, smallest)))
     return F.transform(positions, mark)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` a single time, however often `use` refers to it."""
-    return F.transform(F.array(value), lambda known: use(known))[0]
-
-
 def _screen(doc_marks: DataFrame, item_marks: DataFrame) -> DataFrame:
     """Drop, before they are stored or shuffled, nearly all fingerprints that no item has."""
     cell = F.shiftright("fingerprint", 6).bitwiseAND(_BITMAP_CELLS - 1)
@@ -180,7 +176,7 @@ def _merged(spans: Column) -> Column:
         firsts, lasts = F.filter(pairs, lambda _, at: gap_before(at)), F.filter(pairs, lambda _, at: gap_before(at + 1))
         return F.zip_with(firsts["start"], lasts["end"], _span)
 
-    return _once(F.zip_with(spans["start"], F.sort_array(spans["end"]), _span), unite)
+    return bind(F.zip_with(spans["start"], F.sort_array(spans["end"]), _span), unite)
 
 
 def _span(start: Column, end: Column) -> Column:
