@@ -1,6 +1,9 @@
+from hashlib import sha256
+
 import pytest
 
 from hoptally.llm import queries, sql
+from hoptally.llm.__main__ import main
 from tests.llm.support import components, shingles
 from tests.support import assert_matches_sql, bag, read_rows
 
@@ -41,3 +44,11 @@ def test_near_copy_components_equal_those_of_all_pairs(spark, request, tables):
     sets = {doc_id: shingles(text, 4) for doc_id, text in read_rows(folder, "documents", "doc_id", "text")}
     expected = [(doc_id, len(sets[doc_id]), first) for doc_id, first in components(sets, 85).items()]
     assert bag(queries.near_copy_components(spark, folder)) == bag(expected)
+
+
+def test_the_command_line_reports_secrets_by_code_points(spark, odd_corpus, tmp_path):
+    main(["secrets", odd_corpus, str(tmp_path / "out")], spark)
+    start = dict(read_rows(odd_corpus, "documents", "doc_id", "text"))[8].index("kq7Zr2Lm9x")
+    spans = f"assign:{start}:{start + 10}"
+    found = spark.read.parquet(str(tmp_path / "out")).where("spans != ''")
+    assert found.collect() == [(8, 1, 0, 0, sha256(spans.encode()).hexdigest(), spans)]
