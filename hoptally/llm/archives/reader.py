@@ -67,10 +67,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     records, is_revisit = store(records, "records"), F.col("record_type").eqNullSafe("revisit")
     inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
-    responses = records.where(~is_revisit).selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)
-    revisits = records.where(is_revisit).drop(*inherited)
+    others, revisits = records.where(~is_revisit), records.where(is_revisit).drop(*inherited)
+    responses = others.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)
     resolved = lookup(revisits, responses.dropDuplicates(["refers_to_record"]), ["refers_to_record"])
-    return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+    return others.unionByName(resolved, allowMissingColumns=True)
 
 
 @contextmanager

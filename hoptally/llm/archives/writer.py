@@ -120,9 +120,10 @@ def _fill(archive: ZipFile, pages: Iterator[dict], options: ArchiveOptions) -> i
 
     index = "".join(sorted(lines)).encode()
     archive.writestr(_INDEX_PATH, index)
+    members = [(f"archive/{_WARC_NAME}", checksum, offset), (_INDEX_PATH, sha256(index), len(index))]
     resources = [
         {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{digest.hexdigest()}", "bytes": size}
-        for path, digest, size in [(f"archive/{_WARC_NAME}", checksum, offset), (_INDEX_PATH, sha256(index), len(index))]
+        for path, digest, size in members
     ]
     package = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}
     archive.writestr("datapackage.json", json.dumps(package))

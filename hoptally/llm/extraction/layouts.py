@@ -5,6 +5,7 @@ Pages range from semantic HTML5, through class names alone, to markup that gives
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from random import Random
 from string import ascii_lowercase
 
@@ -35,17 +36,17 @@ _WRAPPER_NAMES = "page wrapper container row inner grid site page-content has-si
 
 def example_pages(spark: SparkSession, pages: int = 800, seed: int = 0) -> DataFrame:
     """So many `html, main_text` rows, the same for the same seed."""
-    return stream_rows(
-        spark.range(pages), lambda rows: (example_page(f"{seed}/{row['id']}") for row in rows), "html STRING, main_text STRING"
-    )
 
+    def lay_out(numbers: Iterator[dict]) -> Iterator[tuple[str, str]]:
+        for site in (_Site(f"{seed}/{number['id']}") for number in numbers):
+            yield site.page(), "\n".join(site.main_text)
 
-def example_page(seed: str) -> tuple[str, str]:
-    site = _Site(seed)
-    return site.page(), "\n".join(site.main_text)
+    return stream_rows(spark.range(pages), lay_out, "html STRING, main_text STRING")
 
 
 class _Site:
+    """Lays out one page. `semantic` and `named` are the chances that a part gets a telling tag and class."""
+
     def __init__(self, seed: str) -> None:
         self.random = Random(seed)
         self.semantic, self.named = self.random.choice([(1, 1), (1, 1), (1, 0.5), (0.5, 1), (0, 1), (0, 1), (0, 0)])
@@ -55,10 +56,10 @@ class _Site:
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
-    def some(self, make, least: int, most: int) -> str:
+    def some(self, make: Callable[[], str], least: int, most: int) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
 
-    def maybe(self, probability: float, *makers) -> str:
+    def maybe(self, probability: float, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in makers if self.chance(probability))
 
     def words(self, least: int, most: int) -> str:
@@ -99,7 +100,8 @@ class _Site:
         return self.part("menu", self.links())
 
     def top(self) -> str:
-        logo = self.random.choice([f"<h1>{self.link()}</h1>", f"<h1>{self.words(1, 3)}</h1>", self.link(), self.filler(4)])
+        logos = [f"<h1>{self.link()}</h1>", f"<h1>{self.words(1, 3)}</h1>", self.link(), self.filler(4)]
+        logo = self.random.choice(logos)
         return self.part("top", self.wrapped(logo + self.maybe(0.4, lambda: self.filler(14), self.menu, self.form)))
 
     def notice(self) -> str:
@@ -130,7 +132,8 @@ class _Site:
             said = self.some(lambda: self.filler(self.random.choice([15, 40, 120] if self.named else [15, 40])), 1, 2)
             return self.part("comment", author + (self.part("prose", said) if self.chance(0.3) else said))
 
-        return self.part("comments", self.maybe(0.7, self.caption) + self.some(comment, 1, 6) + self.maybe(0.3, self.form))
+        thread = self.maybe(0.7, self.caption) + self.some(comment, 1, 6) + self.maybe(0.3, self.form)
+        return self.part("comments", thread)
 
     def footer(self) -> str:
         small_print = self.words(3, 40) if self.chance(0.3) else self.some(self.filler, 1, 2)
@@ -180,7 +183,10 @@ class _Site:
         def blocks() -> str:
             return self.paragraph(pattern) + self.some(lambda: self.block(pattern), 0, self.random.choice([1, 5, 12]))
 
-        body = self.some(lambda: self.part("prose", blocks()), 1, self.random.choice([1, 3])) if self.chance(0.4) else blocks()
+        def chapters() -> str:
+            return self.some(lambda: self.part("prose", blocks()), 1, self.random.choice([1, 3]))
+
+        body = chapters() if self.chance(0.4) else blocks()
         body += self.maybe(0.12, self.byline, self.related, self.form, self.sidebar, self.comments)
         if self.chance(0.1):
             return f"<div>{title}{self.part('article', body)}</div>"
@@ -198,7 +204,8 @@ class _Site:
         if self.chance(0.4):
             centre = self.part("main", centre)
         columns = [self.maybe(busy / 2, self.sidebar), centre, self.maybe(busy, self.sidebar)]
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self.chance(0.08) else self.wrapped("".join(columns))
+        as_table = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        middle = as_table if self.chance(0.08) else self.wrapped("".join(columns))
         body = self.maybe(busy, self.notice) + self.maybe(0.6, self.top, self.menu) + self.maybe(busy, self.advert)
         body += middle + self.maybe(0.9, self.footer) + self.maybe(busy / 2, self.notice)
         if self.chance(0.3):

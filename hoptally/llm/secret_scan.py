@@ -30,7 +30,8 @@ FORMATS = (
 GUESSED = "credential"
 
 # Places where credentials are written: after a name, in prose, as an option, in a header and in a URL.
-_NAME = r"(?i:pass(?:word|wd|phrase|code)|pwd|_pass|secret|token|credentials?|(?:api|access|auth|private|secret)[_ -]?key)"
+_KEY = "(?:api|access|auth|private|secret)[_ -]?key"
+_NAME = f"(?i:pass(?:word|wd|phrase|code)|pwd|_pass|secret|token|credentials?|{_KEY})"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;:)]))"""
 _CONTEXTS = (
     rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""",
@@ -70,7 +71,7 @@ def redact_secrets(
     placeholder: str = PLACEHOLDER,
     text_column: str = "text",
 ) -> DataFrame:
-    """Replace each run of text that `find_secrets` reports with `placeholder`. Other texts, and null, stay as they are."""
+    """Replace each run of text that `find_secrets` reports with `placeholder`. A null text stays null."""
     redacted = _scan(docs, words, min_guess_bits, text_column, placeholder)["redacted"]
     return docs.withColumn(text_column, F.coalesce(redacted, F.col(text_column)))
 

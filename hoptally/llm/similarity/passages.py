@@ -116,7 +116,8 @@ def _repeated_paragraphs(texts: DataFrame, sketches: DataFrame, rules: PassageRu
     )
     distinct = store(distinct, "paragraphs")
     reach = f"size * 100 DIV {rules.percent} AS reach"
-    members = neighbourhoods(distinct.selectExpr("explode(bands) AS signature", "node", "size", "digest AS rank", reach))
+    entries = distinct.selectExpr("explode(bands) AS signature", "node", "size", "digest AS rank", reach)
+    members = neighbourhoods(entries)
 
     colliding = distinct.join(members, "node", "left_semi")
     wanted = colliding.groupBy("doc").agg(F.collect_list(F.struct("node", "start", "length")).alias("wanted"))

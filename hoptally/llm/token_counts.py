@@ -38,17 +38,8 @@ _SUMMARY = "pre_tokens ARRAY<STRING>, counts ARRAY<BIGINT>"
 
 # What a byte tells about its character. Those that begin with C2 or E1 to E3 may be white space beyond ASCII.
 _SPACE, _ALPHANUMERIC, _PUNCTUATION, _SOLID, _UNSURE = range(5)
-_BYTE_KINDS = np.array(
-    [
-        next(
-            kind
-            for kind, pattern in enumerate([rb"\s", rb"[A-Za-z0-9]", rb"[!-~]", rb"[\x80-\xc1\xc3-\xe0\xe4-\xff]", b""])
-            if re.match(pattern, bytes([byte]))
-        )
-        for byte in range(256)
-    ],
-    np.uint8,
-)
+_KINDS = re.compile(rb"(\s)|([A-Za-z0-9])|([!-~])|([\x80-\xc1\xc3-\xe0\xe4-\xff])|()")
+_BYTE_KINDS = np.array([_KINDS.match(bytes([byte])).lastindex - 1 for byte in range(256)], np.uint8)
 
 
 class LengthTable(NamedTuple):

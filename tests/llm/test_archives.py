@@ -32,8 +32,9 @@ def foreign_archive(path, payloads, index_name, digest=None):
         lines.append(f"x)/{number} 2024 {json.dumps(entry)}\n")
         warc += record
     index = "".join(lines).encode()
+    index = gzip.compress(index) if index_name.endswith(".gz") else index
     with zipfile.ZipFile(path, "w") as archive:
-        archive.writestr(index_name, gzip.compress(index) if index_name.endswith(".gz") else index, zipfile.ZIP_DEFLATED)
+        archive.writestr(index_name, index, zipfile.ZIP_DEFLATED)
         archive.writestr("archive/a.warc", warc)
 
 
