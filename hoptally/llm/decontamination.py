@@ -104,7 +104,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     own_length = F.coalesce(*(F.when(F.col("gram") == gram, marks) for gram, marks in winnowed.items()))
     item_marks = items.select("item_id", "needed", F.inline(own_length)).drop("position").distinct()
     item_marks = store(item_marks.withColumnsRenamed({"before": "item_before", "after": "item_after"}), "items")
-    doc_marks = docs.select("doc", F.expr("bigint(size(words)) AS n_words"), F.inline(F.concat(*winnowed.values())))
+    # Counted any later, the words would be copied into the row of every fingerprint.
+    counted = docs.withColumn("n_words", F.size("words").cast("bigint"))
+    doc_marks = counted.select("doc", "n_words", F.inline(F.concat(*winnowed.values())))
     likely = store(_screen(doc_marks, item_marks), "fingerprints")
 
     shared = F.struct(
