@@ -89,7 +89,8 @@ def test_the_table_is_scanned_twice_whatever_the_size_of_its_groups(spark, witho
             rows_read.add(len(batch))
             yield batch
 
-    table = spark.range(300).selectExpr("int(id % 3 DIV 2) AS key", "id", "string(id) AS text").mapInArrow(counted, SCHEMA)
+    table = spark.range(300).selectExpr("int(id % 3 DIV 2) AS key", "id", "string(id) AS text")
+    table = table.mapInArrow(counted, SCHEMA)
     for result in (lambda cut: cut.sample(hashed_draws("7", 100)), lambda cut: cut.numbered("n"), Sequences.rows):
         rows_read.value = 0
         assert result(Sequences.of(table, "key", "id", F.col("text") == "250", limit)).collect()
