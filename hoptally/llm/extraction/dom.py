@@ -69,6 +69,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# In "has-comments" or "tag-search", the second word does not say what the element is.
+_QUALIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_][\w-]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -77,7 +79,7 @@ class Forest:
 
     A node's descendants follow it, up to its `end`. A root is its own `parent`. Text leaves have `texts` and
     count their `chars`, those in links, and those in controls or inline clutter; elements count their own
-    inline `tags` and `controls`.
+    inline `tags` and `controls`, and those with equal attributes have the same `look`, which is 0 for none.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
@@ -85,8 +87,9 @@ class Forest:
         for page in pages:
             builder.add_page(page)
         self.texts = builder.texts
-        columns = np.array(builder.nodes, np.int64).reshape(-1, 7).T
-        self.parent, self.depth, self.kind, self.hints, self.chars, self.link_chars, self.clutter_chars = columns
+        columns = np.array(builder.nodes, np.int64).T
+        self.parent, self.depth, self.kind, self.look, self.chars, self.link_chars, self.clutter_chars = columns
+        self.hints = np.array(builder.hints)[self.look]
         self.index = np.arange(len(self.texts))
         self.end = self.index + 1
         self.end[list(builder.ends)] = list(builder.ends.values())
@@ -126,7 +129,7 @@ class _Builder:
         self.texts: list[str] = []
         self.ends: dict[int, int] = {}
         self.inline: tuple[list[int], list[int]] = ([], [])
-        self._known_hints: dict[str, int] = {}
+        self.hints, self._looks = [0], {"": 0}
         self._open: list[tuple[str, int]] = []
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
@@ -163,7 +166,7 @@ class _Builder:
             self._clutter_tag = ""
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
                 self._close()
-            self._start(tag, self._hints(attributes))
+            self._start(tag, self._look(attributes))
         elif tag in _BREAKS:
             self._end_run()
         else:
@@ -171,7 +174,7 @@ class _Builder:
             if tag == "a":
                 self._in_link = "href" in attributes.lower()
             elif not self._clutter_tag and tag not in _VOID and tag not in _UNSEEN:
-                self._clutter_tag = tag if tag in _CONTROLS or self._hints(attributes) & _CLUTTER else ""
+                self._clutter_tag = tag if tag in _CONTROLS or self.hints[self._look(attributes)] & _CLUTTER else ""
 
     def _end_tag(self, tag: str) -> None:
         if tag == "a":
@@ -186,10 +189,10 @@ class _Builder:
         elif tag == "p":
             self._end_run()
 
-    def _start(self, tag: str, hints: int) -> None:
+    def _start(self, tag: str, look: int) -> None:
         node = len(self.nodes)
         parent = self._open[-1][1] if self._open else node
-        self.nodes.append((parent, len(self._open), _KIND_OF.get(tag, _BOX), hints, 0, 0, 0))
+        self.nodes.append((parent, len(self._open), _KIND_OF.get(tag, _BOX), look, 0, 0, 0))
         self.texts.append("")
         self._open.append((tag, node))
         self._open_tags[tag] += 1
@@ -215,13 +218,18 @@ class _Builder:
                 self.texts.append(text)
             self._run, self._link_chars, self._clutter_chars = [], 0, 0
 
-    def _hints(self, attributes: str) -> int:
-        if attributes not in self._known_hints:
-            hints = 0
-            for name, value in _ATTRIBUTE.findall(attributes):
-                if (name := name.lower()) in _NAMING_ATTRIBUTES:
-                    hints |= sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(value)})
-                elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
-                    hints |= _CLUTTER
-            self._known_hints[attributes] = hints
-        return self._known_hints[attributes]
+    def _look(self, attributes: str) -> int:
+        if attributes not in self._looks:
+            self._looks[attributes] = len(self.hints)
+            self.hints.append(_read_hints(attributes))
+        return self._looks[attributes]
+
+
+def _read_hints(attributes: str) -> int:
+    hints = 0
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if (name := name.lower()) in _NAMING_ATTRIBUTES:
+            hints |= sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(_QUALIFIER.sub("", value))})
+        elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
+            hints |= _CLUTTER
+    return hints

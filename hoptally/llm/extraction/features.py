@@ -66,10 +66,10 @@ def _surroundings(forest: Forest) -> list[np.ndarray]:
         "form": forest.is_kind("form"),
         "top": forest.is_kind("header") | forest.has_hint("top"),
     }
-    # A region that holds the title and prose is a wrapper with a misleading name, such as "has-sidebar".
+    # A region that holds the title and prose is a wrapper with a misleading name, such as "sidebar-left".
     holds_title = forest.below(is_title & (forest.below(forest.link_chars) == 0)) > 0
     prose = (forest.chars - forest.link_chars - forest.clutter_chars).clip(0)
-    is_wrapper = holds_title & (forest.below(prose) > 0.3 * forest.below(prose)[root]) & ~regions["top"]
+    is_wrapper = holds_title & (forest.below(prose) > 0.15 * forest.below(prose)[root]) & ~regions["top"]
     is_wrapper |= forest.below(forest.is_kind("main")) > 0
     is_aside = np.logical_or.reduce(list(regions.values())) & ~is_wrapper
     asides = forest.above(is_aside)
@@ -80,6 +80,8 @@ def _surroundings(forest: Forest) -> list[np.ndarray]:
     meeting, title_holder = forest.nearest(holds_core), forest.nearest(holds_title)
     aside, content = forest.nearest(is_aside), forest.nearest(is_article | forest.has_hint("content"))
     titles_so_far = np.cumsum(is_title)
+    enclosure = forest.nearest(forest.is_kind("article", "cell"))[core]
+    is_twin = (forest.look == forest.look[core]) & (forest.look > 0) & (forest.depth == forest.depth[core])
 
     def levels_to(ancestor: np.ndarray) -> np.ndarray:
         return np.where(ancestor == root, _ABSENT, forest.depth - forest.depth[ancestor])
@@ -91,6 +93,8 @@ def _surroundings(forest: Forest) -> list[np.ndarray]:
         levels_to(content),
         in_article,
         holds_core[content] & (content != root),
+        (enclosure != root) & (forest.above(forest.index == enclosure) == 0) & ~holds_core,
+        (forest.above(is_twin) > 0) | (meeting == core),
         holds_core,
         meeting == core,
         forest.depth - forest.depth[meeting],

@@ -28,13 +28,13 @@ _PARTS = {
     "byline": ("address footer div", "byline post-meta entry-meta"),
     "heading": ("header", "entry-header post-head title"),
     "main": ("main", "main content main-content page-body"),
-    "article": ("article", "post article entry story"),
+    "article": ("article", "post article entry story post-has-comments"),
     "prose": ("section div", "entry-content article-body text prose"),
 }
-_WRAPPER_NAMES = "page wrapper container row inner grid site page-content has-sidebar nav-closed".split()
+_WRAPPER_NAMES = "page wrapper container row inner grid site page-content sidebar-left nav-closed".split()
 
 
-def example_pages(spark: SparkSession, pages: int = 800, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, pages: int = 1500, seed: int = 0) -> DataFrame:
     """So many `html, main_text` rows, the same for the same seed."""
 
     def lay_out(numbers: Iterator[dict]) -> Iterator[tuple[str, str]]:
@@ -49,7 +49,8 @@ class _Site:
 
     def __init__(self, seed: str) -> None:
         self.random = Random(seed)
-        self.semantic, self.named = self.random.choice([(1, 1), (1, 1), (1, 0.5), (0.5, 1), (0, 1), (0, 1), (0, 0)])
+        self.semantic, self.named = self.random.choice([(1, 1), (1, 0.5), (1, 0), (0.5, 1), (0, 1), (0, 1), (0, 0)])
+        self.looks: dict[str, tuple[str, str]] = {}
         self.typical_words = self.random.choice([4, 12, 25, 40, 60, 90] if self.named else [25, 40, 60, 90])
         self.main_text: list[str] = []
 
@@ -68,9 +69,11 @@ class _Site:
 
     def part(self, name: str, inner: str) -> str:
         tags, classes = (options.split() for options in _PARTS[name])
-        tag = self.random.choice(tags) if self.chance(self.semantic) else "div"
-        is_named = self.chance(self.named) or (self.named and tag in ("div", "section"))
-        label = self.random.choice(classes) if is_named else f"x{self.random.randrange(99)}"
+        if name not in self.looks or name not in ("prose", "comment"):
+            tag = self.random.choice(tags) if self.chance(self.semantic) else "div"
+            is_named = self.chance(self.named) or (self.named and tag in ("div", "section"))
+            self.looks[name] = tag, self.random.choice(classes) if is_named else f"x{self.random.randrange(99)}"
+        tag, label = self.looks[name]
         return f'<{tag} class="{label}">{inner}</{tag}>'
 
     def wrapped(self, inner: str, probability: float = 0.3) -> str:
@@ -121,6 +124,12 @@ class _Site:
     def teaser(self) -> str:
         return self.part("article", f"<h3>{self.link(9)}</h3>{self.filler(40)}")
 
+    def teasers(self) -> str:
+        return f"<section>{self.maybe(0.5, self.caption)}{self.some(self.teaser, 2, 4)}</section>"
+
+    def blurb(self) -> str:
+        return f"<div>{self.filler(50)}</div>"
+
     def sidebar(self) -> str:
         makers = [self.related, self.advert, self.form, self.teaser, self.links]
         makers += [lambda: self.wrapped(self.maybe(0.6, self.caption) + self.filler(80 if self.named else 30))] * 2
@@ -184,7 +193,7 @@ class _Site:
             return self.paragraph(pattern) + self.some(lambda: self.block(pattern), 0, self.random.choice([1, 5, 12]))
 
         def chapters() -> str:
-            return self.some(lambda: self.part("prose", blocks()), 1, self.random.choice([1, 3]))
+            return self.some(lambda: self.part("prose", blocks()), 1, self.random.choice([1, 3, 3]))
 
         body = chapters() if self.chance(0.4) else blocks()
         body += self.maybe(0.12, self.byline, self.related, self.form, self.sidebar, self.comments)
@@ -199,12 +208,14 @@ class _Site:
             return self.maybe(0.3, self.menu) + bare + self.maybe(0.3, self.footer)
         busy = self.random.choice([0.15, 0.4, 0.6])
         centre = self.wrapped(self.article()) if self.chance(0.96) or not self.named else ""
-        centre = self.maybe(busy / 2, self.menu, self.advert) + centre
-        centre += self.maybe(busy, self.related, self.comments) + self.maybe(busy / 2, self.advert, self.form)
+        centre = self.maybe(busy / 2, self.menu, self.advert, self.blurb) + centre
+        centre += self.maybe(busy, self.related, self.comments)
+        centre += self.maybe(busy / 3, self.advert, self.form, self.teasers, self.blurb)
         if self.chance(0.4):
             centre = self.part("main", centre)
         columns = [self.maybe(busy / 2, self.sidebar), centre, self.maybe(busy, self.sidebar)]
-        as_table = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        above, below = (self.maybe(0.6, lambda: f"<tr><td>{self.words(2, 20)}") for _ in range(2))
+        as_table = f"<table>{above}<tr><td>{'<td>'.join(cell or self.words(0, 25) for cell in columns)}{below}</table>"
         middle = as_table if self.chance(0.08) else self.wrapped("".join(columns))
         body = self.maybe(busy, self.notice) + self.maybe(0.6, self.top, self.menu) + self.maybe(busy, self.advert)
         body += middle + self.maybe(0.9, self.footer) + self.maybe(busy / 2, self.notice)

@@ -47,7 +47,7 @@ class Extractor:
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, trees: int = 12, depth: int = 7
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, trees: int = 10, depth: int = 8
 ) -> Extractor:
     """Learn from `html, main_text` rows, of which the `max_pages` with the smallest hashes are used.
 
