@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoptally.functions.columns import once
+from hoptally.functions.draws import Draws, times_drawn
+from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import measured
 from hoptally.operators.sequences import Sequences
 from hoptally.sources.text_files import InputUnit, read_numbered_lines
 
 
 def read_corpus_files(spark: SparkSession, path: str, per: InputUnit = "file") -> DataFrame:
-    """Read each text file, or folder of them, under `path` as one corpus whose `corpus_id` is its URI."""
-    return read_numbered_lines(spark, path, per).toDF("corpus_id", "line_id", "line")
+    """Read each text file, or folder of them, under `path` as one corpus whose `corpus_id` is its URI.
+
+    The lines also have their gap-free `line_no`, which spares later steps from numbering them.
+    """
+    numbered = read_numbered_lines(spark, path, per)
+    return numbered.selectExpr("input AS corpus_id", "line_no AS line_id", "line", "line_no")
 
 
 def corpora(lines: DataFrame) -> Sequences:
@@ -21,4 +29,15 @@ def corpora(lines: DataFrame) -> Sequences:
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give each corpus's lines, up to its first empty one, a gap-free `line_no` from 0."""
-    return corpora(lines).numbered("line_no")
+    return corpora(lines.drop("line_no")).numbered("line_no")
+
+
+def draw_lines(lines: DataFrame, draws: Draws) -> DataFrame:
+    """Each corpus's drawn lines with their number of `times`. Lines that have a `line_no` are picked where they lie."""
+    if "line_no" not in lines.columns:
+        return corpora(lines).sample(draws)
+    population = F.coalesce(F.min(F.when(F.col("line") == "", F.col("line_no"))), F.count("*")).alias("population")
+    sized = lookup(lines, measured(lines.groupBy("corpus_id").agg(population), "populations"), ["corpus_id"])
+    # Made opaque to the optimizer, the tally cannot be moved ahead of the filter that drops lines past the end.
+    tallied = sized.where("line_no < population").withColumn("times", once(times_drawn(draws, "line_no", "population")))
+    return tallied.where("times > 0").drop("population")

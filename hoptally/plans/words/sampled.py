@@ -11,7 +11,7 @@ from hoptally.functions.draws import hashed_draws, twister_draws
 from hoptally.operators.partitioning import task_count
 from hoptally.operators.sampling import sample_rows
 from hoptally.plans.words.counts import TOP_WORDS, by_frequency, count_words, top_words, word_rows
-from hoptally.plans.words.lines import corpora
+from hoptally.plans.words.lines import corpora, draw_lines
 from hoptally.sources.files import write_parquet
 from hoptally.sources.text_files import write_lines_per_group
 
@@ -44,7 +44,7 @@ def rank_sampled_words(
     if draws < 1 or k < 1 or (population is not None and population < 1):
         raise ValueError("The numbers of draws, of words and of lines to draw from must be at least 1")
     positions = GENERATORS[generator](seed, draws)
-    sample = corpora(lines).sample(positions if population is None else lambda _: positions(population))
+    sample = draw_lines(lines, positions if population is None else lambda _: positions(population))
     ranking = write_parquet(top_words(_count_drawn_words(sample), "corpus_id", k), f"{destination}/ranking")
     write_lines_per_group(ranking, "corpus_id", "rank", "word", f"{destination}/words")
     return ranking
