@@ -49,7 +49,7 @@ def _siblings(forest: Forest) -> list[np.ndarray]:
     count = forest.over_children(chars > 0)[parent]
     return [
         count,
-        _share(forest.over_children(forest.is_kind("paragraph", "heading", "title"))[parent], count),
+        _share(forest.over_children(_is_paragraph(forest))[parent], count),
         _share(chars[parent], count),
         _share(chars[element], chars[parent]),
     ]
@@ -67,7 +67,7 @@ def _surroundings(forest: Forest) -> list[np.ndarray]:
         "top": forest.is_kind("header") | forest.has_hint("top"),
     }
     # A region that holds the title and prose is a wrapper with a misleading name, such as "sidebar-left".
-    holds_title = forest.below(is_title & (forest.below(forest.link_chars) == 0)) > 0
+    holds_title = forest.below(is_title & (forest.below(forest.link_chars) < chars)) > 0
     prose = (forest.chars - forest.link_chars - forest.clutter_chars).clip(0)
     is_wrapper = holds_title & (forest.below(prose) > 0.15 * forest.below(prose)[root]) & ~regions["top"]
     is_wrapper |= forest.below(forest.is_kind("main")) > 0
@@ -99,7 +99,7 @@ def _surroundings(forest: Forest) -> list[np.ndarray]:
         meeting == core,
         forest.depth - forest.depth[meeting],
         forest.depth[core] - forest.depth[meeting],
-        forest.above(forest.is_kind("box") & ~holds_core),
+        forest.above(forest.is_kind("box") & ~holds_core & ~is_twin & ~_is_paragraph(forest)),
         np.sign(forest.index - core),
         _share(chars, chars[core]),
         asides[core],
@@ -113,12 +113,18 @@ def _surroundings(forest: Forest) -> list[np.ndarray]:
 
 def _core(forest: Forest, prose: np.ndarray, holds_title: np.ndarray) -> np.ndarray:
     """For each node, the container in its page with the most prose of its own, favouring that of the title."""
-    container = forest.nearest(~forest.is_kind("text", "paragraph", "title", "heading", "list", "item"))
+    container = forest.nearest(~forest.is_kind("text", "list", "item") & ~_is_paragraph(forest))
     own = np.bincount(container, np.sqrt(prose) + prose / 20, len(prose))
     score = (own + forest.over_children(own) / 3) * (1 + holds_title * (forest.depth > 0))
     best = np.flatnonzero(score == np.maximum.reduceat(score, forest.roots)[forest.page])
     return best[np.searchsorted(best, forest.roots)][forest.page]
 
 
+def _is_paragraph(forest: Forest) -> np.ndarray:
+    """Paragraphs and headings, and the bare boxes around one run of text that some sites use instead."""
+    is_bare = forest.is_kind("box") & (forest.look == 0) & (forest.below(forest.is_kind("text")) == 1)
+    return forest.is_kind("paragraph", "heading", "title") | is_bare
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
