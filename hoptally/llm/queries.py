@@ -51,8 +51,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one already has, and what was cut."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir))
     spans = _listed(F.col("removed_spans"), "start", "end").alias("removed_spans")
-    has_repeats = (F.col("removed_words") > 0).alias("has_repeats")
-    return cleaned.select("doc_id", has_repeats, "removed_words", "removed_chars", spans, "text")
+    return cleaned.select("doc_id", "shares_passages", "removed_words", "removed_chars", spans, "text")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ _CONTEXTS = (
     r"://[^\s:/@]*:([^\s/@]+)@",
 )
 # Variables, templates, calls and markers name a secret without revealing it.
-_REFERENCE = re.compile(r"\$[{(].*|\$[A-Z_]+|%\w+%|\{.*\}|<.*>|\[[A-Z_]+\].*|[A-Za-z_][\w.]*[(\[]|[a-z_.]+[(\[].*")
+_STAND_IN = re.compile(r"\$[{(].*|\$[A-Z_]+|%\w+%|\{.*\}|<.*>|\[[A-Z_]+\].*|[A-Za-z_][\w.]*[(\[]|[a-z_.]+[(\[].*")
 
 _FORMAT_PATTERNS = [(kind, re.compile(pattern, re.ASCII), length) for kind, pattern, length in FORMATS]
 _CONTEXT_PATTERNS = [re.compile(pattern, re.ASCII) for pattern in _CONTEXTS]
@@ -104,7 +104,7 @@ def _spans(text: str, guesser: Guesser, min_bits: float) -> Iterator[tuple[str,
 
     values = {found.span(found.lastindex) for pattern in _CONTEXT_PATTERNS for found in pattern.finditer(text)}
     for start, end in sorted(values - formatted):
-        if not _REFERENCE.fullmatch(text, start, end) and (bits := guesser.cheapest(text[start:end]).bits) >= min_bits:
+        if not _STAND_IN.fullmatch(text, start, end) and (bits := guesser.cheapest(text[start:end]).bits) >= min_bits:
             yield GUESSED, start, end, bits
 
 

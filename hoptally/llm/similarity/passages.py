@@ -83,8 +83,9 @@ def remove_repeated_passages(
     white space, with A-Z in lower case. Repeats within one document are left alone.
 
     The text column is replaced, and `removed_spans` (code points of the original, end exclusive),
-    `removed_words` and `removed_chars` are added. No row is dropped, and a null text stays null. Rows that
-    share an id never remove text from each other, and those with a null id come after all others.
+    `removed_words` and `removed_chars` are added, as is `shares_passages`, which is also true where the
+    passage stays. No row is dropped, and a null text stays null. Rows that share an id never remove text
+    from each other, and those with a null id come after all others.
     """
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("doc"), F.col(text_column).alias("text"))
@@ -92,11 +93,13 @@ def remove_repeated_passages(
     sketches = store(texts.select("doc", sketch.alias("sketch")).select("doc", "sketch.*"), "passage-sketches")
 
     repeats = _repeated_paragraphs(texts, sketches, rules).union(_repeated_excerpts(sketches, rules))
-    cuts = repeats.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("cuts"))
+    cut = F.when(F.expr(_SENIORITY) > F.col("keeper"), F.struct("start", "length"))
+    cuts = repeats.groupBy("doc").agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
     joined, found = attach(docs, key, store(cuts, "cuts"))
 
-    to_cut = F.when(F.col(found).isNotNull(), F.col(text_column))
+    to_cut = F.when(F.size(f"{found}.cuts") > 0, F.col(text_column))
     fields = "text STRING, spans ARRAY<STRUCT<start: INT, end: INT>>, words BIGINT, chars BIGINT"
+    joined = joined.withColumn("shares_passages", F.col(found).isNotNull())
     joined = joined.withColumn(found, per_text(_cut, fields, to_cut, f"{found}.cuts"))
     result = F.struct(
         F.coalesce(f"{found}.text", text_column).alias(text_column),
@@ -106,13 +109,13 @@ def remove_repeated_passages(
 
 
 def _repeated_paragraphs(texts: DataFrame, sketches: DataFrame, rules: PassageRules) -> DataFrame:
-    """The `doc`, word `start` and `length` of each paragraph whose component begins in an earlier document."""
+    """The `doc`, word `start` and `length` of each paragraph whose component spans documents, and its `keeper`."""
     identity = ["digest", "size"]
     paragraphs = sketches.select("doc", F.inline("paragraphs"))
     distinct = (
         paragraphs.groupBy(*identity)
-        .agg(F.min(F.struct("doc", "start", "length", "bands")).alias("first"), F.count("*").alias("copies"))
-        .select(*identity, "first.*", "copies", F.monotonically_increasing_id().alias("node"))
+        .agg(F.min(F.struct("doc", "start", "length", "bands")).alias("first"), F.expr(f"max({_SENIORITY}) AS latest"))
+        .select(*identity, "first.*", "latest", F.monotonically_increasing_id().alias("node"))
     )
     distinct = store(distinct, "paragraphs")
     reach = f"size * 100 DIV {rules.percent} AS reach"
@@ -127,24 +130,25 @@ def _repeated_paragraphs(texts: DataFrame, sketches: DataFrame, rules: PassageRu
     sets = store(sets.select(F.inline("fetched.sets")).withColumn("size", F.size("shingles")), "paragraph-sets")
     labels = similar_components(members, sets, rules.percent, rules.block_shingles)
 
-    clustered = distinct.join(labels, "node", "left").where("label IS NOT NULL OR copies > 1")
-    clustered = clustered.selectExpr(*identity, "coalesce(label, node) AS label", f"{_SENIORITY} AS seniority")
+    clustered = distinct.join(labels, "node", "left").where(f"label IS NOT NULL OR {_SENIORITY} < latest")
+    clustered = clustered.selectExpr(*identity, "coalesce(label, node) AS label", f"{_SENIORITY} AS first", "latest")
     clustered = store(clustered, "paragraph-clusters")
-    keepers = lookup(clustered, clustered.groupBy("label").agg(F.min("seniority").alias("keeper")), ["label"], "inner")
-    later = lookup(paragraphs.drop("bands"), keepers, identity, "inner").where(f"{_SENIORITY} > keeper")
-    return later.select("doc", "start", "length")
+    keepers = lookup(clustered, _keepers(clustered, ["label"], "first", "latest"), ["label"], "inner")
+    return lookup(paragraphs.drop("bands"), keepers, identity, "inner").select("doc", "start", "length", "keeper")
 
 
 def _repeated_excerpts(sketches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The same for each excerpt that several documents have."""
     identity = ["digest", "check"]
     excerpts = sketches.select("doc", F.inline("excerpts"))
-    keepers = (
-        excerpts.groupBy(*identity)
-        .agg(F.expr(f"min({_SENIORITY}) AS keeper"), F.expr(f"max({_SENIORITY}) AS latest"))
-        .where("keeper < latest")
-    )
-    later = lookup(excerpts, keepers, identity, "inner").where(f"{_SENIORITY} > keeper")
-    return later.select("doc", "start", F.lit(rules.excerpt_words).alias("length"))
+    shared = lookup(excerpts, _keepers(excerpts, identity, _SENIORITY, _SENIORITY), identity, "inner")
+    return shared.select("doc", "start", F.lit(rules.excerpt_words).alias("length"), "keeper")
+
+
+def _keepers(rows: DataFrame, group: list[str], first: str, latest: str) -> DataFrame:
+    """The first document of each group that has more than one."""
+    spans = rows.groupBy(*group).agg(F.expr(f"min({first}) AS keeper"), F.expr(f"max({latest}) AS last"))
+    return spans.where("keeper < last").drop("last")
 
 
 def _sketch(texts: pa.Array, rules: PassageRules, banding: tuple[int, int]) -> Fields:

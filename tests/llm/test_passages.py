@@ -56,6 +56,7 @@ def test_fifty_words_are_found_wherever_they_are_pasted(spark):
     texts = [pasted(passage, n + 30 * k, " \n"[k]) for k in (0, 1) for n, passage in enumerate(passages)]
     texts += [f"{text_of(20, 'boilerplate')}\n{text_of(200, f'clean {n}')}" for n in range(10)]
     for row, text in zip(cleaned(spark, texts), texts, strict=True):
+        assert row.shares_passages == (row.doc_id < 60)
         if 30 <= row.doc_id < 60:
             (span,) = row.removed_spans
             assert row.text == text[: span.start] + text[span.end :] and row.removed_chars == span.end - span.start
