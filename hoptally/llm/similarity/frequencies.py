@@ -5,11 +5,9 @@ A set is known by its `digest` and `size`, so that copies of a text count once w
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -40,6 +38,7 @@ MAX_HOT_SHINGLES = 1 << 20
 _HOT_IN_SLICE = 4
 _SUMMARY = "digest BIGINT, size BIGINT, hot ARRAY<STRUCT<shingle: BIGINT, sets: BIGINT>>"
 _POSTING = {"shingles": np.int64, "digests": np.int64, "sizes": np.int32}
+_COUNTED = {**_POSTING, "counts": np.int32}
 
 
 def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -48,11 +47,12 @@ def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
     return store(texts.select("doc", summary.alias("summary")).select("doc", "summary.*"), "shingle-summaries")
 
 
-def shared_shingles(texts: DataFrame, summaries: DataFrame, width: int) -> DataFrame:
-    """For each `digest, size`, the `shingles` that other sets hold too, and their `frequencies`.
+def mostly_shared_sets(texts: DataFrame, summaries: DataFrame, width: int, percent: int) -> DataFrame:
+    """The sets of which other sets hold `percent` or more: `digest, size`, those `shingles` and their `frequencies`.
 
-    Shingles are dealt into buckets by their hash and counted exactly. Hot ones are salted over all
-    buckets instead and take their frequency from the sightings, which is enough to order them.
+    Shingles are dealt into buckets by their hash and counted exactly, and the shared ones are dealt back by
+    their set. Hot ones are salted over all buckets and take their frequency from the sightings, which is
+    enough to order them.
     """
     spark = texts.sparkSession
     sightings = summaries.select(F.inline("hot")).groupBy("shingle").agg(F.sum("sets").alias("sets"))
@@ -61,19 +61,14 @@ def shared_shingles(texts: DataFrame, summaries: DataFrame, width: int) -> DataF
     total = summaries.agg(F.sum("size")).first()[0] or 0
     buckets = max(task_count(spark), ceil(total / SHINGLES_PER_BUCKET))
 
-    deal = partial(_deal, width=width, hot=hot, buckets=buckets)
-    packed = ", ".join(f"{name} BINARY" for name in _POSTING)
-    counted = "digest BIGINT, size BIGINT, shingles ARRAY<BIGINT>, frequencies ARRAY<BIGINT>"
-    return (
-        texts.select(readable("text").alias("text"))
-        .mapInArrow(deal, f"bucket INT, {packed}")
-        .repartitionById(buckets, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_count, hot=hot), counted)
-        .groupBy("digest", "size")
-        .agg(F.collect_list(F.struct("shingles", "frequencies")).alias("parts"))
-        .select("digest", "size", *(F.flatten(f"parts.{name}").alias(name) for name in ("shingles", "frequencies")))
-    )
+    def exchange(rows: DataFrame, step: Callable, fields: Iterable[str]) -> DataFrame:
+        packed = ", ".join(["bucket INT", *(f"{name} BINARY" for name in fields)])
+        return rows.mapInArrow(partial(step, hot=hot, buckets=buckets), packed).repartitionById(buckets, "bucket")
+
+    by_shingle = exchange(texts.select(readable("text").alias("text")), partial(_deal, width=width), _POSTING)
+    by_set = exchange(by_shingle, _count, _COUNTED)
+    gathered = "digest BIGINT, size BIGINT, shingles ARRAY<BIGINT>, frequencies ARRAY<INT>"
+    return by_set.mapInArrow(partial(_gather, percent=percent), gathered)
 
 
 def _summarize(texts: pa.Array, width: int) -> Fields:
@@ -98,33 +93,18 @@ def _deal(batches: Iterable[pa.RecordBatch], width: int, hot: Broadcast, buckets
         fresh = sets.where(np.repeat(is_new, sets.counts))
         owners = fresh.owners()
         salt = np.where(hot.value.index.get_indexer(fresh.values) >= 0, digests[owners], 0)
-        bucket = (scramble(fresh.values + salt) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts = run_starts(bucket[order])
         postings = {"shingles": fresh.values, "digests": digests[owners], "sizes": sets.counts[owners]}
-        packed = {"bucket": pa.array(bucket[order][starts], pa.int32())}
-        for name, kind in _POSTING.items():
-            parts = Ragged(postings[name][order].astype(kind), run_lengths(starts)).lists()
-            packed[name] = pa.array([part.tobytes() for part in parts], pa.binary())
-        yield pa.record_batch(packed)
-
+        yield _pack(postings, fresh.values + salt, buckets)
 
-def _count(batches: Iterable[pa.RecordBatch], hot: Broadcast) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, bucket in groupby(rows, itemgetter("bucket")):
-        packed = {name: bytearray() for name in _POSTING}
-        for row in bucket:
-            for name, buffer in packed.items():
-                buffer += row[name]
-        yield _count_bucket(*(np.frombuffer(packed[name], kind) for name, kind in _POSTING.items()), hot.value)
 
+def _count(batches: Iterable[pa.RecordBatch], hot: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
+    shingles, digests, sizes = _unpack(batches, _POSTING)
 
-def _count_bucket(shingles: np.ndarray, digests: np.ndarray, sizes: np.ndarray, hot: pd.Series) -> pa.RecordBatch:
     def frequencies(ordered: np.ndarray) -> np.ndarray:
         starts = run_starts(ordered)
-        lengths, places = run_lengths(starts), hot.index.get_indexer(ordered[starts])
-        counts = lengths.copy()
-        counts[places >= 0] = hot.to_numpy()[places[places >= 0]]
+        lengths, places = run_lengths(starts), hot.value.index.get_indexer(ordered[starts])
+        counts = lengths.astype(np.int32)
+        counts[places >= 0] = hot.value.to_numpy()[places[places >= 0]].clip(max=np.iinfo(np.int32).max)
         return np.repeat(counts, lengths)
 
     # Most shingles occur once. Only the others are worth the slower sort that finds the copies of a set.
@@ -133,16 +113,39 @@ def _count_bucket(shingles: np.ndarray, digests: np.ndarray, sizes: np.ndarray,
     rows = rows[np.lexsort((sizes[rows], digests[rows], shingles[rows]))]
     rows = rows[run_starts(shingles[rows], digests[rows], sizes[rows])]
     counts = frequencies(shingles[rows])
-    rows, counts = rows[counts > 1], counts[counts > 1]
+    # In the order of their sets, postings compress well.
+    by_set = np.flatnonzero(counts > 1)
+    by_set = by_set[np.argsort(digests[rows[by_set]])]
+    rows = rows[by_set]
+    postings = {"shingles": shingles[rows], "digests": digests[rows], "sizes": sizes[rows], "counts": counts[by_set]}
+    yield _pack(postings, digests[rows], buckets)
+
 
-    by_set = np.argsort(digests[rows])
-    rows, counts = rows[by_set], counts[by_set]
+def _gather(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    shingles, digests, sizes, counts = _unpack(batches, _COUNTED)
+    rows = np.lexsort((sizes, digests))
     starts = run_starts(digests[rows], sizes[rows])
-    return pa.record_batch(
-        {
-            "digest": digests[rows[starts]],
-            "size": sizes[rows[starts]].astype(np.int64),
-            "shingles": Ragged(shingles[rows], run_lengths(starts)).to_arrow(),
-            "frequencies": Ragged(counts, run_lengths(starts)).to_arrow(),
-        }
-    )
+    shared, size = run_lengths(starts), sizes[rows[starts]].astype(np.int64)
+    lists = {"shingles": Ragged(shingles[rows], shared), "frequencies": Ragged(counts[rows], shared)}
+    sets = {"digest": digests[rows[starts]], "size": size, **{name: one.to_arrow() for name, one in lists.items()}}
+    yield pa.record_batch(sets).filter(100 * shared >= percent * size)
+
+
+def _pack(postings: dict[str, np.ndarray], keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket that the `keys` fall in, with the bytes of each field of its postings."""
+    bucket = (scramble(keys) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = run_starts(bucket[order])
+    packed = {"bucket": pa.array(bucket[order][starts], pa.int32())}
+    for name, values in postings.items():
+        parts = Ragged(values[order].astype(_COUNTED[name]), run_lengths(starts)).lists()
+        packed[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+    return pa.record_batch(packed)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], fields: dict[str, type]) -> list[np.ndarray]:
+    buffers = {name: bytearray() for name in fields}
+    for batch in batches:
+        for name, buffer in buffers.items():
+            buffer += b"".join(batch[name].to_pylist())
+    return [np.frombuffer(buffers[name], kind) for name, kind in fields.items()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hoptally.llm.batches import Ragged, slices
 from hoptally.llm.frames import attach, document_key, store, with_fields
-from hoptally.llm.similarity.frequencies import shared_shingles, summarize_sets
+from hoptally.llm.similarity.frequencies import mostly_shared_sets, summarize_sets
 from hoptally.llm.similarity.links import BLOCK_SHINGLES, neighbourhoods, similar_components
 from hoptally.llm.similarity.prefixes import CLASS_LIMITS, prefix_signatures
 from hoptally.operators.joins import lookup
@@ -69,8 +69,7 @@ def _groups(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """For each distinct `doc` key, the `size` of its set and the `first` key of its component."""
     summaries = summarize_sets(texts, join.shingle_words)
     # Shingles that no other set has come first in the order. A prefix of nothing else meets no other.
-    sets = shared_shingles(texts, summaries, join.shingle_words)
-    sets = sets.where(100 * F.size("shingles").cast("bigint") >= join.percent * F.col("size"))
+    sets = mostly_shared_sets(texts, summaries, join.shingle_words, join.percent)
     sets = store(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     signed = "signature BIGINT, node BIGINT, size BIGINT, rank BIGINT, reach BIGINT"
