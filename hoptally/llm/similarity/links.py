@@ -25,8 +25,10 @@ from hoptally.operators.graph.contraction import connected_labels
 from hoptally.operators.joins import lookup
 from hoptally.operators.partitioning import task_count
 
-# A neighbourhood with more shingles than this is dealt into blocks. A tile holds one or two blocks.
+# A neighbourhood with more shingles or sets than this is dealt into blocks. A tile holds one or two blocks,
+# and verifying it costs its sets times its shingles at worst.
 BLOCK_SHINGLES = 1 << 18
+BLOCK_SETS = 128
 
 _LINKS_PER_BATCH = 1 << 16
 
@@ -81,7 +83,8 @@ def similar_components(members: DataFrame, sets: DataFrame, percent: int, block_
 
 def _block_count(among: Column, block_shingles: int) -> Column:
     shingles = F.sum(F.when(among, F.col("size")).otherwise(0))
-    return F.least(F.ceil(shingles / block_shingles), F.ceil(F.count_if(among) / 2))
+    sets = F.count_if(among)
+    return F.ceil(F.least(F.greatest(shingles / block_shingles, sets / BLOCK_SETS), sets / 2))
 
 
 def _block_tiles(members: DataFrame, large: DataFrame, sets: DataFrame) -> DataFrame:
