@@ -71,6 +71,8 @@ _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # In "has-comments" or "tag-search", the second word does not say what the element is.
 _QUALIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_][\w-]+")
+# Python refuses to convert thousands of digits, and no character has such a number anyway.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -204,7 +206,9 @@ class _Builder:
         return tag
 
     def _add_text(self, text: str) -> None:
-        self._run.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(_ENDLESS_NUMBER.sub("\ufffd", text))
+        self._run.append(text)
         if self._in_link:
             self._link_chars += len(text)
         if self._clutter_tag:

@@ -55,6 +55,7 @@ def extract(spark, extractor, htmls):
         ("<p title='a>b'> x\n\t<b>y</b>z &amp;lt; &#233;&nbsp;</p>1 < 2<br>3", ["x yz &lt; é", "1 < 2", "3"]),
         ("</div><div>a<div>b</div>c<svg/>d<script>never closed", ["a", "b", "cd"]),
         ("<p>cut off <a href='", ["cut off"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless number"),
     ],
 )
 def test_markup_is_split_into_blocks(html, blocks):
