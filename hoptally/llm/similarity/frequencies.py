@@ -5,8 +5,9 @@ A set is known by its `digest` and `size`, so that copies of a text count once w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
 from math import ceil
 
 import numpy as np
@@ -37,8 +38,8 @@ MAX_HOT_SHINGLES = 1 << 20
 # A shingle is hot if so many different sets in one slice of texts hold it.
 _HOT_IN_SLICE = 4
 _SUMMARY = "digest BIGINT, size BIGINT, hot ARRAY<STRUCT<shingle: BIGINT, sets: BIGINT>>"
-_POSTING = {"shingles": np.int64, "digests": np.int64, "sizes": np.int32}
-_COUNTED = {**_POSTING, "counts": np.int32}
+# A packed row lists these for each of its postings, and each set's digest, size and number of postings once.
+_DEALT, _COUNTED, _PER_SET = ("shingles",), ("shingles", "counts"), ("digests", "sizes", "lengths")
 
 
 def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -61,11 +62,12 @@ def mostly_shared_sets(texts: DataFrame, summaries: DataFrame, width: int, perce
     total = summaries.agg(F.sum("size")).first()[0] or 0
     buckets = max(task_count(spark), ceil(total / SHINGLES_PER_BUCKET))
 
-    def exchange(rows: DataFrame, step: Callable, fields: Iterable[str]) -> DataFrame:
-        packed = ", ".join(["bucket INT", *(f"{name} BINARY" for name in fields)])
-        return rows.mapInArrow(partial(step, hot=hot, buckets=buckets), packed).repartitionById(buckets, "bucket")
+    def exchange(rows: DataFrame, step: Callable, fields: Sequence[str]) -> DataFrame:
+        packed = ", ".join(["bucket INT", *(f"{name} BINARY" for name in (*fields, *_PER_SET))])
+        dealt = rows.mapInArrow(partial(step, hot=hot, buckets=buckets), packed)
+        return dealt.repartitionById(min(buckets, 4 * task_count(spark)), "bucket").sortWithinPartitions("bucket")
 
-    by_shingle = exchange(texts.select(readable("text").alias("text")), partial(_deal, width=width), _POSTING)
+    by_shingle = exchange(texts.select(readable("text").alias("text")), partial(_deal, width=width), _DEALT)
     by_set = exchange(by_shingle, _count, _COUNTED)
     gathered = "digest BIGINT, size BIGINT, shingles ARRAY<BIGINT>, frequencies ARRAY<INT>"
     return by_set.mapInArrow(partial(_gather, percent=percent), gathered)
@@ -93,13 +95,10 @@ def _deal(batches: Iterable[pa.RecordBatch], width: int, hot: Broadcast, buckets
         fresh = sets.where(np.repeat(is_new, sets.counts))
         owners = fresh.owners()
         salt = np.where(hot.value.index.get_indexer(fresh.values) >= 0, digests[owners], 0)
-        postings = {"shingles": fresh.values, "digests": digests[owners], "sizes": sets.counts[owners]}
-        yield _pack(postings, fresh.values + salt, buckets)
+        yield _pack({"shingles": fresh.values}, digests[owners], sets.counts[owners], fresh.values + salt, buckets)
 
 
 def _count(batches: Iterable[pa.RecordBatch], hot: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
-    shingles, digests, sizes = _unpack(batches, _POSTING)
-
     def frequencies(ordered: np.ndarray) -> np.ndarray:
         starts = run_starts(ordered)
         lengths, places = run_lengths(starts), hot.value.index.get_indexer(ordered[starts])
@@ -107,45 +106,61 @@ def _count(batches: Iterable[pa.RecordBatch], hot: Broadcast, buckets: int) -> I
         counts[places >= 0] = hot.value.to_numpy()[places[places >= 0]].clip(max=np.iinfo(np.int32).max)
         return np.repeat(counts, lengths)
 
-    # Most shingles occur once. Only the others are worth the slower sort that finds the copies of a set.
-    rows = np.argsort(shingles)
-    rows = rows[frequencies(shingles[rows]) > 1]
-    rows = rows[np.lexsort((sizes[rows], digests[rows], shingles[rows]))]
-    rows = rows[run_starts(shingles[rows], digests[rows], sizes[rows])]
-    counts = frequencies(shingles[rows])
-    # In the order of their sets, postings compress well.
-    by_set = np.flatnonzero(counts > 1)
-    by_set = by_set[np.argsort(digests[rows[by_set]])]
-    rows = rows[by_set]
-    postings = {"shingles": shingles[rows], "digests": digests[rows], "sizes": sizes[rows], "counts": counts[by_set]}
-    yield _pack(postings, digests[rows], buckets)
+    for shingles, digests, sizes in _unpack(batches, _DEALT):
+        # Most shingles occur once. Only the others are worth the slower sort that finds the copies of a set.
+        rows = np.argsort(shingles)
+        rows = rows[frequencies(shingles[rows]) > 1]
+        rows = rows[np.lexsort((sizes[rows], digests[rows], shingles[rows]))]
+        rows = rows[run_starts(shingles[rows], digests[rows], sizes[rows])]
+        counts = frequencies(shingles[rows])
+        by_set = np.flatnonzero(counts > 1)
+        by_set = by_set[np.argsort(digests[rows[by_set]])]
+        rows = rows[by_set]
+        yield _pack({"shingles": shingles[rows], "counts": counts[by_set]}, digests[rows], sizes[rows], None, buckets)
 
 
 def _gather(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    shingles, digests, sizes, counts = _unpack(batches, _COUNTED)
-    rows = np.lexsort((sizes, digests))
-    starts = run_starts(digests[rows], sizes[rows])
-    shared, size = run_lengths(starts), sizes[rows[starts]].astype(np.int64)
-    lists = {"shingles": Ragged(shingles[rows], shared), "frequencies": Ragged(counts[rows], shared)}
-    sets = {"digest": digests[rows[starts]], "size": size, **{name: one.to_arrow() for name, one in lists.items()}}
-    yield pa.record_batch(sets).filter(100 * shared >= percent * size)
-
-
-def _pack(postings: dict[str, np.ndarray], keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that the `keys` fall in, with the bytes of each field of its postings."""
-    bucket = (scramble(keys) % buckets).astype(np.min_scalar_type(buckets))
+    for shingles, counts, digests, sizes in _unpack(batches, _COUNTED):
+        rows = np.lexsort((sizes, digests))
+        starts = run_starts(digests[rows], sizes[rows])
+        shared, size = run_lengths(starts), sizes[rows[starts]].astype(np.int64)
+        sets = {
+            "digest": digests[rows[starts]],
+            "size": size,
+            "shingles": Ragged(shingles[rows], shared).to_arrow(),
+            "frequencies": Ragged(counts[rows].astype(np.int32), shared).to_arrow(),
+        }
+        yield pa.record_batch(sets).filter(100 * shared >= percent * size)
+
+
+def _pack(
+    postings: dict[str, np.ndarray], digests: np.ndarray, sizes: np.ndarray, keys: np.ndarray | None, buckets: int
+) -> pa.RecordBatch:
+    """One row for each bucket that the postings' `keys`, or else their digests, fall in.
+
+    Numbers are laid out byte plane by byte plane, so that the shuffle compresses small ones to their few bytes.
+    """
+    bucket = (scramble(digests if keys is None else keys) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    starts = run_starts(bucket[order])
-    packed = {"bucket": pa.array(bucket[order][starts], pa.int32())}
-    for name, values in postings.items():
-        parts = Ragged(values[order].astype(_COUNTED[name]), run_lengths(starts)).lists()
-        packed[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+    bucket, digests, sizes = bucket[order], digests[order], sizes[order]
+    new_bucket, new_set = run_starts(bucket), run_starts(bucket, digests, sizes)
+    fields = {name: Ragged(values[order], run_lengths(new_bucket)) for name, values in postings.items()}
+    for name, values in zip(_PER_SET, (digests[new_set], sizes[new_set], run_lengths(new_set))):
+        fields[name] = Ragged(values, run_lengths(new_bucket[new_set]))
+    packed = {"bucket": pa.array(bucket[new_bucket], pa.int32())}
+    for name, field in fields.items():
+        planes = [part.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for part in field.lists()]
+        packed[name] = pa.array(planes, pa.binary())
     return pa.record_batch(packed)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], fields: dict[str, type]) -> list[np.ndarray]:
-    buffers = {name: bytearray() for name in fields}
-    for batch in batches:
-        for name, buffer in buffers.items():
-            buffer += b"".join(batch[name].to_pylist())
-    return [np.frombuffer(buffers[name], kind) for name, kind in fields.items()]
+def _unpack(batches: Iterable[pa.RecordBatch], fields: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each bucket in turn, the `fields` of its postings and the digest and size of their sets."""
+    rows = (row for batch in batches for row in zip(*batch.select(["bucket", *fields, *_PER_SET]).columns))
+    for _, bucket in groupby(rows, lambda row: row[0].as_py()):
+        buffers = [bytearray() for _ in (*fields, *_PER_SET)]
+        for _, *packed in bucket:
+            for buffer, planes in zip(buffers, packed):
+                buffer += np.frombuffer(planes.as_buffer(), np.uint8).reshape(8, -1).T.tobytes()
+        *postings, digests, sizes, lengths = (np.frombuffer(buffer, np.int64) for buffer in buffers)
+        yield *postings, np.repeat(digests, lengths), np.repeat(sizes.astype(np.int32), lengths)
