@@ -174,7 +174,9 @@ def _draws(spark: SparkSession, sizes: np.ndarray, words: np.ndarray, recipe: Re
     quotas = epochs * ceil_div(sizes, recipe.block_words) + ceil_div(rest, recipe.block_words)
     shards = ceil(quotas.sum() / recipe.shard_blocks)
     draw = partial(_draw_shards, sizes=sizes, words=words, quotas=quotas, shards=shards, recipe=recipe)
-    return spark.range(shards, numPartitions=max(1, min(shards, task_count(spark)))).mapInArrow(draw, _DRAWS)
+    draws = spark.range(shards, numPartitions=max(1, min(shards, task_count(spark)))).mapInArrow(draw, _DRAWS)
+    # The planner takes the draws to be as few as the shards, and would broadcast them.
+    return draws.hint("merge")
 
 
 def _draw_shards(
