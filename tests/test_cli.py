@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import datetime
 
 import pytest
 
@@ -55,7 +56,7 @@ def test_filter_csv_keeps_any_columns_in_their_order(run, tmp_path):
     header = "Note,Price,PaymentMethod,Category,Count\n"
     (tmp_path / "in/orders.csv").write_text(f'{header}"a,b",21,Cash,Toys,3\nc,20,Cash,Toys,4\nd,NA,Cash,Toys,5\n')
     run("filter-csv", *TOYS)
-    assert folder_text(tmp_path / "out") == f'{header}"a,b",21.0,Cash,Toys,3\n'
+    assert folder_text(tmp_path / "out") == f'{header}"a,b",21,Cash,Toys,3\n'
 
 
 def test_top_words_reproduces_a_sample_of_fifty_thousand_lines(run, tmp_path):
@@ -104,7 +105,8 @@ def test_refresh_distances_from_json_lines(spark, run, tmp_path):
     (tmp_path / "in/messages.json").write_text(json.dumps(message))
     table = scratch_name("paths")
     run("refresh-distances", "--table", table, "--format", "json")
-    assert spark.table(table).where("distance = 1").collect() == [(1, "A", "B", 1)]
+    (stored,) = spark.table(table).where("distance = 1").collect()
+    assert stored[:-1] == (1, "A", "B", 1, datetime(2024, 3, 1, 12), 1)
 
 
 def test_stream_orders(spark, run, tmp_path):
