@@ -59,7 +59,8 @@ def format_chats(turns: DataFrame, form: ChatFormat) -> DataFrame:
     Other columns are ignored.
     """
     rows = turns.select(
-        "conv_id",
+        # As a struct, a null id joins like any other, so that its rows too are split when they are many.
+        F.struct("conv_id").alias("chat"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         readable("role").alias("role"),
@@ -67,7 +68,7 @@ def format_chats(turns: DataFrame, form: ChatFormat) -> DataFrame:
     )
     ordered = OrderedGroups.of(
         rows,
-        ["conv_id"],
+        ["chat"],
         ["unnumbered", "turn", "role", "text", "copy"],
         prepare=lambda some: some.withColumn("copy", F.monotonically_increasing_id()),
         rows_per_window=form.rows_per_window,
@@ -75,7 +76,7 @@ def format_chats(turns: DataFrame, form: ChatFormat) -> DataFrame:
 
     def gather(numbered: DataFrame) -> DataFrame:
         part = F.expr(f"(number - 1) DIV {form.turns_per_part}").alias("part")
-        return numbered.groupBy("conv_id", part).agg(F.collect_list(F.struct("number", "role", "text")).alias("turns"))
+        return numbered.groupBy("chat", part).agg(F.collect_list(F.struct("number", "role", "text")).alias("turns"))
 
     parts = ordered.with_running_count("number", F.lit(True)).apply(gather)
     shared = share_tokenizer(turns.sparkSession, form.tokenizer_file)
@@ -85,7 +86,7 @@ def format_chats(turns: DataFrame, form: ChatFormat) -> DataFrame:
         sizes = Ragged(byte_lengths(lists.flatten().field("text")), lists.value_lengths().to_numpy()).sums()
         return pa.concat_arrays([_assemble(lists[some], shared, form) for some in slices(sizes, _SLICE_SIZE)])
 
-    return parts.withColumn("sequence", assemble(F.sort_array("turns"))).select("conv_id", "part", "sequence.*")
+    return parts.withColumn("sequence", assemble(F.sort_array("turns"))).select("chat.conv_id", "part", "sequence.*")
 
 
 def read_chats(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
