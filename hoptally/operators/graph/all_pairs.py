@@ -13,11 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.operators.graph.edges import NO_ROUTE
-from hoptally.operators.partitioning import task_count
+from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import measured, task_count
 
 # Work is measured as sources times edge ends, which bounds both the time and the memory of a search.
 WORK_PER_UNIT = 1 << 16
@@ -55,6 +56,18 @@ def distances_within(
     return units.mapInArrow(partial(_search_units, keys=list(keys), with_stops=with_stops, hubs=list(hubs)), schema)
 
 
+def pair_lists(requests: DataFrame, key: str, size: int, per_row: int, dealer: Column) -> DataFrame:
+    """Pack the at most `size` distinct `source, destination` requests of each `key` into lists of `pairs`.
+
+    A key with more than `per_row` requests gets a row for each such share of them. Requests that agree
+    in `dealer` stay together.
+    """
+    shares = requests.groupBy(key).agg(F.ceil(F.count("*") / per_row).alias("shares")).where("shares > 1")
+    shares = measured(shares.limit(0) if size <= per_row else shares, "shares")
+    by_share = lookup(requests, shares, [key]).groupBy(key, F.pmod(F.hash(dealer), F.col("shares")))
+    return by_share.agg(F.collect_list(F.struct("source", "destination")).alias("pairs")).select(key, "pairs")
+
+
 def _search_units(
     batches: Iterable[pa.RecordBatch], keys: list[str], with_stops: bool, hubs: list[str]
 ) -> Iterator[pa.RecordBatch]:

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.functions.columns import string_array
-from hoptally.operators.graph.all_pairs import distances_within
+from hoptally.operators.graph.all_pairs import distances_within, pair_lists
 from hoptally.operators.graph.edges import NO_ROUTE, named_cities, reverse
 from hoptally.operators.graph.propagation import Search, propagate
 from hoptally.operators.graph.regions import Regions
 from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import measured, task_count
+from hoptally.operators.partitioning import task_count
 from hoptally.sources.scratch import ScratchTable, materialize
 
 PAIR = ["source", "destination"]
@@ -114,12 +114,7 @@ def _requests_by_region(regions: Regions, wanted: DataFrame) -> DataFrame:
         "stack(2, home, source, if(home = region, destination, NULL),"
         " region, if(home = region, source, NULL), destination) AS (region, source, destination)"
     ).distinct()
-    shares = requests.groupBy("region").agg(F.ceil(F.count("*") / REQUESTS_PER_ROW).alias("shares")).where("shares > 1")
-    if wanted.count() <= REQUESTS_PER_ROW:
-        shares = shares.limit(0)
-    share = F.pmod(F.hash(F.coalesce(*PAIR)), F.col("shares"))
-    by_share = lookup(requests, measured(shares, "shares"), ["region"]).groupBy("region", share)
-    return by_share.agg(F.collect_list(F.struct(*PAIR)).alias("pairs")).select("region", "pairs")
+    return pair_lists(requests, "region", wanted.count(), REQUESTS_PER_ROW, dealer=F.coalesce(*PAIR))
 
 
 def _legs_by_joins(regions: Regions, wanted: DataFrame | None, measure: Measure) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hoptally.functions.columns import once
 from hoptally.functions.routes import edge_ends
-from hoptally.operators.graph.all_pairs import distances_within
+from hoptally.operators.graph.all_pairs import distances_within, pair_lists
 from hoptally.operators.graph.edges import NO_ROUTE
+from hoptally.operators.graph.legs import PAIR, REQUESTS_PER_ROW
 from hoptally.operators.joins import lookup
 from hoptally.operators.ordered import as_of_join
 from hoptally.operators.ranking import top_k
@@ -87,23 +88,21 @@ def answer_as_of(questions: DataFrame, messages: DataFrame) -> DataFrame:
     """Answer each understood question from the graph that was in force when it was asked.
 
     `message_id` names that graph. `distance` is null without one, or if it lacks either city. Only
-    the graphs that were asked about are searched, and only between the cities that were asked for.
+    the graphs that were asked about are searched, and only the pairs that were asked for are stored.
     """
     graphs = materialize(valid_messages(messages).distinct(), "graphs")
     understood = with_template_slots(questions, "network_id", *TURN_ORDER).where("source IS NOT NULL")
     asked = materialize(as_of_join(understood, graphs, "network_id", TURN_ORDER, MESSAGE_ORDER), "questions")
 
-    ends = graphs.select("message_id", edge_ends("graph").alias("ends"))
-    named = asked.unpivot("message_id", ["source", "destination"], "role", "city").distinct()
-    lists = [F.collect_list(F.when(F.col("role") == role, F.col("city"))) for role in ("source", "destination")]
-    # Keeping only the graph's own cities bounds each list by the size of its message.
-    wanted = (
-        ends.select("message_id", F.explode(F.array_distinct("ends")).alias("city"))
-        .join(named, ["message_id", "city"])
-        .groupBy("message_id")
-        .agg(*lists)
-        .toDF("message_id", "sources", "targets")
-    )
-    distances = materialize(distances_within(ends.join(wanted, "message_id"), ["message_id"]), "distances")
-    answered = lookup(asked, distances, ["message_id", "source", "destination"])
+    distances = materialize(asked_distances(graphs, asked), "distances")
+    answered = lookup(asked, distances, ["message_id", *PAIR])
     return answered.select("question_id", "message_id", "distance")
+
+
+def asked_distances(graphs: DataFrame, asked: DataFrame, pairs_per_row: int = REQUESTS_PER_ROW) -> DataFrame:
+    """One `distance` for each asked `message_id, source, destination` whose `graph` has both cities."""
+    requests = asked.select("message_id", *PAIR).dropna().distinct()
+    wanted = pair_lists(requests, "message_id", asked.count(), pairs_per_row, dealer=F.struct(*PAIR))
+    wanted = wanted.withColumns({"sources": F.col("pairs.source"), "targets": F.col("pairs.destination")})
+    ends = graphs.select("message_id", edge_ends("graph").alias("ends"))
+    return distances_within(ends.join(wanted, "message_id"), ["message_id"])

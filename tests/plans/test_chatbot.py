@@ -1,9 +1,12 @@
 """All chat turns here are made up for the tests."""
 
+import pytest
+
 from hoptally.plans.chatbot import queries
-from hoptally.plans.chatbot.answers import answer_questions
+from hoptally.plans.chatbot.answers import answer_questions, asked_distances
 from hoptally.plans.chatbot.slots import SLOTS, fill_slots
-from tests.support import at, input_table, read_rows
+from hoptally.sources.tables import literal_table
+from tests.support import at, bag, input_table, read_rows
 
 DISTANCES = [(1, "Old Ash", "Bree", 2), (1, "Bree", "Old Ash", -1), (1, "Straße", "Bree", 4), (1, "Bree", "Bree", None)]
 
@@ -108,3 +111,13 @@ def test_odd_turns_are_scored_once_each(spark, odd_tables):
     scored = queries.question_intent_model(spark, odd_tables).collect()
     assert sorted(row.question_id for row in scored) == list(range(1, 14))
     assert all(0 < row.score < 1 and (row.predicted == "distance") == (row.score >= 0.4) for row in scored)
+
+
+@pytest.mark.parametrize("pairs_per_row", [7, 1000])
+def test_only_the_asked_pairs_of_a_graph_get_a_row(spark, pairs_per_row):
+    chain = ",".join(f"c{n}->c{n + 1}" for n in range(40))
+    graphs = literal_table(spark, [(1, chain), (2, chain)], "message_id BIGINT, graph STRING")
+    expected = [(1, f"c{n}", f"c{40 - n}", max(40 - 2 * n, -1)) for n in range(41)]
+    requests = [row[:3] for row in expected] * 2 + [(1, "c1", "elsewhere"), (None, "c1", "c2")]
+    asked = literal_table(spark, requests, "message_id BIGINT, source STRING, destination STRING")
+    assert bag(asked_distances(graphs, asked, pairs_per_row)) == bag(expected)
