@@ -14,7 +14,7 @@ from hoptally.llm.decontamination import drop_contaminated
 from hoptally.llm.frames import store
 from hoptally.llm.mixing import mix_sources
 from hoptally.llm.quality import drop_low_quality
-from hoptally.llm.queries import RECIPE, known_words
+from hoptally.llm.queries import RECIPE, corpus_rules, known_words
 from hoptally.llm.secret_scan import redact_secrets
 from hoptally.llm.similarity.jaccard import drop_near_copies
 from hoptally.llm.tables import load
@@ -24,8 +24,11 @@ from hoptally.sources.scratch import scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible, null and empty ones among them."""
-    return drop_low_quality(spread(docs))
+    """Drop documents that are too short, repetitive or incompressible, null and empty ones among them.
+
+    The compression bands are calibrated on the labelled documents in `sf_dir`.
+    """
+    return drop_low_quality(spread(docs), corpus_rules(spark, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
-    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("data_dir", help="folder with documents.parquet, benchmark.parquet and any labels.parquet")
     parser.add_argument("destination", help="new folder for the mix")
     arguments = parser.parse_args()
     spark = build_session()

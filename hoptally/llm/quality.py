@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
+from hoptally.llm.bands import LEAST_EXAMPLES, Bands, fit_bands, sides
 from hoptally.llm.batches import Ragged, byte_lengths, ceil_div, hash_windows, ranges, scramble, split_words
 from hoptally.llm.frames import Fields, per_text, with_fields
 from hoptally.sources.scratch import scratch_name
 
 # Length in bytes, and the lowest and highest ratio of compressed to original size for prose that long.
 # A short text gives the compressor little to learn from, so both limits fall with the length.
+# These are wide enough for any prose and catch only extreme junk. `calibrate_rules` narrows them to a corpus.
 PROSE_BANDS = (
     (16, 0.60, 2.00),
     (128, 0.40, 1.10),
@@ -31,28 +34,66 @@ PROSE_BANDS = (
 )
 ZSTD_LEVEL = 3
 
+# Calibration reads so many labelled documents at most, and so many chunks of each.
+SAMPLE_DOCUMENTS = 10_000
+SAMPLE_CHUNKS = 16
+
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 _MEASURES = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, "
     "compression_ratio DOUBLE, band_side INT, repetitive_share DOUBLE, incompressible_share DOUBLE"
 )
+_EXAMPLE = "passes BOOLEAN, size BIGINT, ratio DOUBLE, chunk_sizes ARRAY<BIGINT>, chunk_ratios ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
 class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     chunk_bytes: int = 1024
     max_outlier_share: float = 0.3
+    chunk_bands: Bands = PROSE_BANDS
 
     def band_side(self, sizes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for a ratio below, in or above the band. A text shorter than any listed is in it."""
-        lengths, lowest, highest = np.array(self.bands).T
-        at, known = np.log(np.maximum(sizes, 1)), np.log(lengths)
-        sides = (ratios > np.interp(at, known, highest)).astype(np.int32) - (ratios < np.interp(at, known, lowest))
-        return sides * (sizes >= lengths[0])
+        return sides(self.bands, sizes, ratios)
+
+
+def calibrate_rules(
+    docs: DataFrame,
+    labels: DataFrame,
+    rules: QualityRules = QualityRules(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    max_documents: int = SAMPLE_DOCUMENTS,
+) -> QualityRules:
+    """Narrow the bands of `rules`, for whole texts and for chunks apart, to where labelled junk begins.
+
+    `labels` has the id and a `quality` of 1 for good text or 0 for junk; other rows are ignored. The sample is
+    the `max_documents` labels with the smallest hashes, whatever the partitioning, and only its sizes and ratios
+    are collected. Copies count once, and texts that fail the word rules not at all. If too few good texts
+    remain, `rules` are returned as they are, with a warning.
+    """
+    usable = labels.select(F.col(id_column).alias("id"), "quality").where("id IS NOT NULL AND quality IN (0, 1)")
+    drawn = usable.orderBy(F.xxhash64("id"), "quality").limit(max_documents)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(drawn), "id")
+    example = per_text(partial(_measure_example, rules=rules), _EXAMPLE, "text")
+    measured = texts.select(F.xxhash64("text").alias("digest"), "quality", example.alias("example"))
+    passing = measured.select("digest", "quality", "example.*").where("passes").dropDuplicates(["digest", "quality"])
+    sample = passing.orderBy("digest", "quality").limit(max_documents).toArrow()
+
+    good = sample["quality"].to_numpy() == 1
+    if good.sum() < LEAST_EXAMPLES:
+        warnings.warn(f"Compression bands stay uncalibrated: only {good.sum()} good texts are labelled", stacklevel=2)
+        return rules
+    sizes, ratios = (Ragged.of(sample[name].combine_chunks()) for name in ("chunk_sizes", "chunk_ratios"))
+    return replace(
+        rules,
+        bands=fit_bands(sample["size"].to_numpy(), sample["ratio"].to_numpy(), good, rules.bands),
+        chunk_bands=fit_bands(sizes.values, ratios.values, good[sizes.owners()], rules.chunk_bands),
+    )
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text_column: str = "text") -> DataFrame:
@@ -135,24 +176,43 @@ def _count_repeated_words(codes: Ragged) -> np.ndarray:
     return Ragged(covered, words.counts).sums()
 
 
-def _compress(texts: pa.Array, rules: QualityRules) -> Fields:
-    compress, step = ZstdCompressor(level=ZSTD_LEVEL).compress, rules.chunk_bytes
+def _ratios(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    compress, sizes = ZstdCompressor(level=ZSTD_LEVEL).compress, np.fromiter(map(len, pieces), np.int64)
+    return sizes, np.fromiter((len(compress(piece)) for piece in pieces), np.int64) / np.maximum(sizes, 1)
 
-    def measure(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.fromiter(map(len, pieces), np.int64)
-        return sizes, np.fromiter((len(compress(piece)) for piece in pieces), np.int64) / np.maximum(sizes, 1)
 
-    wholes = texts.cast(pa.binary()).to_pylist()
-    sizes, ratios = measure(wholes)
-    chunk_sizes, chunk_ratios = measure([text[at : at + step] for text in wholes for at in range(0, len(text), step)])
-    chunk_sides = rules.band_side(chunk_sizes, chunk_ratios)
+def _measure_example(texts: pa.Array, rules: QualityRules) -> Fields:
+    codes, wholes, step = split_words(texts)[0], texts.cast(pa.binary()).to_pylist(), rules.chunk_bytes
+    is_varied = 100 * _count_repeated_words(codes) <= rules.max_repeat_percent * codes.counts
+    sizes, ratios = _ratios(wholes)
+    totals = ceil_div(sizes, step)
+    counts = np.minimum(totals, SAMPLE_CHUNKS)
+    starts = (step * np.linspace(0, total - 1, count, dtype=np.int64) for total, count in zip(totals, counts))
+    chunk_sizes, chunk_ratios = _ratios([text[at : at + step] for text, taken in zip(wholes, starts) for at in taken])
+    return {
+        "passes": (codes.counts >= rules.min_words) & is_varied,
+        "size": sizes,
+        "ratio": ratios,
+        "chunk_sizes": Ragged(chunk_sizes, counts).to_arrow(),
+        "chunk_ratios": Ragged(chunk_ratios, counts).to_arrow(),
+    }
+
+
+def _compress(texts: pa.Array, rules: QualityRules) -> Fields:
+    wholes, step = texts.cast(pa.binary()).to_pylist(), rules.chunk_bytes
+    sizes, ratios = _ratios(wholes)
+    chunk_sizes, chunk_ratios = _ratios([text[at : at + step] for text in wholes for at in range(0, len(text), step)])
+    whole_sides, counts = rules.band_side(sizes, ratios), ceil_div(sizes, step)
+    chunk_sides = sides(rules.chunk_bands, chunk_sizes, chunk_ratios)
+    # A chunk that is the whole text is judged as one.
+    chunk_sides[np.repeat(counts == 1, counts)] = whole_sides[counts == 1]
 
     def share(side: int) -> np.ndarray:
-        return Ragged(chunk_sizes * (chunk_sides == side), ceil_div(sizes, step)).sums() / np.maximum(sizes, 1)
+        return Ragged(chunk_sizes * (chunk_sides == side), counts).sums() / np.maximum(sizes, 1)
 
     return {
         "compression_ratio": pa.array(ratios, mask=sizes == 0),
-        "band_side": rules.band_side(sizes, ratios),
+        "band_side": whole_sides,
         "repetitive_share": share(-1),
         "incompressible_share": share(1),
     }

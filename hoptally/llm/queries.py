@@ -12,15 +12,16 @@ from hoptally.llm.decontamination import find_contamination
 from hoptally.llm.extraction.layouts import example_pages
 from hoptally.llm.extraction.model import extract_main_text, fit_extractor
 from hoptally.llm.mixing import Recipe, plan_mix
-from hoptally.llm.quality import assess_quality
+from hoptally.llm.quality import QualityRules, assess_quality, calibrate_rules
 from hoptally.llm.secret_scan import FORMATS, GUESSED, find_secrets
 from hoptally.llm.similarity.jaccard import JaccardJoin, group_near_copies
 from hoptally.llm.similarity.passages import remove_repeated_passages
-from hoptally.llm.tables import load
+from hoptally.llm.tables import exists, load
 from hoptally.llm.token_counts import count_tokens
 from hoptally.llm.vocabularies import tokenizer_path, vocabulary_words
 from hoptally.operators.partitioning import spread
 from hoptally.sources.scratch import scratch_folder
+from hoptally.sources.tables import literal_table
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -37,7 +38,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics and compression ratios of every document, and whether it is worth keeping."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     ratios = ["compression_ratio", "repetitive_share", "incompressible_share"]
-    assessed = assess_quality(_documents(spark, data_dir))
+    assessed = assess_quality(_documents(spark, data_dir), corpus_rules(spark, data_dir))
     return assessed.select("doc_id", *counts, "base_failed", "kept", "rejection", *ratios)
 
 
@@ -105,6 +106,15 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
     return digest_chats(read_chats(format_chats(turns, ChatFormat(tokenizer_file)), tokenizer_file))
 
 
+def corpus_rules(spark: SparkSession, data_dir: str) -> QualityRules:
+    """The quality rules as calibrated on the folder's `labels` table, which is optional."""
+    if exists(spark, data_dir, "labels"):
+        labels = load(spark, data_dir, "labels")
+    else:
+        labels = literal_table(spark, [], "doc_id BIGINT, quality INT")
+    return calibrate_rules(load(spark, data_dir, "documents"), labels)
+
+
 def known_words() -> list[str]:
     return vocabulary_words(tokenizer_path(TOKENIZER))
 

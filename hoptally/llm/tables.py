@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoptally.sources.filesystem import hadoop_path
 from hoptally.sources.tables import table_path
 
 SCHEMAS = {
@@ -14,6 +15,11 @@ SCHEMAS = {
 }
 
 
+def exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    filesystem, path = hadoop_path(spark, table_path(data_dir, name))
+    return filesystem.exists(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, which has at least the columns in `SCHEMAS`."""
     return spark.read.parquet(table_path(data_dir, name))

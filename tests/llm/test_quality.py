@@ -3,12 +3,15 @@ from random import Random
 from textwrap import wrap
 
 import numpy as np
+import pytest
 from zstandard import ZstdCompressor
 
-from hoptally.llm.quality import ZSTD_LEVEL, QualityRules, assess_quality, drop_low_quality
+import corpus_pipeline
+from hoptally.llm.quality import ZSTD_LEVEL, QualityRules, assess_quality, calibrate_rules, drop_low_quality
+from hoptally.llm.queries import document_quality
 from hoptally.llm.tables import load
 from tests.llm.support import assert_columns_survive, documents, text_of, with_clashing_columns
-from tests.support import physical_plan
+from tests.support import bag, physical_plan
 
 
 def noise(length):
@@ -58,6 +61,27 @@ def test_no_good_document_is_lost_to_the_bands(spark, medium_tables):
     assert assess_quality(good.where("quality = 1")).where("NOT kept AND NOT base_failed").isEmpty()
 
 
+def test_held_out_junk_goes_and_held_out_good_documents_stay(spark, medium_tables, tmp_path):
+    docs, labels, folder = load(spark, medium_tables, "documents"), load(spark, medium_tables, "labels"), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels.where("doc_id % 2 = 0").write.parquet(f"{folder}/labels.parquet")
+    assessed = document_quality(spark, folder)
+    held_out = assessed.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    junk_kept, good_kept = (np.mean([row.kept for row in held_out if row.quality == label]) for label in (0, 1))
+    assert junk_kept <= 0.5 and good_kept >= 0.98
+    staged = corpus_pipeline.quality_rules(spark, docs, folder)
+    assert bag(staged.select("doc_id")) == bag(assessed.where("kept").select("doc_id"))
+
+
+def test_calibration_uses_a_bounded_sample_that_partitioning_does_not_change(spark, medium_tables):
+    docs, labels = load(spark, medium_tables, "documents"), load(spark, medium_tables, "labels")
+    rules = calibrate_rules(docs, labels, max_documents=300)
+    assert len({rules.bands, rules.chunk_bands, QualityRules().bands}) == 3
+    assert calibrate_rules(docs.union(docs).repartition(5), labels.repartition(3), max_documents=300) == rules
+    with pytest.warns(UserWarning, match="uncalibrated"):
+        assert calibrate_rules(docs, labels, max_documents=10) == QualityRules()
+
+
 def test_other_columns_survive_and_texts_are_measured_once_in_place(spark):
     docs = with_clashing_columns(documents(spark, [text_of(80, 0), "short"]), "kept", "N_WORDS")
     assert_columns_survive(assess_quality(docs))
