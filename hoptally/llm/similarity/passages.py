@@ -10,7 +10,7 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoptally.llm.batches import (
@@ -63,6 +63,11 @@ class PassageRules:
         if not (0 < self.percent <= 100 and 0 < self.recall < 1 and 0 < self.excerpt_words <= self.min_words):
             raise ValueError("Need 0 < percent <= 100, 0 < recall < 1 and 0 < excerpt_words <= min_words")
 
+    @property
+    def margin_words(self) -> int:
+        """How far a run of words that two texts share can reach beyond their outermost equal excerpt."""
+        return self.min_words - self.excerpt_words
+
     def banding(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the most selective bands that reach the recall."""
         for rows in range(self.max_hashes, 0, -1):
@@ -78,9 +83,9 @@ def remove_repeated_passages(
     """Cut from each text what a document with a smaller id already says.
 
     Paragraphs that collide in a band are verified by their exact Jaccard similarity, and each connected
-    component of them stays only in its first document. So does each excerpt, which removes a verbatim passage
-    except for at most `min_words - excerpt_words` words at either end. Words are runs of anything but ASCII
-    white space, with A-Z in lower case. Repeats within one document are left alone.
+    component of them stays only in its first document. So does each excerpt, together with the words around it
+    as far as they agree with any earlier document, which removes a verbatim passage whole. Words are runs of
+    anything but ASCII white space, with A-Z in lower case. Repeats within one document are left alone.
 
     The text column is replaced, and `removed_spans` (code points of the original, end exclusive),
     `removed_words` and `removed_chars` are added, as is `shares_passages`, which is also true where the
@@ -92,7 +97,9 @@ def remove_repeated_passages(
     sketch = per_text(partial(_sketch, rules=rules, banding=rules.banding()), _SKETCH, "text")
     sketches = store(texts.select("doc", sketch.alias("sketch")).select("doc", "sketch.*"), "passage-sketches")
 
-    repeats = _repeated_paragraphs(texts, sketches, rules).union(_repeated_excerpts(sketches, rules))
+    excerpts = store(_repeated_excerpts(sketches, rules), "shared-excerpts")
+    repeats = _repeated_paragraphs(texts, sketches, rules).union(excerpts.drop("digest", "check"))
+    repeats = repeats.union(_repeated_margins(texts, excerpts, rules))
     cut = F.when(F.expr(_SENIORITY) > F.col("keeper"), F.struct("start", "length"))
     cuts = repeats.groupBy("doc").agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
     joined, found = attach(docs, key, store(cuts, "cuts"))
@@ -138,11 +145,52 @@ def _repeated_paragraphs(texts: DataFrame, sketches: DataFrame, rules: PassageRu
 
 
 def _repeated_excerpts(sketches: DataFrame, rules: PassageRules) -> DataFrame:
-    """The same for each excerpt that several documents have."""
+    """The same for each excerpt that several documents have, with its `digest` and `check`."""
     identity = ["digest", "check"]
     excerpts = sketches.select("doc", F.inline("excerpts"))
     shared = lookup(excerpts, _keepers(excerpts, identity, _SENIORITY, _SENIORITY), identity, "inner")
-    return shared.select("doc", "start", F.lit(rules.excerpt_words).alias("length"), "keeper")
+    return shared.select("doc", "start", F.lit(rules.excerpt_words).alias("length"), "keeper", *identity)
+
+
+def _repeated_margins(texts: DataFrame, excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The same for the words beside a shared excerpt, as far as they agree with an earlier document's.
+
+    Grouping by the digests of a margin's beginnings extends a match against all documents at once, without
+    listing pairs. Equal margins take part only once.
+    """
+    ends = store(_open_ends(excerpts, rules), "open-ends")
+    wanted = lookup(excerpts, ends, ["digest", "check"], "inner").where(f"{_SENIORITY} <= latest")
+    wanted = wanted.groupBy("doc").agg(F.collect_set(F.struct("start", "digest", "check", "side")).alias("wanted"))
+    wanted = store(wanted, "wanted-margins")
+    fields = "margins ARRAY<STRUCT<edge: INT, side: INT, whole: BIGINT, digests: ARRAY<BIGINT>>>"
+    fetched = per_text(partial(_fetch_margins, rules=rules), fields, "text", "wanted")
+    margins = texts.join(wanted.hint("merge"), "doc").select("doc", fetched.alias("fetched"))
+    margins = store(margins.select("doc", F.inline("fetched.margins")), "margins")
+
+    span = F.expr(f"min({_SENIORITY}) AS first"), F.expr(f"max({_SENIORITY}) AS latest")
+    distinct = store(margins.groupBy("whole").agg(*span, F.first("digests").alias("digests")), "distinct-margins")
+    steps = distinct.selectExpr("whole", "first", "latest", "explode(digests) AS digest")
+    shared = lookup(steps, _keepers(steps, ["digest"], "first", "latest"), ["digest"], "inner")
+    counts = F.expr("count(*) AS in_later"), F.expr("count_if(keeper < first) AS in_first")
+    agreed = store(shared.groupBy("whole", "first").agg(*counts, F.min("keeper").alias("keeper")), "agreed-margins")
+    found = lookup(margins.drop("digests"), agreed, ["whole"], "inner")
+    found = found.withColumn("length", F.expr(f"int(if({_SENIORITY} > first, in_later, in_first))")).where("length > 0")
+    return found.selectExpr("doc", "if(side < 0, edge - length, edge + 1) AS start", "length", "keeper")
+
+
+def _open_ends(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each excerpt and `side`, -1 or 1, whose margin reaches past the excerpts that a document loses.
+
+    `latest` is the last such document.
+    """
+    lost, start = excerpts.where(f"{_SENIORITY} > keeper"), F.col("start")
+    for name, order in (("before", start.asc()), ("after", start.desc())):
+        inwards = Window.partitionBy("doc").orderBy(order)
+        adjoins = F.abs(start - F.lag(start).over(inwards)) <= rules.excerpt_words
+        lost = lost.withColumn(name, F.when(adjoins, None).otherwise(start))
+        lost = lost.withColumn(name, F.abs(start - F.last(name, ignorenulls=True).over(inwards)) < rules.margin_words)
+    sides = lost.selectExpr("doc", "digest", "check", "stack(2, -1, before, 1, after) AS (side, is_open)")
+    return sides.where("is_open").groupBy("digest", "check", "side").agg(F.expr(f"max({_SENIORITY}) AS latest"))
 
 
 def _keepers(rows: DataFrame, group: list[str], first: str, latest: str) -> DataFrame:
@@ -187,7 +235,7 @@ def band_keys(sets: Ragged, bands: int, rows: int) -> Ragged:
 
 def _excerpts(words: Ragged, rules: PassageRules) -> pa.ListArray:
     """Of the excerpts in every `min_words` words, the one with the smallest hash."""
-    windows, choices = hash_windows(words, rules.excerpt_words), rules.min_words - rules.excerpt_words + 1
+    windows, choices = hash_windows(words, rules.excerpt_words), rules.margin_words + 1
     smallest = windows.values & ~_POSITION_MASK | np.arange(len(windows.values))
     for _ in range(choices - 1):
         smallest = np.minimum(smallest[:-1], smallest[1:])
@@ -197,7 +245,13 @@ def _excerpts(words: Ragged, rules: PassageRules) -> pa.ListArray:
     owners = windows.owners()[chosen]
     starts, digests = chosen - windows.bounds()[owners], windows.values[chosen]
     # A text that stutters has the same excerpt at every word, of which a few cover it as well.
-    needed = run_starts(owners, digests, 2 * starts // rules.excerpt_words)
+    # Those with other words in their margins all stay, since a match may extend from any of them.
+    first = chosen - np.minimum(starts, rules.margin_words)
+    last = np.minimum(chosen + rules.margin_words, windows.bounds()[owners + 1] - 1)
+    steps = range(0, 2 * rules.margin_words + rules.excerpt_words, rules.excerpt_words)
+    around = (windows.values[np.minimum(first + step, last)] for step in steps)
+    differs = run_starts(owners, digests, chosen - first, last - chosen, *around)
+    needed = differs | np.roll(differs, -1) | run_starts(2 * starts // rules.excerpt_words)
     owners, starts, digests = owners[needed], starts[needed], digests[needed]
     sums, at = prefix_sums(words.values), words.bounds()[owners] + starts
     checks = (sums[at + rules.excerpt_words] - sums[at]) >> 32
@@ -213,6 +267,22 @@ def _fetch_sets(texts: pa.Array, wanted: pa.ListArray, width: int) -> Fields:
     return {"sets": nest(pa.record_batch({"node": nodes, "shingles": sets.to_arrow()}).to_struct_array(), counts)}
 
 
+def _fetch_margins(texts: pa.Array, wanted: pa.ListArray, rules: PassageRules) -> Fields:
+    """The wanted margins, with a digest for each word that covers the excerpt and all words up to that one."""
+    words, counts = hash_words(texts), wanted.value_lengths().to_numpy()
+    starts, digests, checks, sides = (field.to_numpy() for field in wanted.flatten().flatten())
+    edges = np.where(sides < 0, starts, starts + rules.excerpt_words - 1)
+    lengths = np.minimum(np.where(sides < 0, edges, np.repeat(words.counts, counts) - 1 - edges), rules.margin_words)
+    steps = np.repeat(sides, lengths) * ranges(1, lengths)
+    places = Ragged(np.repeat(edges, lengths) + steps, Ragged(lengths, counts).sums())
+    sums = prefix_sums(scramble(words.values[words.bounds()[places.owners()] + places.values] + steps))
+    ways = sums[1:] + np.repeat(digests + checks - sums[prefix_sums(lengths)[:-1]], lengths)
+    ways = Ragged(scramble(ways), lengths)
+    margins = {"edge": edges.astype(np.int32), "side": sides, "whole": ways.sums(), "digests": ways.to_arrow()}
+    worded = pa.record_batch(margins).filter(lengths > 0)
+    return {"margins": nest(worded.to_struct_array(), Ragged(lengths > 0, counts).sums())}
+
+
 def _cut(texts: pa.Array, cuts: pa.ListArray) -> Fields:
     results = [_cut_text(*row) if row[1] else (None, [], 0, 0) for row in zip(texts.to_pylist(), cuts.to_pylist())]
     return dict(zip(("text", "spans", "words", "chars"), map(list, zip(*results))))

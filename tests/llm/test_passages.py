@@ -66,6 +66,21 @@ def test_fifty_words_are_found_wherever_they_are_pasted(spark):
             assert (row.text, row.removed_spans, row.removed_words, row.removed_chars) == (text, [], 0, 0)
 
 
+def test_a_pasted_passage_goes_whole_even_if_the_first_document_has_only_part_of_it(spark, without_broadcast):
+    passages = [prose(70 + n, f"passage {n}") for n in range(12)]
+    # These stutters are made up for the test.
+    passages += [["so", *[f"la{n}"] * (90 + 5 * n), "ti", "do"] for n in range(4)]
+    # With a word to a line, the earlier documents have no paragraph that a later one could be similar to.
+    parts = ["\n".join(passage[7:-7]) for passage in passages]
+    hosts = ["\n".join([f"host{n}", *passage, f"tail{n}"]) for n, passage in enumerate(passages)]
+    copies = [f"intro{n} " + " \n"[n % 2].join(passage) + f" outro{n}" for n, passage in enumerate(passages)]
+    rows = cleaned(spark, [*parts, *hosts, *copies])
+    assert [row.text for row in rows[:16]] == parts
+    assert [row.removed_words for row in rows[16:28]] == [len(passage) - 14 for passage in passages[:12]]
+    expected = [(f"intro{n} outro{n}", len(passage)) for n, passage in enumerate(passages)]
+    assert [(row.text, row.removed_words) for row in rows[32:]] == expected
+
+
 def test_odd_rows(spark):
     shared, long_text, stutter = text_of(60, "shared"), text_of(300_000, "long"), "la " * 5000
     cases = [
