@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from hoptally.operators.graph.edges import label_ends
 from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import task_count
 from hoptally.sources.scratch import materialize
 
 # How many edges a task merges at a time: 8 MB of ids. The more it sees, the fewer passes are needed.
 EDGES_PER_MERGE = 1 << 19
 
+# A graph that has been contracted to so few edges is finished by a single task.
+_REMAINDER_EDGES = 1 << 14
+
 
 def connected_labels(edges: DataFrame, size: int, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
     """Give each `id` at an end of the at most `size` 64-bit `src, dst` edges the `label` of its component.
@@ -28,12 +32,15 @@ def connected_labels(edges: DataFrame, size: int, edges_per_merge: int = EDGES_P
     the graph of clusters. Ranks are random, so that graph is smaller by a constant factor however
     the edges are placed (Łącki et al., "Connected Components at Scale via Local Contractions", 2018).
     """
-    passes = []
+    passes, least_tasks = [], task_count(edges.sparkSession)
     while True:
+        is_last = size <= (min(edges_per_merge, _REMAINDER_EDGES) if passes else 0)
         tasks = max(1, ceil(size / edges_per_merge))
+        in_place = is_last or tasks > least_tasks
+        dealt = edges.coalesce(tasks) if in_place else edges.repartition(least_tasks, "src", "dst")
         merge = partial(_merge_partition, edges_per_merge=edges_per_merge, pass_no=len(passes))
-        offers = edges.coalesce(tasks).mapInArrow(merge, "id BIGINT, label BIGINT, rank BIGINT")
-        if tasks == 1:
+        offers = dealt.mapInArrow(merge, "id BIGINT, label BIGINT, rank BIGINT")
+        if is_last:
             return materialize(reduce(_follow_merges, reversed(passes), offers.drop("rank")), "labels")
         passes.append(materialize(offers.groupBy("id").agg(F.min_by("label", "rank").alias("label")), "clusters"))
         between = label_ends(edges, passes[-1]).where("src_label != dst_label")

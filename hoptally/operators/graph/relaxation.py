@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from hoptally.operators.graph.contraction import EDGES_PER_MERGE, in_portions
 from hoptally.operators.graph.propagation import improvements, smallest_labels
+from hoptally.operators.graph.regions import Regions
 from hoptally.operators.joins import lookup
-from hoptally.sources.scratch import ScratchTable
+from hoptally.operators.partitioning import fits_broadcast, task_count
+from hoptally.sources.scratch import ScratchTable, cached
 
 _UNREACHED = 1 << 62
 
@@ -28,20 +30,31 @@ def relax(
     """The smallest integer `label` that reaches each `city` from the seeds, where it beats all `known` ones.
 
     Only labels that improved in one pass start the next. A pass takes them at least one hop further, and
-    to the end of any route whose edges are stored together.
+    to the end of any route within a region that fits in a task. Regions are dealt over all tasks.
     """
-    tasks, found = max(1, ceil(edges.count() / edges_per_task)), ScratchTable("labels")
+    tasks, found = max(task_count(edges.sparkSession), ceil(edges.count() / edges_per_task)), ScratchTable("labels")
     seeds = seeds.selectExpr("city", "bigint(label) AS label")
     known = seeds.limit(0) if known is None else known
     follow = partial(_follow, hop_cost=hop_cost, edges_per_task=edges_per_task)
     frontier = found.add(improvements(seeds, known))
-    while not frontier.isEmpty():
-        marked = lookup(edges.select("src", "dst"), frontier.toDF("src", "label"), ["src"])
-        offers = marked.coalesce(tasks).mapInArrow(follow, "city STRING, label BIGINT")
-        frontier = found.add(improvements(offers, known.union(found.read())))
+    if frontier.isEmpty():
+        return frontier
+    with cached(_with_shares(edges.select("src", "dst"), edges_per_task).repartition(tasks, "share")) as dealt:
+        while not frontier.isEmpty():
+            marked = lookup(dealt, frontier.toDF("src", "label"), ["src"], keys_from=edges)
+            marked = marked if fits_broadcast(frontier) else marked.repartition(tasks, "share")
+            offers = marked.mapInArrow(follow, "city STRING, label BIGINT")
+            frontier = found.add(improvements(offers, known.union(found.read())))
     return smallest_labels(found.read())
 
 
+def _with_shares(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Add a `share` that keeps each small region's edges together and scatters those of the large ones."""
+    regions = Regions.of(edges, edges_per_task=edges_per_task)
+    whole = regions.small.selectExpr("src", "dst", "region AS share")
+    return whole if regions.large is None else whole.union(regions.large.selectExpr("src", "dst", "xxhash64(src, dst)"))
+
+
 def _follow(batches: Iterable[pa.RecordBatch], hop_cost: int, edges_per_task: int) -> Iterator[pa.RecordBatch]:
     for edges in in_portions(batches, edges_per_task):
         if edges["label"].null_count == len(edges):

@@ -140,6 +140,34 @@ def test_relaxation_is_exact_however_little_a_task_sees(spark, edges_per_task):
     assert bag(relax(edges, seeds, hop_cost=10, edges_per_task=edges_per_task)) == bag(expected)
 
 
+@pytest.fixture
+def task_loads(spark, monkeypatch):
+    """For each pass over the edges, how many of them each task is given."""
+    loads, frame = [], type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def record(rows, *arguments):
+        loads.append([load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", record)
+    return loads
+
+
+def test_a_small_graph_is_relaxed_by_several_tasks_in_few_passes(spark, task_loads):
+    graph = Graph((f"{arm}.{n}" if n else "hub", f"{arm}.{n + 1}") for arm in range(40) for n in range(30))
+    reached = relax(edge_table(spark, graph), literal_table(spark, [("hub", 0)], "city STRING, label INT"))
+    assert bag(reached) == bag((city, len(route) - 1) for city, route in graph.routes("hub").items())
+    assert max(task_loads[-1]) < len(graph.edges) / 2 and len(task_loads) < 10
+
+
+def test_a_small_graph_is_contracted_by_several_tasks(spark, task_loads):
+    edges = materialize(spark.range(1, 1000, numPartitions=1).selectExpr("0L AS src", "id AS dst"), "edges")
+    labels = connected_labels(edges, 999).collect()
+    assert len(labels) == 1000 and len({row.label for row in labels}) == 1
+    assert max(load for loads in task_loads for load in loads) < 500
+
+
 @REGION_LIMITS
 def test_strong_components(spark, limit):
     graph = hub_graph(6)
