@@ -46,18 +46,22 @@ _STAND_IN = re.compile(r"\$[{(].*|\$[A-Z_]+|%\w+%|\{.*\}|<.*>|\[[A-Z_]+\].*|[A-Z
 _FORMAT_PATTERNS = [(kind, re.compile(pattern, re.ASCII), length) for kind, pattern, length in FORMATS]
 _CONTEXT_PATTERNS = [re.compile(pattern, re.ASCII) for pattern in _CONTEXTS]
 _ANY = "|".join([*(pattern for _, pattern, _ in FORMATS), *_CONTEXTS])
-_SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, guess_bits: DOUBLE>>"
+_SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, guess_bits: DOUBLE, value_start: INT>>"
+_Span = tuple[str, int, int, float, int]
 
 
 def find_secrets(
     docs: DataFrame, words: Iterable[str] = (), min_guess_bits: float = MIN_GUESS_BITS, text_column: str = "text"
 ) -> DataFrame:
-    """Add `secrets`: spans of `kind, start, end, guess_bits`, in code points with the end exclusive.
+    """Add `secrets`: spans of `kind, start, end, guess_bits, value_start`, in code points with the end exclusive.
 
     Each of `FORMATS` is matched leftmost and without overlap. Other values in a credential's place are of kind
     `credential` if guessing them takes `min_guess_bits` or more, for an attacker who knows common passwords and
     the ranked `words` of the language. Spans are ordered by start, then by kind in that order.
 
+    A format's span is its whole match, so that of an assignment begins with the name. The secret itself, which
+    `guess_bits` rates, runs from `value_start` to `end`.
+
     A null or empty text has no secrets. Rows are scanned one by one without a shuffle, so repeated rows get equal
     results and no other column matters.
     """
@@ -71,7 +75,7 @@ def redact_secrets(
     placeholder: str = PLACEHOLDER,
     text_column: str = "text",
 ) -> DataFrame:
-    """Replace each run of text that `find_secrets` reports with `placeholder`. A null text stays null."""
+    """Replace the values that `find_secrets` reports, not their names, with `placeholder`. A null text stays null."""
     redacted = _scan(docs, words, min_guess_bits, text_column, placeholder)["redacted"]
     return docs.withColumn(text_column, F.coalesce(redacted, F.col(text_column)))
 
@@ -94,25 +98,26 @@ def _scan_texts(texts: pa.Array, shared: Broadcast, min_bits: float, placeholder
     return {"secrets": secrets, "redacted": redacted}
 
 
-def _spans(text: str, guesser: Guesser, min_bits: float) -> Iterator[tuple[str, int, int, float]]:
+def _spans(text: str, guesser: Guesser, min_bits: float) -> Iterator[_Span]:
     formatted = set()
     for kind, pattern, least_length in _FORMAT_PATTERNS:
         for found in pattern.finditer(text):
             if len(found[1]) >= least_length:
                 formatted.add(found.span(1))
-                yield kind, *found.span(1), guesser.cheapest(found[1]).bits
+                yield kind, *found.span(), guesser.cheapest(found[1]).bits, found.start(1)
 
     values = {found.span(found.lastindex) for pattern in _CONTEXT_PATTERNS for found in pattern.finditer(text)}
     for start, end in sorted(values - formatted):
         if not _STAND_IN.fullmatch(text, start, end) and (bits := guesser.cheapest(text[start:end]).bits) >= min_bits:
-            yield GUESSED, start, end, bits
+            yield GUESSED, start, end, bits, start
 
 
-def _outside(text: str, spans: list[tuple[str, int, int, float]]) -> Iterator[str]:
-    """The text before, between and after spans that are ordered by start and may overlap."""
-    covered = spans[0][1]
+def _outside(text: str, spans: list[_Span]) -> Iterator[str]:
+    """The text before, between and after the values of the spans, which may overlap."""
+    values = sorted((value_start, end) for _, _, end, _, value_start in spans)
+    covered = values[0][0]
     yield text[:covered]
-    for _, start, end, _ in spans:
+    for start, end in values:
         if start > covered:
             yield text[covered:start]
         covered = max(covered, end)

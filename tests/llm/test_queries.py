@@ -4,8 +4,9 @@ import pytest
 
 from hoptally.llm import queries, sql
 from hoptally.llm.__main__ import main
+from hoptally.llm.tables import SCHEMAS
 from tests.llm.support import components, shingles
-from tests.support import assert_matches_sql, bag, read_rows
+from tests.support import assert_matches_sql, bag, read_rows, write_tables
 
 WITH_SQL = {
     "quality": (
@@ -48,7 +49,21 @@ def test_near_copy_components_equal_those_of_all_pairs(spark, request, tables):
 
 def test_the_command_line_reports_secrets_by_code_points(spark, odd_corpus, tmp_path):
     main(["secrets", odd_corpus, str(tmp_path / "out")], spark)
-    start = dict(read_rows(odd_corpus, "documents", "doc_id", "text"))[8].index("kq7Zr2Lm9x")
-    spans = f"assign:{start}:{start + 10}"
+    start = dict(read_rows(odd_corpus, "documents", "doc_id", "text"))[8].index('password = "kq7Zr2Lm9x')
+    spans = f"assign:{start}:{start + 22}"
     found = spark.read.parquet(str(tmp_path / "out")).where("spans != ''")
     assert found.collect() == [(8, 1, 0, 0, sha256(spans.encode()).hexdigest(), spans)]
+
+
+def test_an_assigned_secret_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("\U0001f511 my_API_Key': 'abcdef' token=short", (1, 0, 0), "assign:5:22"),
+        (f'token = "{"0a" * 12}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        (f"secret=AKIA{'X' * 16}", (1, 1, 0), "assign:0:27,access:7:27"),
+        (f"{'0' * 23}apikey=abcdef", (1, 0, 1), "hex:0:24,assign:23:36"),
+    ]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, (text, _, _) in enumerate(cases)]
+    found = queries.document_secrets(spark, write_tables(tmp_path, {"documents": rows}, SCHEMAS))
+    expected = [(*counts, sha256(spans.encode()).hexdigest(), spans) for _, counts, spans in cases]
+    assert [row[1:] for row in found.orderBy("doc_id").collect()] == expected

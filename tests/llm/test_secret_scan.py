@@ -58,7 +58,7 @@ def test_fixed_formats_match_as_plain_patterns_do(spark):
     seen = set()
     for row in find_secrets(documents(spark, texts)).collect():
         spans = [
-            (kind, *found.span(group))
+            (kind, *found.span())
             for kind, pattern, group, length in PLAIN_FORMATS
             for found in re.finditer(pattern, row.text)
             if len(found[group]) >= length
