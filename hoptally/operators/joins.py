@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -16,6 +17,9 @@ SALT = "_salt"
 # Keys with at least this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_SHARE = 0.005
 
+# A hash table of this many short rows takes some tens of megabytes.
+KEYS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -65,3 +69,26 @@ def lookup(
         return rows.join(table.join(keys.select(*on).distinct(), on, "left_semi"), on, how)
     salting = Salting.of(keys, on)
     return salting.deal(rows).join(salting.copy(table), [*on, SALT], how).drop(SALT)
+
+
+def lookup_parts(table: DataFrame) -> int:
+    """Into how many parts to cut a stored `table` of short rows for `lookup_in_parts`: 1 if it can be broadcast.
+
+    The rows are counted, since ids compress too well for their files to show what they take in memory.
+    """
+    parts = math.ceil(table.count() / KEYS_PER_TASK)
+    return 1 if parts <= 1 and fits_broadcast(table) else max(parts, task_count(table.sparkSession), 2)
+
+
+def lookup_in_parts(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], parts: int, how: Literal["inner", "left"] = "left"
+) -> DataFrame:
+    """Join `rows`, whose keys may be hot, to a `table` with one row per key, of which each task holds one part.
+
+    The `rows` stream past that part without being sorted, so the join's memory does not depend on them.
+    """
+    if parts == 1:
+        return rows.join(F.broadcast(table), list(on), how)
+    salting, keys = Salting.of(rows, on), [*on, SALT]
+    held = salting.copy(table).repartition(parts, *keys).hint("shuffle_hash")
+    return salting.deal(rows).repartition(parts, *keys).join(held, keys, how).drop(SALT)

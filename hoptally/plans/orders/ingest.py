@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from hoptally.functions.columns import string_array
 from hoptally.functions.csv_fields import inferred_type
-from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import measured
+from hoptally.operators.joins import lookup_in_parts, lookup_parts
 from hoptally.plans.orders.records import LAYOUT, ORDER_COLUMNS, parse_orders, rejected_records, split_records
 from hoptally.sources.files import write_parquet
 from hoptally.sources.filesystem import ensure_folder
@@ -62,18 +61,21 @@ def merge_order_files(orders: DataFrame, lines: DataFrame, destination: str) ->
 
     The merged table is written to `<destination>/orders` and returned, with each row's `origin`:
     'kept', 'updated' or 'inserted'. Unreadable records and those without an id go to
-    `<destination>/rejected`.
+    `<destination>/rejected`. Whole rows stream through the joins, whose tasks each hold a bounded
+    share of the delivered ids.
     """
     status = F.expr("if(status = 'ok' AND order_id IS NULL, 'no_order_id', status)")
     parsed = materialize(_without_accepted_text(parse_orders(lines).withColumn("status", status)), "records")
     write_parquet(rejected_records(parsed), f"{destination}/rejected")
-    accepted = parsed.where("status = 'ok'")
-    newest = measured(accepted.groupBy("order_id").agg(F.max("line_id").alias("line_id")), "newest-records")
-
-    kept = lookup(orders, newest.select("order_id"), ["order_id"], "left_anti")
-    replaced = orders.select("order_id").distinct().join(newest, "order_id", "left_semi")
-    updates = replaced.withColumn("origin", F.lit("updated"))
-    delivered = accepted.join(newest, "line_id", "left_semi").select(*ORDER_COLUMNS).join(updates, "order_id", "left")
+    accepted = parsed.where("status = 'ok'").select("line_id", *ORDER_COLUMNS)
+    newest = materialize(accepted.groupBy("order_id").agg(F.max("line_id").alias("line_id")), "newest-records")
+    parts = lookup_parts(newest)
+
+    matched = lookup_in_parts(orders, newest, ["order_id"], parts)
+    kept = matched.where("line_id IS NULL").drop("line_id")
+    updates = matched.where("line_id IS NOT NULL").select("line_id").distinct().withColumn("origin", F.lit("updated"))
+    origins = lookup_in_parts(newest.select("line_id"), updates, ["line_id"], parts)
+    delivered = lookup_in_parts(accepted, origins, ["line_id"], parts, "inner").drop("line_id")
     merged = kept.withColumn("origin", F.lit("kept")).unionByName(delivered.fillna({"origin": "inserted"}))
     return write_parquet(merged, f"{destination}/orders")
 

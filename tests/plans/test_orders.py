@@ -7,6 +7,7 @@ from statistics import mean
 
 import pytest
 
+from hoptally.operators import joins
 from hoptally.plans.orders import queries
 from hoptally.plans.orders.export import OrderFilter, export_order_files, export_segments, publish_orders, sift_orders
 from hoptally.plans.orders.ingest import ingest_orders, merge_order_files
@@ -92,6 +93,21 @@ def test_merging_twice_changes_no_order(spark, tmp_path):
     assert reasons == {("bad_quoting",): 2, ("too_many_fields",): 1, ("bad_value",): 4, ("no_order_id",): 1}
 
 
+def test_a_large_delivery_is_merged_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "KEYS_PER_TASK", 100)
+    stored, restated = [*range(1000), *[7, 700, None] * 200], [*range(500, 2100), *[700, 2000] * 200]
+    orders = input_table(spark, "order_sheet", [order(order_id, customer_id=-1) for order_id in stored])
+    records = [(line_id, "new.csv", f"{order_id},{line_id}") for line_id, order_id in enumerate(restated)]
+    merged = merge_order_files(orders, input_table(spark, "order_csv_lines", records), str(tmp_path))
+
+    newest = {order_id: line_id for line_id, order_id in enumerate(restated)}
+    expected = [(order_id, -1, "kept") for order_id in stored if order_id not in newest]
+    expected += [(order_id, newest[order_id], "updated" if order_id < 1000 else "inserted") for order_id in newest]
+    assert bag(merged.select("order_id", "customer_id", "origin")) == bag(expected)
+    per_task = bag(merged.where("origin != 'kept'").select("_metadata.file_path"))
+    assert max(per_task.values()) <= 150
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_price_percentiles_hold_their_positions(spark, request, tables):
     data_dir, prices = request.getfixturevalue(tables), defaultdict(list)
