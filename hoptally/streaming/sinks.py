stream_distance_changes: stop shuffling keys twice

Symptom: Reading the table after a stream of changes shuffled about ten times the size of the input files.
Evidence: Of 53 MB on the 10x tables, 34 MB were stored rows that carried their key both as columns and as the join's struct, and 7 MB were changed keys shuffled once to merge them and again to join.
Fix: Keys reach the join once: the struct replaces the key columns until after it, and changed keys are not merged first when both sides are shuffled anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 501 -> 490 s, shuffle 0.62 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 206 -> 101 MB; at 6 GB of input CPU 981 -> 951 s, shuffle 3.68 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 239 -> 102 MB; with hot keys, at 1 GB of input CPU 509 -> 475 s, shuffle 0.62 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 206 -> 101 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptally.operators.joins import lookup
+from hoptally.operators.partitioning import fits_broadcast
 from hoptally.sources.files import write_parquet
 from hoptally.sources.filesystem import completed_numbers
 
@@ -102,6 +103,7 @@ class UpsertTable:
         snapshot, batches = self._live_folders(snapshot_before, before)
         recent = read(f"{self.schema}, _batch BIGINT", batches)
         columns, last_writes = recent.columns[:-1], recent.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+        all_writes = recent.select(*self.key)
         if len(batches) > 1 and self.one_row_per_key:
             values = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.key]
             recent = recent.groupBy(*self.key).agg(*values)
@@ -109,7 +111,11 @@ class UpsertTable:
             recent = _match(recent, last_writes, [*self.key, "_batch"], "left_semi")
         if not snapshot:
             return recent.select(*columns)
-        return _match(read(self.schema, snapshot), last_writes, self.key, "left_anti").union(recent.select(*columns))
+        stored = read(self.schema, snapshot)
+        # If the anti join shuffles both sides anyway, a key that comes once per batch is not worth merging first.
+        is_shuffled = not (fits_broadcast(stored) or fits_broadcast(all_writes))
+        replaced = all_writes if is_shuffled and self.one_row_per_key else last_writes
+        return _match(stored, replaced, self.key, "left_anti").union(recent.select(*columns))
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -122,6 +128,11 @@ def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _match(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]) -> DataFrame:
-    """Keep or drop the `rows` that have one of the `keys`. Inside a struct, nulls compare as equal."""
-    key = F.struct(*on).alias("_key")
-    return lookup(rows.select("*", key), keys.select(key), ["_key"], how).drop("_key")
+    """Keep or drop the `rows` that have one of the `keys`.
+
+    Inside a struct, nulls compare as equal. The struct takes the place of the key's columns during the
+    join, so that a shuffle does not carry them twice.
+    """
+    key, others = F.struct(*on).alias("_key"), [name for name in rows.columns if name not in on]
+    matched = lookup(rows.select(key, *others), keys.select(key), ["_key"], how)
+    return matched.select("_key.*", *others).select(*rows.columns)

@@ -1,8 +1,10 @@
+import re
+
 import pytest
 
 from hoptally.sources.tables import literal_table
 from hoptally.streaming.sinks import AppendTable, UpsertTable, superseded_folders
-from tests.support import bag
+from tests.support import bag, settings
 
 SCHEMA = "key STRING, value INT"
 
@@ -34,6 +36,30 @@ def test_the_last_batch_wins_for_each_key_across_snapshots(spark, tmp_path, rows
     assert bag(table.read(keys=keys)) == bag(rows({None: 5, "a": None}))
 
 
+def test_a_large_snapshot_and_the_written_keys_are_shuffled_once(spark, tmp_path, without_broadcast, capsys):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.create_if_absent(literal_table(spark, [("a", 0), ("b", 0)], SCHEMA))
+    for batch_id in range(2):
+        table.upsert(literal_table(spark, [("a", batch_id)], SCHEMA), batch_id)
+    table.read().explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    shuffled = [sorted(re.findall(r"\b(_key|key|value)#", columns)) for columns in inputs]
+    assert sorted(shuffled) == [["_key"], ["_key", "value"], ["key"]]
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_null_and_empty_key_parts_differ_and_repeated_rows_stay_until_written(spark, tmp_path, threshold):
+    schema = "value INT, name STRING, id BIGINT"
+    table = UpsertTable(spark, str(tmp_path), schema, ["id", "name"])
+    untouched = [(0, "", None), (0, None, 0), (0, "a", 1), (0, "a", 1), (None, "a", 1)]
+    replaced = [(0, None, None), (0, "", 0), (0, "b", 1), (9, "b", 1)]
+    table.create_if_absent(literal_table(spark, untouched + replaced, schema))
+    for batch_id, batch in enumerate([[(1, None, None), (1, "b", 1)], [], [(None, None, None), (3, "", 0)]]):
+        table.upsert(literal_table(spark, batch, schema), batch_id)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert bag(table.read()) == bag([*untouched, (None, None, None), (3, "", 0), (1, "b", 1)])
+
+
 def test_superseded_folders_are_needed_neither_by_readers_nor_by_a_replay(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
     assert superseded_folders(spark, str(tmp_path)) == []
