stream_answer_questions: shuffle the distance table once

Symptom: Answering questions shuffled about ten times the size of the input files, and more with every further large batch.
Evidence: Of 67 MB on the 10x tables, 57 MB were the unchanging distance table, shuffled and sorted again for each of three batches.
Fix: The first large batch stores the table in sorted buckets, whose number follows its rows, and every batch sends just its understood questions there. Hot pairs are still salted and small inputs keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 557 -> 587 s, shuffle 0.90 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.79 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1153 -> 1037 s, shuffle 5.42 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 4.65 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 547 -> 568 s, shuffle 0.90 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.79 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoptally.operators.partitioning import fits_broadcast, task_count
+from hoptally.sources.files import replacing_writer
+from hoptally.sources.scratch import scratch_folder, scratch_name
 
 SALT = "_salt"
 
@@ -47,6 +50,30 @@ class Salting:
         """Put each row in every part of its key."""
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.parts - 1)))
 
+    def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        return self.deal(rows).join(self.copy(table), [*on, SALT], how).drop(SALT)
+
+
+class BucketedCopy:
+    """An unchanging `table` in scratch space, laid out so that joins `on` these columns need not shuffle it.
+
+    It is written when first read, and lasts as long as the scratch scope in which it was declared.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
+        self._table, self._on = table, on
+        self._folder = scratch_folder(table.sparkSession, "buckets")
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        spark, name, buckets = self._table.sparkSession, scratch_name("buckets"), lookup_parts(self._table)
+        writer = replacing_writer(self._table.repartition(buckets, *self._on))
+        writer.bucketBy(buckets, *self._on).sortBy(*self._on).saveAsTable(name, "parquet", path=self._folder)
+        rows = spark.table(name)
+        # Only a catalog table can have buckets. The DataFrame remembers them, and an external table's files stay.
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+        return rows
+
 
 def lookup(
     rows: DataFrame,
@@ -54,13 +81,15 @@ def lookup(
     on: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
     keys_from: DataFrame | None = None,
+    bucketed: BucketedCopy | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
     Spark broadcasts a table within its size threshold, and then `rows` do not move at all. If only
     `rows` are that small, the table is filtered by their keys and does not move either. Otherwise the
     rows of hot keys are dealt over all tasks. If `rows` are costly to compute, `keys_from` names the
-    input that their keys come from.
+    input that their keys come from. Lookups that share a `bucketed` copy of the table shuffle it at
+    most once between them.
     """
     on, keys = list(on), rows if keys_from is None else keys_from
     if fits_broadcast(table):
@@ -68,7 +97,21 @@ def lookup(
     if fits_broadcast(keys):
         return rows.join(table.join(keys.select(*on).distinct(), on, "left_semi"), on, how)
     salting = Salting.of(keys, on)
-    return salting.deal(rows).join(salting.copy(table), [*on, SALT], how).drop(SALT)
+    if bucketed is None:
+        return salting.join(rows, table, on, how)
+    return _lookup_in_buckets(rows, bucketed.rows, on, how, salting)
+
+
+def _lookup_in_buckets(rows: DataFrame, table: DataFrame, on: list[str], how: str, salting: Salting) -> DataFrame:
+    """Send each row to its key's bucket. Hot and null keys would flood theirs, so they get a salted join instead."""
+    key_hash, has_key = F.xxhash64(*on), F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
+    # Salting takes some rare keys for hot too. If counting leaves none, the salted join drops out of the plan.
+    counts = dict(rows.groupBy(F.when(has_key & (salting.parts > 1), key_hash)).count().collect())
+    least = HOT_SHARE * sum(counts.values())
+    is_hot = key_hash.isin([key for key, count in counts.items() if key is not None and count >= least])
+    is_ordinary = has_key & ~is_hot
+    salted = salting.join(rows.where(~is_ordinary), table.where(is_hot), on, how)
+    return rows.where(is_ordinary).join(table, on, how).union(salted)
 
 
 def lookup_parts(table: DataFrame) -> int:

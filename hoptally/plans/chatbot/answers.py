@@ -10,7 +10,7 @@ from hoptally.functions.routes import edge_ends
 from hoptally.operators.graph.all_pairs import distances_within, pair_lists
 from hoptally.operators.graph.edges import NO_ROUTE
 from hoptally.operators.graph.legs import PAIR, REQUESTS_PER_ROW
-from hoptally.operators.joins import lookup
+from hoptally.operators.joins import BucketedCopy, lookup
 from hoptally.operators.ordered import as_of_join
 from hoptally.operators.ranking import top_k
 from hoptally.plans.distances.changes import DISTANCE_KEY, DISTANCE_TABLE
@@ -38,11 +38,12 @@ def with_template_slots(questions: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def look_up_distances(asked: DataFrame, distances: DataFrame) -> DataFrame:
+def look_up_distances(asked: DataFrame, distances: DataFrame, bucketed: BucketedCopy | None = None) -> DataFrame:
     """Add the stored `distance` of each question's pair, and a `status`.
 
     The status is 'not_understood' without a pair, 'unknown' without a stored distance,
-    'unreachable' if there is no route, and otherwise 'answered'.
+    'unreachable' if there is no route, and otherwise 'answered'. Callers that answer batch after
+    batch pass one `bucketed` copy of the `distances` each time.
     """
     status = (
         F.when(F.col("source").isNull() | F.col("destination").isNull(), "not_understood")
@@ -50,7 +51,7 @@ def look_up_distances(asked: DataFrame, distances: DataFrame) -> DataFrame:
         .when(F.col("distance") == NO_ROUTE, "unreachable")
         .otherwise("answered")
     )
-    answered = lookup(asked, distances, DISTANCE_KEY)
+    answered = lookup(asked, distances, DISTANCE_KEY, bucketed=bucketed)
     return answered.select(*asked.columns, "distance", status.alias("status"))
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hoptally.operators.joins import BucketedCopy
 from hoptally.operators.sessions import merge_sessions
 from hoptally.plans.chatbot.answers import IDLE_SECONDS, look_up_distances, with_template_slots
+from hoptally.plans.distances.changes import DISTANCE_KEY
 from hoptally.sources.scratch import materialize
 from hoptally.streaming.job import StreamJob, first_deliveries
 from hoptally.streaming.sinks import AppendTable, UpsertTable
@@ -16,9 +18,10 @@ def question_answers(questions: DataFrame, distances: DataFrame, folder: str) ->
     schema = "question_id BIGINT, distance INT, status STRING"
     answers = AppendTable(questions.sparkSession, f"{folder}/answers", schema)
     asked = with_template_slots(questions, "question_id", "network_id")
+    bucketed = BucketedCopy(distances.select(*DISTANCE_KEY, "distance"), DISTANCE_KEY)
 
     def answer(new: DataFrame, batch_id: int) -> None:
-        answered = look_up_distances(materialize(new, "questions"), distances)
+        answered = look_up_distances(materialize(new, "questions"), distances, bucketed)
         answers.append(answered.select("question_id", "distance", "status"), batch_id)
 
     return StreamJob(first_deliveries(asked), folder, answer, answers.read)

@@ -25,6 +25,8 @@ CLUSTER_DEFAULTS = {
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
+# Otherwise every batch that is joined to sorted buckets sorts them again.
+_USE_BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class StreamJob:
     def _defaults(self) -> dict[str, str]:
         spark = self.updates.sparkSession
         # The first run fixes the number of state partitions, and adaptive execution cannot correct it.
-        settings = {SHUFFLE_PARTITIONS: str(task_count(spark))}
+        settings = {SHUFFLE_PARTITIONS: str(task_count(spark)), _USE_BUCKET_ORDER: "true"}
         if not is_local(spark):
             settings |= CLUSTER_DEFAULTS
         elif qualified(spark, self.folder).startswith("file:"):

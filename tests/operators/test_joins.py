@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoptally.operators.groups import split_by_group_size
-from hoptally.operators.joins import SALT, Salting, lookup
+from hoptally.operators.joins import SALT, BucketedCopy, Salting, lookup
 from hoptally.operators.partitioning import task_count
 from tests.support import bag, physical_plan, settings
 
@@ -46,6 +46,29 @@ def test_a_large_table_is_not_broadcast(rows, table, without_broadcast):
     assert "Broadcast" not in physical_plan(lookup(rows, table, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_bucketed_lookup_equals_a_plain_join_and_still_salts_hot_keys(spark, rows, table, without_broadcast, how):
+    table = table.union(spark.sql("SELECT NULL, -1"))
+    joined = lookup(rows, table, ["key"], how, bucketed=BucketedCopy(table, ["key"]))
+    assert SALT in physical_plan(joined)
+    assert bag(joined) == bag(rows.join(table, "key", how))
+
+
+def test_a_bucketed_lookup_takes_an_empty_side(rows, table, without_broadcast):
+    for some, stored in [(rows.limit(0), table), (rows, table.limit(0))]:
+        joined = lookup(some, stored, ["key"], bucketed=BucketedCopy(stored, ["key"]))
+        assert bag(joined) == bag(some.join(stored, "key", "left"))
+
+
+def test_buckets_are_written_only_for_large_sides_and_stay_out_of_the_catalog(spark, rows, table):
+    registered = spark.catalog.listTables()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        bucketed = BucketedCopy(table, ["key"])
+        assert not lookup(rows.limit(3), table, ["key"], bucketed=bucketed).inputFiles()
+        assert lookup(rows, table, ["key"], bucketed=bucketed).inputFiles()
+    assert spark.catalog.listTables() == registered
+
+
 def test_groups_are_split_exactly_at_the_limit(rows):
     keyed = rows.dropna()
     small, large = split_by_group_size(keyed, ["key"], limit=1999)

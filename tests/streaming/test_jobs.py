@@ -10,8 +10,9 @@ from hoptally.sources.replay import stream_table
 from hoptally.sources.tables import load_table
 from hoptally.streaming import chatbot, distances, orders, registers, sql, words
 from hoptally.streaming.job import CLUSTER_DEFAULTS
+from hoptally.streaming.sinks import AppendTable
 from tests.odd_tables import HEADER, ODD_TABLES, graph_body
-from tests.support import assert_matches_sql, at, bag, input_table, settings, write_rows
+from tests.support import assert_matches_sql, at, bag, input_table, physical_plan, settings, write_rows
 
 
 class Feed:
@@ -96,6 +97,44 @@ def test_a_late_put_does_not_revive_a_deleted_row(spark, tmp_path):
     assert feed.deliver((1, at(11), 1, "A", "B", "put", 8)) == {(1, "A", "B", 8, 1): 1}
 
 
+def question(question_id, network_id, destination):
+    """A chat turn that is made up for the tests."""
+    return question_id, at(0), None, network_id, f"What is the distance from A to {destination}?", None
+
+
+def test_large_batches_of_questions_do_not_shuffle_the_distances(spark, tmp_path, without_broadcast, monkeypatch):
+    plans, files, append = [], [], AppendTable.append
+
+    def record_and_append(table, rows, batch_id):
+        plans.append(physical_plan(rows))
+        files.append({file for file in rows.inputFiles() if "/questions_" not in file})
+        return append(table, rows, batch_id)
+
+    monkeypatch.setattr(AppendTable, "append", record_and_append)
+    for batch in range(2):
+        asked = [question(n, n, "B") for n in range(batch, 1000, 2)]
+        write_rows(tmp_path / f"inbox/{batch}.parquet", "chat_questions", asked)
+    stored = input_table(spark, "stored_distances", [(n, "A", "B", n) for n in range(1000)])
+    questions = stream_table(spark, str(tmp_path / "inbox"), "chat_questions", max_files=1)
+    answers = chatbot.question_answers(questions, stored, str(tmp_path / "job")).catch_up()
+    assert bag(answers) == bag([(n, n, "answered") for n in range(1000)])
+    assert [(plan.count("Exchange "), plan.count("Sort [")) for plan in plans] == [(1, 1), (1, 1)]
+    assert files[0] and files[0] == files[1]
+
+
+def test_null_keys_and_repeated_ids_in_a_large_batch_of_questions(spark, tmp_path, without_broadcast):
+    stored = [(1, "A", "B", 2), (1, "A", "B", None), (1, "A", "C", -1), (None, "A", "B", 3), (1, None, None, 4)]
+    stored = input_table(spark, "stored_distances", stored)
+    feed = Feed(spark, tmp_path, "chat_questions", chatbot.question_answers, stored)
+    popular = [question(n, 1, "C") for n in range(10, 510)]
+    odd = [question(1, 1, "B"), question(1, 1, "B"), question(1, 1, "Z"), question(None, None, "B")]
+    odd += [question(2, 1, ""), (3, at(0), None, 1, None, None)]
+    expected = [(1, 2, "answered"), (1, None, "unknown"), (1, None, "unknown"), (None, None, "unknown")]
+    expected += [(n, None, "not_understood") for n in (2, 3)] + [(n, -1, "unreachable") for n, *_ in popular]
+    assert feed.deliver(*popular, *odd) == bag(expected)
+    assert feed.deliver(*odd) == bag(expected)
+
+
 def test_a_late_turn_joins_two_sessions_and_a_late_copy_counts_once(spark, tmp_path):
     first, last, between = ((n, at(seconds), 1, 1, None, None) for n, seconds in enumerate([0, 600, 300]))
     feed = Feed(spark, tmp_path, "chat_questions", chatbot.question_sessions)
