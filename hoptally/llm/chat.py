op10_chat_formatting: convert between text and ids cheaply

Symptom: Formatting conversations and reading them back took 2,017 CPU seconds a GB, nine tenths of them in Python.
Evidence: In a profile of the Python steps, 62% went to the general tokenizer's encode call and 21% to its decode call, which work through token strings although only ids and bytes are needed.
Fix: Plain byte-level BPE works from a table of token bytes: tiktoken, now in the llm extra, encodes once the file's merges are seen to give the same ids, and Arrow decodes. Other tokenizers and very long texts keep the general tokenizer.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 310 -> 198 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1721 -> 799 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 125 -> 50 s, peak JVM execution memory of a task 323 -> 323 MB; with hot keys, at 0.6 GB of input CPU 270 -> 192 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -12,17 +12,19 @@ from dataclasses import dataclass
 from hashlib import sha256
 from itertools import chain, groupby
 from operator import itemgetter
+from types import SimpleNamespace
 from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hoptally.llm.batches import Ragged, byte_lengths, nest, prefix_sums, ranges, slices
+from hoptally.llm.byte_bpe import LONGEST_TEXT, join_tokens, ranked_encoder, token_bytes
 from hoptally.llm.frames import readable, stream_rows
 from hoptally.llm.vocabularies import share_tokenizer, worker_tokenizer
 from hoptally.operators.groups import ROWS_PER_WINDOW
@@ -79,7 +81,7 @@ def format_chats(turns: DataFrame, form: ChatFormat) -> DataFrame:
         return numbered.groupBy("chat", part).agg(F.collect_list(F.struct("number", "role", "text")).alias("turns"))
 
     parts = ordered.with_running_count("number", F.lit(True)).apply(gather)
-    shared = share_tokenizer(turns.sparkSession, form.tokenizer_file)
+    shared = _share_vocabulary(turns.sparkSession, form.tokenizer_file)
 
     @F.arrow_udf(_SEQUENCE)
     def assemble(lists: pa.Array) -> pa.Array:
@@ -95,7 +97,7 @@ def read_chats(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
     Each turn has its `role`, its `text` and the `loss_text` under the mask, all unescaped. `formatted` is the
     part as the model sees it, with markers and escapes.
     """
-    shared = share_tokenizer(sequences.sparkSession, tokenizer_file)
+    shared = _share_vocabulary(sequences.sparkSession, tokenizer_file)
 
     @F.arrow_udf(_READ_BACK)
     def decode(ids: pa.Array, masks: pa.Array) -> pa.Array:
@@ -125,11 +127,37 @@ def unescape(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(texts, r"<\\(\\*)\|", r"<\1|")
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _share_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """The tokenizer file with its reserved ids and, if it is plain byte-level BPE, its `tokens` as bytes."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_padding()
+    are_escaped = all(token.content.startswith("<|") for token in tokenizer.get_added_tokens_decoder().values())
+    tokens = token_bytes(tokenizer) if are_escaped else None
+    return share_tokenizer(spark, tokenizer_file, reserved_ids=_reserved_ids(tokenizer), tokens=tokens, encoder=None)
+
+
+def _ragged(ids: list[list[int]]) -> Ragged:
     return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
 
 
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    return _ragged([encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+
+def _encode_texts(shared: SimpleNamespace, texts: list[str]) -> Ragged:
+    if shared.tokens is None or max(map(len, texts)) > LONGEST_TEXT:
+        return _encode(worker_tokenizer(shared), texts)
+    if shared.encoder is None:
+        shared.encoder = ranked_encoder(shared.tokens)
+    return _ragged([shared.encoder.encode_ordinary(text) for text in texts])
+
+
+def _decode_texts(shared: SimpleNamespace, ids: Ragged) -> pa.Array:
+    if shared.tokens is None:
+        return pa.array(worker_tokenizer(shared).decode_batch([some.tolist() for some in ids.lists()]), pa.string())
+    return join_tokens(shared.tokens, ids)
+
+
 def _reserved_ids(tokenizer: Tokenizer) -> tuple[int, int, int]:
     (newline,) = tokenizer.encode("\n", add_special_tokens=False).ids
     return tokenizer.get_vocab_size(), tokenizer.get_vocab_size() + 1, newline
@@ -137,10 +165,10 @@ def _reserved_ids(tokenizer: Tokenizer) -> tuple[int, int, int]:
 
 def _assemble(lists: pa.ListArray, shared: Broadcast, form: ChatFormat) -> pa.StructArray:
     tokenizer, turns = worker_tokenizer(shared.value), lists.flatten()
-    turn_start, turn_end, newline = _reserved_ids(tokenizer)
+    turn_start, turn_end, newline = shared.value.reserved_ids
     role_names = turns.field("role").to_pylist()
     roles = _encode(tokenizer, [quote(role, safe="") for role in role_names])
-    texts = _encode(tokenizer, escape(turns.field("text")).to_pylist())
+    texts = _encode_texts(shared.value, escape(turns.field("text")).to_pylist())
 
     # A turn is its start marker, role, a line break, text, end marker and another line break.
     lengths = Ragged(roles.counts + texts.counts + 4, lists.value_lengths().to_numpy())
@@ -161,15 +189,14 @@ def _assemble(lists: pa.ListArray, shared: Broadcast, form: ChatFormat) -> pa.St
 
 
 def _decode(sequences: Ragged, mask: np.ndarray, shared: Broadcast) -> pa.StructArray:
-    tokenizer, ids = worker_tokenizer(shared.value), sequences.values
-    turn_start, turn_end, newline = _reserved_ids(tokenizer)
+    ids = sequences.values
+    turn_start, turn_end, newline = shared.value.reserved_ids
     starts, ends, breaks = (np.flatnonzero(ids == marker) for marker in (turn_start, turn_end, newline))
     role_ends = breaks[np.searchsorted(breaks, starts)]
 
     def spell(begins: np.ndarray, stops: np.ndarray, among: np.ndarray) -> pa.Array:
         places = ranges(begins, stops - begins)
-        chosen = Ragged(ids[places], stops - begins).where(among[places])
-        return pa.array(tokenizer.decode_batch([some.tolist() for some in chosen.lists()]), pa.string())
+        return _decode_texts(shared.value, Ragged(ids[places], stops - begins).where(among[places]))
 
     is_text = ids < turn_start
     roles, texts = spell(starts, role_ends, is_text), spell(role_ends + 1, ends, is_text)

@@ -1,14 +1,16 @@
 """Every chat turn in this file is made up for the tests."""
 
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from hoptally.llm.chat import ChatFormat, digest_chats, escape, format_chats, read_chats, unescape
 from hoptally.llm.tables import SCHEMAS
+from hoptally.llm.vocabularies import worker_tokenizer
 from hoptally.sources.tables import literal_table
 from tests.llm.support import text_of, with_clashing_columns
 from tests.support import physical_plan
@@ -50,6 +52,46 @@ def test_nothing_said_can_forge_a_turn_and_odd_rows_read_back(spark, byte_bpe):
     assert read.turns == [(role or "", text or "", (text or "") * (role == "assistant")) for _, role, text in said]
 
 
+def test_plain_byte_level_texts_bypass_the_general_tokenizer(spark, byte_bpe, monkeypatch):
+    def for_roles_only(shared):
+        real = worker_tokenizer(shared)
+
+        def encode_roles(texts, **options):
+            assert texts == ["assistant"]
+            return real.encode_batch_fast(texts, **options)
+
+        return SimpleNamespace(encode_batch_fast=encode_roles, encode=real.encode, get_vocab_size=real.get_vocab_size)
+
+    monkeypatch.setattr("hoptally.llm.chat.worker_tokenizer", for_roles_only)
+    formatted = format_chats(turns(spark, [(1, 0, "assistant", "Hello there")]), ChatFormat(byte_bpe))
+    assert read_chats(formatted, byte_bpe).first().turns == [("assistant", "Hello there", "Hello there")]
+
+
+VARIANTS = {
+    "padded": lambda tokenizer: tokenizer.enable_padding(length=16),
+    "lower_case": lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Lowercase()),
+    "unescaped_special": lambda tokenizer: tokenizer.add_special_tokens(["[SEP]"]),
+}
+
+
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_other_tokenizer_files_keep_their_own_ids_and_spelling(spark, tmp_path, byte_bpe, variant):
+    tokenizer, file = Tokenizer.from_file(byte_bpe), str(tmp_path / "tokenizer.json")
+    VARIANTS[variant](tokenizer)
+    tokenizer.save(file)
+    tokenizer.no_padding()
+    ids = tokenizer.encode("Hello [SEP] There").ids
+    formatted = format_chats(turns(spark, [(1, 0, "user", "Hello [SEP] There")]), ChatFormat(file))
+    assert formatted.first().input_ids[3:-2] == ids
+    assert read_chats(formatted, file).first().turns == [("user", tokenizer.decode(ids), "")]
+
+
+@pytest.mark.parametrize("text", [None, "", " " * 1_100_000 + "end"], ids=["null", "empty", "a_million_spaces"])
+def test_a_blank_turn_without_a_role_reads_back(spark, byte_bpe, text):
+    formatted = format_chats(turns(spark, [(None, None, None, text)]), ChatFormat(byte_bpe))
+    assert read_chats(formatted, byte_bpe).first().turns == [("", text or "", "")]
+
+
 @pytest.mark.parametrize("conv_id", [7, None])
 def test_a_huge_conversation_is_formatted_in_parts(spark, byte_bpe, conv_id):
     rows = [(conv_id, 3 * n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(250)]
