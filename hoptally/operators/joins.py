stream_distance_changes: keep the merge's tasks small

Symptom: With narrower rows in the merge, a join task could hold more rows than before, and a table just over the broadcast threshold had its keys broadcast.
Evidence: Spark merges partitions by compressed size and judges broadcasts by row width; on the 10x tables it packed the last stage into 7 tasks.
Fix: Row width no longer decides either: the large join keeps its number of tasks, and the broadcast is judged by the whole rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 501 -> 490 s, shuffle 0.62 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 206 -> 101 MB; at 6 GB of input CPU 981 -> 951 s, shuffle 3.68 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 239 -> 102 MB; with hot keys, at 1 GB of input CPU 509 -> 475 s, shuffle 0.62 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 206 -> 101 MB.

@@ -50,8 +50,9 @@ class Salting:
         """Put each row in every part of its key."""
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.parts - 1)))
 
-    def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-        return self.deal(rows).join(self.copy(table), [*on, SALT], how).drop(SALT)
+    def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, tasks: int = 0) -> DataFrame:
+        keys, copied = [*on, SALT], self.copy(table)
+        return self.deal(rows).join(copied.repartition(tasks, *keys) if tasks else copied, keys, how).drop(SALT)
 
 
 class BucketedCopy:
@@ -82,6 +83,7 @@ def lookup(
     how: Literal["inner", "left", "left_semi", "left_anti"] = "left",
     keys_from: DataFrame | None = None,
     bucketed: BucketedCopy | None = None,
+    tasks: int = 0,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
@@ -89,7 +91,7 @@ def lookup(
     `rows` are that small, the table is filtered by their keys and does not move either. Otherwise the
     rows of hot keys are dealt over all tasks. If `rows` are costly to compute, `keys_from` names the
     input that their keys come from. Lookups that share a `bucketed` copy of the table shuffle it at
-    most once between them.
+    most once between them. Given a number of `tasks`, a join that shuffles both sides is not merged into fewer.
     """
     on, keys = list(on), rows if keys_from is None else keys_from
     if fits_broadcast(table):
@@ -98,7 +100,7 @@ def lookup(
         return rows.join(table.join(keys.select(*on).distinct(), on, "left_semi"), on, how)
     salting = Salting.of(keys, on)
     if bucketed is None:
-        return salting.join(rows, table, on, how)
+        return salting.join(rows, table, on, how, tasks)
     return _lookup_in_buckets(rows, bucketed.rows, on, how, salting)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoptally.operators.joins import lookup
-from hoptally.operators.partitioning import fits_broadcast
+from hoptally.operators.partitioning import fits_broadcast, task_count
 from hoptally.sources.files import write_parquet
 from hoptally.sources.filesystem import completed_numbers
 
@@ -112,10 +112,13 @@ class UpsertTable:
         if not snapshot:
             return recent.select(*columns)
         stored = read(self.schema, snapshot)
-        # If the anti join shuffles both sides anyway, a key that comes once per batch is not worth merging first.
-        is_shuffled = not (fits_broadcast(stored) or fits_broadcast(all_writes))
-        replaced = all_writes if is_shuffled and self.one_row_per_key else last_writes
-        return _match(stored, replaced, self.key, "left_anti").union(recent.select(*columns))
+        if self.one_row_per_key and not (fits_broadcast(stored) or fits_broadcast(all_writes)):
+            # Both sides are shuffled anyway, so a key that comes once per batch is not worth merging first. Such
+            # short rows compress so well that adaptive execution would put too many of them in one task.
+            untouched = _match(stored, all_writes, self.key, "left_anti", task_count(self.spark))
+        else:
+            untouched = _match(stored, last_writes, self.key, "left_anti")
+        return untouched.union(recent.select(*columns))
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -127,12 +130,16 @@ def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{_SNAPSHOT}{n}" for n in old[2:]] + _batch_folders(spark, folder, before=needed + 1)
 
 
-def _match(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"]) -> DataFrame:
+def _match(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], how: Literal["left_semi", "left_anti"], tasks: int = 0
+) -> DataFrame:
     """Keep or drop the `rows` that have one of the `keys`.
 
     Inside a struct, nulls compare as equal. The struct takes the place of the key's columns during the
     join, so that a shuffle does not carry them twice.
     """
     key, others = F.struct(*on).alias("_key"), [name for name in rows.columns if name not in on]
-    matched = lookup(rows.select(key, *others), keys.select(key), ["_key"], how)
+    # Narrower rows have no fewer keys, so whether those may be broadcast is judged by the whole rows.
+    whole, narrow = rows.select("*", key), rows.select(key, *others)
+    matched = lookup(narrow, keys.select(key), ["_key"], how, keys_from=whole, tasks=tasks)
     return matched.select("_key.*", *others).select(*rows.columns)

@@ -2,9 +2,10 @@ import re
 
 import pytest
 
+from hoptally.operators.partitioning import estimated_bytes, task_count
 from hoptally.sources.tables import literal_table
 from hoptally.streaming.sinks import AppendTable, UpsertTable, superseded_folders
-from tests.support import bag, settings
+from tests.support import bag, physical_plan, settings
 
 SCHEMA = "key STRING, value INT"
 
@@ -47,6 +48,16 @@ def test_a_large_snapshot_and_the_written_keys_are_shuffled_once(spark, tmp_path
     assert sorted(shuffled) == [["_key"], ["_key", "value"], ["key"]]
 
 
+def test_narrow_rows_are_neither_broadcast_sooner_nor_packed_into_fewer_tasks(spark, tmp_path, without_broadcast):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.create_if_absent(literal_table(spark, [("a", 0), ("b", 0)], SCHEMA))
+    table.upsert(spark.range(1000, numPartitions=1).selectExpr("md5(string(id)) AS key", "1 AS value"), 0)
+    assert table.read().rdd.getNumPartitions() > task_count(spark)
+    snapshot_bytes = estimated_bytes(spark.read.parquet(f"{tmp_path}/snapshot-*"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(snapshot_bytes)}):
+        assert "Broadcast" not in physical_plan(table.read())
+
+
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
 def test_null_and_empty_key_parts_differ_and_repeated_rows_stay_until_written(spark, tmp_path, threshold):
     schema = "value INT, name STRING, id BIGINT"
